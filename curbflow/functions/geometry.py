@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.numbers import DECIMAL_PATTERN
 
 # Repetitions are possessive: Java would otherwise use a stack frame for every vertex.
-_POINT = rf"\A[^(]*+\(\s*+({DECIMAL_PATTERN})\s++({DECIMAL_PATTERN})(?![^\s()])"
+_POINT = rf"(?s)\A(?:[^(]*+\(\s*+({DECIMAL_PATTERN})\s++({DECIMAL_PATTERN})(?![^\s()])|).*+"
 _VERTEX = rf"{DECIMAL_PATTERN} {DECIMAL_PATTERN}"
 _RING = rf"\({_VERTEX}(?:,{_VERTEX}){{3,}}+\)"
 _POLYGON = rf"\({_RING}(?:,{_RING})*+\)"
@@ -24,8 +24,8 @@ def parse_point(text: str) -> Column:
 
     Check the result with :func:`is_finite_point`: malformed text gives null coordinates.
     """
-    x, y = (f"try_cast(regexp_extract({text}, r'{_POINT}', {group}) AS DOUBLE)" for group in (1, 2))
-    return F.expr(f"named_struct('x', {x}, 'y', {y})")
+    pair = f"nullif(regexp_replace({text}, r'{_POINT}', '$1 $2'), ' ')"
+    return F.expr(_point_sql(pair))
 
 
 def is_finite_point(point: str) -> Column:
@@ -42,9 +42,7 @@ def parse_shape(text: str) -> Column:
         rf"""
         transform(split({body}, r'\)\),\(\('), polygon ->
             transform(split(polygon, r'\),\('), ring ->
-                transform(split(ring, ','), vertex -> named_struct(
-                    'x', CAST(substring_index(vertex, ' ', 1) AS DOUBLE),
-                    'y', CAST(substring_index(vertex, ' ', -1) AS DOUBLE)))))
+                transform(split(ring, ','), vertex -> {_point_sql("vertex")})))
         """
     )
 
@@ -62,22 +60,26 @@ def is_closed_shape(shape: str) -> Column:
 def strictly_contains(polygons: str, x: str, y: str) -> Column:
     """Whether any polygon holds the point in its interior, by the even-odd rule.
 
-    Each polygon is an array of ``struct<x0, y0, x1, y1>`` with at least those edges, of the
-    outline and the holes, that reach the point's height. A ray is cast toward greater ``x``; the
-    count turns null, and stays so, on an edge that passes through the point itself.
+    Each polygon is an array of ``struct<x0, y0, x1, y1>`` with ``y0 <= y1``: at least those edges,
+    of the outline and the holes, that reach the point's height. A ray is cast toward greater ``x``;
+    the result turns null, and stays so, on an edge that passes through the point itself.
     """
-    side = f"((e.x1 - e.x0) * ({y} - e.y0) - (e.y1 - e.y0) * ({x} - e.x0))"
+    side = f"(e.x1 - e.x0) * ({y} - e.y0) - (e.y1 - e.y0) * ({x} - e.x0)"
     return F.expr(
         f"""
-        exists({polygons}, edges -> aggregate(edges, false, (inside, e) -> CASE
-            WHEN {y} < least(e.y0, e.y1) OR {y} > greatest(e.y0, e.y1) THEN inside
-            WHEN {side} = 0 AND {x} >= least(e.x0, e.x1) AND {x} <= greatest(e.x0, e.x1) THEN NULL
-            WHEN (e.y0 > {y}) != (e.y1 > {y}) AND ({side} > 0) = (e.y1 > e.y0) THEN NOT inside
-            ELSE inside
-        END) IS TRUE)
+        exists({polygons}, edges -> aggregate(edges, false, (inside, e) ->
+            IF({y} < e.y0 OR {y} > e.y1, inside, CASE
+                WHEN {side} > 0 THEN inside != ({y} < e.y1)
+                WHEN {side} < 0 OR {x} < least(e.x0, e.x1) OR {x} > greatest(e.x0, e.x1) THEN inside
+            END)) IS TRUE)
         """
     )
 
 
+def _point_sql(pair: str) -> str:
+    x, y = (f"CAST(substring_index({pair}, ' ', {end}) AS DOUBLE)" for end in (1, -1))
+    return f"named_struct('x', {x}, 'y', {y})"
+
+
 def _is_finite_sql(point: str) -> str:
     return f"(abs({point}.x) < double('inf') AND abs({point}.y) < double('inf')) IS TRUE"

@@ -9,6 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DayPattern = tuple[int, int, int]
+"""A month, a day of the month and a weekday, with Monday as 0."""
+
 
 @dataclass(frozen=True)
 class FixedHoliday:
@@ -19,11 +22,11 @@ class FixedHoliday:
     day: int
     since: int | None = None
 
-    def occurrences(self) -> list[tuple[int, int, int]]:
-        """Every (month, day, weekday) on which the holiday itself can fall."""
+    def occurrences(self) -> list[DayPattern]:
+        """The days on which the holiday itself can fall."""
         return [(self.month, self.day, weekday) for weekday in range(7)]
 
-    def observances(self) -> list[tuple[int, int, int]]:
+    def observances(self) -> list[DayPattern]:
         """The Friday before and the Monday after."""
         eve, morrow = (date(2001, self.month, self.day) + timedelta(step) for step in (-1, 1))
         return [(eve.month, eve.day, FRIDAY), (morrow.month, morrow.day, MONDAY)]
@@ -39,11 +42,11 @@ class FloatingHoliday:
     earliest_day: int
     since: int | None = None
 
-    def occurrences(self) -> list[tuple[int, int, int]]:
-        """Every (month, day, weekday) on which the holiday can fall."""
+    def occurrences(self) -> list[DayPattern]:
+        """The days on which the holiday can fall."""
         return [(self.month, self.earliest_day + step, self.weekday) for step in range(7)]
 
-    def observances(self) -> list[tuple[int, int, int]]:
+    def observances(self) -> list[DayPattern]:
         return []
 
 
@@ -63,20 +66,27 @@ FEDERAL_HOLIDAYS = (
 )
 
 
-def holiday_number(day: str) -> Column:
-    """The position, from 1, of the holiday that falls or is observed on a date; otherwise null."""
-    cases = []
-    for number, holiday in enumerate(FEDERAL_HOLIDAYS, start=1):
-        test = _is_one_of(day, holiday.occurrences() + holiday.observances())
-        if holiday.since:
-            test += f" AND year({day}) >= {holiday.since}"
-        cases.append(f"WHEN {test} THEN {number}")
-    return F.expr(f"CASE {' '.join(cases)} END")
+def is_holiday(day: str) -> Column:
+    """Whether a holiday falls or is observed on a date; false for a null date.
 
+    An ordinary day is settled by one set lookup.
+    """
+    tests = [_is_one_of(day, [entry for holiday in FEDERAL_HOLIDAYS for entry in _days_off(holiday)])]
+    tests += [
+        f"(year({day}) >= {holiday.since} OR NOT {_is_one_of(day, _days_off(holiday))})"
+        for holiday in FEDERAL_HOLIDAYS
+        if holiday.since
+    ]
+    return F.expr(f"({' AND '.join(tests)}) IS TRUE")
 
-def is_holiday(day: str) -> Column:
-    """Whether a holiday falls or is observed on a date; false for a null date."""
-    return F.isnotnull(holiday_number(day))
+
+def holiday_number(day: str) -> Column:
+    """The position, from 1, of the holiday that a holiday date belongs to."""
+    cases = (
+        f"WHEN {_is_one_of(day, _days_off(holiday))} THEN {number}"
+        for number, holiday in enumerate(FEDERAL_HOLIDAYS, start=1)
+    )
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def is_observed_day(day: str) -> Column:
@@ -85,7 +95,11 @@ def is_observed_day(day: str) -> Column:
     return F.expr(_is_one_of(day, observances))
 
 
-def _is_one_of(day: str, patterns: list[tuple[int, int, int]]) -> str:
-    """SQL that matches a date against (month, day, weekday) patterns through one integer."""
-    codes = ", ".join(str(month * 1000 + number * 10 + weekday) for month, number, weekday in patterns)
-    return f"month({day}) * 1000 + day({day}) * 10 + weekday({day}) IN ({codes})"
+def _days_off(holiday: FixedHoliday | FloatingHoliday) -> list[DayPattern]:
+    return holiday.occurrences() + holiday.observances()
+
+
+def _is_one_of(day: str, patterns: list[DayPattern]) -> str:
+    """SQL that matches a date against patterns through one integer."""
+    codes = (str(month * 1000 + number * 10 + weekday) for month, number, weekday in patterns)
+    return f"month({day}) * 1000 + day({day}) * 10 + weekday({day}) IN ({', '.join(codes)})"

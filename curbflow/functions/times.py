@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 PERIODS = ("day", "week", "month", "quarter", "year")
 
 # The exact spellings yyyy-MM-dd HH:mm:ss, used in messages, and yyyy-MM-ddTHH:mm, used for weather.
-SECONDS_SPELLING = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-MINUTES_SPELLING = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d\z"
+SECONDS_SPELLING = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+MINUTES_SPELLING = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -82,9 +82,9 @@ def as_wall_clock(instant: str) -> Column:
     return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND")
 
 
-def parse_time(text: str, spelling: str = SECONDS_SPELLING) -> Column:
+def parse_time(text: str, spelling: str) -> Column:
     """Text as a time; null unless it has exactly that spelling and names a real time."""
-    return F.expr(f"IF({text} RLIKE r'{spelling}', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
+    return F.expr(rf"IF({text} RLIKE r'\A{spelling}\z', try_cast({text} AS TIMESTAMP_NTZ), NULL)")
 
 
 def format_time(time: str) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.holidays import is_holiday
+from curbflow.functions.holidays import holiday_number, is_holiday, is_observed_day
 from curbflow.functions.times import hour_date, nearest_hour_number
 from curbflow.operators.lookup import look_up
 from curbflow.sources.schemas import WEATHER_MEASURES
@@ -65,6 +65,15 @@ def weather_kind() -> Column:
     )
 
 
+def holiday_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """``holiday_date``, ``holiday_no`` and ``is_observed`` of these years' federal holidays."""
+    dates = f"sequence(make_date({first_year:d}, 1, 1), make_date({last_year:d}, 12, 31))"
+    holidays = spark.sql(f"SELECT explode({dates}) AS holiday_date").where(is_holiday("holiday_date"))
+    return holidays.withColumns(
+        {"holiday_no": holiday_number("holiday_date"), "is_observed": is_observed_day("holiday_date")}
+    )
+
+
 def with_holiday_flag(
     trips: DataFrame, day: Column | None = None, calendar: DataFrame | None = None
 ) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import format_time, parse_time
+from curbflow.functions.times import SECONDS_SPELLING, format_time
 from curbflow.sources.schemas import Columns, ddl
 
 _NUMBER_TYPES = ("int", "bigint", "double")
@@ -27,7 +27,9 @@ def json_payload(fields: Columns) -> Column:
     return F.to_json(F.named_struct(*pairs), {"ignoreNullFields": "false"})
 
 
-def decode_messages(messages: DataFrame, fields: Columns) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, fields: Columns, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``is_object`` and one typed column per field, named in lower case. No message fails.
 
     ``is_object`` tells whether ``payload`` is exactly one JSON object; a bare ``NaN`` is allowed
@@ -38,67 +40,76 @@ def decode_messages(messages: DataFrame, fields: Columns) -> DataFrame:
     Nearly every payload is parsed once, with numbers as doubles. One that this parse stumbles
     over, or whose integers a double cannot hold, is parsed again with all fields as text, which
     tells broken JSON from a mistyped field.
+
+    Args:
+        columns: The decoded columns to add, if not all.
     """
-    as_text = dict.fromkeys(fields, "string")
-    as_typed = as_text | {name: "double" for name, kind in fields.items() if kind in _NUMBER_TYPES}
-    doubts = ["_typed.error IS NOT NULL"] + [
-        f"abs({_field('_typed', name)}) >= {_EXACT_DOUBLES}"
-        for name, kind in fields.items()
+    wanted = {name: kind for name, kind in fields.items() if not columns or name.lower() in columns}
+    as_text = dict.fromkeys(wanted, "string")
+    as_typed = as_text | {name: "double" for name, kind in wanted.items() if kind in _NUMBER_TYPES}
+    is_plain = [_is_object("_typed")] + [
+        f"(abs({_typed(name)}) >= {_EXACT_DOUBLES}) IS NOT TRUE"
+        for name, kind in wanted.items()
         if kind == "bigint"
     ]
-    parsed = (
-        messages.withColumn("_typed", _parse(as_typed))
-        .withColumn("_text", F.when(F.expr(" OR ".join(doubts)), _parse(as_text)))
-        .withColumn("_sound", F.expr(f"IF(_text IS NULL, {_sound('_typed')}, {_sound('_text')})"))
+    # The lambda gives the second parse a name without running it for every row.
+    record = f"""IF({" AND ".join(is_plain)}, {_record(wanted, _plain_value)},
+        transform(array({_parse(as_text)}), text ->
+            IF({_is_object("text")}, {_record(wanted, _checked_value)}, NULL))[0])"""
+    return (
+        messages.selectExpr("*", f"{_parse(as_typed)} AS _typed")
+        .selectExpr("*", f"array({record}) AS _records")
+        # Behind a generator, Spark cannot copy the parsing into the filters that callers add.
+        .selectExpr("*", "explode_outer(_records) AS _record")
+        .selectExpr(*messages.columns, "_record IS NOT NULL AS is_object", "_record.*")
     )
-    sound = F.expr("_sound")
-    record = [F.lit("is_object"), sound]
-    for name, kind in fields.items():
-        record += [F.lit(name.lower()), F.when(sound, _value(name, kind))]
-    # Behind a generator, Spark cannot copy the parsing into the filters that callers add.
-    return parsed.select(*messages.columns, F.inline(F.array(F.named_struct(*record))))
 
 
 def decode_rides(messages: DataFrame, fields: Columns, columns: Sequence[str]) -> DataFrame:
     """The messages with a valid pickup time, decoded no further than that and ``columns``."""
-    wanted = only_fields(fields, ["pickup_datetime", *columns])
-    rides = decode_messages(messages, wanted).where("pickup_datetime IS NOT NULL")
-    return rides.drop("payload", "is_object")
+    records = decode_messages(messages, fields, ["pickup_datetime", *columns])
+    return records.where("pickup_datetime IS NOT NULL").drop("payload", "is_object")
 
 
-def only_fields(fields: Columns, columns: Sequence[str]) -> Columns:
-    """The fields that decode to the given columns."""
-    return {name: kind for name, kind in fields.items() if name.lower() in columns}
+def _parse(fields: Columns) -> str:
+    """Parse the payload as the first of two list items, since Spark ignores trailing text."""
+    return f"""from_json(
+        concat('{{"items":[', payload, ',null]}}'),
+        'items array<struct<{ddl(fields)}>>, error string',
+        map('columnNameOfCorruptRecord', 'error', 'allowSingleQuotes', 'false'))"""
 
 
-def _parse(fields: Columns) -> Column:
-    """Parse the payload as the first of two list items, since Spark ignores trailing text."""
-    return F.from_json(
-        F.expr("""concat('{"items":[', payload, ',null]}')"""),
-        f"items array<struct<{ddl(fields)}>>, error string",
-        {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false"},
-    )
+def _is_object(parse: str) -> str:
+    return f"{parse}.error IS NULL AND size({parse}.items) = 2 AND get({parse}.items, 0) IS NOT NULL"
 
 
-def _sound(parse: str) -> str:
-    one_object = f"array_size({parse}.items) = 2 AND get({parse}.items, 0) IS NOT NULL"
-    return f"({parse}.error IS NULL AND {one_object}) IS TRUE"
+def _record(fields: Columns, value: Callable[[str, str], str]) -> str:
+    members = (f"'{name.lower()}', {value(name, kind)}" for name, kind in fields.items())
+    return f"named_struct({', '.join(members)})"
 
 
-def _field(parse: str, name: str) -> str:
-    return f"get({parse}.items, 0).`{name}`"
+def _typed(name: str) -> str:
+    return f"get(_typed.items, 0).`{name}`"
 
 
-def _value(name: str, kind: str) -> Column:
-    typed, text = _field("_typed", name), _field("_text", name)
+def _plain_value(name: str, kind: str) -> str:
+    return _convert(_typed(name), kind)
+
+
+def _checked_value(name: str, kind: str) -> str:
+    typed, text = _typed(name), f"get(text.items, 0).`{name}`"
     if kind not in _NUMBER_TYPES:
-        string = f"IF(_text IS NULL, {typed}, {text})"
-        return parse_time(string) if kind == "timestamp_ntz" else F.expr(string)
+        return _convert(text, kind)
+    number = typed if kind == "double" else f"try_cast({text} AS DECIMAL(38, 18))"
     # The typed parse keeps an earlier number if a repeated field's last value is mistyped.
-    is_last = f"(_text IS NULL OR try_cast({text} AS DOUBLE) = {typed})"
-    if kind == "double":
-        return F.expr(f"IF({is_last} AND abs({typed}) < double('inf'), {typed}, NULL)")
-    exact = f"try_cast({text} AS DECIMAL(38, 18))"
-    integer = f"""CASE WHEN _text IS NULL THEN try_cast({typed} AS {kind})
-        WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {kind}) END"""
-    return F.expr(f"IF({is_last} AND {typed} = rint({typed}), {integer}, NULL)")
+    return f"IF(try_cast({text} AS DOUBLE) = {typed}, {_convert(number, kind)}, NULL)"
+
+
+def _convert(value: str, kind: str) -> str:
+    if kind == "string":
+        return value
+    if kind == "timestamp_ntz":
+        valid = rf"{value} RLIKE r'\A{SECONDS_SPELLING}\z'"
+    else:
+        valid = f"abs({value}) < double('inf')" if kind == "double" else f"{value} = floor({value})"
+    return f"IF({valid}, try_cast({value} AS {kind}), NULL)"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from curbflow.functions.times import trip_seconds
 from curbflow.operators.enrich import UNKNOWN_BOROUGH, with_borough
@@ -51,5 +50,5 @@ def all_entities(zone_lookup: DataFrame) -> DataFrame:
     """Every entity that :func:`by_entity` can give, whether or not it has rides."""
     fixed = [("borough", UNKNOWN_BOROUGH), *(("location", str(zone)) for zone in WATCHED_ZONES)]
     always = zone_lookup.sparkSession.sql(f"VALUES {', '.join(map(str, fixed))}")
-    listed = zone_lookup.select(F.lit("borough"), "borough").dropna()
-    return listed.union(always).toDF(*ENTITY).distinct()
+    listed = zone_lookup.selectExpr("'borough' AS entity_type", "borough AS entity").dropna()
+    return listed.union(always).distinct()

@@ -15,21 +15,23 @@ from curbflow.operators.reshape import stack
 WINDOW_RIDES = 1000
 SNAPSHOT_SECONDS = 10
 
-_MERGE_LANES = 64
+_LANES = 64
+_LANE_STRETCH = 2**24
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    """Each key's last ``size`` rows along a unique order.
+    """Each key's last ``size`` rows along an order whose last column is a unique integer.
 
-    The newest rows of a key are among the newest rows of any part of it. So the input partitions
-    are first trimmed in separate lanes, and a hot key's last task sees ``size`` rows per lane.
+    The newest rows of a key are among the newest rows of any part of it. So stretches of that
+    integer are first trimmed in separate lanes, and a hot key's last task sees ``size`` rows per
+    lane. Up to a size of 1000, Spark trims each input partition even before the shuffle.
     """
 
     def trim(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
         return candidates.withColumn("_age", age).where(f"_age <= {size}").drop("_age")
 
-    laned = rows.withColumn("_lane", F.expr(f"spark_partition_id() % {_MERGE_LANES}"))
+    laned = rows.withColumn("_lane", F.expr(f"pmod(hash({order[-1]} DIV {_LANE_STRETCH}), {_LANES})"))
     return trim(trim(laned, [*keys, "_lane"]), keys).drop("_lane")
 
 

@@ -39,14 +39,14 @@ class RuleSet:
         """The first year of the row's service."""
         return F.expr(self._first_year_sql())
 
-    def in_period(self, time: str = "pickup_datetime") -> Column:
-        """Whether the time lies in the service's years.
+    def in_period(self) -> Column:
+        """Whether the pickup lies in the service's years.
 
         ``service`` is a constant in each scan, so this folds to a range that Spark pushes down.
         """
         start = f"make_timestamp_ntz({self._first_year_sql()}, 1, 1, 0, 0, 0)"
         end = f"make_timestamp_ntz({self.last_year + 1}, 1, 1, 0, 0, 0)"
-        return F.expr(f"{time} >= {start} AND {time} < {end}")
+        return F.expr(f"pickup_datetime >= {start} AND pickup_datetime < {end}")
 
     def has_fault(self) -> Column:
         """Whether the trip breaks any rule; never null."""

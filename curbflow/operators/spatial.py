@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from curbflow.functions import geometry
 from curbflow.operators.lookup import broadcast_if_small
 
+# Twice the signed area of the triangle between an edge and its ring's first vertex.
+_SWEPT = "((tail.x - anchor.x) * (head.y - anchor.y) - (head.x - anchor.x) * (tail.y - anchor.y))"
+
 
 def with_point(rows: DataFrame, text: str) -> DataFrame:
     """Add ``point``, read from a column of well-known text; null where that is malformed."""
@@ -24,7 +27,9 @@ def shape_edges(shapes: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     Rows hold the ``keys``, ``polygon_no``, ``ring_no`` (0 is the outline) and the points ``tail``,
     ``head`` and ``anchor``, the ring's first vertex. An unreadable shape has one row of nulls.
     """
-    parsed = shapes.select(*keys, geometry.parse_shape(text).alias("shape"))
+    # Few bytes of text make many edges. This also keeps each shape's edges together for grouping.
+    spread = shapes.repartition(shapes.sparkSession.sparkContext.defaultParallelism, *keys)
+    parsed = spread.select(*keys, geometry.parse_shape(text).alias("shape"))
     readable = _settle(parsed, "shape", F.when(geometry.is_closed_shape("shape"), F.col("shape")))
     return (
         readable.selectExpr(*keys, "posexplode_outer(shape) AS (polygon_no, polygon)")
@@ -40,8 +45,15 @@ def shape_edges(shapes: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def project_edges(edges: DataFrame, *projections: Callable[[str], Column]) -> DataFrame:
-    """Move edges through one projection after another. They stay straight between vertices."""
+def project_edges(
+    edges: DataFrame, keys: Sequence[str], projections: Sequence[Callable[[str], Column]]
+) -> DataFrame:
+    """Move edges through one projection after another. They stay straight between vertices.
+
+    A projection bends a flat shape into a sliver. It loses its anchor instead, and so its area.
+    """
+    has_area = f"any({_SWEPT} != 0) OVER (PARTITION BY {', '.join(keys)})"
+    edges = edges.withColumn("anchor", F.expr(f"IF({has_area}, anchor, NULL)"))
     for projection in projections:
         edges = edges.withColumns({end: projection(end) for end in ("anchor", "tail", "head")})
     return edges
@@ -53,17 +65,16 @@ def measure_shapes(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     The shoelace sums are taken about each ring's first vertex, which keeps their precision however
     far the shape lies from the origin. Holes subtract, whichever way a ring runs.
     """
-    swept = "((tail.x - anchor.x) * (head.y - anchor.y) - (head.x - anchor.x) * (tail.y - anchor.y))"
     centres = (
         f"""max(anchor.{axis}) + try_divide(
-            sum((tail.{axis} + head.{axis} - 2 * anchor.{axis}) * {swept}), 3 * sum({swept})
+            sum((tail.{axis} + head.{axis} - 2 * anchor.{axis}) * {_SWEPT}), 3 * sum({_SWEPT})
         ) AS centre_{axis}"""
         for axis in "xy"
     )
     bounds = [(bound, axis) for bound in ("min", "max") for axis in "xy"]
     rings = edges.groupBy(*keys, "polygon_no", "ring_no").agg(
         F.expr("nullif(count(tail.x), 0) AS vertices"),
-        F.expr(f"IF(ring_no = 0, 0.5D, -0.5D) * abs(sum({swept})) AS ring_area"),
+        F.expr(f"IF(ring_no = 0, 0.5D, -0.5D) * abs(sum({_SWEPT})) AS ring_area"),
         *(F.expr(f"{bound}(tail.{axis}) AS {bound}_{axis}") for bound, axis in bounds),
         *map(F.expr, centres),
     )
@@ -87,8 +98,8 @@ class Grid:
     """
 
     cell_width: float = 2000.0
-    cell_height: float = 200.0
-    period: int = 512
+    cell_height: float = 80.0
+    period: int = 1024
 
     def index(self, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per shape and cell that it may cover, with its edges in that row of cells.
@@ -97,12 +108,13 @@ class Grid:
         instead of the whole outline.
         """
         rows = self._cells("least(tail.y, head.y)", "greatest(tail.y, head.y)", self.cell_height)
+        forward = "(tail.x AS x0, tail.y AS y0, head.x AS x1, head.y AS y1)"
+        backward = "(head.x AS x0, head.y AS y0, tail.x AS x1, tail.y AS y1)"
         polygon_strips = (
             edges.withColumn("cell_y", F.explode(rows))
-            .repartition(*keys)
             .groupBy(*keys, "cell_y", "polygon_no")
             .agg(
-                F.expr("collect_list((tail.x AS x0, tail.y AS y0, head.x AS x1, head.y AS y1)) edges"),
+                F.expr(f"collect_list(IF(tail.y <= head.y, {forward}, {backward})) AS edges"),
                 F.expr("min(least(tail.x, head.x)) AS min_x"),
                 F.expr("max(greatest(tail.x, head.x)) AS max_x"),
             )

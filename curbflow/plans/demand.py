@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import hour_time, trip_seconds
+from curbflow.functions.times import hour_date, trip_seconds
 from curbflow.operators import enrich
 from curbflow.operators.lookup import look_up
 from curbflow.operators.reshape import most_first, pivot_means, repeat_for, stack, with_rank
@@ -134,22 +134,24 @@ def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All classified hours of a service's years count, whether or not it had trips in them.
     """
-    hours = (
-        enrich.hourly_weather(read_table(spark, data_dir, WEATHER_HOURS))
-        .withColumns({"weather": enrich.weather_kind(), "hour_start": hour_time("hour_no")})
-        .select("hour_no", "hour_start", "weather")
+    hours = enrich.hourly_weather(read_table(spark, data_dir, WEATHER_HOURS)).select(
+        "hour_no", enrich.weather_kind().alias("weather"), F.year(hour_date("hour_no")).alias("year")
+    )
+    hour_counts = hours.groupBy("weather", "year").agg(F.expr("count(*) AS hours"))
+    trips = enrich.with_nearest_hour(_clean_trips(spark, data_dir).withColumn("s", trip_seconds()))
+    trip_counts = look_up(trips, hours, "hour_no").groupBy("service", "weather", "year").agg(
+        F.expr("count(*) AS trips"), F.expr("count(s) AS timed"), F.expr("sum(s) AS seconds")
     )
-    trips = look_up(enrich.with_nearest_hour(_clean_trips(spark, data_dir)), hours, "hour_no")
     return (
-        stack([trips, repeat_for(hours, "service", SERVICE_NAMES, "string")])
-        .where(CLEANING.in_period("hour_start") & F.isnotnull("weather"))
-        .withColumns({"is_trip": F.isnotnull("pickup_datetime"), "seconds": trip_seconds()})
+        stack([trip_counts, repeat_for(hour_counts, "service", SERVICE_NAMES, "string")])
+        .where(F.col("year").between(CLEANING.first_year(), CLEANING.last_year))
+        .where("weather IS NOT NULL")
         .groupBy("service", "weather")
         .agg(
-            F.expr("count_if(NOT is_trip) AS weather_hour_count"),
-            F.expr("count_if(is_trip) AS trips"),
-            F.expr("count_if(is_trip) / count_if(NOT is_trip) AS trips_per_hour"),
-            F.expr("avg(seconds) / 60 AS mean_minutes"),
+            F.expr("sum(hours) AS weather_hour_count"),
+            F.expr("nvl(sum(trips), 0) AS trips"),
+            F.expr("nvl(sum(trips), 0) / sum(hours) AS trips_per_hour"),
+            F.expr("try_divide(sum(seconds), 60 * sum(timed)) AS mean_minutes"),
         )
     )
 

@@ -7,11 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.holidays import holiday_number, is_observed_day
 from curbflow.functions.times import hour_date, hour_time
 from curbflow.operators import enrich
 from curbflow.operators.lookup import look_up
-from curbflow.operators.reshape import stack
 from curbflow.operators.zones import LAYER_COUNTS
 from curbflow.plans.geography import build_zone_profile
 from curbflow.plans.quality import PICKUP_YEAR
@@ -34,6 +32,9 @@ WIDE_COLUMNS = (
 )
 PREVIEW_ROWS = 5
 
+# The added columns repeat few values, so they enlarge a Parquet file only by about this factor.
+_WIDENING = 1.5
+
 
 def wide_trips(yellow: DataFrame, profile: DataFrame, readings: DataFrame) -> DataFrame:
     """Raw yellow trips with ``hour_no`` and all of ``WIDE_COLUMNS``. The trips are not shuffled."""
@@ -66,9 +67,8 @@ def export_enriched_csv(
     wide = _read_wide_trips(spark, data_dir, output).withColumns(
         {"is_holiday": F.expr("int(is_holiday)"), "rounded_pickup": hour_time("hour_no")}
     )
-    staged = store_evenly(
-        wide.selectExpr(*columns, "rounded_pickup"), f"{output}/enriched_staging", target_bytes
-    )
+    exported = wide.selectExpr(*columns, "rounded_pickup")
+    staged = store_evenly(exported, f"{output}/enriched_staging", target_bytes, _WIDENING)
     for row in staged.take(PREVIEW_ROWS):
         log.info("enriched trip: %s", row.asDict())
     return (
@@ -118,18 +118,9 @@ def load_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_calendar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holiday and observed day of the collection period, with the yellow trips it flags."""
     trips = enrich.with_nearest_hour(read_trips(spark, data_dir, [YELLOW]))
-    trip_days = trips.select(hour_date("hour_no").alias("holiday_date"), F.expr("1 AS trips"))
-    period = f"sequence(make_date({YELLOW.first_year}, 1, 1), make_date({LAST_YEAR}, 12, 31))"
-    all_days = spark.sql(f"SELECT explode({period}) AS holiday_date, 0 AS trips")
-    days = stack([trip_days, all_days]).groupBy("holiday_date").agg(F.expr("sum(trips) AS trips"))
-    return days.select(
-        "holiday_date",
-        holiday_number("holiday_date").alias("holiday_no"),
-        is_observed_day("holiday_date").alias("is_observed"),
-        "trips",
-    ).where(
-        f"holiday_no IS NOT NULL AND year(holiday_date) BETWEEN {YELLOW.first_year} AND {LAST_YEAR}"
-    )
+    days = trips.groupBy(hour_date("hour_no").alias("holiday_date")).agg(F.expr("count(*) AS trips"))
+    calendar = enrich.holiday_calendar(spark, YELLOW.first_year, LAST_YEAR)
+    return calendar.join(days, "holiday_date", "left").fillna(0, ["trips"])
 
 
 def _read_wide_trips(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

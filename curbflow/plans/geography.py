@@ -27,7 +27,8 @@ def load_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to label each zone shape on a web map: its area centroid in Web Mercator."""
-    edges = spatial.project_edges(_zone_edges(spark, data_dir), CITY_PLANE.to_degrees, to_web_mercator)
+    to_map = [CITY_PLANE.to_degrees, to_web_mercator]
+    edges = spatial.project_edges(_zone_edges(spark, data_dir), _SHAPE_KEYS, to_map)
     return spatial.measure_shapes(edges, _SHAPE_KEYS).selectExpr(
         *_SHAPE_KEYS, "centroid_x AS label_x", "centroid_y AS label_y"
     )

@@ -15,9 +15,6 @@ from curbflow.sources.tables import follow_files, store
 
 TARGET_FILE_BYTES = 200 * 1000 * 1000
 
-# Trip rows take about this many times more room in a shuffle than in Parquet.
-_SHUFFLE_BYTES_PER_PARQUET_BYTE = 3
-
 
 def compact_files(
     spark: SparkSession,
@@ -44,15 +41,15 @@ def compact_files(
         return store(rows, target)
 
 
-def store_evenly(rows: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Store computed rows in even files of about ``target_bytes``, and return them read back.
+def store_evenly(rows: DataFrame, path: str, target_bytes: int, growth: float) -> DataFrame:
+    """Store rows that derive one by one from a scan in files of about ``target_bytes``.
 
-    A table too small to give every core a file of that size is spread over smaller ones.
+    The scan is cut into splits of that size over ``growth``, the bytes written per byte read, so
+    no shuffle is needed. A table too small to give every core such a split makes smaller files.
     """
-    shuffle_bytes = target_bytes * _SHUFFLE_BYTES_PER_PARQUET_BYTE
-    advice = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_bytes}
-    with session_settings(rows.sparkSession, advice):
-        return store(rows.hint("rebalance"), path)
+    splits = {"spark.sql.files.maxPartitionBytes": math.ceil(target_bytes / growth)}
+    with session_settings(rows.sparkSession, splits):
+        return store(rows, path)
 
 
 def convert_new_files(

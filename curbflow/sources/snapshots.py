@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from curbflow.sources.schemas import Columns, ddl
 from curbflow.sources.text_files import read_numbered_lines
 from curbflow.sources.workspace import write_once
 
+_WRITERS = 8
+
 
 @dataclass(frozen=True)
 class SnapshotFiles:
@@ -25,8 +28,10 @@ class SnapshotFiles:
     key: str
 
     def append(self, snapshots: DataFrame, step: int) -> None:
-        rows = snapshots.selectExpr(*self.columns).withColumn(self.key, _to_folder_name(self.key))
-        write_once(self.spark, f"{self.folder}/step={step}", lambda p: write_csv(rows, p, [self.key]))
+        """Add one file per key."""
+        named = snapshots.selectExpr(*self.columns).withColumn(self.key, _to_folder_name(self.key))
+        write = partial(write_csv, named.repartition(_WRITERS, self.key), partition_by=[self.key])
+        write_once(self.spark, f"{self.folder}/step={step}", write)
 
     def read(self) -> DataFrame:
         """All snapshots, each with the ``step`` that wrote it."""

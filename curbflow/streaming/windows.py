@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.moments import mean_and_deviation
 from curbflow.functions.times import as_instant, as_wall_clock
 from curbflow.operators.enrich import with_borough
-from curbflow.operators.messages import decode_messages, decode_rides, json_payload, only_fields
+from curbflow.operators.messages import decode_messages, decode_rides, json_payload
 from curbflow.plans.publishing import SOURCE_LABELS
 from curbflow.session import cached
 from curbflow.sources import schemas
@@ -146,7 +146,7 @@ def stream_open_window_report(
     columns = ["pickup_datetime", "pulocationid", *RIDE_MEASURES.values()]
     messages = message_stream(spark, data_dir, schemas.YELLOW_MESSAGES, topic)
     records = (
-        decode_messages(messages, only_fields(schemas.YELLOW_FIELDS, columns))
+        decode_messages(messages, schemas.YELLOW_FIELDS, columns)
         .withColumns({"is_ride": F.isnotnull("pickup_datetime"), "arrival": as_instant("received_at")})
         .withWatermark("arrival", f"{EXPIRY_SECONDS} seconds")
     )

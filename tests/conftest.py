@@ -7,8 +7,7 @@ import os
 import pytest
 
 from curbflow.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import TABLES, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +34,12 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture
+def data_dir(tmp_path_factory):
+    """A folder with every input table and no rows, for a test to fill."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for table in TABLES:
+        write_rows(folder, table, [])
+    return folder

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -35,6 +36,21 @@ def write_rows(data_dir, table: schemas.Table, rows: list[dict], name: str = "pa
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
 
 
+def yellow_trip(pickup: str = "2021-07-07 12:00:00", minutes: int = 10, **changes) -> dict:
+    """A valid yellow trip from zone 1 to zone 2, unless the arguments make it otherwise."""
+    return {
+        "file_month": pickup[:7],
+        "tpep_pickup_datetime": at(pickup),
+        "tpep_dropoff_datetime": at(pickup) + timedelta(minutes=minutes),
+        "passenger_count": 1,
+        "trip_distance": 2.0,
+        "pulocationid": 1,
+        "dolocationid": 2,
+        "fare_amount": 10.0,
+        "tip_amount": 1.0,
+    } | changes
+
+
 def message(offset: int, received: str = "2025-03-18 08:00:00", **fields) -> dict:
     """A topic's row for a ride, with a valid pickup unless ``fields`` says otherwise."""
     payload = json.dumps({"pickup_datetime": "2021-07-03 12:00:00", **fields})
@@ -70,7 +86,7 @@ def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
-    rounded = [name for name in actual.column_names if name.replace("rounded", "mean", 1) in set(actual.column_names) - {name}]
+    rounded = [f.name for f in actual.schema if f.name.startswith("rounded_") and f.type == "double"]
     for name in rounded:
         for value, mean in _tuples(actual.select([name, name.replace("rounded", "mean")])):
             assert value in ([None] if mean is None else [round(mean + e, 2) for e in (-1e-9, 1e-9)])
@@ -84,6 +100,24 @@ def assert_same_rows(actual, expected) -> None:
         assert _is_close(got, wanted), f"{got} != {wanted}"
 
 
+def squared_gaps(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The squared distance from every point (rows) to every centroid (columns)."""
+    return ((points[:, None] - centroids) ** 2).sum(axis=2)
+
+
+def fold_one_by_one(batches: np.ndarray, seeds: np.ndarray) -> list[tuple[list, list]]:
+    """Centroids and weights after each batch, by remembering every point that ever joined."""
+    centroids, members, models = seeds.copy(), [[] for _ in seeds], []
+    for batch in batches:
+        for point, cluster in zip(batch, squared_gaps(batch, centroids).argmin(axis=1)):
+            members[cluster].append(point)
+        for cluster, joined in enumerate(members):
+            if joined:
+                centroids[cluster] = np.mean(joined, axis=0)
+        models.append((centroids.tolist(), [len(joined) for joined in members]))
+    return models
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
