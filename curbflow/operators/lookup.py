@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.sources.files import input_file_sizes
+from curbflow.sources.files import input_bytes
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -19,11 +17,7 @@ def broadcast_if_small(dimension: DataFrame, limit_bytes: int = BROADCAST_LIMIT_
     Anything larger, or of unknown size, is left to Spark, which falls back to a shuffle join and
     splits skewed partitions of the other side.
     """
-    total = None
-    for total in accumulate(input_file_sizes(dimension)):
-        if total > limit_bytes:
-            return dimension
-    return dimension if total is None else F.broadcast(dimension)
+    return dimension if input_bytes(dimension, limit_bytes) is None else F.broadcast(dimension)
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

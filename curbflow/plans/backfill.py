@@ -25,7 +25,7 @@ from curbflow.operators.rolling import (
 from curbflow.session import cached
 from curbflow.sources.schemas import COMBINED_MESSAGES, YELLOW_MESSAGES, ZONE_LOOKUP
 from curbflow.sources.snapshots import read_series, write_series
-from curbflow.sources.tables import read_table, store
+from curbflow.sources.tables import read_table, spread_small_scan, store
 from curbflow.sources.workspace import output_folder, scratch_folder
 
 _NO_REAL_BOROUGH = (UNKNOWN_BOROUGH, "N/A")
@@ -58,6 +58,7 @@ def borough_duration_series(
     rides = _borough_rides(spark, data_dir).where(f"borough NOT IN {_NO_REAL_BOROUGH}")
     rides = rides.select("borough", "received_at", "msg_offset", "trip_time")
     with cached(rides), scratch_folder(spark) as scratch:
+        # Borough names come from the zone lookup, so there are only a handful.
         boroughs = [row.borough for row in rides.select("borough").distinct().collect()]
         slots = rides.select(snapshot_time().alias("snapshot_at")).distinct()
         wanted = repeat_for(slots, "borough", boroughs, "string")
@@ -83,7 +84,7 @@ def merge_stored_moments(
 
     Counts, sums and sums of squares add up, so any coarser view needs no second pass over rides.
     """
-    rides = yellow_rides(read_table(spark, data_dir, YELLOW_MESSAGES))
+    rides = yellow_rides(spread_small_scan(read_table(spark, data_dir, YELLOW_MESSAGES)))
     window_start = floor_time("pickup_datetime", WINDOW_SECONDS).alias("window_start")
     sums = rides.groupBy("pulocationid", window_start).agg(
         F.expr("count(*) AS rides"),
@@ -101,5 +102,5 @@ def merge_stored_moments(
 
 
 def _borough_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    rides = combined_rides(read_table(spark, data_dir, COMBINED_MESSAGES))
+    rides = combined_rides(spread_small_scan(read_table(spark, data_dir, COMBINED_MESSAGES)))
     return with_borough(rides, read_table(spark, data_dir, ZONE_LOOKUP)).drop("pulocationid")

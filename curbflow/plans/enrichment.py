@@ -17,7 +17,7 @@ from curbflow.services import LAST_YEAR, YELLOW
 from curbflow.sources.csv_files import store_csv
 from curbflow.sources.maintenance import TARGET_FILE_BYTES, store_evenly
 from curbflow.sources.schemas import WEATHER_HOURS, WEATHER_LINES, WEATHER_MEASURES, ZONE_SHAPES
-from curbflow.sources.tables import read_table, read_trips, store
+from curbflow.sources.tables import read_table, read_trips, spread_small_scan, store
 from curbflow.sources.weather import parse_weather_lines
 from curbflow.sources.workspace import output_folder
 
@@ -30,6 +30,7 @@ WIDE_COLUMNS = (
     *(f"{name}_{end}" for end in enrich.TRIP_ENDS for name in _ZONE_ATTRIBUTES),
     *WEATHER_MEASURES,
 )
+WIDE_TABLE = "enriched_trips"
 PREVIEW_ROWS = 5
 
 # The added columns repeat few values, so they enlarge a Parquet file only by about this factor.
@@ -48,7 +49,7 @@ def enrich_yellow_trips(
     """Store every raw yellow trip with both zones' profiles, its weather and a holiday flag."""
     output = output_folder(spark, output_dir)
     wide = _read_wide_trips(spark, data_dir, output).selectExpr(*WIDE_COLUMNS)
-    return store(wide, f"{output}/enriched_trips")
+    return store(wide, f"{output}/{WIDE_TABLE}")
 
 
 def export_enriched_csv(
@@ -125,7 +126,7 @@ def holiday_calendar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_wide_trips(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return wide_trips(
-        read_table(spark, data_dir, YELLOW.table),
+        spread_small_scan(read_table(spark, data_dir, YELLOW.table)),
         build_zone_profile(spark, data_dir, output),
         read_table(spark, data_dir, WEATHER_HOURS),
     )

@@ -12,7 +12,7 @@ from curbflow.operators import enrich, reports
 from curbflow.operators.harmonize import nan_to_null
 from curbflow.operators.reshape import stack
 from curbflow.operators.zones import zone_names
-from curbflow.plans.enrichment import WIDE_COLUMNS, enrich_yellow_trips
+from curbflow.plans.enrichment import WIDE_COLUMNS, WIDE_TABLE, enrich_yellow_trips
 from curbflow.services import YELLOW
 from curbflow.session import run_together
 from curbflow.sources.maintenance import convert_new_files
@@ -89,18 +89,22 @@ def rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_enriched_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    wide_table: str | None = None,
 ) -> DataFrame:
-    """Store the wide table, and save each of its seven reports in ``reports/<name>``.
+    """Save each of the seven reports on the stored wide table in ``reports/<name>``.
 
-    The stored files stay queryable as the view ``enriched_trips``. Returns how many rows and trips
-    each saved report holds.
+    Without the path of a ``wide_table``, one is built first. It must have all expected columns, and
+    stays queryable as the view ``enriched_trips``. Returns each saved report's rows and trips.
     """
     output = output_folder(spark, output_dir)
-    stored = enrich_yellow_trips(spark, data_dir, output)
-    as_found = spark.read.parquet(*stored.inputFiles()[:1])
-    require_columns(as_found, WIDE_COLUMNS, "the enriched table")
-    wide = _as_view(stored, "enriched_trips")
+    if wide_table is None:
+        enrich_yellow_trips(spark, data_dir, output)
+        wide_table = f"{output}/{WIDE_TABLE}"
+    stored = require_columns(spark.read.parquet(wide_table), WIDE_COLUMNS, wide_table)
+    wide = _as_view(stored, WIDE_TABLE)
 
     def save(name: str) -> DataFrame:
         saved = store(WIDE_TABLE_REPORTS[name](wide), f"{output}/reports/{name}")

@@ -13,7 +13,7 @@ from curbflow.operators.zones import LAYER_COUNTS, PLANAR_LAYER, places_in_plane
 from curbflow.services import SERVICE_NAMES
 from curbflow.sources.csv_files import store_csv
 from curbflow.sources.schemas import PLACES, ZONE_SHAPES
-from curbflow.sources.tables import read_table, read_trips, store
+from curbflow.sources.tables import read_table, read_trips, spread_small_scan, store
 from curbflow.sources.workspace import output_folder
 
 _SHAPE_KEYS = ("objectid", "locationid")
@@ -36,13 +36,13 @@ def zone_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_place_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two coordinates in every place's geometry text; null where the text is malformed."""
-    places = spatial.with_point(read_table(spark, data_dir, PLACES), "the_geom")
+    places = spatial.with_point(_places(spark, data_dir), "the_geom")
     return places.selectExpr("place_id", "layer", "point.x", "point.y")
 
 
 def reproject_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the places that are given in degrees into the zones' plane and into Web Mercator."""
-    in_degrees = read_table(spark, data_dir, PLACES).where(f"layer != '{PLANAR_LAYER}'")
+    in_degrees = _places(spark, data_dir).where(f"layer != '{PLANAR_LAYER}'")
     return (
         spatial.with_point(in_degrees, "the_geom")
         .where(is_on_earth("point"))
@@ -64,7 +64,7 @@ def places_in_zones(spark: SparkSession, data_dir: str, output_dir: str | None =
     grid = spatial.Grid()
     index = grid.index(_zone_edges(spark, data_dir), _SHAPE_KEYS)
     stored_index = store(index, f"{output_folder(spark, output_dir)}/zone_index")
-    places = places_in_plane(read_table(spark, data_dir, PLACES))
+    places = places_in_plane(_places(spark, data_dir))
     return grid.locate(places, stored_index).select("place_id", "objectid", "layer", "locationid")
 
 
@@ -115,5 +115,9 @@ def places_demand_correlation(
     )
 
 
+def _places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_small_scan(read_table(spark, data_dir, PLACES))
+
+
 def _zone_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.shape_edges(read_table(spark, data_dir, ZONE_SHAPES), "shape_wkt", _SHAPE_KEYS)

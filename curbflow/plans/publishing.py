@@ -117,11 +117,18 @@ def publish_combined_trips(
     output_dir: str | None = None,
     topic: str | None = None,
     year: int = EXPORT_YEAR,
+    merged_table: str | None = None,
 ) -> DataFrame:
-    """Store a year's merged, clean trips and export them to a topic; return its messages."""
+    """Export a year's merged, clean trips to a topic in pickup order; return its messages.
+
+    They are read from the path ``merged_table``. Without one, that table is built first.
+    """
     output = output_folder(spark, output_dir)
     target = open_topic(topic or f"{output}/topics/combined")
-    merged = combine_yellow_high_volume(spark, data_dir, output, year)
+    if merged_table:
+        merged = spark.read.parquet(merged_table)
+    else:
+        merged = combine_yellow_high_volume(spark, data_dir, output, year)
     publish_trips(merged, COMBINED_FIELDS, target, f"trips-{year}")
     return read_published(spark, target, COMBINED_FIELDS)
 

@@ -152,10 +152,12 @@ def conform_service_files(
     """Rewrite a service's raw files, whatever their layouts, with its declared schema.
 
     Run it first on files whose types drift; ``conformed`` then serves as the other jobs' input.
+    A file without a ``file_month`` column takes it from the ``yyyy-MM`` in its name.
     """
     table = service_named(service).table
     target = table.path(f"{output_folder(spark, output_dir)}/conformed")
-    return store(read_drifting(spark, table.path(data_dir), table.columns), target)
+    from_name = {"file_month": "regexp_extract(_metadata.file_name, '[0-9]{4}-[0-9]{2}', 0)"}
+    return store(read_drifting(spark, table.path(data_dir), table.columns, from_name), target)
 
 
 def mirror_service_as_csv(

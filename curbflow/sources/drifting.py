@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -20,37 +20,23 @@ _NUMBERS = {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"
 _TIMES = {"date", "timestamp", "timestamp_ntz"}
 
 
-def read_drifting(spark: SparkSession, location: str, columns: Columns) -> DataFrame:
+def read_drifting(
+    spark: SparkSession, location: str, columns: Columns, if_absent: Mapping[str, str] | None = None
+) -> DataFrame:
     """All Parquet files below a location, conformed to the declared columns.
 
     Spark can neither merge such footers nor read a long as a double. So files are grouped by the
     layout in their footers, and each group is scanned and cast on its own.
+
+    Args:
+        if_absent: For some columns, a SQL expression to use instead of null where a file lacks it.
     """
     groups = files_by_layout(spark, location)
     if not groups:
         return spark.read.schema(ddl(columns)).parquet(location)
-    return stack(conform(spark.read.parquet(*paths), columns, paths[0]) for paths in groups)
-
-
-def conform(rows: DataFrame, columns: Columns, origin: str) -> DataFrame:
-    """Cast rows to the declared columns, matching names in any letter case.
-
-    Absent columns and NaN become null, and undeclared columns are dropped. A column of an unrelated
-    type is refused at once, and a value that the cast would lose fails the job when it is read.
-    """
-    stored = {name.lower(): kind.partition("(")[0] for name, kind in rows.dtypes}
-    casts = []
-    for name, kind in columns.items():
-        found = stored.get(name.lower())
-        if found is None:
-            casts.append(f"CAST(NULL AS {kind}) AS `{name}`")
-        elif found == kind:
-            casts.append(f"`{name}` AS `{name}`")
-        elif "string" in (found, kind) or {found, kind} <= _NUMBERS or {found, kind} <= _TIMES:
-            casts.append(f"{_checked_cast(name, found, kind)} AS `{name}`")
-        else:
-            raise SchemaMismatch(f"{origin} holds {name} as {found}, but {kind} is declared")
-    return nan_to_null(nan_to_null(rows).selectExpr(*casts))
+    return stack(
+        _conform(spark.read.parquet(*paths), columns, if_absent or {}, paths[0]) for paths in groups
+    )
 
 
 def files_by_layout(spark: SparkSession, location: str) -> list[list[str]]:
@@ -85,6 +71,29 @@ def files_by_layout(spark: SparkSession, location: str) -> list[list[str]]:
     return list(groups.values())
 
 
+def _conform(
+    rows: DataFrame, columns: Columns, if_absent: Mapping[str, str], origin: str
+) -> DataFrame:
+    """Cast rows to the declared columns, matching names in any letter case.
+
+    Absent columns and NaN become null, and undeclared columns are dropped. A column of an unrelated
+    type is refused at once, and a value that the cast would lose fails the job when it is read.
+    """
+    stored = {name.lower(): kind.partition("(")[0] for name, kind in rows.dtypes}
+    casts = []
+    for name, kind in columns.items():
+        found = stored.get(name.lower())
+        if found is None:
+            casts.append(f"CAST({if_absent.get(name, 'NULL')} AS {kind}) AS `{name}`")
+        elif found == kind:
+            casts.append(f"`{name}` AS `{name}`")
+        elif "string" in (found, kind) or {found, kind} <= _NUMBERS or {found, kind} <= _TIMES:
+            casts.append(f"{_checked_cast(name, found, kind)} AS `{name}`")
+        else:
+            raise SchemaMismatch(f"{origin} holds {name} as {found}, but {kind} is declared")
+    return nan_to_null(nan_to_null(rows).selectExpr(*casts))
+
+
 def _checked_cast(name: str, found: str, kind: str) -> str:
     column = f"`{name}`"
     cast = f"try_cast({column} AS {kind})"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +31,18 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def input_file_sizes(rows: DataFrame) -> Iterator[int]:
-    """The size in bytes of each file that ``rows`` is read from, looked up one at a time."""
-    spark = rows.sparkSession
-    for uri in rows.inputFiles():
+def input_bytes(rows: DataFrame, limit: int) -> int | None:
+    """The total size of the files that ``rows`` is read from.
+
+    It is None if there are no such files, or as soon as they are found to exceed ``limit``.
+    """
+    spark, total = rows.sparkSession, None
+    for uri in rows._jdf.inputFiles():
         system, path = hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri))
-        yield system.getFileStatus(path).getLen()
+        total = (total or 0) + system.getFileStatus(path).getLen()
+        if total > limit:
+            return None
+    return total
 
 
 def data_files(spark: SparkSession, location: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.sources import files
 from curbflow.sources.schemas import ENVELOPE, ddl
-from curbflow.sources.tables import follow_files
+from curbflow.sources.tables import follow_files, spread_small_scan
 from curbflow.sources.workspace import write_once
 
 _KAFKA_SCHEME = "kafka://"
@@ -29,7 +29,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest on, as a stream."""
-        return follow_files(spark, self.path, ENVELOPE, **self.options)
+        messages = follow_files(spark, self.path, ENVELOPE, **self.options)
+        return spread_small_scan(messages, self.read(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""

@@ -44,6 +44,12 @@ def test_export_previews_rows_and_keeps_awkward_names(spark, data_dir, caplog):
     assert caplog.text.count("enriched trip") == enrichment.PREVIEW_ROWS
 
 
+def test_exploration_refuses_a_wide_table_that_lacks_columns(spark, data_dir):
+    narrow = schemas.YELLOW_TRIPS.path(data_dir)
+    with pytest.raises(schemas.SchemaMismatch, match="is_holiday"):
+        exploration.explore_enriched_trips(spark, data_dir, wide_table=narrow)
+
+
 @pytest.fixture
 def around_july_fourth(spark):
     times = ["2024-07-03 23:29:59", "2024-07-03 23:30:00", "2024-07-04 23:30:00"]

@@ -12,7 +12,7 @@ from curbflow.services import GREEN
 from curbflow.session import session_settings
 from curbflow.sources import schemas
 from curbflow.sources.by_year import read_by_year
-from curbflow.sources.tables import read_table
+from curbflow.sources.tables import read_table, spread_small_scan
 
 
 @pytest.fixture
@@ -70,7 +70,7 @@ def test_filters_do_not_repeat_the_json_parsing(spark, small_dir, plan_of):
 
 
 def test_newest_rows_are_trimmed_before_any_shuffle(spark, plan_of):
-    plan = plan_of(newest_rows(spark.range(9).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 1000))
+    plan = plan_of(newest_rows(spark.range(9000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 1000))
     assert re.search("WindowGroupLimit.*Partial", plan[plan.rindex("Exchange") :])
 
 
@@ -84,3 +84,11 @@ def test_only_a_dimension_of_checked_size_is_broadcast(spark, small_dir, plan_of
 def test_a_dimension_of_unknown_size_is_not_marked(spark):
     unknown = spark.range(9)
     assert broadcast_if_small(unknown) is unknown
+
+
+@pytest.mark.parametrize(("megabytes_per_core", "is_spread"), [(0.001, False), (1, True), (4, False)])
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, megabytes_per_core, is_spread):
+    count = int(megabytes_per_core * spark.sparkContext.defaultParallelism * 125_000)
+    spark.range(count).selectExpr("xxhash64(id) AS id").write.parquet(f"{tmp_path}/ids")
+    scan = spark.read.parquet(f"{tmp_path}/ids")
+    assert (spread_small_scan(scan) is not scan) == is_spread

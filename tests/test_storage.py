@@ -166,8 +166,9 @@ def test_a_value_is_never_lost_silently(spark, tmp_path, columns):
 
 
 def test_conformed_files_serve_as_input_to_other_jobs(spark, data_dir, tmp_path):
-    old_layout = {"file_month": ["2015-01"], "Trip_Distance": [3], "passenger_count": [2.0]}
-    write_layouts(Path(schemas.YELLOW_TRIPS.path(data_dir)), old_layout)
-    storage.conform_service_files(spark, data_dir, str(tmp_path))
+    old_layout = pa.table({"Trip_Distance": [3], "passenger_count": [2.0]})
+    pq.write_table(old_layout, f"{schemas.YELLOW_TRIPS.path(data_dir)}/yellow_2015-01.parquet")
+    conformed = storage.conform_service_files(spark, data_dir, str(tmp_path))
+    assert rows_of(conformed.select("file_month")) == [("2015-01",)]
     summary = exploration.trip_summary(spark, str(tmp_path / "conformed")).first()
     assert (summary.trips, summary.avg_passengers, summary.avg_distance) == (1, 2.0, 3.0)
