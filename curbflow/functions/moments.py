@@ -7,8 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-NOISE_FLOOR = 1e-5
-"""Deviations below this, when derived from sums of squares, are rounding error and count as 0."""
+MOMENTS_TYPE = "struct<n: bigint, mean: double, variance: double>"
+
+# A deviation derived from sums of squares is rounding error, and counts as 0, if it is below the
+# first of these or below that share of the mean.
+_NOISE = 1e-5
+_RELATIVE_NOISE = 5e-8
 
 
 def mean_and_deviation(measures: Mapping[str, str], sample: bool = False) -> list[Column]:
@@ -22,7 +26,7 @@ def mean_and_deviation(measures: Mapping[str, str], sample: bool = False) -> lis
 
 
 def moments(value: Column | str, over: WindowSpec | None = None) -> Column:
-    """Aggregate values, in a group or over a window, into ``struct<n, mean, variance>``."""
+    """Aggregate values, in a group or over a window, into a ``MOMENTS_TYPE`` struct."""
     parts = {"n": F.count(value), "mean": F.avg(value), "variance": F.var_pop(value)}
     return F.struct(
         *((part if over is None else part.over(over)).alias(name) for name, part in parts.items())
@@ -60,18 +64,21 @@ def describe_moments(column: str, label: str, sample: bool = False) -> list[Colu
 
 
 def power_sums(column: str, label: str) -> list[Column]:
-    """Aggregates ``<label>_count``, ``<label>_sum`` and ``<label>_squares`` of a column."""
-    value = f"CAST({column} AS DOUBLE)"
-    return [
-        F.expr(f"count({value}) AS {label}_count"),
-        F.expr(f"sum({value}) AS {label}_sum"),
-        F.expr(f"sum({value} * {value}) AS {label}_squares"),
-    ]
+    """Aggregates ``<label>_count``, ``<label>_sum`` and ``<label>_squares`` of a column.
+
+    The squares are summed by way of the variance. Added up directly, they would drift from the sum
+    as rows accumulate, and a million equal values would seem to deviate.
+    """
+    count, total = f"count({column})", f"sum(double({column}))"
+    squares = f"{count} * var_pop({column}) + {total} * try_divide({total}, {count})"
+    parts = {"count": count, "sum": total, "squares": squares}
+    return [F.expr(f"{aggregate} AS {label}_{name}") for name, aggregate in parts.items()]
 
 
 def describe_power_sums(label: str) -> list[Column]:
     """Aggregates that roll stored :func:`power_sums` up into mean and population deviation."""
     mean = f"try_divide(sum({label}_sum), sum({label}_count))"
     variance = f"(try_divide(sum({label}_squares), sum({label}_count)) - {mean} * {mean})"
-    deviation = f"IF({variance} < pow({NOISE_FLOOR}, 2), 0, sqrt(nanvl({variance}, NULL)))"
+    noise = f"greatest({_NOISE}, {_RELATIVE_NOISE} * abs({mean}))"
+    deviation = f"IF({variance} < pow({noise}, 2), 0, sqrt(nanvl({variance}, NULL)))"
     return [F.expr(f"{mean} AS mean_{label}"), F.expr(f"{deviation} AS std_{label}")]

@@ -82,6 +82,11 @@ def as_wall_clock(instant: str) -> Column:
     return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND")
 
 
+def utc_now() -> Column:
+    """What a UTC clock shows as the query starts."""
+    return as_wall_clock("current_timestamp()")
+
+
 def parse_time(text: str, spelling: str) -> Column:
     """Text as a time; null unless it has exactly that spelling and names a real time."""
     return F.expr(rf"IF({text} RLIKE r'\A{spelling}\z', try_cast({text} AS TIMESTAMP_NTZ), NULL)")

@@ -80,7 +80,7 @@ def with_holiday_flag(
     """Add ``is_holiday``, which is false for a trip without a date.
 
     Args:
-        day: The date to judge by. The default is that of ``hour_no``, so a holiday starts at
+        day: The date to go by. The default is that of ``hour_no``, so a holiday starts at
             23:30 on its eve.
         calendar: A table with a ``holiday_date`` column to use instead of the federal holidays.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbflow.functions.times import trip_seconds
 from curbflow.operators.enrich import UNKNOWN_BOROUGH, with_borough
@@ -11,7 +12,7 @@ from curbflow.sources.schemas import COMBINED_FIELDS, YELLOW_FIELDS
 
 # The pickup zones that are followed individually: the two airports and eight busy central zones.
 WATCHED_ZONES = (132, 138, 230, 161, 237, 79, 186, 249, 90, 48)
-IS_WATCHED = f"pulocationid IN {WATCHED_ZONES}"
+_IS_WATCHED = f"pulocationid IN {WATCHED_ZONES}"
 
 ENTITY = ("entity_type", "entity")
 
@@ -35,13 +36,18 @@ def combined_rides(messages: DataFrame) -> DataFrame:
     return rides.withColumn("trip_time", trip_seconds()).drop("pickup_datetime", "dropoff_datetime")
 
 
+def pool_unwatched_zones(rides: DataFrame) -> DataFrame:
+    """Set the pickup zone to null unless it is watched."""
+    return rides.withColumn("pulocationid", F.expr(f"IF({_IS_WATCHED}, pulocationid, NULL)"))
+
+
 def by_entity(rides: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """Each ride once for its pickup borough, and once more if its pickup zone is watched."""
     both = "stack(2, 'borough', borough, 'location', string(pulocationid)) AS (entity_type, entity)"
     return (
         with_borough(rides, zone_lookup)
         .selectExpr("*", both)
-        .where(f"entity_type = 'borough' OR {IS_WATCHED}")
+        .where(f"entity_type = 'borough' OR {_IS_WATCHED}")
         .drop("borough", "pulocationid")
     )
 

@@ -14,6 +14,7 @@ from curbflow.operators.reshape import stack
 
 WINDOW_RIDES = 1000
 SNAPSHOT_SECONDS = 10
+ARRIVAL_ORDER = ("received_at", "msg_offset")
 
 _LANES = 64
 _LANE_STRETCH = 2**24
@@ -96,11 +97,10 @@ def stats_at_snapshots(
     Rides count in order of ``received_at``, then ``msg_offset``. A key has no row for the
     snapshots before its first ride.
     """
-    arrival = ["received_at", "msg_offset"]
-    per_ride = trailing_stats(rides, [key], arrival, metrics, size, folder)
-    figures = [name for name in per_ride.columns if name not in (key, *arrival)]
+    per_ride = trailing_stats(rides, [key], ARRIVAL_ORDER, metrics, size, folder)
+    figures = [name for name in per_ride.columns if name not in (key, *ARRIVAL_ORDER)]
     changes = per_ride.groupBy(key, snapshot_time().alias("snapshot_at")).agg(
-        F.max(F.struct(*arrival, *figures)).alias("change")
+        F.max(F.struct(*ARRIVAL_ORDER, *figures)).alias("change")
     )
     timeline = stack([changes, wanted.withColumn("is_wanted", F.lit(True))])
     filled = with_max_before(

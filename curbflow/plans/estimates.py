@@ -20,7 +20,7 @@ _THETA_BITS = 14
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of raw distance, fare and duration per service, to judge the cleaning limits by.
+    """Quantiles of raw distance, fare and duration per service, to check the cleaning limits by.
 
     An estimate's rank is within 0.02 percent of the number of values from the exact one.
     """

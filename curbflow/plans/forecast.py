@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.holidays import is_holiday
 from curbflow.functions.times import hour_date
 from curbflow.operators import enrich
+from curbflow.operators.lookup import look_up
 from curbflow.operators.rules import CLEANING
 from curbflow.services import LAST_YEAR, YELLOW
 from curbflow.sources.schemas import WEATHER_HOURS, ZONE_LOOKUP
@@ -21,7 +22,9 @@ from curbflow.sources.workspace import output_folder
 
 # The traits of a day, each with its number of values, which count from 0.
 _TRAITS = {"weekday": 7, "month": 12, "holiday": 2, "weather": 3}
-_WET_HOURS_OF_RAINY_DAY = 3
+
+# A day is snowy (2) with any hour of snow and rainy (1) with three wet hours. Others are 0.
+_WEATHER_OF_DAY = "CASE WHEN any(kind = 'snow') THEN 2 WHEN count_if(kind = 'rain') >= 3 THEN 1 END"
 
 # An effect is half believed once this many trips bear it out, so sparse data gives a flat forecast.
 _PRIOR_TRIPS = 200.0
@@ -36,38 +39,39 @@ def daily_demand_model(
     """
     trips = CLEANING.valid(read_trips(spark, data_dir, [YELLOW]))
     located = enrich.with_borough(trips, read_table(spark, data_dir, ZONE_LOOKUP))
-    days = daily_demand(located, read_table(spark, data_dir, WEATHER_HOURS), year)
+    days = with_traits(daily_demand(located, year), read_table(spark, data_dir, WEATHER_HOURS))
     return forecast_year(store(days, f"{output_folder(spark, output_dir)}/daily_demand"), year)
 
 
-def daily_demand(trips: DataFrame, readings: DataFrame, year: int) -> DataFrame:
-    """Trips and traits of every day through ``year``, for each borough with trips before it.
+def daily_demand(trips: DataFrame, year: int) -> DataFrame:
+    """The trips of every day through ``year``, for each borough with trips before it.
 
     A borough's days start with its first year and include those without trips.
     """
-    counts = trips.groupBy("borough", F.expr("date(pickup_datetime) AS ride_day")).count()
-    # One entry per day of the collection period at most, however many trips there are.
-    boroughs = counts.groupBy("borough").agg(
-        F.expr("trunc(min(ride_day), 'year') AS first_day"),
-        F.expr("map_from_entries(collect_list((ride_day, count))) AS counts"),
+    counts = trips.groupBy("borough", F.expr("date(pickup_datetime) AS day")).count()
+    in_order = "OVER (PARTITION BY borough ORDER BY day)"
+    spans = counts.where(f"year(day) <= {year:d}").selectExpr(
+        "*",
+        f"min(day) {in_order} AS first_day",
+        f"lead(day - 1, 1, make_date({year:d}, 12, 31)) {in_order} AS until",
     )
-    days = (
-        boroughs.where(f"year(first_day) < {year:d}")
-        .selectExpr("*", f"explode(sequence(first_day, make_date({year:d}, 12, 31))) AS ride_day")
-        .selectExpr("borough", "ride_day", "nvl(counts[ride_day], 0) AS trips")
+    dates = "sequence(IF(day = first_day, trunc(day, 'year'), day), until)"
+    return (
+        spans.where(f"year(first_day) < {year:d}")
+        .selectExpr("*", f"explode({dates}) AS ride_day")
+        .selectExpr("borough", "ride_day", "IF(ride_day = day, count, 0) AS trips")
     )
+
+
+def with_traits(days: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add the calendar and weather traits of each ``ride_day``. Unknown weather counts as dry."""
     weather = (
         enrich.hourly_weather(readings)
         .withColumn("kind", enrich.weather_kind())
         .groupBy(hour_date("hour_no").alias("ride_day"))
-        .agg(
-            F.expr(
-                f"""CASE WHEN any(kind = 'snow') THEN 2
-                    WHEN count_if(kind = 'rain') >= {_WET_HOURS_OF_RAINY_DAY} THEN 1 END AS weather"""
-            )
-        )
+        .agg(F.expr(f"{_WEATHER_OF_DAY} AS weather"))
     )
-    return days.join(weather, "ride_day", "left").withColumns(
+    return look_up(days, weather, "ride_day").withColumns(
         {
             "weekday": F.weekday("ride_day"),
             "month": F.expr("month(ride_day) - 1"),
@@ -78,19 +82,26 @@ def daily_demand(trips: DataFrame, readings: DataFrame, year: int) -> DataFrame:
 
 
 def forecast_year(days: DataFrame, year: int) -> DataFrame:
-    """Fit the :func:`daily_demand` before ``year``, and predict the days of that year."""
-    effects = _fit_effects(days.where(f"year(ride_day) < {year:d}"))
-    terms = (
+    """Fit the days before ``year``, and predict those of that year.
+
+    Freak days are clipped first, so that they set neither a pattern nor the level.
+    """
+    clipped = days.selectExpr(
+        "*",
+        f"year(ride_day) < {year:d} AS is_past",
+        "avg(trips) OVER (PARTITION BY borough, year(ride_day)) AS level",
+    ).selectExpr("*", "least(trips, 3 * level + 10) AS usual_trips")
+    effects = " + ".join(
         f"array({', '.join(f'{effect:.9f}D' for effect in values)})[{trait}]"
-        for trait, values in effects.items()
+        for trait, values in _fit_effects(clipped.where("is_past")).items()
     )
-    recent = days.where(f"year(ride_day) >= {year - 1:d}").selectExpr(
-        "*", f"greatest(0.05D, 1 + {' + '.join(terms)}) AS factor", f"year(ride_day) < {year} AS known"
-    )
-    trips, factors = (f"sum(IF(known, {c}, 0)) OVER (PARTITION BY borough)" for c in ("trips", "factor"))
+    past_trips = "sum(IF(is_past, usual_trips, 0)) OVER (PARTITION BY borough)"
+    past_factors = "sum(IF(is_past, factor, 0)) OVER (PARTITION BY borough)"
     return (
-        recent.selectExpr("*", f"round(factor * {trips} / {factors}, 6) AS predicted_trips")
-        .where("NOT known")
+        clipped.where(f"year(ride_day) >= {year - 1:d}")
+        .selectExpr("*", f"greatest(0.05D, 1 + {effects}) AS factor")
+        .selectExpr("*", f"round(factor * {past_trips} / {past_factors}, 6) AS predicted_trips")
+        .where("NOT is_past")
         .select("borough", "ride_day", "trips", "predicted_trips")
     )
 
@@ -99,15 +110,10 @@ def _fit_effects(history: DataFrame) -> dict[str, np.ndarray]:
     """By how much each value of each trait raises a day's trips, relative to the yearly level.
 
     Spark reduces the history to one row per combination of traits, at most 504, and the weighted
-    normal equations are solved from those. Freak days are clipped so that they set no pattern.
+    normal equations are solved from those.
     """
-    level = "avg(trips) OVER (PARTITION BY borough, year(ride_day)) AS level"
-    kinds = (
-        history.selectExpr("*", level)
-        .groupBy(*_TRAITS)
-        .agg(F.expr("sum(level) AS expected"), F.expr("sum(least(trips, 3 * level + 10)) AS seen"))
-        .toArrow()
-    )
+    totals = F.expr("sum(level) AS expected"), F.expr("sum(usual_trips) AS seen")
+    kinds = history.groupBy(*_TRAITS).agg(*totals).toArrow()
     design = np.hstack([np.eye(size)[kinds[trait].to_numpy()] for trait, size in _TRAITS.items()])
     expected, seen = kinds["expected"].to_numpy(), kinds["seen"].to_numpy()
     normal = design.T @ (expected[:, None] * design) + _PRIOR_TRIPS * np.eye(design.shape[1])

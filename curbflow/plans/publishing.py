@@ -22,7 +22,13 @@ from curbflow.operators.rules import CLEANING
 from curbflow.plans.storage import partition_service
 from curbflow.services import HIGH_VOLUME, YELLOW, Service
 from curbflow.sources.by_year import read_by_year
-from curbflow.sources.schemas import COMBINED_FIELDS, HIGH_VOLUME_FIELDS, YELLOW_FIELDS, Columns
+from curbflow.sources.schemas import (
+    COMBINED_FIELDS,
+    HIGH_VOLUME_FIELDS,
+    SOURCE_LABELS,
+    YELLOW_FIELDS,
+    Columns,
+)
 from curbflow.sources.tables import read_table, store, store_named
 from curbflow.sources.topics import Topic, open_topic
 from curbflow.sources.workspace import output_folder, scratch_folder
@@ -30,9 +36,6 @@ from curbflow.sources.workspace import output_folder, scratch_folder
 EXPORT_YEAR = 2021
 PAGE_ROWS = 100_000
 
-# How the merged table and its topic name each service.
-SOURCE_LABELS = {YELLOW.name: "Yellow Taxi", HIGH_VOLUME.name: "High Volume For Hire"}
-
 _PAGE_ORDER = (
     "pickup_datetime",
     "dropoff_datetime",
@@ -79,6 +82,7 @@ def page_sorted_trips(
     """Sort a year of high-volume trips once, and store it as consecutive pages.
 
     Each page is a folder ``pages/page_no=N``, so fetching one never sorts or scans the others.
+    ``row_no`` gives the order within it.
     """
     raw = with_file_row(read_table(spark, data_dir, HIGH_VOLUME.table))
     order = [*_PAGE_ORDER, FILE_ROW]
@@ -90,18 +94,19 @@ def page_sorted_trips(
         return store(pages, f"{output_folder(spark, output_dir)}/pages", partition_by=["page_no"])
 
 
-def publish_trips(trips: DataFrame, fields: Columns, topic: Topic, delivery: str) -> None:
-    """Publish stored trips as one JSON message each, numbered on from the topic's last message.
+def publish_trips(trips: DataFrame, fields: Columns, topic: Topic, year: int) -> None:
+    """Publish a year's stored trips as one JSON message each, in one delivery.
 
-    Sequence numbers rise with pickup, drop-off and the measures, as a consumer will see them.
+    Sequence numbers go on from the topic's last message. They rise with pickup, drop-off and the
+    measures, as a consumer will see them.
     """
     times = [name for name, kind in fields.items() if kind == "timestamp_ntz"]
     measures = [name for name, kind in fields.items() if kind == "double"]
     last = topic.read(trips.sparkSession).selectExpr("nvl(max(msg_offset), -1)").first()[0]
     as_sent = with_file_row(trips).withColumns({name: floor_time(name, 1) for name in times})
     numbered = with_sequence(as_sent.select(*fields, FILE_ROW), [*times, *measures, FILE_ROW], "n")
-    messages = numbered.select(F.expr(f"n + {last + 1} AS seq"), json_payload(fields).alias("payload"))
-    topic.publish(messages, delivery)
+    envelope = {"seq": F.expr(f"n + {last + 1}"), "payload": json_payload(fields)}
+    topic.publish(numbered.withColumns(envelope), f"trips-{year}")
 
 
 def read_published(spark: SparkSession, topic: Topic, fields: Columns) -> DataFrame:
@@ -129,7 +134,7 @@ def publish_combined_trips(
         merged = spark.read.parquet(merged_table)
     else:
         merged = combine_yellow_high_volume(spark, data_dir, output, year)
-    publish_trips(merged, COMBINED_FIELDS, target, f"trips-{year}")
+    publish_trips(merged, COMBINED_FIELDS, target, year)
     return read_published(spark, target, COMBINED_FIELDS)
 
 
@@ -187,5 +192,5 @@ def _export_year(
     times = {service.column(name): name for name in ("pickup_datetime", "dropoff_datetime")}
     trips = read_by_year(spark, service, by_year_table, year)
     target = open_topic(topic)
-    publish_trips(trips.withColumnsRenamed(times | field_names), fields, target, f"trips-{year}")
+    publish_trips(trips.withColumnsRenamed(times | field_names), fields, target, year)
     return read_published(spark, target, fields)

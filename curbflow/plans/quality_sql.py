@@ -10,7 +10,7 @@ _SERVICES = {
 }
 
 _JUDGED = f"""{TRIPS},
-judged AS (
+checked AS (
     SELECT *, list_filter([
         CASE WHEN dropoff = pickup THEN 'zero_duration' END,
         CASE WHEN dropoff < pickup THEN 'negative_duration' END,
@@ -25,7 +25,7 @@ judged AS (
 ),
 audited AS (
     SELECT *, list_filter(broken, lambda r: r <> 'many_passengers') AS problems
-    FROM judged WHERE service <> 'high_volume' OR year(pickup) >= 2021
+    FROM checked WHERE service <> 'high_volume' OR year(pickup) >= 2021
 )"""
 
 HARMONIZE_SERVICES = f"""
@@ -82,7 +82,7 @@ RULE_VIOLATION_COUNTS = f"""
 WITH {_JUDGED}
 SELECT service, {YEAR}, rule_name, count(*) AS trips,
     count(*) FILTER (len(broken) = 1) AS sole_reason_trips
-FROM (SELECT *, unnest(broken) AS rule_name FROM judged) GROUP BY 1, 2, 3"""
+FROM (SELECT *, unnest(broken) AS rule_name FROM checked) GROUP BY 1, 2, 3"""
 
 OUT_OF_PERIOD_TRIPS = f"""
 WITH {TRIPS}

@@ -23,22 +23,24 @@ def compact_files(
     columns: Columns,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite the rows of ``source`` unchanged into files of about ``target_bytes`` in ``target``.
+    """Rewrite the rows of ``source`` unchanged into new files of about ``target_bytes``.
 
     Small files are packed side by side into tasks of that size, without a shuffle. Only if some
     file is too large, which one row group may be all by itself, are the rows dealt out anew.
+    The folder ``target`` must not exist yet.
     """
     total, largest = data_files(spark, source).agg(F.sum("length"), F.max("length")).first()
     rows = spark.read.schema(ddl(columns)).parquet(source, recursiveFileLookup=True)
     if largest and largest > 1.5 * target_bytes:
-        return store(rows.repartition(math.ceil(total / target_bytes)), target)
+        rows = rows.repartition(math.ceil(total / target_bytes))
     packing = {
         "spark.sql.files.maxPartitionBytes": target_bytes,
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": 1,
     }
     with session_settings(spark, packing):
-        return store(rows, target)
+        rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def store_evenly(rows: DataFrame, path: str, target_bytes: int, growth: float) -> DataFrame:

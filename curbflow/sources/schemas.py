@@ -172,3 +172,6 @@ COMBINED_FIELDS = _RIDE_FIELDS | {
     "fare_amount": "double",
     "source": "string",
 }
+
+# The values of ``source`` in the merged table and its topic, by service.
+SOURCE_LABELS = {"yellow": "Yellow Taxi", "high_volume": "High Volume For Hire"}

@@ -47,8 +47,9 @@ def spread_small_scan(rows: DataFrame, scan: DataFrame | None = None) -> DataFra
 
 def follow_files(spark: SparkSession, location: str, columns: Columns, **options: str) -> DataFrame:
     """A stream of the Parquet files at or below a location, including those added later."""
-    reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup=True, **options)
-    return reader.parquet(location)
+    # By default Spark skips a new file whose timestamp is a week behind the newest one seen.
+    defaults = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(columns)).options(**(defaults | options)).parquet(location)
 
 
 def check_stored_columns(spark: SparkSession, data_dir: str, table: Table) -> None:

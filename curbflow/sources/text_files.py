@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.operators.ordering import with_sum_before
+from curbflow.session import session_settings
 
 
 def read_numbered_lines(
@@ -20,8 +22,11 @@ def read_numbered_lines(
     Args:
         folder_keys: Partition columns in the path. Lines are numbered anew for each folder.
     """
-    schema = ", ".join(f"{name} string" for name in ("value", *folder_keys))
-    lines = spark.read.schema(schema).text(path).selectExpr(
+    as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+    with session_settings(spark, as_text):
+        scan = spark.read.text(path)
+    absent = {name: F.lit(None).cast("string") for name in folder_keys if name not in scan.columns}
+    lines = scan.withColumns(absent).selectExpr(
         *folder_keys,
         "value AS line_text",
         "1 AS lines",

@@ -11,13 +11,16 @@ from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbflow.functions.times import as_wall_clock
 from curbflow.sources import files
 from curbflow.sources.schemas import ENVELOPE, ddl
-from curbflow.sources.tables import follow_files, spread_small_scan
+from curbflow.sources.tables import follow_files
 from curbflow.sources.workspace import write_once
 
 _KAFKA_SCHEME = "kafka://"
+_MAX_KAFKA_PARTITIONS = 1024
 
 
 @dataclass(frozen=True)
@@ -29,8 +32,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest on, as a stream."""
-        messages = follow_files(spark, self.path, ENVELOPE, **self.options)
-        return spread_small_scan(messages, self.read(spark))
+        return follow_files(spark, self.path, ENVELOPE, **self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""
@@ -62,7 +64,7 @@ class KafkaTopic:
         return from_kafka(spark.read.load(format="kafka", **self.reader_options()))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Add rows of ``seq`` and ``payload``. ``delivery`` goes along as a header."""
+        """Add rows of ``seq`` and ``payload``. ``delivery`` only labels the records."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_kafka(messages, delivery).write.save(format="kafka", **options)
 
@@ -71,6 +73,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             **self.options,
         }
 
@@ -91,15 +94,20 @@ def open_topic(location: str) -> Topic:
 
 
 def to_kafka(messages: DataFrame, delivery: str) -> DataFrame:
-    """Kafka records keyed by sequence number, which also spreads them over the partitions."""
-    header = f"named_struct('key', 'delivery', 'value', X'{delivery.encode().hex()}')"
-    return messages.selectExpr("string(seq) AS key", "payload AS value", f"array({header}) AS headers")
+    """Unkeyed Kafka records, with the sequence number and the delivery as headers."""
+    texts = {"seq": F.col("seq").cast("string"), "delivery": F.lit(delivery)}
+    headers = (
+        F.struct(F.lit(key).alias("key"), F.encode(text, "UTF-8").alias("value"))
+        for key, text in texts.items()
+    )
+    return messages.select(F.col("payload").alias("value"), F.array(*headers).alias("headers"))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records. Without a sequence number, the broker's offset gives the order."""
-    return records.selectExpr(
-        "coalesce(try_cast(string(key) AS BIGINT), offset) AS msg_offset",
-        "CAST(timestamp AS TIMESTAMP_NTZ) AS received_at",
-        "string(value) AS payload",
+    """Messages from Kafka records. Other publishers' are ordered by offset, then partition."""
+    sent = "try_cast(string(get(filter(headers, header -> header.key = 'seq'), 0).value) AS BIGINT)"
+    return records.select(
+        F.expr(f"nvl({sent}, offset * {_MAX_KAFKA_PARTITIONS} + partition) AS msg_offset"),
+        as_wall_clock("timestamp").alias("received_at"),
+        F.expr("string(value) AS payload"),
     )

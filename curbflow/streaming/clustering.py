@@ -12,12 +12,12 @@ from curbflow.operators.messages import json_payload
 from curbflow.operators.online_kmeans import STRETCH_BATCHES, Model, fit_in_order, seed_model
 from curbflow.operators.ordering import number_rows
 from curbflow.operators.reshape import stack
+from curbflow.operators.rides import RIDE_MEASURES, yellow_rides
 from curbflow.session import cached
-from curbflow.sources.schemas import YELLOW_MESSAGES
+from curbflow.sources.schemas import YELLOW_MESSAGES, ddl
 from curbflow.sources.topics import open_topic
 from curbflow.sources.workspace import scratch_folder
-from curbflow.operators.rides import RIDE_MEASURES, yellow_rides
-from curbflow.streaming.job import StreamJob, await_all, message_stream
+from curbflow.streaming.job import StreamJob, await_all
 
 BATCH_RIDES = 2000
 
@@ -27,18 +27,23 @@ CENTROID_FIELDS = {"timestamp": "timestamp_ntz", "centroids": "array<array<doubl
 # A backlog is fitted this many batches at a time, which bounds the guessed models to about 1 MB.
 _BATCHES_AT_ONCE = 4096 * STRETCH_BATCHES
 
-_FEATURES = tuple(RIDE_MEASURES.values())
-_VECTORS = "msg_offset bigint, pickup_datetime timestamp_ntz, row_no bigint, " + ", ".join(
-    f"{name} double" for name in _FEATURES
-)
-_BATCHES = (
-    "batch_no bigint, size bigint, first_offset bigint, last_offset bigint, "
-    "last_pickup timestamp_ntz, mean_vector array<double>, vectors array<array<double>>"
-)
-_MODELS = (
-    "batch_no bigint, last_pickup timestamp_ntz, centroids array<array<double>>, "
-    "weights array<bigint>"
-)
+_FEATURES = dict.fromkeys(RIDE_MEASURES.values(), "double")
+_NUMBERED_RIDES = {"row_no": "bigint", "msg_offset": "bigint", "pickup_datetime": "timestamp_ntz"}
+_BATCHES = {
+    "batch_no": "bigint",
+    "size": "bigint",
+    "first_offset": "bigint",
+    "last_offset": "bigint",
+    "last_pickup": "timestamp_ntz",
+    "mean_vector": "array<double>",
+    "vectors": "array<array<double>>",
+}
+_MODELS = {
+    "batch_no": "bigint",
+    "last_pickup": "timestamp_ntz",
+    "centroids": "array<array<double>>",
+    "weights": "array<bigint>",
+}
 
 
 class FeatureBatches:
@@ -51,11 +56,12 @@ class FeatureBatches:
     def __init__(self, job: StreamJob, size: int = BATCH_RIDES):
         self._spark = job.spark
         self._size = size
-        self._last = job.table("last_batch", _VECTORS)
-        self._full = job.log("batches", _BATCHES)
+        self._last = job.table("last_batch", ddl(_NUMBERED_RIDES | _FEATURES))
+        self._full = job.log("batches", ddl(_BATCHES))
 
     def advance(self, rides: DataFrame, step: int) -> tuple[DataFrame, range]:
-        """Take in a micro-batch. Returns the batches that it filled, and their numbers."""
+        """Take in a micro-batch of rides. Returns the batches that it filled, and their numbers."""
+        size = self._size
         carried = self._last.read(before=step)
         begin = _next_row_no(carried)
         vectors = rides.selectExpr(
@@ -64,10 +70,10 @@ class FeatureBatches:
         with cached(vectors), scratch_folder(self._spark) as scratch:
             numbered = stack([carried, number_rows(vectors, ["msg_offset"], scratch, first=begin)])
             end = _next_row_no(numbered)
-            filled = range(begin // self._size, end // self._size)
-            in_filled = f"row_no >= {filled.start * self._size} AND row_no < {filled.stop * self._size}"
+            filled = range(begin // size, end // size)
+            in_filled = f"row_no >= {filled.start * size} AND row_no < {filled.stop * size}"
             batches = self._full.append(self._pack(numbered.where(in_filled)), step)
-            self._last.write(numbered.where(f"row_no >= {end - 1 - (end - 1) % self._size}"), step)
+            self._last.write(numbered.where(f"row_no >= {(end - 1) // size * size}"), step)
         return batches, filled
 
     def read(self) -> DataFrame:
@@ -106,37 +112,38 @@ class OnlineClustering:
         self._topic = open_topic(topic or f"{job.folder}/topics/centroids")
         self._clusters = clusters
         self._batches = FeatureBatches(job, batch_rides)
-        self._model = job.table("model", _MODELS)
-        self._history = job.log("history", _MODELS)
+        self._model = job.table("model", ddl(_MODELS))
+        self._history = job.log("history", ddl(_MODELS))
 
     def start(self, rides: DataFrame) -> StreamingQuery:
+        """Start consuming rides of the yellow topic."""
         return self._job.start_batches(rides, self._advance)
 
     def history(self) -> DataFrame:
         """Each centroid and its weight after every batch so far."""
-        centroids = self._history.read().selectExpr("*", "posexplode(centroids) (cluster_no, centroid)")
-        return centroids.selectExpr(
+        models = self._history.read()
+        return models.selectExpr("*", "posexplode(centroids) AS (cluster_no, centroid)").selectExpr(
             "batch_no", "cluster_no", "last_pickup", "centroid", "weights[cluster_no] AS weight"
         )
 
     def _advance(self, rides: DataFrame, step: int) -> None:
         batches, numbers = self._batches.advance(rides, step)
         latest = self._model.read(before=step)
-        for first in numbers[::_BATCHES_AT_ONCE]:
-            part = range(first, min(first + _BATCHES_AT_ONCE, numbers.stop))
-            models = self._history.append(fit_in_order(batches, part, self._start(latest, batches, first)), first)
-            messages = models.selectExpr("batch_no AS seq", "last_pickup AS timestamp", "centroids")
-            self._topic.publish(
-                messages.withColumn("payload", json_payload(CENTROID_FIELDS)), self._job.delivery(first)
-            )
-            latest = models.where(f"batch_no = {part[-1]}")
+        for done in range(0, len(numbers), _BATCHES_AT_ONCE):
+            latest = self._fit(batches, numbers[done : done + _BATCHES_AT_ONCE], latest)
         self._model.write(latest, step)
 
-    def _start(self, latest: DataFrame, batches: DataFrame, first: int) -> Model:
-        if first == 0:
-            return seed_model(batches.where("batch_no = 0").first().vectors, self._clusters)
-        stored = latest.first()
-        return Model(np.array(stored.centroids), np.array(stored.weights))
+    def _fit(self, batches: DataFrame, numbers: range, latest: DataFrame) -> DataFrame:
+        """Store and publish the model after each of these batches. Returns the last model's row."""
+        if numbers.start == 0:
+            start = seed_model(batches.where("batch_no = 0").first().vectors, self._clusters)
+        else:
+            start = Model(*map(np.array, latest.select("centroids", "weights").first()))
+        models = self._history.append(fit_in_order(batches, numbers, start), numbers.start)
+        fields = models.selectExpr("batch_no AS seq", "last_pickup AS timestamp", "centroids")
+        messages = fields.withColumn("payload", json_payload(CENTROID_FIELDS))
+        self._topic.publish(messages, self._job.delivery(numbers.start))
+        return models.where(f"batch_no = {numbers[-1]}")
 
 
 def stream_feature_batches(
@@ -148,14 +155,14 @@ def stream_feature_batches(
     live: bool = False,
 ) -> DataFrame:
     """Turn the ride stream into numbered batches of feature vectors; return an outline of each."""
-    job = StreamJob.named("feature_batches", spark, output_dir, live)
+    job = StreamJob(spark, output_dir, "feature_batches", live)
+    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
     batches = FeatureBatches(job, batch_rides)
-    rides = yellow_rides(message_stream(spark, data_dir, YELLOW_MESSAGES, topic))
     await_all(job.start_batches(rides, batches.advance))
     return batches.read().selectExpr(
         "batch_no",
         "size AS vectors",
-        f"size = {batch_rides} AS is_full",
+        f"size = {batch_rides:d} AS is_full",
         "first_offset",
         "last_offset",
         "last_pickup",
@@ -174,7 +181,8 @@ def stream_kmeans_centroids(
     live: bool = False,
 ) -> DataFrame:
     """Cluster rides online by distance, fare and party size; return the model after each batch."""
-    job = StreamJob.named("online_clustering", spark, output_dir, live)
+    job = StreamJob(spark, output_dir, "online_clustering", live)
+    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
     clustering = OnlineClustering(job, centroids_topic, clusters, batch_rides)
-    await_all(clustering.start(yellow_rides(message_stream(spark, data_dir, YELLOW_MESSAGES, topic))))
+    await_all(clustering.start(rides))
     return clustering.history()

@@ -10,20 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.moments import describe_moments, merge_moments, moments
+from curbflow.functions.moments import MOMENTS_TYPE, describe_moments, merge_moments, moments
 from curbflow.functions.times import floor_time
 from curbflow.operators.ordering import with_max_before
 from curbflow.operators.reshape import stack
-from curbflow.session import cached
-from curbflow.sources.schemas import YELLOW_MESSAGES, ddl
 from curbflow.operators.rides import (
     EXPIRY_SECONDS,
-    IS_WATCHED,
     RIDE_MEASURES,
     WINDOW_SECONDS,
+    pool_unwatched_zones,
     yellow_rides,
 )
-from curbflow.streaming.job import StreamJob, await_all, latest_time, message_stream
+from curbflow.session import cached
+from curbflow.sources.schemas import YELLOW_MESSAGES, ddl
+from curbflow.streaming.job import StreamJob, await_all, latest_time
 
 # Offsets are unique, so a piece of this many offsets holds at most this many rides.
 _PIECE_OFFSETS = 2**20
@@ -35,85 +35,88 @@ _WINDOWS = {
     "rides": "bigint",
     "expired_rides": "bigint",
     "latest_pickup": "timestamp_ntz",
-} | dict.fromkeys(RIDE_MEASURES, "struct<n: bigint, mean: double, variance: double>")
+} | dict.fromkeys(RIDE_MEASURES, MOMENTS_TYPE)
 
 
-def stream_window_expiry(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    topic: str | None = None,
-    expiry_seconds: int = EXPIRY_SECONDS,
-    live: bool = False,
-) -> DataFrame:
-    """Keep five-minute statistics per watched zone, and count the rides that come too late.
+class ExpiringWindows:
+    """Carries only the open windows from one micro-batch to the next.
 
-    Only open windows are carried between micro-batches. An expired one is appended to ``closed``,
-    as are the counts of rides that arrive for it afterwards. The other zones share one null key,
-    which serves to carry the latest pickup seen.
+    An expired window is appended to ``closed``, as are the counts of rides that come for it later.
+    The unwatched zones share one null key, so the open windows always hold the latest pickup seen.
     """
-    job = StreamJob.named("window_expiry", spark, output_dir, live)
-    open_windows, closed = job.table("open", ddl(_WINDOWS)), job.log("closed", ddl(_WINDOWS))
-    expires_at = F.expr(f"window_start + INTERVAL '{WINDOW_SECONDS + expiry_seconds}' SECOND")
-
-    def advance(rides: DataFrame, step: int) -> None:
-        carried = open_windows.read(before=step)
-        with cached(rides):
-            pieces = rides.selectExpr("*", f"msg_offset DIV {_PIECE_OFFSETS} AS piece")
-            clocked = with_max_before(pieces, "clock", "pickup_datetime", [], "piece", ["msg_offset"])
-            is_late = F.greatest("clock", latest_time(carried, "latest_pickup")) >= expires_at
-            judged = clocked.withColumn("is_late", F.coalesce(is_late, F.lit(False)))
-            with cached(_merge(carried, _summarize(judged))) as windows:
-                has_expired = latest_time(windows, "latest_pickup") >= expires_at
-                closed.append(windows.where(has_expired), step)
-                open_windows.write(windows.where(~has_expired), step)
-
-    rides = yellow_rides(message_stream(spark, data_dir, YELLOW_MESSAGES, topic)).withColumns(
-        {
-            "pulocationid": F.expr(f"IF({IS_WATCHED}, pulocationid, NULL)"),
-            "window_start": floor_time("pickup_datetime", WINDOW_SECONDS),
-        }
-    )
-    await_all(job.start_batches(rides.drop("received_at"), advance))
-
-    # A window has at most one row with moments; its other rows only count late rides.
-    totals = (
-        stack([closed.read(), open_windows.read()])
-        .where("pulocationid IS NOT NULL")
-        .groupBy(*_KEYS)
-        .agg(*_summed_counts(), *(F.max(label).alias(label) for label in RIDE_MEASURES))
-    )
-    figures = (column for label in RIDE_MEASURES for column in describe_moments(label, label))
-    return totals.select(*_KEYS, "rides", "expired_rides", *figures)
 
-
-def _summed_counts() -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in ("rides", "expired_rides")]
-
-
-def _summarize(rides: DataFrame) -> DataFrame:
-    return rides.groupBy(*_KEYS).agg(
-        F.expr("count_if(NOT is_late) AS rides"),
-        F.expr("count_if(is_late) AS expired_rides"),
-        F.expr("max(pickup_datetime) AS latest_pickup"),
-        *(
-            moments(F.expr(f"IF(is_late, NULL, {column})")).alias(label)
-            for label, column in RIDE_MEASURES.items()
-        ),
-    )
+    def __init__(self, job: StreamJob, expiry_seconds: int = EXPIRY_SECONDS):
+        self._open = job.table("open", ddl(_WINDOWS))
+        self._closed = job.log("closed", ddl(_WINDOWS))
+        lifetime = WINDOW_SECONDS + expiry_seconds
+        self._expires_at = F.expr(f"window_start + INTERVAL '{lifetime}' SECOND")
+
+    def advance(self, rides: DataFrame, step: int) -> None:
+        """Take in a micro-batch of rides."""
+        carried = self._open.read(before=step)
+        clock_before = latest_time(carried, "latest_pickup")
+        with cached(pool_unwatched_zones(rides).drop("received_at")) as pooled:
+            clock_after = F.greatest(clock_before, latest_time(pooled, "pickup_datetime"))
+            has_expired = clock_after >= self._expires_at
+            with cached(_merge(carried, self._summarize(pooled, clock_before))) as windows:
+                self._closed.append(windows.where(has_expired).hint("rebalance"), step)
+                self._open.write(windows.where(~has_expired).hint("rebalance"), step)
+
+    def read(self) -> DataFrame:
+        """The statistics of every window of the watched zones, open or not."""
+        windows = _merge(self._open.read(), self._closed.read()).where("pulocationid IS NOT NULL")
+        figures = (column for label in RIDE_MEASURES for column in describe_moments(label, label))
+        return windows.select(*_KEYS, "rides", "expired_rides", *figures)
+
+    def _summarize(self, rides: DataFrame, clock_before: Column) -> DataFrame:
+        pieces = rides.withColumn("piece", F.expr(f"msg_offset DIV {_PIECE_OFFSETS}"))
+        is_late = F.greatest("clock", clock_before) >= self._expires_at
+        return (
+            with_max_before(pieces, "clock", "pickup_datetime", [], "piece", ["msg_offset"])
+            .withColumn("window_start", floor_time("pickup_datetime", WINDOW_SECONDS))
+            .withColumn("is_late", is_late.eqNullSafe(True))
+            .groupBy(*_KEYS)
+            .agg(
+                F.expr("count_if(NOT is_late) AS rides"),
+                F.expr("count_if(is_late) AS expired_rides"),
+                F.expr("max(pickup_datetime) AS latest_pickup"),
+                *(
+                    moments(F.expr(f"IF(is_late, NULL, {column})")).alias(label)
+                    for label, column in RIDE_MEASURES.items()
+                ),
+            )
+        )
 
 
-def _merge(carried: DataFrame, new: DataFrame) -> DataFrame:
-    renamed = carried.withColumnsRenamed({label: f"carried_{label}" for label in RIDE_MEASURES})
+def _merge(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row per window. On each side at most one of its rows has values; the rest only count."""
+    renamed = left.withColumnsRenamed({label: f"left_{label}" for label in RIDE_MEASURES})
     return (
-        stack([renamed, new])
+        stack([renamed, right])
         .groupBy(*_KEYS)
         .agg(
-            *_summed_counts(),
+            F.expr("sum(rides) AS rides"),
+            F.expr("sum(expired_rides) AS expired_rides"),
             F.expr("max(latest_pickup) AS latest_pickup"),
             *(
-                merge_moments(f"max(carried_{label})", f"max({label})").alias(label)
+                merge_moments(f"max(left_{label})", f"max({label})").alias(label)
                 for label in RIDE_MEASURES
             ),
         )
     )
+
+
+def stream_window_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    expiry_seconds: int = EXPIRY_SECONDS,
+    live: bool = False,
+) -> DataFrame:
+    """Keep five-minute statistics per watched zone, and count the rides that come too late."""
+    job = StreamJob(spark, output_dir, "window_expiry", live)
+    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
+    windows = ExpiringWindows(job, expiry_seconds)
+    await_all(job.start_batches(rides, windows.advance))
+    return windows.read()

@@ -4,7 +4,7 @@ from curbflow.plans.shared_sql import YELLOW_RIDES, figures
 
 STREAM_WINDOW_EXPIRY = f"""
 WITH {YELLOW_RIDES},
-judged AS (
+checked AS (
     SELECT *, time_bucket(INTERVAL 5 MINUTE, pickup) AS window_start,
         max(pickup) OVER (ORDER BY msg_offset) >= window_start + INTERVAL 660 SECOND AS expired
     FROM rides
@@ -12,4 +12,4 @@ judged AS (
 SELECT pulocationid, window_start, count(*) FILTER (NOT expired) AS rides,
     count(*) FILTER (expired) AS expired_rides,
     {figures("distance fare passengers", "stddev_pop", "FILTER (NOT expired)")}
-FROM judged WHERE is_watched GROUP BY 1, 2"""
+FROM checked WHERE is_watched GROUP BY 1, 2"""

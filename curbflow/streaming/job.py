@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbflow.session import session_settings
-from curbflow.sources.schemas import Table
+from curbflow.sources.tables import spread_small_scan
 from curbflow.sources.topics import open_topic
 from curbflow.sources.versioned import AppendOnlyTable, VersionedTable
 from curbflow.sources.workspace import output_folder
@@ -23,41 +22,33 @@ BatchHandler = Callable[[DataFrame, int], object]
 """Takes a micro-batch and its number. After a failure it is called again with the same two."""
 
 
-def message_stream(spark: SparkSession, data_dir: str, table: Table, topic: str | None) -> DataFrame:
-    """The messages of ``topic``, or else of the table in ``data_dir``, from the earliest on."""
-    return open_topic(topic or table.path(data_dir)).stream(spark)
-
-
-def latest_time(rows: DataFrame, column: str) -> Column:
-    """The greatest time in a column, as a constant. Fetched as text, it meets no time zone."""
-    return F.lit(rows.selectExpr(f"string(max({column}))").first()[0]).cast("timestamp_ntz")
-
-
-@dataclass(frozen=True)
 class StreamJob:
-    """One streaming query and the folder with its checkpoint, state and output.
+    """One streaming query, with its checkpoint, state and output in the subfolder ``name``.
 
-    Attributes:
+    Args:
         live: Keep running, with a micro-batch every ``seconds``. Otherwise the query consumes what
             its sources hold and stops.
     """
 
-    spark: SparkSession
-    folder: str
-    live: bool = False
-    seconds: int = REFRESH_SECONDS
-
-    @classmethod
-    def named(
-        cls,
-        name: str,
+    def __init__(
+        self,
         spark: SparkSession,
         output_dir: str | None,
-        live: bool,
+        name: str,
+        live: bool = False,
         seconds: int = REFRESH_SECONDS,
-    ) -> StreamJob:
-        """The job that lives in the subfolder ``name`` of the output."""
-        return cls(spark, f"{output_folder(spark, output_dir)}/{name}", live, seconds)
+    ):
+        self.spark = spark
+        self.folder = f"{output_folder(spark, output_dir)}/{name}"
+        self._live = live
+        self._trigger = {"processingTime": f"{seconds} seconds"} if live else {"availableNow": True}
+
+    def messages(self, location: str) -> DataFrame:
+        """A topic's messages from the earliest on."""
+        topic = open_topic(location)
+        stream = topic.stream(self.spark)
+        # Only a run that stops at the topic's end knows how much there is to read.
+        return stream if self._live else spread_small_scan(stream, topic.read(self.spark))
 
     def table(self, name: str, schema: StructType | str) -> VersionedTable:
         """A table of this job that gets one version per micro-batch."""
@@ -68,13 +59,12 @@ class StreamJob:
         return AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema)
 
     def delivery(self, step: int) -> str:
-        """The name of what a micro-batch publishes: the same on a retry, and unlike other jobs'."""
+        """The name of what a step publishes: the same on a retry, and unlike other jobs' names."""
         return f"{zlib.crc32(self.folder.encode()):08x}-{step:010d}"
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint."""
-        trigger = {"processingTime": f"{self.seconds} seconds"} if self.live else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def start_batches(self, rows: DataFrame, handler: BatchHandler) -> StreamingQuery:
         """Hand each micro-batch of new rows to ``handler``."""
@@ -87,8 +77,9 @@ class StreamJob:
         costs a file per micro-batch. It therefore gets no more partitions than there are cores.
         """
         configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        cores = self.spark.sparkContext.defaultParallelism
         settings = {
-            "spark.sql.shuffle.partitions": min(configured, self.spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": min(configured, cores),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
         with session_settings(self.spark, settings):
@@ -116,3 +107,8 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def latest_time(rows: DataFrame, column: str) -> Column:
+    """The greatest time in a column, as a constant. Fetched as text, it meets no time zone."""
+    return F.lit(rows.selectExpr(f"string(max({column}))").first()[0]).cast("timestamp_ntz")

@@ -9,12 +9,12 @@ from curbflow.functions.times import hour_time
 from curbflow.operators import enrich
 from curbflow.operators.kmeans import with_nearest_centroid
 from curbflow.operators.messages import decode_messages, decode_rides
+from curbflow.operators.rides import RIDE_MEASURES
 from curbflow.plans.segments import MODEL_FOLDER, kmeans_trip_segments, load_centroids
+from curbflow.sources import files
 from curbflow.sources.schemas import WEATHER_HOURS, YELLOW_FIELDS, YELLOW_MESSAGES, ZONE_LOOKUP
 from curbflow.sources.tables import read_table
-from curbflow.sources.files import exists
-from curbflow.operators.rides import RIDE_MEASURES
-from curbflow.streaming.job import StreamJob, await_all, message_stream
+from curbflow.streaming.job import StreamJob, await_all
 
 
 def decoded_records(messages: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def stream_decode_rides(
     live: bool = False,
 ) -> DataFrame:
     """Turn every message of the yellow topic into a typed record. No bad message stops it."""
-    messages = message_stream(spark, data_dir, YELLOW_MESSAGES, topic)
-    return StreamJob.named("decoded_rides", spark, output_dir, live).append(decoded_records(messages))
+    job = StreamJob(spark, output_dir, "decoded_rides", live)
+    return job.append(decoded_records(job.messages(topic or YELLOW_MESSAGES.path(data_dir))))
 
 
 def print_rides(
@@ -45,8 +45,8 @@ def print_rides(
     live: bool = False,
 ) -> None:
     """Show the yellow topic's decoded records on the console as they arrive."""
-    records = decoded_records(message_stream(spark, data_dir, YELLOW_MESSAGES, topic))
-    job = StreamJob.named("console", spark, output_dir, live, seconds=1)
+    job = StreamJob(spark, output_dir, "console", live, seconds=1)
+    records = decoded_records(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
     await_all(job.start(records.writeStream.format("console").option("truncate", False)))
 
 
@@ -58,7 +58,8 @@ def stream_enrich_rides(
     live: bool = False,
 ) -> DataFrame:
     """Append each arriving ride with both boroughs, the hour's weather and the holiday flag."""
-    messages = message_stream(spark, data_dir, YELLOW_MESSAGES, topic)
+    job = StreamJob(spark, output_dir, "enriched_rides", live)
+    messages = job.messages(topic or YELLOW_MESSAGES.path(data_dir))
     rides = decode_rides(messages, YELLOW_FIELDS, list(enrich.TRIP_ENDS.values()))
     zone_lookup = read_table(spark, data_dir, ZONE_LOOKUP)
     for end, zone in enrich.TRIP_ENDS.items():
@@ -73,7 +74,7 @@ def stream_enrich_rides(
         "rain",
         "is_holiday",
     )
-    return StreamJob.named("enriched_rides", spark, output_dir, live).append(enriched)
+    return job.append(enriched)
 
 
 def stream_score_segments(
@@ -88,22 +89,20 @@ def stream_score_segments(
     The model is trained and stored on the first run. Restarts load it, so labels keep their
     meaning. A ride that lacks a feature gets no label.
     """
-    job = StreamJob.named("scored_rides", spark, output_dir, live)
+    job = StreamJob(spark, output_dir, "scored_rides", live)
     model_path = f"{job.folder}/{MODEL_FOLDER}"
-    if not exists(spark, f"{model_path}/_SUCCESS"):
+    if not files.exists(spark, f"{model_path}/_SUCCESS"):
         kmeans_trip_segments(spark, data_dir, job.folder)
     centroids = load_centroids(spark, model_path)
 
     features = list(RIDE_MEASURES.values())
-    messages = message_stream(spark, data_dir, YELLOW_MESSAGES, topic)
-    scored = with_nearest_centroid(decode_rides(messages, YELLOW_FIELDS, features), features, centroids)
-    centroid = F.get(F.lit(centroids).cast("array<array<double>>"), "cluster_no")
-    return job.append(
-        scored.select(
-            "msg_offset",
-            *features,
-            "cluster_no",
-            centroid.alias("centroid"),
-            F.expr("sqrt(squared_gap) AS centroid_gap"),
-        )
+    messages = job.messages(topic or YELLOW_MESSAGES.path(data_dir))
+    rides = decode_rides(messages, YELLOW_FIELDS, features)
+    scored = with_nearest_centroid(rides, features, centroids).select(
+        "msg_offset",
+        *features,
+        "cluster_no",
+        F.get(F.lit(centroids).cast("array<array<double>>"), "cluster_no").alias("centroid"),
+        F.expr("sqrt(squared_gap) AS centroid_gap"),
     )
+    return job.append(scored)

@@ -7,14 +7,25 @@ its newest rides per key before anything is shuffled.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.moments import mean_and_deviation
-from curbflow.functions.times import as_wall_clock
+from curbflow.functions.times import utc_now
 from curbflow.operators.reshape import repeat_for, stack
+from curbflow.operators.rides import (
+    ENTITY,
+    ROLLING_METRICS,
+    WATCHED_ZONES,
+    by_entity,
+    combined_rides,
+    pool_unwatched_zones,
+)
 from curbflow.operators.rolling import (
+    ARRIVAL_ORDER,
     SNAPSHOT_SECONDS,
     WINDOW_RIDES,
     newest_rows,
@@ -30,27 +41,19 @@ from curbflow.sources.snapshots import SnapshotFiles
 from curbflow.sources.tables import read_table
 from curbflow.sources.topics import open_topic
 from curbflow.sources.workspace import output_folder, scratch_folder
-from curbflow.operators.rides import (
-    ENTITY,
-    IS_WATCHED,
-    ROLLING_METRICS,
-    WATCHED_ZONES,
-    by_entity,
-    combined_rides,
-)
-from curbflow.streaming.job import StreamJob, await_all, latest_time, message_stream
+from curbflow.streaming.job import StreamJob, await_all, latest_time
 
 _METRICS = dict.fromkeys(ROLLING_METRICS, "double")
 _ENTITY = dict.fromkeys(ENTITY, "string")
+_TAKEN = {"snapshot_at": "timestamp_ntz"}
 
 # One row per remembered ride, and per entity one row that holds only ``trips_seen``.
-_REMEMBERED = _ENTITY | {"msg_offset": "bigint"} | _METRICS | {"trips_seen": "bigint"}
-_SNAPSHOT = (
-    {"snapshot_at": "timestamp_ntz"}
-    | _ENTITY
-    | {"metric": "string", "n": "bigint", "mean_value": "double", "std_value": "double"}
-)
-_HISTORY = {"snapshot_at": "timestamp_ntz", "pulocationid": "bigint", "rides": "bigint"} | {
+_ENTITY_RIDES = _ENTITY | {"msg_offset": "bigint"} | _METRICS | {"trips_seen": "bigint"}
+_METRIC_STATS = {"metric": "string", "n": "bigint", "mean_value": "double", "std_value": "double"}
+
+_ZONE = "pulocationid"
+_ZONE_RIDES = {_ZONE: "bigint", "received_at": "timestamp_ntz", "msg_offset": "bigint"} | _METRICS
+_ZONE_STATS = {_ZONE: "bigint", "rides": "bigint"} | {
     f"{kind}_{metric}": "double" for metric in ROLLING_METRICS for kind in ("mean", "std")
 }
 
@@ -62,36 +65,78 @@ class RollingWindows:
         self._job = job
         self._zone_lookup = zone_lookup
         self._size = size
-        self._remembered = job.table("remembered", ddl(_REMEMBERED))
-        self.snapshots = SnapshotFiles(job.spark, f"{job.folder}/snapshots", _SNAPSHOT, "entity")
+        self._remembered = job.table("remembered", ddl(_ENTITY_RIDES))
+        columns = _TAKEN | _ENTITY | _METRIC_STATS
+        self.snapshots = SnapshotFiles(job.spark, f"{job.folder}/snapshots", columns, "entity")
 
     def start(self, messages: DataFrame) -> StreamingQuery:
+        """Start consuming messages of the combined topic."""
         rides = by_entity(combined_rides(messages), self._zone_lookup).drop("received_at")
         return self._job.start_batches(rides, self._advance)
 
     def stats(self) -> DataFrame:
         """Count, mean and sample deviation per entity and metric, as they stand now."""
-        return _window_stats(self._remembered.read())
+        rides = self._remembered.read()
+        values = rides.unpivot([*ENTITY, "trips_seen"], ROLLING_METRICS, "metric", "value")
+        return values.groupBy(*ENTITY, "metric").agg(
+            F.expr("sum(trips_seen) AS trips_seen"),
+            F.expr("count(value) AS n"),
+            F.expr("avg(value) AS mean_value"),
+            F.expr("stddev_samp(value) AS std_value"),
+        )
 
     def _advance(self, rides: DataFrame, step: int) -> None:
-        with cached(rides):
-            known = stack([self._remembered.read(before=step), rides.selectExpr("*", "1 trips_seen")])
+        with cached(rides.withColumn("trips_seen", F.lit(1))) as counted:
+            known = stack([self._remembered.read(before=step), counted])
             candidates = known.where("msg_offset IS NOT NULL").drop("trips_seen")
             windows = newest_rows(candidates, ENTITY, ["msg_offset"], self._size)
             totals = known.groupBy(*ENTITY).agg(F.expr("sum(trips_seen) AS trips_seen"))
-            remembered = self._remembered.write(stack([windows, totals]), step)
-        now = as_wall_clock("current_timestamp()")
-        self.snapshots.append(_window_stats(remembered).withColumn("snapshot_at", now), step)
+            self._remembered.write(stack([windows, totals]), step)
+        self.snapshots.append(self.stats().withColumn("snapshot_at", utc_now()), step)
+
+
+class SnapshotHistory:
+    """The watched zones' rolling statistics at the end of every slot of message time with a ride.
+
+    A snapshot is appended to the CSV files once a later ride shows that its slot is complete. The
+    unwatched zones are remembered under one null key, which keeps track of the slot still open.
+    """
 
+    def __init__(self, job: StreamJob, size: int = WINDOW_RIDES):
+        self._spark = job.spark
+        self._size = size
+        self._remembered = job.table("remembered", ddl(_TAKEN | _ZONE_RIDES))
+        columns = _TAKEN | _ZONE_STATS
+        self._files = SnapshotFiles(job.spark, f"{job.folder}/snapshots", columns, _ZONE)
+
+    def advance(self, rides: DataFrame, step: int) -> None:
+        """Take in a micro-batch of rides."""
+        earlier = self._remembered.read(before=step)
+        slotted = pool_unwatched_zones(rides).withColumn("snapshot_at", snapshot_time())
+        with cached(slotted), scratch_folder(self._spark) as scratch:
+            known = stack([earlier, slotted])
+            newest = newest_rows(known, [_ZONE], ARRIVAL_ORDER, self._size)
+            slot = F.col("snapshot_at")
+            was_open = F.coalesce(latest_time(earlier, "snapshot_at"), slot)
+            is_open = latest_time(self._remembered.write(newest, step), "snapshot_at")
+            completed = known.select(slot).where((slot >= was_open) & (slot < is_open)).distinct()
+            snapshots = stats_at_snapshots(
+                rides=known.dropna(subset=_ZONE),
+                wanted=repeat_for(completed, _ZONE, WATCHED_ZONES, "bigint"),
+                key=_ZONE,
+                metrics=ROLLING_METRICS,
+                size=self._size,
+                folder=scratch,
+            )
+            self._files.append(snapshots.withColumnRenamed("window_rides", "rides"), step)
 
-def _window_stats(remembered: DataFrame) -> DataFrame:
-    values = remembered.unpivot([*ENTITY, "trips_seen"], ROLLING_METRICS, "metric", "value")
-    return values.groupBy(*ENTITY, "metric").agg(
-        F.expr("sum(trips_seen) AS trips_seen"),
-        F.expr("count(value) AS n"),
-        F.expr("avg(value) AS mean_value"),
-        F.expr("stddev_samp(value) AS std_value"),
-    )
+    def read(self) -> DataFrame:
+        """The stored snapshots, and that of the open slot as it stands now."""
+        rides = self._remembered.read()
+        figures = mean_and_deviation({name: name for name in ROLLING_METRICS}, sample=True)
+        zones = rides.dropna(subset=_ZONE).groupBy(_ZONE).agg(F.expr("count(*) AS rides"), *figures)
+        pending = zones.withColumn("snapshot_at", latest_time(rides, "snapshot_at"))
+        return stack([self._files.read().drop("step"), pending])
 
 
 def stream_rolling_stats(
@@ -102,10 +147,10 @@ def stream_rolling_stats(
     window_rides: int = WINDOW_RIDES,
     live: bool = False,
 ) -> DataFrame:
-    """Keep duration, distance and fare statistics over each borough's and watched zone's last rides."""
-    job = StreamJob.named("rolling_stats", spark, output_dir, live, SNAPSHOT_SECONDS)
+    """Keep duration, distance and fare statistics over each borough's and zone's last rides."""
+    job = StreamJob(spark, output_dir, "rolling_stats", live, SNAPSHOT_SECONDS)
     windows = RollingWindows(job, read_table(spark, data_dir, ZONE_LOOKUP), window_rides)
-    await_all(windows.start(message_stream(spark, data_dir, COMBINED_MESSAGES, topic)))
+    await_all(windows.start(job.messages(topic or COMBINED_MESSAGES.path(data_dir))))
     return windows.stats().drop("trips_seen")
 
 
@@ -124,23 +169,34 @@ def stream_timer_snapshots(
     ``live``, the job ends with the first snapshot for which the topic had nothing new. Returns all
     snapshots, numbered by ``snapshot_no`` and stamped in UTC.
     """
-    job = StreamJob.named("timer_snapshots", spark, output_dir, live=True, seconds=seconds)
+    job = StreamJob(spark, output_dir, "timer_snapshots", live=True, seconds=seconds)
     heartbeat = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    messages = message_stream(spark, data_dir, COMBINED_MESSAGES, topic)
+    messages = job.messages(topic or COMBINED_MESSAGES.path(data_dir))
     windows = RollingWindows(job, read_table(spark, data_dir, ZONE_LOOKUP), window_rides)
     query = windows.start(stack([messages, heartbeat.selectExpr("value AS msg_offset")]))
     try:
-        while not query.awaitTermination(0.1) and (live or not _topic_was_idle(query)):
-            pass
+        while not query.awaitTermination(0.1):
+            if not live and _topic_was_idle(query):
+                break
     finally:
         query.stop()
     return windows.snapshots.read().withColumnRenamed("step", "snapshot_no")
 
 
-def _topic_was_idle(query: StreamingQuery) -> bool:
-    """Whether a source stood still in the last micro-batch; the heartbeat never does."""
-    progress = query.lastProgress
-    return bool(progress) and any(s.startOffset == s.endOffset for s in progress.sources)
+def stream_snapshot_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    window_rides: int = WINDOW_RIDES,
+    live: bool = False,
+) -> DataFrame:
+    """Record the watched zones' rolling statistics for every ten seconds of message time."""
+    job = StreamJob(spark, output_dir, "snapshot_history", live, SNAPSHOT_SECONDS)
+    rides = combined_rides(job.messages(topic or COMBINED_MESSAGES.path(data_dir)))
+    history = SnapshotHistory(job, window_rides)
+    await_all(job.start_batches(rides, history.advance))
+    return history.read()
 
 
 def raw_trips_to_rolling_stats(
@@ -156,66 +212,20 @@ def raw_trips_to_rolling_stats(
     Run again after a stop, it publishes no message twice to a folder topic and resumes consuming.
     """
     output = output_folder(spark, output_dir)
-    yellow, high_volume = run_together(
-        spark, lambda service: clean_service(spark, service, data_dir, output), (YELLOW, HIGH_VOLUME)
-    )
-    feed = open_topic(topic or f"{output}/topics/combined")
+    topic = topic or f"{output}/topics/combined"
+    clean = partial(clean_service, spark, data_dir=data_dir, output_dir=output)
+    yellow, high_volume = run_together(spark, clean, (YELLOW, HIGH_VOLUME))
     merged = store_combined(yellow, high_volume, year, output)
-    publish_trips(merged, COMBINED_FIELDS, feed, f"trips-{year}")
+    publish_trips(merged, COMBINED_FIELDS, open_topic(topic), year)
 
-    job = StreamJob(spark, f"{output}/published_rolling_stats")
+    job = StreamJob(spark, output, "published_rolling_stats")
     windows = RollingWindows(job, read_table(spark, data_dir, ZONE_LOOKUP), window_rides)
-    await_all(windows.start(feed.stream(spark)))
+    await_all(windows.start(job.messages(topic)))
     boroughs = windows.stats().where("entity_type = 'borough'").drop("entity_type")
     return boroughs.withColumnRenamed("entity", "borough")
 
 
-def stream_snapshot_history(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    topic: str | None = None,
-    window_rides: int = WINDOW_RIDES,
-    live: bool = False,
-) -> DataFrame:
-    """Record the watched zones' rolling statistics for every ten seconds of message time.
-
-    A snapshot is appended to the CSV files once a later ride shows that its slot is complete. The
-    newest one may still change, so the result takes it from the remembered rides. The other zones
-    are remembered under one null key, which keeps track of the newest slot.
-    """
-    job = StreamJob.named("snapshot_history", spark, output_dir, live, SNAPSHOT_SECONDS)
-    rides = combined_rides(message_stream(spark, data_dir, COMBINED_MESSAGES, topic)).withColumns(
-        {"pulocationid": F.expr(f"IF({IS_WATCHED}, pulocationid, NULL)"), "snapshot_at": snapshot_time()}
-    )
-    remembered = job.table("remembered", rides.schema)
-    history = SnapshotFiles(spark, f"{job.folder}/snapshots", _HISTORY, "pulocationid")
-
-    def advance(new_rides: DataFrame, step: int) -> None:
-        earlier = remembered.read(before=step)
-        with cached(new_rides), scratch_folder(spark) as scratch:
-            known = stack([earlier, new_rides])
-            newest = newest_rows(known, ["pulocationid"], ["received_at", "msg_offset"], window_rides)
-            was_open = latest_time(earlier, "snapshot_at")
-            is_open = latest_time(remembered.write(newest, step), "snapshot_at")
-            slot = F.col("snapshot_at")
-            complete = known.select(slot).where((slot >= F.coalesce(was_open, slot)) & (slot < is_open))
-            snapshots = stats_at_snapshots(
-                known.where("pulocationid IS NOT NULL"),
-                repeat_for(complete.distinct(), "pulocationid", WATCHED_ZONES, "bigint"),
-                "pulocationid",
-                ROLLING_METRICS,
-                window_rides,
-                scratch,
-            )
-            history.append(snapshots.withColumnRenamed("window_rides", "rides"), step)
-
-    await_all(job.start_batches(rides, advance))
-    windows = remembered.read()
-    pending = (
-        windows.where("pulocationid IS NOT NULL")
-        .groupBy("pulocationid")
-        .agg(F.expr("count(*) AS rides"), *mean_and_deviation({m: m for m in _METRICS}, sample=True))
-        .withColumn("snapshot_at", latest_time(windows, "snapshot_at"))
-    )
-    return stack([history.read().drop("step"), pending])
+def _topic_was_idle(query: StreamingQuery) -> bool:
+    """Whether a source stood still in the last micro-batch; the heartbeat never does."""
+    progress = query.lastProgress
+    return bool(progress) and any(s.startOffset == s.endOffset for s in progress.sources)

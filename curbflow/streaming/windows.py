@@ -8,16 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.moments import mean_and_deviation
-from curbflow.functions.times import as_instant, as_wall_clock
+from curbflow.functions.times import as_instant, as_wall_clock, utc_now
 from curbflow.operators.enrich import with_borough
 from curbflow.operators.messages import decode_messages, decode_rides, json_payload
-from curbflow.plans.publishing import SOURCE_LABELS
-from curbflow.session import cached
-from curbflow.sources import schemas
-from curbflow.sources.tables import read_table
-from curbflow.sources.topics import open_topic
-from curbflow.sources.versioned import replace_rows
-from curbflow.streaming.clustering import OnlineClustering
 from curbflow.operators.rides import (
     ENTITY,
     EXPIRY_SECONDS,
@@ -27,11 +20,24 @@ from curbflow.operators.rides import (
     by_entity,
     yellow_rides,
 )
-from curbflow.streaming.job import StreamJob, await_all, latest_time, message_stream
+from curbflow.session import cached
+from curbflow.sources.schemas import (
+    COMBINED_FIELDS,
+    COMBINED_MESSAGES,
+    SOURCE_LABELS,
+    YELLOW_FIELDS,
+    YELLOW_MESSAGES,
+    ZONE_LOOKUP,
+)
+from curbflow.sources.tables import read_table
+from curbflow.sources.topics import open_topic
+from curbflow.sources.versioned import replace_rows
+from curbflow.streaming.clustering import OnlineClustering
+from curbflow.streaming.job import StreamJob, await_all, latest_time
 
 _FIGURES = [f"{kind}_{label}" for label in RIDE_MEASURES for kind in ("mean", "std")]
 
-# The fields of the records that the ride monitor publishes. ``timestamp`` is the emit time.
+# The fields of the records that the ride monitor publishes. ``timestamp`` is the emit time in UTC.
 MONITOR_FIELDS = {
     "timestamp": "timestamp_ntz",
     "entity_type": "string",
@@ -62,10 +68,10 @@ def stream_pickup_windows(
 
     There is no watermark: however late a ride arrives, it corrects the stored row of its window.
     """
-    rides = yellow_rides(message_stream(spark, data_dir, schemas.YELLOW_MESSAGES, topic))
-    located = with_borough(rides, read_table(spark, data_dir, schemas.ZONE_LOOKUP))
+    job = StreamJob(spark, output_dir, "pickup_windows", live)
+    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
+    located = with_borough(rides, read_table(spark, data_dir, ZONE_LOOKUP))
     stats = window_stats(located, ["borough"], "pickup_datetime")
-    job = StreamJob.named("pickup_windows", spark, output_dir, live)
     return job.keep_current(stats, ["borough", "window_start"])
 
 
@@ -77,12 +83,13 @@ def stream_market_share(
     live: bool = False,
 ) -> DataFrame:
     """Follow how yellow taxis and app companies divide each borough's rides, by pickup hour."""
-    messages = message_stream(spark, data_dir, schemas.COMBINED_MESSAGES, topic)
-    rides = decode_rides(messages, schemas.COMBINED_FIELDS, ["pulocationid", "source"])
-    located = with_borough(rides, read_table(spark, data_dir, schemas.ZONE_LOOKUP))
+    job = StreamJob(spark, output_dir, "live_market_share", live)
+    messages = job.messages(topic or COMBINED_MESSAGES.path(data_dir))
+    rides = decode_rides(messages, COMBINED_FIELDS, ["pulocationid", "source"])
+    located = with_borough(rides, read_table(spark, data_dir, ZONE_LOOKUP))
+    counts = (f"count_if(source = '{tag}') AS rides_{name}" for name, tag in SOURCE_LABELS.items())
     hours = located.groupBy("borough", F.window("pickup_datetime", "1 hour")).agg(
-        F.expr("count(*) AS total_rides"),
-        *(F.expr(f"count_if(source = '{text}') rides_{name}") for name, text in SOURCE_LABELS.items()),
+        F.expr("count(*) AS total_rides"), *map(F.expr, counts)
     )
     shares = hours.selectExpr(
         "borough",
@@ -90,7 +97,6 @@ def stream_market_share(
         "* EXCEPT (borough, window)",
         *(f"100 * rides_{name} / total_rides AS percent_{name}" for name in SOURCE_LABELS),
     )
-    job = StreamJob.named("live_market_share", spark, output_dir, live)
     return job.keep_current(shares, ["borough", "hour_start"])
 
 
@@ -108,21 +114,19 @@ def stream_ride_monitor(
     Windows follow the time at which messages were received. Each micro-batch publishes the windows
     that it changed, under its number. Returns the last record published for each.
     """
-    job = StreamJob.named("ride_monitor", spark, output_dir, live)
+    job = StreamJob(spark, output_dir, "ride_monitor", live)
+    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
+    entities = by_entity(rides, read_table(spark, data_dir, ZONE_LOOKUP))
+    stats = window_stats(entities, ENTITY, "received_at")
     results = open_topic(stats_topic or f"{job.folder}/topics/stats")
-    rides = yellow_rides(message_stream(spark, data_dir, schemas.YELLOW_MESSAGES, topic))
-    entities = by_entity(rides, read_table(spark, data_dir, schemas.ZONE_LOOKUP))
+    clustering = OnlineClustering(StreamJob(spark, job.folder, "clustering", live), centroids_topic)
 
     def publish(changed: DataFrame, step: int) -> None:
-        stamped = changed.withColumn("timestamp", as_wall_clock("current_timestamp()"))
-        records = stamped.select(F.lit(step).alias("seq"), json_payload(MONITOR_FIELDS).alias("payload"))
+        stamped = changed.withColumns({"seq": F.lit(step), "timestamp": utc_now()})
+        records = stamped.withColumn("payload", json_payload(MONITOR_FIELDS))
         results.publish(records, job.delivery(step))
 
-    clustering = OnlineClustering(StreamJob.named("clustering", spark, job.folder, live), centroids_topic)
-    await_all(
-        clustering.start(rides),
-        job.start_updates(window_stats(entities, ENTITY, "received_at"), publish),
-    )
+    await_all(clustering.start(rides), job.start_updates(stats, publish))
     return (
         decode_messages(results.read(spark), MONITOR_FIELDS)
         .groupBy(*ENTITY, "window_start")
@@ -141,13 +145,14 @@ def stream_open_window_report(
 
     Any message, ride or not, moves the clock on. Older windows are dropped from the state.
     """
-    job = StreamJob.named("open_window_report", spark, output_dir, live)
-    zone_lookup = read_table(spark, data_dir, schemas.ZONE_LOOKUP)
+    job = StreamJob(spark, output_dir, "open_window_report", live)
+    zone_lookup = read_table(spark, data_dir, ZONE_LOOKUP)
+    messages = job.messages(topic or YELLOW_MESSAGES.path(data_dir))
     columns = ["pickup_datetime", "pulocationid", *RIDE_MEASURES.values()]
-    messages = message_stream(spark, data_dir, schemas.YELLOW_MESSAGES, topic)
     records = (
-        decode_messages(messages, schemas.YELLOW_FIELDS, columns)
-        .withColumns({"is_ride": F.isnotnull("pickup_datetime"), "arrival": as_instant("received_at")})
+        decode_messages(messages, YELLOW_FIELDS, columns)
+        .withColumn("is_ride", F.isnotnull("pickup_datetime"))
+        .withColumn("arrival", as_instant("received_at"))
         .withWatermark("arrival", f"{EXPIRY_SECONDS} seconds")
     )
     stats = window_stats(by_entity(records, zone_lookup), [*ENTITY, "is_ride"], "arrival")
@@ -164,12 +169,12 @@ def stream_open_window_report(
 
 
 def _open_window_report(stats: DataFrame, zone_lookup: DataFrame) -> DataFrame:
-    window_start = latest_time(stats, "window_start")
-    current = stats.where(F.col("is_ride") & (F.col("window_start") == window_start))
+    newest = latest_time(stats, "window_start")
+    current = stats.where(F.col("is_ride") & (F.col("window_start") == newest))
     return (
         all_entities(zone_lookup)
         .join(current, list(ENTITY), "left")
-        .select(*ENTITY, window_start.alias("window_start"), F.expr("nvl(rides, 0) rides"), *_FIGURES)
+        .select(*ENTITY, newest.alias("window_start"), F.expr("nvl(rides, 0) AS rides"), *_FIGURES)
         .withColumn("summary", _summary())
     )
 

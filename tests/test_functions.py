@@ -163,8 +163,9 @@ def test_merged_moments_equal_those_of_all_values(spark, left, right):
 
 
 def test_power_sums_never_give_a_negative_or_noisy_deviation(spark):
-    rows = [("equal", 52.3)] * 7 + [("apart", 1.0), ("apart", 3.0), ("none", None)]
-    values = spark.createDataFrame(rows, "key string, v double")
+    few = [("huge", 18450.3)] * 3 + [("apart", 1.0), ("apart", 3.0), ("none", None)]
+    many = spark.range(1_000_000).selectExpr("'many'", "349.9D")
+    values = spark.createDataFrame(few, "key string, v double").union(many)
     sums = values.groupBy("key").agg(*moments.power_sums("v", "v"))
-    figures = sums.groupBy("key").agg(*moments.describe_power_sums("v"))
-    assert {row.key: row.std_v for row in figures.collect()} == {"equal": 0, "apart": 1, "none": None}
+    deviations = sums.groupBy("key").agg(*moments.describe_power_sums("v")).drop("mean_v")
+    assert dict(rows_of(deviations)) == {"many": 0, "huge": 0, "apart": 1, "none": None}

@@ -1,6 +1,7 @@
 """Writers and readers lose nothing, and can be run again."""
 
 import math
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,13 +13,13 @@ from pyspark.errors import PySparkException
 
 from curbflow.plans import exploration, exploration_sql, storage, storage_sql
 from curbflow.services import SERVICES, YELLOW
+from curbflow.session import session_settings
 from curbflow.sources import schemas
 from curbflow.sources.by_year import read_by_year
 from curbflow.sources.csv_files import read_csv, store_csv
 from curbflow.sources.drifting import files_by_layout, read_drifting
 from curbflow.sources.maintenance import compact_files
 from curbflow.sources.text_files import read_numbered_lines
-from curbflow.session import session_settings
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, write_rows, yellow_trip
 
 AWKWARD_TEXT = [None, "", " ", "N/A", "null", "#note", '"', '""', "a,b", "a\\", '\\"', "Søl"]
@@ -106,7 +107,7 @@ def test_compaction_job_changes_no_value(spark, data_dir):
     assert math.isnan(trip.tip_amount)
 
 
-def test_only_new_files_are_converted(spark, data_dir, tmp_path):
+def test_only_new_files_are_converted_however_old_they_look(spark, data_dir, tmp_path):
     def convert(run):
         copy = storage.mirror_service_as_csv(spark, data_dir, str(tmp_path), "yellow", run)
         return sorted(rows_of(copy.select("file_month", "converted_in_run")))
@@ -116,6 +117,7 @@ def test_only_new_files_are_converted(spark, data_dir, tmp_path):
     assert convert(2) == [("2020-01", 2)]
     earlier = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.csv")}
     write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip("2020-02-05")], "february")
+    os.utime(f"{schemas.YELLOW_TRIPS.path(data_dir)}/february.parquet", (1e9, 1e9))
     assert convert(3) == convert(4) == [("2020-01", 2), ("2020-02", 3)]
     assert all(file.stat().st_mtime_ns == written for file, written in earlier.items())
 

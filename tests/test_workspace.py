@@ -8,7 +8,7 @@ import pytest
 from curbflow.session import session_settings
 from curbflow.sources import files, topics, workspace
 from curbflow.sources.versioned import AppendOnlyTable, VersionedTable
-from tests.support import rows_of
+from tests.support import at, rows_of
 
 
 def session_on(master, settings):
@@ -82,6 +82,7 @@ def test_topic_locations():
         "kafka.bootstrap.servers": "a:1,b:2",
         "subscribe": "rides",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "maxOffsetsPerTrigger": "9",
     }
     with pytest.raises(ValueError, match="kafka://host"):
@@ -89,8 +90,13 @@ def test_topic_locations():
 
 
 def test_kafka_records_carry_the_sequence_number(spark):
-    sent = topics.to_kafka(spark.sql("VALUES (41L, 'Søl'), (NULL, '{}') AS t(seq, payload)"), "first")
-    delivered = sent.selectExpr(
-        "binary(key) AS key", "binary(value) AS value", "7L AS offset", "now() AS timestamp"
+    sent = topics.to_kafka(spark.sql("SELECT 41L AS seq, 'Søl' AS payload"), "first")
+    delivered = sent.union(spark.sql("SELECT '{}', NULL")).selectExpr(
+        "binary(value) AS value",
+        "headers",
+        "2 AS partition",
+        "1L AS offset",
+        "TIMESTAMP '2025-03-18 08:00:00Z' AS timestamp",
     )
-    assert rows_of(topics.from_kafka(delivered).drop("received_at")) == [(41, "Søl"), (7, "{}")]
+    received = at("2025-03-18 08:00")
+    assert rows_of(topics.from_kafka(delivered)) == [(41, received, "Søl"), (1026, received, "{}")]
