@@ -79,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as new Parquet files")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
 

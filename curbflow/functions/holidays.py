@@ -71,7 +71,8 @@ def is_holiday(day: str) -> Column:
 
     An ordinary day is settled by one set lookup.
     """
-    tests = [_is_one_of(day, [entry for holiday in FEDERAL_HOLIDAYS for entry in _days_off(holiday)])]
+    days_off = [entry for holiday in FEDERAL_HOLIDAYS for entry in _days_off(holiday)]
+    tests = [_is_one_of(day, days_off)]
     tests += [
         f"(year({day}) >= {holiday.since} OR NOT {_is_one_of(day, _days_off(holiday))})"
         for holiday in FEDERAL_HOLIDAYS

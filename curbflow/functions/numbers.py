@@ -26,6 +26,11 @@ def whole_number(column: str) -> Column:
     return F.expr(f"IF({fits}, try_cast({column} AS BIGINT), NULL)")
 
 
+def magnitude_step(column: str, steps: int) -> Column:
+    """A bucket number that rises with the value, by ``steps`` for each factor of e away from 0."""
+    return F.expr(f"floor({steps} * sign({column}) * log1p(abs({column})))")
+
+
 def percent(part: Column | str, whole: Column | str, if_empty: float | None = None) -> Column:
     """``part`` as a percentage of ``whole``, or ``if_empty`` where the whole is 0."""
     part = F.col(part) if isinstance(part, str) else part

@@ -48,7 +48,8 @@ class LambertConic:
         """Project longitude and latitude into the plane."""
         latitude = f"radians({point}.y)"
         e = _double(ECCENTRICITY)
-        colatitude_term = f"tan(pi() / 4 - {latitude} / 2) * exp({e} * atanh({e} * sin({latitude})))"
+        bulge = f"exp({e} * atanh({e} * sin({latitude})))"
+        colatitude_term = f"tan(pi() / 4 - {latitude} / 2) * {bulge}"
         radius = f"{_double(self._scale)} * pow({colatitude_term}, {_double(self._cone)})"
         east = f"({point}.x - {_double(self.origin_longitude)})"
         angle = f"{_double(self._cone)} * radians({east} - 360 * rint({east} / 360))"
@@ -61,7 +62,8 @@ class LambertConic:
         """Longitude and latitude of a point of the plane."""
         across = f"({point}.x - {_double(self.false_easting)}) / {_double(self._scale)}"
         down = f"({_double(self._apex_y)} - {point}.y) / {_double(self._scale)}"
-        conformal = f"(pi() / 2 - 2 * atan(pow(hypot({across}, {down}), {_double(1 / self._cone)})))"
+        colatitude_term = f"pow(hypot({across}, {down}), {_double(1 / self._cone)})"
+        conformal = f"(pi() / 2 - 2 * atan({colatitude_term}))"
         corrections = " + ".join(
             f"{_double(factor)} * sin({2 * order} * {conformal})"
             for order, factor in enumerate(_latitude_coefficients(), start=1)

@@ -1,4 +1,4 @@
-"""Adding zones, weather and holidays to trips. Every step keeps one row per trip, in streams too."""
+"""Adding zones, weather and holidays to tables or streams of trips, always one row per trip."""
 
 from __future__ import annotations
 
@@ -68,9 +68,11 @@ def weather_kind() -> Column:
 def holiday_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
     """``holiday_date``, ``holiday_no`` and ``is_observed`` of these years' federal holidays."""
     dates = f"sequence(make_date({first_year:d}, 1, 1), make_date({last_year:d}, 12, 31))"
-    holidays = spark.sql(f"SELECT explode({dates}) AS holiday_date").where(is_holiday("holiday_date"))
-    return holidays.withColumns(
-        {"holiday_no": holiday_number("holiday_date"), "is_observed": is_observed_day("holiday_date")}
+    return (
+        spark.sql(f"SELECT explode({dates}) AS holiday_date")
+        .where(is_holiday("holiday_date"))
+        .withColumn("holiday_no", holiday_number("holiday_date"))
+        .withColumn("is_observed", is_observed_day("holiday_date"))
     )
 
 

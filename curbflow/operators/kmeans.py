@@ -4,39 +4,54 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.numbers import magnitude_step
 from curbflow.session import cached
 
 CLUSTERS = 8
 
-Centroids = Sequence[Sequence[float]]
+Vector = list[float]
 
 _SEED_CELLS = 5000
-_SEED_CELLS_PER_UNIT = 12
+_SEED_CELL_STEPS = 12
 _SEED_TRIALS = 4
 # Sums differ in their last bits with the order of tasks; rounding them away makes reruns equal.
 _DECIMALS = 9
+_RESOLUTION = 10.0 ** (1 - _DECIMALS)
 
 
-def with_nearest_centroid(rows: DataFrame, features: Sequence[str], centroids: Centroids) -> DataFrame:
+class Cluster(NamedTuple):
+    """A centroid, with the number, mean and squared error of the rows that are nearest to it."""
+
+    centroid: Vector
+    rows: int
+    mean: Vector
+    squared_error: float
+
+
+def with_nearest_centroid(
+    rows: DataFrame, features: Sequence[str], centroids: Sequence[Vector]
+) -> DataFrame:
     """Add ``cluster_no`` and ``squared_gap`` of the nearest centroid; the first wins a tie.
 
     Both are null if a feature is null or there are no centroids.
     """
-    gaps = [
-        " + ".join(f"({name} - {c!r}D) * ({name} - {c!r}D)" for name, c in zip(features, map(float, row)))
-        for row in centroids
-    ]
-    measured = rows.selectExpr("*", f"CAST(array({', '.join(gaps)}) AS array<double>) AS _gaps")
-    return measured.selectExpr(
-        "*",
+
+    def squared_gap(centroid: Vector) -> str:
+        offsets = (f"({name} - {float(value)!r}D)" for name, value in zip(features, centroid))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    gaps = f"CAST(array({', '.join(map(squared_gap, centroids))}) AS array<double>)"
+    return rows.selectExpr("*", f"{gaps} AS _gaps").selectExpr(
+        "* EXCEPT (_gaps)",
         "int(array_position(_gaps, array_min(_gaps))) - 1 AS cluster_no",
         "array_min(_gaps) AS squared_gap",
-    ).drop("_gaps")
+    )
 
 
 def fit_kmeans(
@@ -45,8 +60,8 @@ def fit_kmeans(
     clusters: int = CLUSTERS,
     tolerance: float = 0.005,
     max_iterations: int = 200,
-) -> list[tuple[list[float], int, float]]:
-    """Cluster the rows that have all features. Returns (centroid, rows, squared error) for each.
+) -> list[Cluster]:
+    """Cluster the rows that have all features. The result does not depend on their partitioning.
 
     Equal points are first merged into weighted ones. Lloyd's iterations then run as aggregations
     over all of them, until no centroid is further from the mean of its points than ``tolerance``
@@ -56,78 +71,73 @@ def fit_kmeans(
     vectors = rows.selectExpr(*(f"double({name}) AS {name}" for name in features)).dropna()
     with cached(vectors.groupBy(*features).agg(F.expr("count(*) AS weight"))) as points:
         centroids = _seed(points, features, clusters)
-        if not len(centroids):
+        if not centroids:
             return []
         for _ in range(max_iterations):
-            members = _assign(points, features, centroids)
-            kept = centroids[[row.cluster_no for row in members]]
-            means = np.array([row.mean for row in members])
-            weights = np.array([row.weight for row in members])
-            errors = np.array([row.error for row in members])
-            extra = _farthest_points(points, features, kept, clusters - len(kept))
-            if not extra and _has_settled(kept, means, weights, errors, tolerance):
-                return list(zip(kept.tolist(), weights.tolist(), errors.tolist()))
-            centroids = np.vstack([means.round(_DECIMALS), *extra])
+            found = _assign(points, features, centroids)
+            extra = _farthest_points(points, features, found, clusters - len(found))
+            if not extra and _has_settled(found, tolerance):
+                return found
+            centroids = np.round([cluster.mean for cluster in found], _DECIMALS).tolist() + extra
     raise RuntimeError(f"k-means did not settle in {max_iterations} iterations")
 
 
-def _weighted_mean(features: Sequence[str]) -> str:
-    return f"array({', '.join(f'sum(weight * {name}) / sum(weight)' for name in features)}) AS mean"
+def _weight_and_mean(features: Sequence[str]) -> list[Column]:
+    means = ", ".join(f"sum(weight * {name}) / sum(weight)" for name in features)
+    return [F.expr("sum(weight) AS weight"), F.expr(f"array({means}) AS mean")]
 
 
-def _assign(points: DataFrame, features: Sequence[str], centroids: Centroids) -> list:
-    """Weight, mean and squared error of the points nearest to each centroid that has any."""
-    clusters = with_nearest_centroid(points, features, centroids).groupBy("cluster_no")
-    totals = ["sum(weight) AS weight", _weighted_mean(features), "sum(weight * squared_gap) AS error"]
-    return sorted(clusters.agg(*map(F.expr, totals)).collect())
+def _assign(points: DataFrame, features: Sequence[str], centroids: list[Vector]) -> list[Cluster]:
+    """The cluster of each centroid that is the nearest one to any point."""
+    groups = with_nearest_centroid(points, features, centroids).groupBy("cluster_no")
+    totals = groups.agg(*_weight_and_mean(features), F.expr("sum(weight * squared_gap)"))
+    return [Cluster(centroids[number], *figures) for number, *figures in sorted(totals.collect())]
 
 
 def _farthest_points(
-    points: DataFrame, features: Sequence[str], centroids: Centroids, count: int
-) -> list[tuple[float, ...]]:
-    """Starts for missing clusters: up to ``count`` points that the centroids fit worst."""
+    points: DataFrame, features: Sequence[str], clusters: list[Cluster], count: int
+) -> list[Vector]:
+    """Starts for missing clusters: up to ``count`` points that the present ones fit worst."""
     if count == 0:
         return []
-    measured = with_nearest_centroid(points, features, centroids)
-    apart = measured.where(f"sqrt(squared_gap) > 1e-{_DECIMALS - 1}")
-    return [tuple(row) for row in apart.orderBy(F.desc("squared_gap"), *features).select(*features).take(count)]
+    worst_first = (
+        with_nearest_centroid(points, features, [cluster.centroid for cluster in clusters])
+        .where(F.sqrt("squared_gap") > _RESOLUTION)
+        .orderBy(F.desc("squared_gap"), *features)
+    )
+    return [list(point) for point in worst_first.select(*features).take(count)]
 
 
-def _has_settled(
-    centroids: np.ndarray, means: np.ndarray, weights: np.ndarray, errors: np.ndarray, tolerance: float
-) -> bool:
+def _has_settled(clusters: list[Cluster], tolerance: float) -> bool:
+    centroids, rows, means, errors = map(np.array, zip(*clusters))
     squared_moves = ((means - centroids) ** 2).sum(axis=1)
-    between = ((means - np.average(means, axis=0, weights=weights)) ** 2).sum(axis=1)
-    variance = (errors.sum() + weights @ (between - squared_moves)) / weights.sum()
-    allowed = max(tolerance * math.sqrt(max(variance, 0.0)), 10.0 ** (1 - _DECIMALS))
-    return math.sqrt(squared_moves.max()) <= allowed
+    within = errors.sum() - rows @ squared_moves
+    between = rows @ ((means - np.average(means, axis=0, weights=rows)) ** 2).sum(axis=1)
+    spread = math.sqrt(max(within + between, 0.0) / rows.sum())
+    return math.sqrt(squared_moves.max()) <= max(tolerance * spread, _RESOLUTION)
 
 
-def _seed(points: DataFrame, features: Sequence[str], clusters: int) -> np.ndarray:
+def _seed(points: DataFrame, features: Sequence[str], clusters: int) -> list[Vector]:
     """Starting centroids: the best of a few clusterings of a coarse histogram of the points.
 
     Its cells widen with distance from 0, so it needs no value ranges. Only the heaviest cells are
     collected; the iterations that follow account for every point.
     """
-    cell = [f"rint({_SEED_CELLS_PER_UNIT} * sign({name}) * log1p(abs({name})))" for name in features]
-    histogram = (
-        points.groupBy(F.expr(f"array({', '.join(cell)}) AS cell"))
-        .agg(F.expr("sum(weight) AS weight"), F.expr(_weighted_mean(features)))
-        .orderBy(F.desc("weight"), "cell")
-        .take(_SEED_CELLS)
-    )
-    means = np.array([row.mean for row in histogram]).round(_DECIMALS)
-    if len(histogram) <= clusters:
-        return means
-    weights = np.array([row.weight for row in histogram], dtype=float)
+    cell = F.array(*(magnitude_step(name, _SEED_CELL_STEPS) for name in features)).alias("cell")
+    histogram = points.groupBy(cell).agg(*_weight_and_mean(features))
+    heaviest = histogram.orderBy(F.desc("weight"), "cell").take(_SEED_CELLS)
+    cells = np.round([row.mean for row in heaviest], _DECIMALS)
+    if len(cells) <= clusters:
+        return cells.tolist()
+    weights = np.array([row.weight for row in heaviest], dtype=float)
     random = np.random.default_rng(0)
-    trials = [_cluster_cells(means, weights, clusters, random) for _ in range(_SEED_TRIALS)]
-    return min(trials, key=lambda trial: trial[0])[1].round(_DECIMALS)
+    trials = [_cluster_cells(cells, weights, clusters, random) for _ in range(_SEED_TRIALS)]
+    return min(trials)[1]
 
 
 def _cluster_cells(
     cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
+) -> tuple[float, list[Vector]]:
     """Weighted k-means++ (Arthur and Vassilvitskii, 2007). Returns the error and the centroids."""
 
     def gaps_to(centres: np.ndarray) -> np.ndarray:
@@ -146,4 +156,4 @@ def _cluster_cells(
         if np.array_equal(moved, centres):
             break
         centres = moved
-    return float(weights @ gaps_to(centres).min(axis=1)), centres
+    return float(weights @ gaps_to(centres).min(axis=1)), centres.round(_DECIMALS).tolist()

@@ -80,7 +80,8 @@ def _parse(fields: Columns) -> str:
 
 
 def _is_object(parse: str) -> str:
-    return f"{parse}.error IS NULL AND size({parse}.items) = 2 AND get({parse}.items, 0) IS NOT NULL"
+    one_object = f"size({parse}.items) = 2 AND get({parse}.items, 0) IS NOT NULL"
+    return f"{parse}.error IS NULL AND {one_object}"
 
 
 def _record(fields: Columns, value: Callable[[str, str], str]) -> str:

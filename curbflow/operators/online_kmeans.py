@@ -10,18 +10,19 @@ more stretch, and in practice many.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 STRETCH_BATCHES = 128
 
 _FOLDED = (
     "stretch int, batch_no bigint, last_pickup timestamp_ntz, centroids array<array<double>>, "
-    "weights array<bigint>, sums array<array<double>>, counts array<bigint>"
+    "weights array<bigint>, sums array<array<double>>, counts array<bigint>, is_last boolean"
 )
 
 
@@ -55,28 +56,29 @@ def fit_in_order(
         batches: One stored row per batch, with ``batch_no``, ``last_pickup`` and ``vectors``.
         numbers: The consecutive batches to apply. One model per stretch of them is held in memory.
         model: The model before the first.
+        stretch_batches: The most batches that one task holds.
     """
-    stretches = batches.where(f"batch_no >= {numbers.start} AND batch_no < {numbers.stop}")
-    count = -(-len(numbers) // stretch_batches)
+    count = math.ceil(len(numbers) / stretch_batches)
+    length = math.ceil(len(numbers) / count)
     starts = [model] * count
-    gains: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    # The stretches that were last folded from a start that has since changed. The last one is
+    # never among them, because no start depends on it.
     stale = range(count - 1)
     while stale:
-        folded = _fold(stretches, numbers.start, stretch_batches, {n: starts[n] for n in stale})
-        ends = folded.where(f"(batch_no + 1 - {numbers.start}) % {stretch_batches} = 0")
-        for stretch, sums, counts in ends.select("stretch", "sums", "counts").collect():
-            gains[stretch] = (np.array(sums), np.array(counts))
+        ends = _fold(batches, numbers, length, {n: starts[n] for n in stale}).where("is_last")
         implied = starts[: stale.start + 1]
-        for stretch in stale:
-            implied.append(implied[-1].absorb(*gains[stretch]))
+        for _, sums, counts in sorted(ends.select("stretch", "sums", "counts").collect()):
+            implied.append(implied[-1].absorb(np.array(sums), np.array(counts)))
         moved = (n for n in stale if not all(map(np.array_equal, starts[n], implied[n])))
-        stale = range(next(moved, count - 1), count - 1)
+        stale = range(next(moved, stale.stop), stale.stop)
         starts = implied
-    history = _fold(stretches, numbers.start, stretch_batches, dict(enumerate(starts)))
+
+    history = _fold(batches, numbers, length, dict(enumerate(starts)))
     return history.select("batch_no", "last_pickup", "centroids", "weights")
 
 
-def _fold(batches: DataFrame, first: int, length: int, starts: Mapping[int, Model]) -> DataFrame:
+def _fold(batches: DataFrame, numbers: range, length: int, starts: dict[int, Model]) -> DataFrame:
     """Fold each of the consecutive stretches in ``starts``, batch after batch, from its start.
 
     ``sums`` and ``counts`` tell what each centroid has gained since then.
@@ -103,13 +105,14 @@ def _fold(batches: DataFrame, first: int, length: int, starts: Mapping[int, Mode
         folded = rows.drop_columns("vectors")
         for name, column in zip(("centroids", "weights", "sums", "counts"), zip(*steps)):
             folded = folded.append_column(name, pa.array(column))
-        return folded
+        return folded.append_column("is_last", pa.array(np.arange(len(rows)) == len(rows) - 1))
 
-    low, high = (first + length * stretch for stretch in (min(starts), max(starts) + 1))
+    chosen = numbers[min(starts) * length : (max(starts) + 1) * length]
+    stretch = f"int((batch_no - {numbers.start}) DIV {length}) AS stretch"
     return (
-        batches.where(f"batch_no >= {low} AND batch_no < {high}")
-        .selectExpr(f"int((batch_no - {first}) DIV {length}) stretch", "batch_no", "last_pickup", "vectors")
-        .repartition(len(starts), "stretch")
+        batches.where(f"batch_no >= {chosen.start} AND batch_no < {chosen.stop}")
+        .selectExpr(stretch, "batch_no", "last_pickup", "vectors")
+        .repartitionById(len(starts), F.col("stretch"))
         .groupBy("stretch")
         .applyInArrow(fold_stretch, _FOLDED)
     )

@@ -7,17 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.numbers import magnitude_step
 from curbflow.operators.ordering import with_sum_before
 
 
-def weighted_median(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+def weighted_median(
+    histogram: DataFrame, keys: Sequence[str], value: str, weight: str
+) -> DataFrame:
     """The exact ``median`` per key of a table of distinct non-null values and their counts.
 
     With an even count it lies halfway between the middle two. Spark's own ``median`` keeps all
     distinct values of a group in one task's memory. Here the counts are accumulated in pieces
-    that each span a hundredth of a power of e, however the values are scaled.
+    that each span about one percent of their values' magnitude.
     """
-    pieces = histogram.withColumn("piece", F.expr(f"floor(100 * sign({value}) * log1p(abs({value})))"))
+    pieces = histogram.withColumn("piece", magnitude_step(value, steps=100))
     ranked = with_sum_before(pieces, "below", weight, keys, "piece", [value])
     group = F.struct(*keys).alias("group")
     sizes = histogram.groupBy(group).agg(F.sum(weight).alias("size"))

@@ -27,7 +27,8 @@ def with_rank(
     One task ranks a group, so this is for summaries such as counts per zone. To number the trips
     themselves, use :func:`curbflow.operators.ordering.number_rows`.
     """
-    return summary.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    ranking = Window.partitionBy(*within).orderBy(*order)
+    return summary.withColumn(name, F.row_number().over(ranking))
 
 
 def pivot_means(

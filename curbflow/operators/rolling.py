@@ -32,7 +32,8 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size
         age = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
         return candidates.withColumn("_age", age).where(f"_age <= {size}").drop("_age")
 
-    laned = rows.withColumn("_lane", F.expr(f"pmod(hash({order[-1]} DIV {_LANE_STRETCH}), {_LANES})"))
+    lane = F.expr(f"pmod(hash({order[-1]} DIV {_LANE_STRETCH}), {_LANES})")
+    laned = rows.withColumn("_lane", lane)
     return trim(trim(laned, [*keys, "_lane"]), keys).drop("_lane")
 
 

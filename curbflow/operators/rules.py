@@ -64,7 +64,8 @@ class RuleSet:
 
     def faulty(self, trips: DataFrame) -> DataFrame:
         """The trips of the period that break a rule, with their ``reasons``."""
-        return trips.where(self.in_period() & self.has_fault()).withColumn("reasons", self.reasons())
+        faulty = trips.where(self.in_period() & self.has_fault())
+        return faulty.withColumn("reasons", self.reasons())
 
     def _first_year_sql(self) -> str:
         cases = " ".join(f"WHEN '{name}' THEN {year}" for name, year in self.first_years.items())

@@ -40,7 +40,9 @@ def rolling_stats_per_ride(
     """For every ride of the combined topic, its borough's rolling statistics at that moment."""
     folder = f"{output_folder(spark, output_dir)}/rides_by_borough"
     with cached(_borough_rides(spark, data_dir).drop("received_at")) as rides:
-        stats = trailing_stats(rides, ["borough"], ["msg_offset"], ROLLING_METRICS, window_rides, folder)
+        stats = trailing_stats(
+            rides, ["borough"], ["msg_offset"], ROLLING_METRICS, window_rides, folder
+        )
     return stats.selectExpr("msg_offset", "* EXCEPT (msg_offset)")
 
 
@@ -62,8 +64,8 @@ def borough_duration_series(
         boroughs = [row.borough for row in rides.select("borough").distinct().collect()]
         slots = rides.select(snapshot_time().alias("snapshot_at")).distinct()
         wanted = repeat_for(slots, "borough", boroughs, "string")
-        snapshots = stats_at_snapshots(rides, wanted, "borough", ["trip_time"], window_rides, scratch)
-        write_series(snapshots, folder, "borough", "snapshot_at", "trip_time")
+        stats = stats_at_snapshots(rides, wanted, "borough", ["trip_time"], window_rides, scratch)
+        write_series(stats, folder, "borough", "snapshot_at", "trip_time")
     aligned = align_series(read_series(spark, folder, "borough"), "borough", boroughs)
     return aligned.withColumnRenamed("mean", "mean_trip_duration")
 

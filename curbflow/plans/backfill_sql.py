@@ -23,7 +23,8 @@ boroughs AS (SELECT DISTINCT borough FROM changes),
 series AS (
     SELECT borough, mean,
         row_number() OVER (PARTITION BY borough ORDER BY slot) - 1 AS snapshot_index
-    FROM (FROM boroughs, (SELECT DISTINCT slot FROM changes)) ASOF JOIN changes USING (borough, slot)
+    FROM (FROM boroughs, (SELECT DISTINCT slot FROM changes))
+    ASOF JOIN changes USING (borough, slot)
 )
 SELECT snapshot_index, borough, mean AS mean_trip_duration
 FROM (FROM boroughs, (SELECT DISTINCT snapshot_index FROM series))

@@ -42,8 +42,10 @@ def operator_wait_times(
     """
     keys = ["company", "pickup_year"]
     columns = ["hvfhs_license_num", "request_datetime", "on_scene_datetime"]
-    trips = _clean_trips(spark, data_dir, HIGH_VOLUME, columns).withColumns(
-        {"wait": _seconds_to_pickup("request_datetime"), "boarding": _seconds_to_pickup("on_scene_datetime")}
+    trips = (
+        _clean_trips(spark, data_dir, HIGH_VOLUME, columns)
+        .withColumn("wait", _seconds_to_pickup("request_datetime"))
+        .withColumn("boarding", _seconds_to_pickup("on_scene_datetime"))
     )
     company = F.expr("upper(trim(hvfhs_license_num)) AS company")
     counted = trips.groupBy(company, F.expr(PICKUP_YEAR), "wait").agg(

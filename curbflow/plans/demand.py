@@ -47,7 +47,7 @@ def passenger_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_zones(trips: DataFrame, zone: str, top: int) -> DataFrame:
-    """Each service's ``top`` values of a zone column, with ``zone_rank``; the lower id wins ties."""
+    """Each service's ``top`` values of a zone column, with ``zone_rank``; lower ids win ties."""
     counts = (
         trips.where(f"{zone} IS NOT NULL")
         .groupBy("service", F.expr(f"{zone} AS locationid"))
@@ -98,7 +98,8 @@ def top_routes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
         )
     )
     ranked = with_rank(routes, "route_rank", most_first("trips", *route), within=["service"])
-    return ranked.where(f"route_rank <= {top:d}").select("service", "route_rank", *routes.columns[1:])
+    busiest = ranked.where(f"route_rank <= {top:d}")
+    return busiest.selectExpr("service", "route_rank", "* EXCEPT (service, route_rank)")
 
 
 def same_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,9 @@ def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     All classified hours of a service's years count, whether or not it had trips in them.
     """
     hours = enrich.hourly_weather(read_table(spark, data_dir, WEATHER_HOURS)).select(
-        "hour_no", enrich.weather_kind().alias("weather"), F.year(hour_date("hour_no")).alias("year")
+        "hour_no",
+        enrich.weather_kind().alias("weather"),
+        F.year(hour_date("hour_no")).alias("year"),
     )
     hour_counts = hours.groupBy("weather", "year").agg(F.expr("count(*) AS hours"))
     trips = enrich.with_nearest_hour(_clean_trips(spark, data_dir).withColumn("s", trip_seconds()))

@@ -39,7 +39,8 @@ TOP_ROUTES = f"""
 WITH {CLEAN_TRIPS}
 SELECT service,
     (row_number() OVER (
-        PARTITION BY service ORDER BY count(*) DESC, pulocationid, dolocationid))::INT AS route_rank,
+        PARTITION BY service ORDER BY count(*) DESC, pulocationid, dolocationid
+    ))::INT AS route_rank,
     pulocationid, dolocationid, count(*) AS trips, avg(distance) AS mean_distance,
     avg({SECONDS} / 60) AS mean_minutes, avg(fare) AS mean_fare,
     sum(passenger_count)::BIGINT AS passengers

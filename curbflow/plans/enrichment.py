@@ -88,12 +88,13 @@ def export_enriched_csv(
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per service and year, the trips that find no zone shape or weather hour, or several."""
+    """Per service and year, the trips that find no zone shape or weather hour, or several."""
     shapes = read_table(spark, data_dir, ZONE_SHAPES)
     shapes_per_zone = shapes.groupBy("locationid").agg(F.expr("count(*) AS shapes"))
     readings = enrich.with_nearest_hour(read_table(spark, data_dir, WEATHER_HOURS), "observed_at")
     readings_per_hour = readings.groupBy("hour_no").agg(F.expr("count(*) AS readings"))
-    trips = enrich.with_zones(enrich.with_nearest_hour(read_trips(spark, data_dir)), shapes_per_zone)
+    timed = enrich.with_nearest_hour(read_trips(spark, data_dir))
+    trips = enrich.with_zones(timed, shapes_per_zone)
     return (
         look_up(trips, readings_per_hour, "hour_no")
         .groupBy("service", F.expr(PICKUP_YEAR))
@@ -119,7 +120,8 @@ def load_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_calendar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holiday and observed day of the collection period, with the yellow trips it flags."""
     trips = enrich.with_nearest_hour(read_trips(spark, data_dir, [YELLOW]))
-    days = trips.groupBy(hour_date("hour_no").alias("holiday_date")).agg(F.expr("count(*) AS trips"))
+    rounded_date = hour_date("hour_no").alias("holiday_date")
+    days = trips.groupBy(rounded_date).agg(F.expr("count(*) AS trips"))
     calendar = enrich.holiday_calendar(spark, YELLOW.first_year, LAST_YEAR)
     return calendar.join(days, "holiday_date", "left").fillna(0, ["trips"])
 

@@ -36,8 +36,8 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         trips.groupBy("service")
         .agg(F.expr(f"array({sketches}) AS metrics"))
         .selectExpr("service", "inline(metrics)")
-        .selectExpr("*", f"explode(map_from_arrays(array{PERMILLES}, estimates)) (permille, estimate)")
-        .select("service", "metric", "permille", "n", "estimate")
+        .selectExpr("*", f"explode(map_from_arrays(array{PERMILLES}, estimates))")
+        .selectExpr("service", "metric", "key AS permille", "n", "value AS estimate")
     )
 
 

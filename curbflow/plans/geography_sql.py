@@ -86,9 +86,9 @@ located AS (
     SELECT DISTINCT place_id, objectid, layer, locationid
     FROM planar JOIN edges ON y >= least(y0, y1) AND y <= greatest(y0, y1)
     GROUP BY place_id, objectid, layer, locationid, part_no
-    HAVING count(*) FILTER ((y0 > y) <> (y1 > y) AND x > x0 + (y - y0) * (x1 - x0) / (y1 - y0)) % 2 = 1
-        AND NOT bool_or(
-            (x1 - x0) * (y - y0) = (y1 - y0) * (x - x0) AND x BETWEEN least(x0, x1) AND greatest(x0, x1))
+    HAVING count_if((y0 > y) <> (y1 > y) AND x > x0 + (y - y0) * (x1 - x0) / (y1 - y0)) % 2 = 1
+        AND NOT bool_or((x1 - x0) * (y - y0) = (y1 - y0) * (x - x0)
+            AND x BETWEEN least(x0, x1) AND greatest(x0, x1))
 )"""
 
 ZONE_PROFILE = f"""{_LOCATED}, {ZONES},

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,9 +48,9 @@ def monthly_market_share(
     months = _rides_by_service(read_trips(spark, data_dir).where(counted), month)
     return months.selectExpr(
         "ride_date",
-        *(f"{name} AS rides_{label}" for name, label in _SHARE_LABELS.items()),
+        *(f"{name} AS rides_{tag}" for name, tag in _SHARE_LABELS.items()),
         "total_rides",
-        *(f"100 * {name} / total_rides AS percent_{label}" for name, label in _SHARE_LABELS.items()),
+        *(f"100 * {name} / total_rides AS percent_{tag}" for name, tag in _SHARE_LABELS.items()),
     ).orderBy("ride_date")
 
 
@@ -56,7 +58,8 @@ def rides_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's clean rides per day, week, month, quarter and year, from one scan."""
     trips = CLEANING.valid(read_trips(spark, data_dir))
     days = trips.groupBy("service", F.expr("CAST(pickup_datetime AS DATE) AS day")).count()
-    starts = F.create_map(*(c for kind in PERIODS for c in (F.lit(kind), period_start("day", kind))))
+    kinds_and_starts = ((F.lit(kind), period_start("day", kind)) for kind in PERIODS)
+    starts = F.create_map(*chain.from_iterable(kinds_and_starts))
     return (
         days.select("service", F.explode(starts).alias("period_kind", "period_start"), "count")
         .groupBy("service", "period_kind", "period_start")
@@ -101,7 +104,8 @@ def borough_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = CLEANING.valid(read_trips(spark, data_dir))
     located = with_borough(trips, read_table(spark, data_dir, ZONE_LOOKUP))
     wide = _rides_by_service(located, F.expr(PICKUP_YEAR), "borough")
-    rides = wide.unpivot(["pickup_year", "borough", "total_rides"], SERVICE_NAMES, "service", "rides")
+    market = ["pickup_year", "borough", "total_rides"]
+    rides = wide.unpivot(market, SERVICE_NAMES, "service", "rides")
     return rides.withColumn("market_percent", percent("rides", "total_rides")).drop("total_rides")
 
 
@@ -113,7 +117,8 @@ def underserved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = broadcast_if_small(read_table(spark, data_dir, ZONE_LOOKUP).select("locationid"))
     trips = CLEANING.valid(read_trips(spark, data_dir))
     zones = _rides_by_service(trips, F.expr("pulocationid AS locationid"))
-    city = "OVER (PARTITION BY service)"
+    citywide = "OVER (PARTITION BY service)"
+    city_share = f"sum(trips) {citywide} / sum(total_rides) {citywide}"
     shares = (
         zones.join(listed, "locationid", "semi")
         .unpivot(["locationid", "total_rides"], SERVICE_NAMES, "service", "trips")
@@ -122,7 +127,7 @@ def underserved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
             "locationid",
             "trips",
             "total_rides AS zone_trips",
-            f"try_divide(trips / total_rides, sum(trips) {city} / sum(total_rides) {city}) presence",
+            f"try_divide(trips / total_rides, {city_share}) AS presence",
         )
         .where("presence IS NOT NULL")
     )
@@ -133,10 +138,11 @@ def underserved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's share, mean distance and mean fare to and from each airport, per year."""
     airports = ", ".join(map(str, AIRPORT_ZONES))
+    both_ends = "stack(2, pulocationid, 'from', dolocationid, 'to')"
     legs = (
         CLEANING.valid(read_trips(spark, data_dir))
         .where(f"pulocationid IN ({airports}) OR dolocationid IN ({airports})")
-        .selectExpr("*", "stack(2, pulocationid, 'from', dolocationid, 'to') (airport_id, direction)")
+        .selectExpr("*", f"{both_ends} AS (airport_id, direction)")
         .where(f"airport_id IN ({airports})")
     )
     market = "airport_id, direction, pickup_year"

@@ -63,7 +63,8 @@ zones AS (
 )
 SELECT name AS service, locationid, trips, zone_trips, trips / zone_trips / share AS presence,
     (row_number() OVER (
-        PARTITION BY name ORDER BY trips / zone_trips, zone_trips DESC, locationid))::INT AS gap_rank
+        PARTITION BY name ORDER BY trips / zone_trips, zone_trips DESC, locationid
+    ))::INT AS gap_rank
 FROM zones"""
 
 AIRPORT_TRIPS = f"""

@@ -33,8 +33,11 @@ def kmeans_trip_segments(
     """
     trips = CLEANING.valid(read_trips(spark, data_dir, [YELLOW]))
     fare = FEATURES.index("fare_amount")
-    segments = sorted(fit_kmeans(trips, FEATURES, clusters), key=lambda s: (s[0][fare], s[0]))
-    rows = [dict(zip(_MODEL.names, (number, *segment))) for number, segment in enumerate(segments)]
+    segments = sorted(fit_kmeans(trips, FEATURES, clusters), key=lambda s: (s.centroid[fare], s))
+    rows = [
+        dict(cluster_no=number, centroid=s.centroid, trips=s.rows, squared_error=s.squared_error)
+        for number, s in enumerate(segments)
+    ]
     model = spark.createDataFrame(pa.Table.from_pylist(rows, _MODEL)).coalesce(1)
     return store(model, f"{output_folder(spark, output_dir)}/{MODEL_FOLDER}")
 

@@ -114,7 +114,8 @@ def decimal_number(text: str) -> str:
 
 def _json_time(field: str) -> str:
     parsed = f"try_strptime(body ->> '{field}', '%Y-%m-%d %H:%M:%S')"
-    return f"CASE WHEN strftime({parsed}, '%Y-%m-%d %H:%M:%S') = (body ->> '{field}') THEN {parsed} END"
+    is_exact = f"strftime({parsed}, '%Y-%m-%d %H:%M:%S') = (body ->> '{field}')"
+    return f"CASE WHEN {is_exact} THEN {parsed} END"
 
 
 def _json_number(field: str, kind: str = "DOUBLE") -> str:
@@ -165,7 +166,7 @@ COMBINED_RIDES = _rides(
 
 
 def figures(columns: str, deviation: str, suffix: str = "") -> str:
-    """``mean_*`` and ``std_*`` of space-separated columns; ``suffix`` is a FILTER or OVER clause."""
+    """``mean_*`` and ``std_*`` of space-separated columns, with any FILTER or OVER ``suffix``."""
     return ", ".join(
         f"avg({name}) {suffix} AS mean_{name}, {deviation}({name}) {suffix} AS std_{name}"
         for name in columns.split()

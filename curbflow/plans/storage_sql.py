@@ -14,7 +14,8 @@ STORAGE_FORMAT_TOTALS = f"""
 WITH {TRIPS}
 SELECT unnest(['csv', 'csv_gzip', 'parquet', 'orc']) AS storage_format, count(*) AS trips,
     min(pickup) AS first_pickup, max(pickup) AS last_pickup,
-    sum(passenger_count)::BIGINT AS passengers, sum(distance) AS total_miles, sum(fare) AS total_fare
+    sum(passenger_count)::BIGINT AS passengers, sum(distance) AS total_miles,
+    sum(fare) AS total_fare
 FROM trips WHERE service = 'green' AND year(pickup) = 2024"""
 
 DATASET_ROW_COUNTS = f"""

@@ -104,4 +104,5 @@ def _checked_cast(name: str, found: str, kind: str) -> str:
         lost = f"NOT {cast} <=> {column}"
     else:
         return cast
-    return f"IF({lost}, raise_error(concat('{name} holds ', {column}, ', which is no {kind}')), {cast})"
+    complaint = f"concat('{name} holds ', {column}, ', which is no {kind}')"
+    return f"IF({lost}, raise_error({complaint}), {cast})"

@@ -36,7 +36,8 @@ class SnapshotFiles:
     def read(self) -> DataFrame:
         """All snapshots, each with the ``step`` that wrote it."""
         paths = [self.folder] if files.exists(self.spark, self.folder) else []
-        stored = read_csv(self.spark, paths, ddl({**self.columns, self.key: "string", "step": "bigint"}))
+        schema = ddl({**self.columns, self.key: "string", "step": "bigint"})
+        stored = read_csv(self.spark, paths, schema)
         key = _from_folder_name(self.key).cast(self.columns[self.key])
         return stored.withColumn(self.key, key).selectExpr("step", *self.columns)
 

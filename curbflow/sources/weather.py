@@ -1,4 +1,4 @@
-"""Loading hourly weather downloads: CSV files with a preamble, units in the header and bad lines."""
+"""Loading hourly weather downloads: CSV with a preamble, units in the header and bad lines."""
 
 from __future__ import annotations
 

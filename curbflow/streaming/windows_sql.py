@@ -6,7 +6,8 @@ _FIGURES = figures("distance fare passengers", "stddev_pop")
 
 STREAM_PICKUP_WINDOWS = f"""
 WITH {YELLOW_RIDES}
-SELECT borough, time_bucket(INTERVAL 5 MINUTE, pickup) AS window_start, count(*) AS rides, {_FIGURES}
+SELECT borough, time_bucket(INTERVAL 5 MINUTE, pickup) AS window_start,
+    count(*) AS rides, {_FIGURES}
 FROM rides GROUP BY 1, 2"""
 
 STREAM_MARKET_SHARE = f"""

@@ -86,10 +86,12 @@ def assert_matches_sql(result: DataFrame, data_dir, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
-    rounded = [f.name for f in actual.schema if f.name.startswith("rounded_") and f.type == "double"]
+    doubles = [field.name for field in actual.schema if field.type == pa.float64()]
+    rounded = [name for name in doubles if name.startswith("rounded_")]
     for name in rounded:
         for value, mean in _tuples(actual.select([name, name.replace("rounded", "mean")])):
-            assert value in ([None] if mean is None else [round(mean + e, 2) for e in (-1e-9, 1e-9)])
+            neighbours = [None] if mean is None else [round(mean + e, 2) for e in (-1e-9, 1e-9)]
+            assert value in neighbours
     assert_same_rows(_tuples(actual.drop_columns(rounded)), _tuples(expected.drop_columns(rounded)))
 
 

@@ -16,7 +16,8 @@ def test_every_job_has_a_documented_subcommand(capsys):
 def test_options_follow_the_parameters():
     arguments = ["stream_rolling_stats", "--data-dir", "in", "--window-rides", "50", "--live"]
     options = cli.build_parser().parse_args(arguments)
-    assert (options.data_dir, options.topic, options.window_rides, options.live) == ("in", None, 50, True)
+    assert (options.data_dir, options.topic) == ("in", None)
+    assert (options.window_rides, options.live) == (50, True)
 
 
 @pytest.mark.usefixtures("spark")
@@ -28,5 +29,6 @@ def test_a_job_writes_below_the_output_and_prints_its_result(small_dir, tmp_path
 
 @pytest.mark.usefixtures("spark")
 def test_a_result_can_be_saved(small_dir, tmp_path):
-    cli.main(["top_borough_pairs", "--data-dir", small_dir, "--top", "3", "--save", f"{tmp_path}/top"])
+    arguments = ["top_borough_pairs", "--data-dir", small_dir, "--top", "3"]
+    cli.main([*arguments, "--save", str(tmp_path / "top")])
     assert pq.read_table(tmp_path / "top")["pair_rank"].to_pylist() == [1, 2, 3]

@@ -22,10 +22,15 @@ def reading(line_no, time, rain):
 
 
 def test_repeated_dimension_keys_do_not_multiply_trips(spark, data_dir):
-    trips = [yellow_trip(), yellow_trip(), yellow_trip(tpep_pickup_datetime=None, pulocationid=None)]
-    write_rows(data_dir, schemas.YELLOW_TRIPS, trips)
-    write_rows(data_dir, schemas.ZONE_SHAPES, [shape(2, 1, "B"), shape(1, 1, "A"), shape(3, None, "C")])
-    readings = [reading(2, "2021-07-07 12:00", 2.0), reading(1, "2021-07-07 12:30", 1.0), reading(0, None, 9.0)]
+    unplaced = yellow_trip(tpep_pickup_datetime=None, pulocationid=None)
+    write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip(), yellow_trip(), unplaced])
+    shapes = [shape(2, 1, "B"), shape(1, 1, "A"), shape(3, None, "C")]
+    write_rows(data_dir, schemas.ZONE_SHAPES, shapes)
+    readings = [
+        reading(2, "2021-07-07 12:00", 2.0),
+        reading(1, "2021-07-07 12:30", 1.0),
+        reading(0, None, 9.0),
+    ]
     write_rows(data_dir, schemas.WEATHER_HOURS, readings)
     wide = enrichment.enrich_yellow_trips(spark, data_dir)
     assert tuple(wide.columns) == enrichment.WIDE_COLUMNS
@@ -88,7 +93,8 @@ def test_the_first_reading_decides_wet_or_dry_even_if_it_is_missing(spark, data_
 
 def test_unmatched_zones_count_as_a_pair_but_not_as_a_flow(spark, data_dir):
     write_rows(data_dir, schemas.ZONE_SHAPES, [shape(1, 1, "Île"), shape(2, 2, "Zed")])
-    write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip(pulocationid=zone) for zone in (9, 1, 2)])
+    trips = [yellow_trip(pulocationid=zone) for zone in (9, 1, 2)]
+    write_rows(data_dir, schemas.YELLOW_TRIPS, trips)
     pairs = rows_of(exploration.top_borough_pairs(spark, data_dir))
     assert pairs == [(1, "Zed", "Zed", 1), (2, "Île", "Zed", 1), (3, None, "Zed", 1)]
     flows = rows_of(exploration.borough_flows(spark, data_dir))

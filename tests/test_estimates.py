@@ -40,7 +40,8 @@ def test_service_coverage(spark, sample_dir):
 
 def test_coverage_beyond_the_sketch_size_is_close_and_ignores_repeats(spark, data_dir):
     trips = [yellow_trip(pulocationid=a, dolocationid=b) for a in range(250) for b in range(250)]
-    write_rows(data_dir, schemas.YELLOW_TRIPS, trips + [yellow_trip("2015-01-01", pulocationid=None)])
+    unplaced = yellow_trip("2015-01-01", pulocationid=None)
+    write_rows(data_dir, schemas.YELLOW_TRIPS, [*trips, unplaced])
     once = sorted(rows_of(estimates.approx_service_coverage(spark, data_dir).drop("trips")))
     write_rows(data_dir, schemas.YELLOW_TRIPS, trips[::-2], "repeats")
     assert sorted(rows_of(estimates.approx_service_coverage(spark, data_dir).drop("trips"))) == once

@@ -66,7 +66,12 @@ def test_a_time_in_the_daylight_saving_gap_is_not_moved(spark):
 
 @pytest.mark.parametrize(
     ("period", "start"),
-    [("day", "2021-01-03"), ("week", "2020-12-28"), ("month", "2021-01-01"), ("year", "2021-01-01")],
+    [
+        ("day", "2021-01-03"),
+        ("week", "2020-12-28"),
+        ("month", "2021-01-01"),
+        ("year", "2021-01-01"),
+    ],
 )
 def test_period_start(spark, period, start):
     assert evaluate(spark, [at("2021-01-03 23:59")], times.period_start("v", period)) == [at(start)]
@@ -96,7 +101,8 @@ def test_numbers_are_read_strictly(spark, ansi):
         parsed = evaluate(spark, [*good, *bad], numbers.parse_decimal(F.col("v")))
         assert parsed == [*good.values()] + [None] * len(bad)
 
-        whole = evaluate(spark, [2.0, -(2.0**63), 1.5, NAN, INF, 2.0**63], numbers.whole_number("v"))
+        doubles = [2.0, -(2.0**63), 1.5, NAN, INF, 2.0**63]
+        whole = evaluate(spark, doubles, numbers.whole_number("v"))
         assert whole == [2, -(2**63), None, None, None, None]
         assert evaluate(spark, [0, 8], numbers.percent(F.lit(2), "v")) == [None, 25.0]
         assert evaluate(spark, [0], numbers.percent(F.lit(2), "v", if_empty=0.0)) == [0.0]
@@ -116,8 +122,9 @@ def test_scale_is_true_on_the_standard_parallels(spark, parallel):
     ends = [point(-45, parallel), point(-44.999, parallel)]
     a, b = evaluate(spark, ends, CITY_PLANE.from_degrees("v"))
     latitude = math.radians(parallel)
-    radius = 6378137 * math.cos(latitude) / math.sqrt(1 - 0.00669438002290 * math.sin(latitude) ** 2)
-    assert math.dist(a.values(), b.values()) == pytest.approx(radius * math.radians(0.001), rel=1e-9)
+    flattened = math.sqrt(1 - 0.00669438002290 * math.sin(latitude) ** 2)
+    on_the_ground = 6378137 * math.cos(latitude) / flattened * math.radians(0.001)
+    assert math.dist(a.values(), b.values()) == pytest.approx(on_the_ground, rel=1e-9)
 
 
 @pytest.mark.parametrize(

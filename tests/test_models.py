@@ -45,7 +45,7 @@ def test_close_points_get_a_cluster_each_while_there_are_enough(spark, distinct)
     points = [(50.1 + n / 1000,) for n in range(distinct)] * 3 + [(None,)]
     clusters = fit_kmeans(spark.createDataFrame(points, "x double"), ["x"], clusters=4)
     assert len(clusters) == min(distinct, 4)
-    assert sum(rows for _, rows, _ in clusters) == 3 * distinct
+    assert sum(cluster.rows for cluster in clusters) == 3 * distinct
 
 
 def test_no_label_without_a_feature_or_a_model(spark):
@@ -60,9 +60,10 @@ def test_parallel_online_fit_equals_the_sequential_one(spark, stretch_batches):
     rows = [(number, None, batch.tolist()) for number, batch in enumerate(batches)]
     schema = "batch_no bigint, last_pickup timestamp_ntz, vectors array<array<double>>"
     start = seed_model(batches[2].tolist(), clusters=4)
-    fitted = fit_in_order(spark.createDataFrame(rows, schema).coalesce(2), range(2, 30), start, stretch_batches)
-    expected = fold_one_by_one(batches[2:], start.centroids)
-    assert_same_rows(rows_of(fitted.drop("last_pickup")), [(n, *m) for n, m in enumerate(expected, 2)])
+    stored = spark.createDataFrame(rows, schema).coalesce(2)
+    fitted = fit_in_order(stored, range(2, 30), start, stretch_batches).drop("last_pickup")
+    models = fold_one_by_one(batches[2:], start.centroids)
+    assert_same_rows(rows_of(fitted), [(number, *model) for number, model in enumerate(models, 2)])
 
 
 def test_seeds_are_distinct_points_of_the_batch_if_it_has_enough():

@@ -59,7 +59,8 @@ def test_running_aggregates_cross_pieces(spark, rows):
     greatest = ordering.with_max_before(frame, "before", "v", ["key"], "piece", ["position"])
     earlier = {p: [v for v in history(rows, k, p - 1) if v is not None] for k, p, _ in rows}
     assert_same_rows(
-        rows_of(summed.select("position", "before")), [(p, sum(vs, 0.0)) for p, vs in earlier.items()]
+        rows_of(summed.select("position", "before")),
+        [(p, sum(vs, 0.0)) for p, vs in earlier.items()],
     )
     assert_same_rows(
         rows_of(greatest.select("position", "before")),

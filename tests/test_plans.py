@@ -45,7 +45,8 @@ def test_market_share_scans_once_and_shuffles_only_aggregates(spark, small_dir,
 
 def test_one_year_reads_one_partition(spark, small_dir, tmp_path, plan_of):
     path = storage.partition_service(spark, GREEN, small_dir, str(tmp_path))
-    assert re.search(r"PartitionFilters: \[[^]]*= 2024", plan_of(read_by_year(spark, GREEN, path, 2024)))
+    plan = plan_of(read_by_year(spark, GREEN, path, 2024))
+    assert re.search(r"PartitionFilters: \[[^]]*= 2024", plan)
 
 
 def test_enrichment_shuffles_the_weather_but_not_the_trips(spark, small_dir, plan_of):
@@ -70,7 +71,8 @@ def test_filters_do_not_repeat_the_json_parsing(spark, small_dir, plan_of):
 
 
 def test_newest_rows_are_trimmed_before_any_shuffle(spark, plan_of):
-    plan = plan_of(newest_rows(spark.range(9000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 1000))
+    rows = spark.range(9000).selectExpr("id % 2 AS key", "id")
+    plan = plan_of(newest_rows(rows, ["key"], ["id"], 1000))
     assert re.search("WindowGroupLimit.*Partial", plan[plan.rindex("Exchange") :])
 
 
@@ -86,9 +88,9 @@ def test_a_dimension_of_unknown_size_is_not_marked(spark):
     assert broadcast_if_small(unknown) is unknown
 
 
-@pytest.mark.parametrize(("megabytes_per_core", "is_spread"), [(0.001, False), (1, True), (4, False)])
-def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, megabytes_per_core, is_spread):
-    count = int(megabytes_per_core * spark.sparkContext.defaultParallelism * 125_000)
+@pytest.mark.parametrize(("mb_per_core", "is_spread"), [(0.001, False), (1, True), (4, False)])
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, mb_per_core, is_spread):
+    count = int(mb_per_core * spark.sparkContext.defaultParallelism * 125_000)
     spark.range(count).selectExpr("xxhash64(id) AS id").write.parquet(f"{tmp_path}/ids")
     scan = spark.read.parquet(f"{tmp_path}/ids")
     assert (spread_small_scan(scan) is not scan) == is_spread

@@ -11,7 +11,10 @@ from curbflow.sources import schemas
 from tests.support import assert_matches_sql, rows_of, write_rows, yellow_trip
 
 EXPORTS = {
-    publishing.publish_combined_trips: (schemas.COMBINED_FIELDS, publishing_sql.COMBINED_MESSAGE_FIELDS),
+    publishing.publish_combined_trips: (
+        schemas.COMBINED_FIELDS,
+        publishing_sql.COMBINED_MESSAGE_FIELDS,
+    ),
     publishing.publish_yellow_trips: (schemas.YELLOW_FIELDS, publishing_sql.YELLOW_MESSAGE_FIELDS),
     publishing.publish_high_volume_trips: (
         schemas.HIGH_VOLUME_FIELDS,
@@ -32,11 +35,12 @@ def test_each_trip_is_published_once_in_pickup_order(spark, sample_dir, job):
         assert json.loads(payload) == dict(zip(fields, values))
 
 
-def test_a_later_export_continues_the_topic_and_a_repeated_one_adds_nothing(spark, data_dir, tmp_path):
-    write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip("2022-01-01"), yellow_trip("2021-01-01")])
-    table = storage.partition_service(spark, YELLOW, data_dir, str(tmp_path))
+def test_a_new_export_continues_the_topic_and_a_repeat_adds_nothing(spark, data_dir, tmp_path):
+    trips, output = [yellow_trip("2022-01-01"), yellow_trip("2021-01-01")], str(tmp_path)
+    write_rows(data_dir, schemas.YELLOW_TRIPS, trips)
+    table = storage.partition_service(spark, YELLOW, data_dir, output)
     for year in (2021, 2022, 2021):
-        topic = publishing.publish_yellow_trips(spark, "", str(tmp_path), year=year, by_year_table=table)
+        topic = publishing.publish_yellow_trips(spark, "", output, year=year, by_year_table=table)
     pickups = rows_of(topic.orderBy("seq").select("pickup_datetime"))
     assert pickups == [("2021-01-01 00:00:00",), ("2022-01-01 00:00:00",)]
 
@@ -44,7 +48,7 @@ def test_a_later_export_continues_the_topic_and_a_repeated_one_adds_nothing(spar
 def test_the_merged_table_is_named_and_stored_in_pickup_order(spark, sample_dir, tmp_path):
     merged = publishing.combine_yellow_high_volume(spark, sample_dir, str(tmp_path))
     parts = sorted(tmp_path.glob("combined_trips_2021/*.parquet"))
-    pickups = [time for part in parts for time in pq.read_table(part)["pickup_datetime"].to_pylist()]
+    pickups = pq.read_table(parts)["pickup_datetime"].to_pylist()
     assert len(parts) > 1 and pickups == sorted(pickups)
     assert spark.table("combined_trips_2021").count() == merged.count() == len(pickups)
 

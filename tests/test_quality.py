@@ -41,7 +41,8 @@ def test_audit_and_cleaning_differ_on_large_parties_and_early_app_trips(spark, d
     write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip(passenger_count=10)])
     early = {"file_month": "2020-05", "pickup_datetime": at("2020-05-01")}
     write_rows(data_dir, schemas.HIGH_VOLUME_TRIPS, [early])
-    assert rows_of(CLEANING.valid(read_trips(spark, data_dir)).select("service")) == [("high_volume",)]
+    clean = CLEANING.valid(read_trips(spark, data_dir))
+    assert rows_of(clean.select("service")) == [("high_volume",)]
     assert rows_of(quality.audit_trip_quality(spark, data_dir)) == [("yellow", 2021, 0, 1, 0.0)]
 
 

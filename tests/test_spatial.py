@@ -35,7 +35,8 @@ def edges_of(spark, texts):
 
 
 def locate(spark, texts, points, grid):
-    rows = spark.createDataFrame([((float(x), float(y)),) for x, y in points], "point struct<x double, y double>")
+    coordinates = spark.createDataFrame([(float(x), float(y)) for x, y in points], ["x", "y"])
+    rows = coordinates.selectExpr("struct(x, y) AS point")
     located = grid.locate(rows, grid.index(edges_of(spark, texts), ["id"]))
     return sorted(rows_of(located.select("point.x", "point.y", "id")))
 
@@ -92,13 +93,17 @@ def strictly_inside(ring, x, y):
     return crossings % 2 == 1
 
 
-@pytest.mark.parametrize("grid", [spatial.Grid(), spatial.Grid(3, 1), spatial.Grid(1, 0.5, period=4)])
+@pytest.mark.parametrize(
+    "grid", [spatial.Grid(), spatial.Grid(3, 1), spatial.Grid(1, 0.5, period=4)]
+)
 def test_join_agrees_with_testing_every_pair(spark, grid):
     choose = random.Random(7)
     lattice = [(x, y) for x in range(-8, 9) for y in range(-8, 9)]
     rings = [corners + corners[:1] for corners in (choose.sample(lattice, 7) for _ in range(12))]
     texts = [f"POLYGON (({', '.join(f'{x} {y}' for x, y in ring)}))" for ring in rings]
-    expected = [(*p, n) for p in lattice for n, ring in enumerate(rings) if strictly_inside(ring, *p)]
+    expected = [
+        (*p, n) for p in lattice for n, ring in enumerate(rings) if strictly_inside(ring, *p)
+    ]
     assert locate(spark, texts, lattice, grid) == expected
 
 
@@ -125,7 +130,9 @@ def test_zone_profile_counts_once_per_shape_and_names_from_the_first(spark, tmp_
         ("University", "POINT (-45 37.5)"),
     ]
     write_rows(tmp_path, ZONE_SHAPES, shapes)
-    rows = [{"place_id": n, "layer": layer, "the_geom": wkt} for n, (layer, wkt) in enumerate(places)]
+    rows = [
+        {"place_id": n, "layer": layer, "the_geom": wkt} for n, (layer, wkt) in enumerate(places)
+    ]
     write_rows(tmp_path, PLACES, rows)
     profile = geography.build_zone_profile(spark, str(tmp_path), str(tmp_path / "out"))
     assert sorted(rows_of(profile)) == [(1, None, ' Île, "A" ', 2, 4, 0), (2, "", None, 0, 0, 0)]

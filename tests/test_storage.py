@@ -37,7 +37,11 @@ def test_csv_gives_text_back_exactly(spark, tmp_path_factory, texts):
 
 
 def test_csv_gives_times_and_doubles_back_exactly(spark, tmp_path):
-    rows = [(at("2021-03-14 02:30:00.000001"), 0.1 + 0.2), (at("1500-01-01"), -math.inf), (None, None)]
+    rows = [
+        (at("2021-03-14 02:30:00.000001"), 0.1 + 0.2),
+        (at("1500-01-01"), -math.inf),
+        (None, None),
+    ]
     frame = spark.createDataFrame(rows, "t timestamp_ntz, x double").coalesce(1)
     assert rows_of(store_csv(frame, str(tmp_path / "copy"))) == rows
 
@@ -58,7 +62,10 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
 
 
 def test_partitioning_keeps_stray_rows_and_a_rerun_replaces(spark, data_dir, tmp_path):
-    strays = [yellow_trip("2084-01-01", file_month="2021-07"), yellow_trip(tpep_pickup_datetime=None)]
+    strays = [
+        yellow_trip("2084-01-01", file_month="2021-07"),
+        yellow_trip(tpep_pickup_datetime=None),
+    ]
     for trips in ([yellow_trip("2013-01-01")], [yellow_trip(), yellow_trip(), *strays]):
         write_rows(data_dir, schemas.YELLOW_TRIPS, trips)
         years = storage.partition_trips_by_year(spark, data_dir, str(tmp_path))
@@ -161,7 +168,9 @@ def test_an_unrelated_type_is_refused(spark, tmp_path):
         read_drifting(spark, write_layouts(tmp_path, {"fee": [[1.0]]}), DECLARED)
 
 
-@pytest.mark.parametrize("columns", [{"passengers": [1.5]}, {"passengers": [2**40]}, {"fee": ["free"]}])
+@pytest.mark.parametrize(
+    "columns", [{"passengers": [1.5]}, {"passengers": [2**40]}, {"fee": ["free"]}]
+)
 def test_a_value_is_never_lost_silently(spark, tmp_path, columns):
     with pytest.raises(PySparkException, match="which is no"):
         read_drifting(spark, write_layouts(tmp_path, columns), DECLARED).collect()

@@ -100,12 +100,19 @@ def test_any_message_opens_the_next_window(spark, data_dir, tmp_path):
     assert first["132"].startswith("Location 132: 2 rides; distance mean 2.00, deviation 1.00; ")
     assert first["48"] == "Location 48: No data in current window."
     write_rows(data_dir, YELLOW, [message(9, "2025-03-18 08:05:00", pickup_datetime=None)], "later")
-    assert [text.partition(": ")[2] for text in summaries().values()] == ["No data in current window."] * 11
+    texts = [text.partition(": ")[2] for text in summaries().values()]
+    assert texts == ["No data in current window."] * 11
 
 
 def test_a_window_expires_at_the_very_ride_that_passes_its_limit(spark, data_dir):
-    pickups = [(132, "12:04:59"), (1, "12:10:59"), (132, "12:00:00"), (1, "12:11:00"), (132, "12:01:00")]
-    pickups.append((132, "12:05:00"))
+    pickups = [
+        (132, "12:04:59"),
+        (1, "12:10:59"),
+        (132, "12:00:00"),
+        (1, "12:11:00"),
+        (132, "12:01:00"),
+        (132, "12:05:00"),
+    ]
     rides = [
         message(n * 2**19, PULocationID=zone, pickup_datetime=f"2021-07-03 {time}", distance=n + 1)
         for n, (zone, time) in enumerate(pickups)
@@ -134,7 +141,8 @@ def test_the_timer_snapshots_an_idle_topic_and_resumes(spark, small_dir, tmp_pat
     expected = sql_rows(small_dir, rolling_sql.STREAM_ROLLING_STATS)
     taken = 1
     for _ in range(2):
-        snapshots = rows_of(rolling.stream_timer_snapshots(spark, small_dir, str(tmp_path), seconds=2))
+        result = rolling.stream_timer_snapshots(spark, small_dir, str(tmp_path), seconds=2)
+        snapshots = rows_of(result)
         numbers = sorted({row[0] for row in snapshots})
         assert numbers == list(range(len(numbers))) and len(numbers) > taken
         for number in numbers:
@@ -150,11 +158,13 @@ def test_the_whole_chain_can_be_run_again(spark, sample_dir, tmp_path):
 
 
 def test_online_centroids_equal_a_fold_over_the_batches(spark, sample_dir, tmp_path):
-    history = run_interrupted(spark, clustering.stream_kmeans_centroids, YELLOW, sample_dir, tmp_path)
+    job = clustering.stream_kmeans_centroids
+    history = run_interrupted(spark, job, YELLOW, sample_dir, tmp_path)
     points = [row[1:] for row in sql_rows(sample_dir, records_sql.RIDE_FEATURES) if None not in row]
     batches = np.array(points[: len(points) // 2000 * 2000]).reshape(-1, 2000, 3)
     models = fold_one_by_one(batches, seed_model(batches[0].tolist(), 8).centroids)
-    pickups = {row[0]: row[5] for row in sql_rows(sample_dir, clustering_sql.STREAM_FEATURE_BATCHES)}
+    outlines = sql_rows(sample_dir, clustering_sql.STREAM_FEATURE_BATCHES)
+    pickups = {outline[0]: outline[5] for outline in outlines}
     expected = [
         (number, cluster, pickups[number], centroids[cluster], weights[cluster])
         for number, (centroids, weights) in enumerate(models)
