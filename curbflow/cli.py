@@ -19,6 +19,7 @@ from curbflow.plans import (
     exploration,
     forecast,
     geography,
+    maps,
     market,
     publishing,
     quality,
@@ -36,6 +37,7 @@ _JOB_MODULES = (
     exploration,
     market,
     demand,
+    maps,
     companies,
     estimates,
     segments,

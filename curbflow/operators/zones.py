@@ -44,3 +44,14 @@ def zone_profile(shapes: DataFrame, located_places: DataFrame) -> DataFrame:
     )
     profile = zone_names(shapes).join(counts, "locationid", "left")
     return profile.fillna(0, list(LAYER_COUNTS.values()))
+
+
+def zone_traffic(trips: DataFrame) -> DataFrame:
+    """``pickups`` and ``dropoffs`` per service and zone id that has any, from one scan."""
+    ends = "stack(2, pulocationid, true, dolocationid, false) AS (locationid, is_pickup)"
+    return (
+        trips.selectExpr("service", ends)
+        .where("locationid IS NOT NULL")
+        .groupBy("service", "locationid")
+        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(!is_pickup) AS dropoffs"))
+    )

@@ -9,7 +9,13 @@ from curbflow.functions.projections import CITY_PLANE, is_on_earth, to_web_merca
 from curbflow.operators import spatial
 from curbflow.operators.reshape import repeat_for
 from curbflow.operators.rules import CLEANING
-from curbflow.operators.zones import LAYER_COUNTS, PLANAR_LAYER, places_in_plane, zone_profile
+from curbflow.operators.zones import (
+    LAYER_COUNTS,
+    PLANAR_LAYER,
+    places_in_plane,
+    zone_profile,
+    zone_traffic,
+)
 from curbflow.services import SERVICE_NAMES
 from curbflow.sources.csv_files import store_csv
 from curbflow.sources.schemas import PLACES, ZONE_SHAPES
@@ -88,15 +94,10 @@ def places_demand_correlation(
 
     Zones without trips or places take part with 0. It is null where either side is constant.
     """
-    visits = CLEANING.valid(read_trips(spark, data_dir)).selectExpr(
-        "service", "stack(2, pulocationid, 1, 0, dolocationid, 0, 1) AS (locationid, starts, ends)"
-    )
+    demand = zone_traffic(CLEANING.valid(read_trips(spark, data_dir)))
     profile = build_zone_profile(spark, data_dir, output_dir)
     zones = repeat_for(profile, "service", SERVICE_NAMES, "string")
     place_counts = ", ".join(f"'{layer}', {name}" for layer, name in LAYER_COUNTS.items())
-    demand = visits.groupBy("service", "locationid").agg(
-        F.expr("sum(starts) AS pickups"), F.expr("sum(ends) AS dropoffs")
-    )
     pairs = zones.join(demand, ["service", "locationid"], "left").selectExpr(
         "service",
         "coalesce(pickups, 0) AS pickup",

@@ -50,7 +50,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that the block reads several times. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Without this, a small cached aggregate keeps all the partitions of its shuffle.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

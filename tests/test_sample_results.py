@@ -15,6 +15,8 @@ from curbflow.plans import (
     exploration_sql,
     geography,
     geography_sql,
+    maps,
+    maps_sql,
     market,
     market_sql,
     publishing,
@@ -81,6 +83,8 @@ SQL = {
     demand.same_zone_share: demand_sql.SAME_ZONE_SHARE,
     demand.pivot_fare_by_service: demand_sql.PIVOT_FARE_BY_SERVICE,
     demand.weather_demand: demand_sql.WEATHER_DEMAND,
+    maps.zone_demand_map: maps_sql.ZONE_DEMAND_MAP,
+    maps.popular_route_lines: maps_sql.POPULAR_ROUTE_LINES,
     companies.operator_wait_times: companies_sql.OPERATOR_WAIT_TIMES,
     companies.fare_components: companies_sql.FARE_COMPONENTS,
     companies.dispatch_base_volumes: companies_sql.DISPATCH_BASE_VOLUMES,

@@ -174,8 +174,8 @@ def test_online_centroids_equal_a_fold_over_the_batches(spark, sample_dir, tmp_p
     assert_same_rows(rows_of(history), expected)
 
     topic = open_topic(tmp_path / "out/online_clustering/topics/centroids").read(spark)
-    published = [tuple(json.loads(row.payload).values()) for row in topic.collect()]
-    assert_same_rows(published, [(str(pickups[n]), model[0]) for n, model in enumerate(models)])
+    published = [(row.msg_offset, *json.loads(row.payload).values()) for row in topic.collect()]
+    assert_same_rows(published, [(n, str(pickups[n]), model[0]) for n, model in enumerate(models)])
 
 
 def test_rides_are_labelled_by_the_model_of_the_first_run(spark, small_dir, data_dir, tmp_path):
