@@ -6,8 +6,8 @@ tables. They share no code with the jobs and favour plainness over speed; the te
 
 
 def no_nan(value: str) -> str:
-    """NaN as null. ``nullif`` would not do: Parquet statistics let DuckDB rule NaN out."""
-    return f"IF(isnan({value}), NULL, {value})"
+    """NaN as null. Parquet statistics leave NaN out, so DuckDB may fold a numeric test to false."""
+    return f"IF({value}::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 TRIPS = f"""

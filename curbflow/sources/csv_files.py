@@ -30,10 +30,7 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | str | None = None,
-    **options: str | bool,
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str | bool
 ) -> DataFrame:
     """Read CSV files. Without a schema the types are inferred, which costs an extra pass.
 

@@ -15,6 +15,7 @@ from curbflow.operators.reshape import stack
 from curbflow.session import run_together
 from curbflow.sources.files import data_files
 from curbflow.sources.schemas import Columns, SchemaMismatch, ddl
+from curbflow.sources.tables import no_rows
 
 _NUMBERS = {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"}
 _TIMES = {"date", "timestamp", "timestamp_ntz"}
@@ -33,7 +34,7 @@ def read_drifting(
     """
     groups = files_by_layout(spark, location)
     if not groups:
-        return spark.read.schema(ddl(columns)).parquet(location)
+        return no_rows(spark, ddl(columns))
     return stack(
         _conform(spark.read.parquet(*paths), columns, if_absent or {}, paths[0]) for paths in groups
     )

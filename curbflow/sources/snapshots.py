@@ -12,6 +12,7 @@ from curbflow.operators.ordering import sort_in_ranges
 from curbflow.sources import files
 from curbflow.sources.csv_files import read_csv, write_csv
 from curbflow.sources.schemas import Columns, ddl
+from curbflow.sources.tables import no_rows
 from curbflow.sources.text_files import read_numbered_lines
 from curbflow.sources.workspace import write_once
 
@@ -35,9 +36,10 @@ class SnapshotFiles:
 
     def read(self) -> DataFrame:
         """All snapshots, each with the ``step`` that wrote it."""
-        paths = [self.folder] if files.exists(self.spark, self.folder) else []
-        schema = ddl({**self.columns, self.key: "string", "step": "bigint"})
-        stored = read_csv(self.spark, paths, schema)
+        schema = ddl({"step": "bigint", **self.columns})
+        if not files.exists(self.spark, self.folder):
+            return no_rows(self.spark, schema)
+        stored = read_csv(self.spark, self.folder, schema)
         key = _from_folder_name(self.key).cast(self.columns[self.key])
         return stored.withColumn(self.key, key).selectExpr("step", *self.columns)
 
@@ -66,4 +68,4 @@ def _to_folder_name(key: str) -> Column:
 
 def _from_folder_name(key: str) -> Column:
     """Spark reads the folder of an empty name back as null."""
-    return F.expr(f"url_decode(nvl({key}, ''))")
+    return F.expr(f"url_decode(nvl(string({key}), ''))")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbflow.operators.harmonize import harmonize, nan_to_null
 from curbflow.operators.reshape import stack
 from curbflow.services import SERVICES, Service
-from curbflow.sources.files import input_bytes
+from curbflow.sources import files
 from curbflow.sources.schemas import Columns, Table, ddl, require_columns
 
 _BUSY_CORE_BYTES = 3_000_000
@@ -30,6 +32,19 @@ def read_trips(
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which Spark's optimizer removes from any plan."""
+    row = F.lit(None).cast(f"struct<{schema}>" if isinstance(schema, str) else schema)
+    return spark.range(1).select(F.inline(F.array(row))).limit(0)
+
+
+def read_if_present(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files at or below a folder; no rows if nothing has been written there yet."""
+    if not files.exists(spark, folder):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def spread_small_scan(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal rows out over the cores if their files are too small to keep those busy.
 
@@ -40,7 +55,7 @@ def spread_small_scan(rows: DataFrame, scan: DataFrame | None = None) -> DataFra
         scan: For a stream, the same files read as a table.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows if scan is None else scan, limit=cores * _BUSY_CORE_BYTES) or 0
+    size = files.input_bytes(rows if scan is None else scan, limit=cores * _BUSY_CORE_BYTES) or 0
     tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 else rows
 

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import as_wall_clock
-from curbflow.sources import files
 from curbflow.sources.schemas import ENVELOPE, ddl
-from curbflow.sources.tables import follow_files
+from curbflow.sources.tables import follow_files, read_if_present
 from curbflow.sources.workspace import write_once
 
 _KAFKA_SCHEME = "kafka://"
@@ -36,8 +35,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""
-        paths = [self.path] if files.exists(spark, self.path) else []
-        return spark.read.schema(ddl(ENVELOPE)).parquet(*paths, recursiveFileLookup=True)
+        return read_if_present(spark, self.path, ddl(ENVELOPE))
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Add rows of ``seq`` and ``payload``, all at once. A repeated ``delivery`` is ignored."""

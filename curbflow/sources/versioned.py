@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbflow.sources import files
+from curbflow.sources.tables import no_rows, read_if_present
 from curbflow.sources.workspace import write_once
 
 _PREFIX = "version="
@@ -39,7 +40,9 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below ``before``; no rows if there is none."""
         eligible = [number for number in self.versions() if before is None or number < before]
-        return self._scan(*map(self._path, eligible[-1:]))
+        if not eligible:
+            return no_rows(self._spark, self._schema)
+        return self._scan(self._path(eligible[-1]))
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store a version, by default the next, and return it. An existing one is left as it is."""
@@ -58,8 +61,8 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self._folder}/{_PREFIX}{version}"
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _scan(self, path: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -78,8 +81,7 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """The rows of all complete steps."""
-        paths = [self.folder] if files.exists(self.spark, self.folder) else []
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return read_if_present(self.spark, self.folder, self.schema)
 
 
 def replace_rows(earlier: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
