@@ -90,13 +90,14 @@ def dispatch_base_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Codes are trimmed and their ASCII letters made upper case; blank codes form one null base.
     """
-    code = F.translate(F.trim("dispatching_base_num"), ascii_lowercase, ascii_uppercase)
+    tidied = F.translate(F.trim("dispatching_base_num"), ascii_lowercase, ascii_uppercase)
     days = (
         _clean_trips(spark, data_dir, FOR_HIRE, ["dispatching_base_num"])
-        .groupBy(code.alias("code"), F.expr("CAST(pickup_datetime AS DATE) AS day"))
+        .withColumn("base_code", F.nullif(tidied, F.lit("")))
+        .groupBy("base_code", F.expr("CAST(pickup_datetime AS DATE) AS day"))
         .count()
     )
-    bases = days.groupBy(F.expr("year(day) pickup_year"), F.expr("nullif(code, '') base_code")).agg(
+    bases = days.groupBy(F.expr("year(day) AS pickup_year"), "base_code").agg(
         F.expr("sum(count) AS trips"),
         F.expr("count(*) AS active_days"),
         F.expr("max(count) AS peak_daily_trips"),

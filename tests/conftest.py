@@ -7,6 +7,7 @@ import os
 import pytest
 
 from curbflow.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import TABLES, write_rows
 
 
@@ -36,6 +37,13 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def data_dir(tmp_path_factory):
     """A folder with every input table and no rows, for a test to fill."""

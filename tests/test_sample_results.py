@@ -1,4 +1,4 @@
-"""Every job with an exact result, on the sample tables, against the same result stated in SQL."""
+"""Every batch job with an exact result against its SQL, on sample, odd and empty tables."""
 
 import pytest
 
@@ -96,11 +96,8 @@ SQL = {
 }
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", pytest.param("data_dir", id="empty")])
 @pytest.mark.parametrize("job", SQL)
-def test_job_matches_its_sql(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, SQL[job])
-
-
-@pytest.mark.parametrize("job", SQL)
-def test_job_matches_its_sql_on_empty_tables(spark, data_dir, job):
+def test_job_matches_its_sql(spark, request, job, tables):
+    data_dir = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, data_dir), data_dir, SQL[job])

@@ -79,6 +79,11 @@ def test_interrupted_stream_matches_its_sql(spark, sample_dir, tmp_path, job):
     assert_matches_sql(run_interrupted(spark, job, table, sample_dir, tmp_path), sample_dir, sql)
 
 
+@pytest.mark.parametrize("job", EXACT_STREAMS)
+def test_stream_of_odd_messages_matches_its_sql(spark, odd_dir, job):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, EXACT_STREAMS[job][1])
+
+
 @pytest.mark.parametrize("job", [*EXACT_STREAMS, records.stream_score_segments])
 def test_an_empty_topic_gives_an_empty_result(spark, data_dir, job):
     assert job(spark, data_dir).isEmpty()
