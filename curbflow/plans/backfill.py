@@ -17,6 +17,7 @@ from curbflow.operators.rides import (
     yellow_rides,
 )
 from curbflow.operators.rolling import (
+    ARRIVAL_ORDER,
     WINDOW_RIDES,
     snapshot_time,
     stats_at_snapshots,
@@ -24,7 +25,7 @@ from curbflow.operators.rolling import (
 )
 from curbflow.session import cached
 from curbflow.sources.schemas import COMBINED_MESSAGES, YELLOW_MESSAGES, ZONE_LOOKUP
-from curbflow.sources.snapshots import read_series, write_series
+from curbflow.sources.snapshots import read_series, rolling_snapshots, write_series
 from curbflow.sources.tables import read_table, spread_small_scan, store
 from curbflow.sources.workspace import output_folder, scratch_folder
 
@@ -51,31 +52,39 @@ def borough_duration_series(
     data_dir: str,
     output_dir: str | None = None,
     window_rides: int = WINDOW_RIDES,
+    live_snapshots: str | None = None,
 ) -> DataFrame:
-    """Backfill the boroughs' snapshot files of trip duration, and align their series for a chart.
+    """Align the boroughs' snapshots of mean trip duration by position, in long form for a chart.
 
-    Each ten seconds of message time with a ride add a line to every borough seen so far.
+    They are read from ``live_snapshots``, the snapshot folder of the rolling statistics. Without
+    one, snapshot files are first backfilled from the combined topic.
     """
-    folder = f"{output_folder(spark, output_dir)}/duration_snapshots"
-    rides = _borough_rides(spark, data_dir).where(f"borough NOT IN {_NO_REAL_BOROUGH}")
-    rides = rides.select("borough", "received_at", "msg_offset", "trip_time")
-    with cached(rides), scratch_folder(spark) as scratch:
-        # Borough names come from the zone lookup, so there are only a handful.
-        boroughs = [row.borough for row in rides.select("borough").distinct().collect()]
-        slots = rides.select(snapshot_time().alias("snapshot_at")).distinct()
-        wanted = repeat_for(slots, "borough", boroughs, "string")
-        stats = stats_at_snapshots(rides, wanted, "borough", ["trip_time"], window_rides, scratch)
+    if live_snapshots:
+        series = _live_duration_series(spark, live_snapshots)
+    else:
+        folder = f"{output_folder(spark, output_dir)}/duration_snapshots"
+        write_duration_snapshots(_borough_rides(spark, data_dir), folder, window_rides)
+        series = read_series(spark, folder, "borough")
+    return align_series(series, "borough").withColumnRenamed("mean", "mean_trip_duration")
+
+
+def write_duration_snapshots(rides: DataFrame, folder: str, size: int = WINDOW_RIDES) -> None:
+    """For each ten seconds of message time with a ride, add a line to every borough seen so far."""
+    located = rides.where(f"borough NOT IN {_NO_REAL_BOROUGH}")
+    durations = located.select("borough", *ARRIVAL_ORDER, "trip_time")
+    with cached(durations), scratch_folder(rides.sparkSession) as scratch:
+        slots = durations.select(snapshot_time().alias("snapshot_at")).distinct()
+        wanted = repeat_for(slots, "borough", _names(durations, "borough"), "string")
+        stats = stats_at_snapshots(durations, wanted, "borough", ["trip_time"], size, scratch)
         write_series(stats, folder, "borough", "snapshot_at", "trip_time")
-    aligned = align_series(read_series(spark, folder, "borough"), "borough", boroughs)
-    return aligned.withColumnRenamed("mean", "mean_trip_duration")
 
 
-def align_series(series: DataFrame, key: str, names: list[str]) -> DataFrame:
-    """The ``mean`` of each named series at every ``snapshot_index``; null past a series' end."""
+def align_series(series: DataFrame, key: str) -> DataFrame:
+    """The ``mean`` of each of a few series at every ``snapshot_index``; null past a series' end."""
     wide = series.groupBy("snapshot_index").agg(
         F.expr(f"map_from_entries(collect_list(({key}, mean))) AS means")
     )
-    long = repeat_for(wide, key, names, "string")
+    long = repeat_for(wide, key, _names(series, key), "string")
     return long.selectExpr("snapshot_index", key, f"means[{key}] AS mean")
 
 
@@ -106,3 +115,18 @@ def merge_stored_moments(
 def _borough_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = combined_rides(spread_small_scan(read_table(spark, data_dir, COMBINED_MESSAGES)))
     return with_borough(rides, read_table(spark, data_dir, ZONE_LOOKUP)).drop("pulocationid")
+
+
+def _live_duration_series(spark: SparkSession, folder: str) -> DataFrame:
+    durations = rolling_snapshots(spark, folder).read().where("metric = 'trip_time'")
+    boroughs = durations.where(f"entity_type = 'borough' AND entity NOT IN {_NO_REAL_BOROUGH}")
+    return boroughs.selectExpr(
+        "entity AS borough",
+        "row_number() OVER (PARTITION BY entity ORDER BY step) - 1L AS snapshot_index",
+        "mean_value AS mean",
+    )
+
+
+def _names(rows: DataFrame, key: str) -> list[str]:
+    """The values of a column such as the borough, which the zone lookup limits to a handful."""
+    return [name for (name,) in rows.select(key).distinct().collect()]

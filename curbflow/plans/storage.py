@@ -16,7 +16,7 @@ from curbflow.sources.csv_files import store_csv
 from curbflow.sources.drifting import read_drifting
 from curbflow.sources.files import data_files
 from curbflow.sources.maintenance import TARGET_FILE_BYTES, compact_files, convert_new_files
-from curbflow.sources.tables import read_table, read_trips, store
+from curbflow.sources.tables import read_table, read_trips, spread_small_scan, store
 from curbflow.sources.workspace import output_folder
 
 
@@ -108,7 +108,8 @@ def csv_gzip_roundtrip(
 ) -> DataFrame:
     """Export the for-hire trips as gzip CSV and return them read back, awkward text intact."""
     path = f"{output_folder(spark, output_dir)}/csv_gzip/{FOR_HIRE.name}"
-    return store_csv(read_table(spark, data_dir, FOR_HIRE.table), path, compression="gzip")
+    trips = spread_small_scan(read_table(spark, data_dir, FOR_HIRE.table))
+    return store_csv(trips, path, compression="gzip")
 
 
 def dataset_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

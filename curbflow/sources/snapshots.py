@@ -44,6 +44,20 @@ class SnapshotFiles:
         return stored.withColumn(self.key, key).selectExpr("step", *self.columns)
 
 
+def rolling_snapshots(spark: SparkSession, folder: str) -> SnapshotFiles:
+    """The files of the live rolling statistics: a line per entity and metric in every step."""
+    columns = {
+        "snapshot_at": "timestamp_ntz",
+        "entity_type": "string",
+        "entity": "string",
+        "metric": "string",
+        "n": "bigint",
+        "mean_value": "double",
+        "std_value": "double",
+    }
+    return SnapshotFiles(spark, folder, columns, key="entity")
+
+
 def write_series(snapshots: DataFrame, folder: str, key: str, time: str, metric: str) -> None:
     """Write a metric as headerless lines of mean and deviation, in time order, a folder per key."""
     lines = sort_in_ranges(snapshots.withColumn(key, _to_folder_name(key)), [key, time])

@@ -37,7 +37,7 @@ from curbflow.plans.quality import clean_service
 from curbflow.services import HIGH_VOLUME, YELLOW
 from curbflow.session import cached, run_together
 from curbflow.sources.schemas import COMBINED_FIELDS, COMBINED_MESSAGES, ZONE_LOOKUP, ddl
-from curbflow.sources.snapshots import SnapshotFiles
+from curbflow.sources.snapshots import SnapshotFiles, rolling_snapshots
 from curbflow.sources.tables import read_table
 from curbflow.sources.topics import open_topic
 from curbflow.sources.workspace import output_folder, scratch_folder
@@ -49,7 +49,6 @@ _TAKEN = {"snapshot_at": "timestamp_ntz"}
 
 # One row per remembered ride, and per entity one row that holds only ``trips_seen``.
 _ENTITY_RIDES = _ENTITY | {"msg_offset": "bigint"} | _METRICS | {"trips_seen": "bigint"}
-_METRIC_STATS = {"metric": "string", "n": "bigint", "mean_value": "double", "std_value": "double"}
 
 _ZONE = "pulocationid"
 _ZONE_RIDES = {_ZONE: "bigint", "received_at": "timestamp_ntz", "msg_offset": "bigint"} | _METRICS
@@ -66,8 +65,7 @@ class RollingWindows:
         self._zone_lookup = zone_lookup
         self._size = size
         self._remembered = job.table("remembered", ddl(_ENTITY_RIDES))
-        columns = _TAKEN | _ENTITY | _METRIC_STATS
-        self.snapshots = SnapshotFiles(job.spark, f"{job.folder}/snapshots", columns, "entity")
+        self.snapshots = rolling_snapshots(job.spark, f"{job.folder}/snapshots")
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Start consuming messages of the combined topic."""

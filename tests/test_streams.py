@@ -2,6 +2,8 @@
 
 import json
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from curbflow.operators.online_kmeans import seed_model
+from curbflow.plans import backfill
 from curbflow.sources import schemas
 from curbflow.sources.topics import open_topic
 from curbflow.streaming import (
@@ -142,6 +145,34 @@ def test_rolling_state_stays_bounded_and_a_retry_adds_no_snapshot(spark, data_di
     assert len(list(tmp_path.glob("rolling_stats/snapshots/*/*/*.csv"))) == 2
 
 
+def test_live_snapshots_are_aligned_by_position(spark, data_dir, tmp_path):
+    boroughs = [{"locationid": 1, "borough": "Île"}, {"locationid": 2, "borough": "Late"}]
+    write_rows(data_dir, schemas.ZONE_LOOKUP, boroughs)
+    for zone in (1, 2):
+        dropoff = f"2021-07-03 12:0{zone}:00"
+        rides = [message(zone, PULocationID=zone, dropoff_datetime=dropoff), message(-zone)]
+        write_rows(data_dir, COMBINED, rides, f"zone-{zone}")
+        rolling.stream_rolling_stats(spark, data_dir, str(tmp_path))
+    folder = str(tmp_path / "rolling_stats/snapshots")
+    assert_same_rows(
+        rows_of(backfill.borough_duration_series(spark, data_dir, live_snapshots=folder)),
+        [(0, "Île", 60.0), (1, "Île", 60.0), (0, "Late", 120.0), (1, "Late", None)],
+    )
+
+
+def test_a_live_stream_runs_until_it_is_stopped(spark, small_dir, tmp_path):
+    first_commit = tmp_path / "pickup_windows/checkpoint/commits/0"
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(windows.stream_pickup_windows, spark, small_dir, str(tmp_path), live=True)
+        while not (first_commit.exists() or job.done()):
+            time.sleep(0.1)
+        was_running = wait([job], timeout=1).not_done
+        for query in spark.streams.active:
+            query.stop()
+    assert was_running
+    assert_matches_sql(job.result(), small_dir, windows_sql.STREAM_PICKUP_WINDOWS)
+
+
 def test_the_timer_snapshots_an_idle_topic_and_resumes(spark, small_dir, tmp_path):
     expected = sql_rows(small_dir, rolling_sql.STREAM_ROLLING_STATS)
     taken = 1
