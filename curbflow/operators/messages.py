@@ -35,7 +35,7 @@ def decode_messages(
     ``is_object`` tells whether ``payload`` is exactly one JSON object; a bare ``NaN`` is allowed
     in it. Each field is read on its own, and is null if it is absent or of the wrong kind: quoted
     numbers, NaN, fractions where an integer belongs, impossible times. A field given twice takes
-    its last value.
+    its last value. A text field takes the text of any value.
 
     Nearly every payload is parsed once, with numbers as doubles. One that this parse stumbles
     over, or whose integers a double cannot hold, is parsed again with all fields as text, which

@@ -71,7 +71,7 @@ def fit_in_order(
         implied = starts[: stale.start + 1]
         for _, sums, counts in sorted(ends.select("stretch", "sums", "counts").collect()):
             implied.append(implied[-1].absorb(np.array(sums), np.array(counts)))
-        moved = (n for n in stale if not all(map(np.array_equal, starts[n], implied[n])))
+        moved = (n for n in stale[1:] if not all(map(np.array_equal, starts[n], implied[n])))
         stale = range(next(moved, stale.stop), stale.stop)
         starts = implied
 

@@ -2,5 +2,5 @@
 
 Each job takes a session and the folder that holds the input tables, and returns a DataFrame. A job
 that stores something also takes ``output_dir`` and writes into a subfolder of its own there;
-without one it uses a new folder below ``spark.checkpoint.dir``.
+without one it uses a new folder below ``spark.checkpoint.dir``. No job deletes earlier output.
 """

@@ -33,16 +33,12 @@ _NO_REAL_BOROUGH = (UNKNOWN_BOROUGH, "N/A")
 
 
 def rolling_stats_per_ride(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    window_rides: int = WINDOW_RIDES,
+    spark: SparkSession, data_dir: str, window_rides: int = WINDOW_RIDES
 ) -> DataFrame:
     """For every ride of the combined topic, its borough's rolling statistics at that moment."""
-    folder = f"{output_folder(spark, output_dir)}/rides_by_borough"
     with cached(_borough_rides(spark, data_dir).drop("received_at")) as rides:
         stats = trailing_stats(
-            rides, ["borough"], ["msg_offset"], ROLLING_METRICS, window_rides, folder
+            rides, ["borough"], ["msg_offset"], ROLLING_METRICS, window_rides, output_folder(spark)
         )
     return stats.selectExpr("msg_offset", "* EXCEPT (msg_offset)")
 

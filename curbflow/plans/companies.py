@@ -16,8 +16,7 @@ from curbflow.operators.reshape import most_first, stack, with_rank
 from curbflow.operators.rules import CLEANING
 from curbflow.plans.quality import PICKUP_YEAR
 from curbflow.services import FOR_HIRE, HIGH_VOLUME, Service
-from curbflow.sources.tables import read_table, store
-from curbflow.sources.workspace import output_folder
+from curbflow.sources.tables import read_table, store_intermediate
 
 FARE_COMPONENTS = (
     "base_passenger_fare",
@@ -32,13 +31,11 @@ HIGH_VOLUME_DAILY_TRIPS = 10_000
 """A base that dispatches this many trips on a day counts as high volume."""
 
 
-def operator_wait_times(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def operator_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app company's yearly waits, from request and from arrival on scene to pickup.
 
     Missing and negative waits are left out, and the median is exact. The trips are scanned once,
-    into a histogram of waits that is stored in ``wait_histogram``.
+    into a histogram of waits.
     """
     keys = ["company", "pickup_year"]
     columns = ["hvfhs_license_num", "request_datetime", "on_scene_datetime"]
@@ -53,7 +50,7 @@ def operator_wait_times(
         F.expr("count(boarding) AS boardings"),
         F.expr("sum(boarding) AS boarding_seconds"),
     )
-    histogram = store(counted, f"{output_folder(spark, output_dir)}/wait_histogram")
+    histogram = store_intermediate(counted)
     medians = weighted_median(histogram.where("wait IS NOT NULL"), keys, "wait", "trips")
     waits = "sum(IF(wait IS NULL, 0, trips))"
     return (

@@ -47,9 +47,8 @@ def enrich_yellow_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every raw yellow trip with both zones' profiles, its weather and a holiday flag."""
-    output = output_folder(spark, output_dir)
-    wide = _read_wide_trips(spark, data_dir, output).selectExpr(*WIDE_COLUMNS)
-    return store(wide, f"{output}/{WIDE_TABLE}")
+    wide = _read_wide_trips(spark, data_dir, build_zone_profile(spark, data_dir))
+    return store(wide.selectExpr(*WIDE_COLUMNS), f"{output_folder(spark, output_dir)}/{WIDE_TABLE}")
 
 
 def export_enriched_csv(
@@ -58,22 +57,23 @@ def export_enriched_csv(
     output_dir: str | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Export the wide trip table as CSV, and return control totals read from the export.
+    """Export the zone profile and the wide trip table as CSV; return totals read back from it.
 
     The table is first stored as evenly sized Parquet files, so that a failure during the export
     repeats none of the joins and the CSV files come out even too.
     """
-    output = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/export"
     columns = [name for name in WIDE_COLUMNS if name != "airport_fee"]
-    wide = _read_wide_trips(spark, data_dir, output).withColumns(
+    profile = build_zone_profile(spark, data_dir, folder)
+    wide = _read_wide_trips(spark, data_dir, profile).withColumns(
         {"is_holiday": F.expr("int(is_holiday)"), "rounded_pickup": hour_time("hour_no")}
     )
     exported = wide.selectExpr(*columns, "rounded_pickup")
-    staged = store_evenly(exported, f"{output}/enriched_staging", target_bytes, _WIDENING)
+    staged = store_evenly(exported, f"{folder}/parquet", target_bytes, _WIDENING)
     for row in staged.take(PREVIEW_ROWS):
         log.info("enriched trip: %s", row.asDict())
     return (
-        store_csv(staged, f"{output}/enriched_csv")
+        store_csv(staged, f"{folder}/csv")
         .groupBy("borough_pickup", "is_holiday")
         .agg(
             F.expr("count(*) AS trips"),
@@ -126,9 +126,9 @@ def holiday_calendar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(days, "holiday_date", "left").fillna(0, ["trips"])
 
 
-def _read_wide_trips(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def _read_wide_trips(spark: SparkSession, data_dir: str, profile: DataFrame) -> DataFrame:
     return wide_trips(
         spread_small_scan(read_table(spark, data_dir, YELLOW.table)),
-        build_zone_profile(spark, data_dir, output),
+        profile,
         read_table(spark, data_dir, WEATHER_HOURS),
     )

@@ -17,8 +17,7 @@ from curbflow.operators.lookup import look_up
 from curbflow.operators.rules import CLEANING
 from curbflow.services import LAST_YEAR, YELLOW
 from curbflow.sources.schemas import WEATHER_HOURS, ZONE_LOOKUP
-from curbflow.sources.tables import read_table, read_trips, store
-from curbflow.sources.workspace import output_folder
+from curbflow.sources.tables import read_table, read_trips, store_intermediate
 
 # The traits of a day, each with its number of values, which count from 0.
 _TRAITS = {"weekday": 7, "month": 12, "holiday": 2, "weather": 3}
@@ -30,9 +29,7 @@ _WEATHER_OF_DAY = "CASE WHEN any(kind = 'snow') THEN 2 WHEN count_if(kind = 'rai
 _PRIOR_TRIPS = 200.0
 
 
-def daily_demand_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = LAST_YEAR
-) -> DataFrame:
+def daily_demand_model(spark: SparkSession, data_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """True and predicted clean pickups for each borough and day of ``year``.
 
     No trip of that year or later affects a prediction. Boroughs without earlier trips get none.
@@ -40,7 +37,7 @@ def daily_demand_model(
     trips = CLEANING.valid(read_trips(spark, data_dir, [YELLOW]))
     located = enrich.with_borough(trips, read_table(spark, data_dir, ZONE_LOOKUP))
     days = with_traits(daily_demand(located, year), read_table(spark, data_dir, WEATHER_HOURS))
-    return forecast_year(store(days, f"{output_folder(spark, output_dir)}/daily_demand"), year)
+    return forecast_year(store_intermediate(days), year)
 
 
 def daily_demand(trips: DataFrame, year: int) -> DataFrame:

@@ -19,7 +19,7 @@ from curbflow.operators.zones import (
 from curbflow.services import SERVICE_NAMES
 from curbflow.sources.csv_files import store_csv
 from curbflow.sources.schemas import PLACES, ZONE_SHAPES
-from curbflow.sources.tables import read_table, read_trips, spread_small_scan, store
+from curbflow.sources.tables import read_table, read_trips, spread_small_scan, store_intermediate
 from curbflow.sources.workspace import output_folder
 
 _SHAPE_KEYS = ("objectid", "locationid")
@@ -65,13 +65,12 @@ def reproject_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def places_in_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def places_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every place with each zone shape that holds it. Borders and holes are outside."""
     grid = spatial.Grid()
-    index = grid.index(_zone_edges(spark, data_dir), _SHAPE_KEYS)
-    stored_index = store(index, f"{output_folder(spark, output_dir)}/zone_index")
+    index = store_intermediate(grid.index(_zone_edges(spark, data_dir), _SHAPE_KEYS))
     places = places_in_plane(_places(spark, data_dir))
-    return grid.locate(places, stored_index).select("place_id", "objectid", "layer", "locationid")
+    return grid.locate(places, index).select("place_id", "objectid", "layer", "locationid")
 
 
 def build_zone_profile(
@@ -81,21 +80,18 @@ def build_zone_profile(
 
     The profile has one row per zone, and is written as a single CSV file in ``zone_profile``.
     """
-    output = output_folder(spark, output_dir)
     shapes = read_table(spark, data_dir, ZONE_SHAPES)
-    profile = zone_profile(shapes, places_in_zones(spark, data_dir, output))
-    return store_csv(profile.coalesce(1), f"{output}/zone_profile")
+    profile = zone_profile(shapes, places_in_zones(spark, data_dir))
+    return store_csv(profile.coalesce(1), f"{output_folder(spark, output_dir)}/zone_profile")
 
 
-def places_demand_correlation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def places_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation, over the zones, of each layer's places with each service's clean trips.
 
     Zones without trips or places take part with 0. It is null where either side is constant.
     """
     demand = zone_traffic(CLEANING.valid(read_trips(spark, data_dir)))
-    profile = build_zone_profile(spark, data_dir, output_dir)
+    profile = build_zone_profile(spark, data_dir)
     zones = repeat_for(profile, "service", SERVICE_NAMES, "string")
     place_counts = ", ".join(f"'{layer}', {name}" for layer, name in LAYER_COUNTS.items())
     pairs = zones.join(demand, ["service", "locationid"], "left").selectExpr(

@@ -128,12 +128,11 @@ def publish_combined_trips(
 
     They are read from the path ``merged_table``. Without one, that table is built first.
     """
-    output = output_folder(spark, output_dir)
-    target = open_topic(topic or f"{output}/topics/combined")
+    target = open_topic(topic or f"{output_folder(spark, output_dir)}/topics/combined")
     if merged_table:
         merged = spark.read.parquet(merged_table)
     else:
-        merged = combine_yellow_high_volume(spark, data_dir, output, year)
+        merged = combine_yellow_high_volume(spark, data_dir, year=year)
     publish_trips(merged, COMBINED_FIELDS, target, year)
     return read_published(spark, target, COMBINED_FIELDS)
 
@@ -151,9 +150,8 @@ def publish_yellow_trips(
     Only that year's folder of ``by_year_table`` is read. Without one, that table is built first.
     """
     names = {"trip_distance": "distance", "fare_amount": "base_fare"}
-    output = output_folder(spark, output_dir)
-    source = by_year_table or partition_service(spark, YELLOW, data_dir, output)
-    target = topic or f"{output}/topics/yellow"
+    source = by_year_table or partition_service(spark, YELLOW, data_dir)
+    target = topic or f"{output_folder(spark, output_dir)}/topics/yellow"
     return _export_year(spark, YELLOW, source, year, names, YELLOW_FIELDS, target)
 
 
@@ -174,9 +172,8 @@ def publish_high_volume_trips(
         "base_passenger_fare": "base_fare",
         "congestion_surcharge": "congestion_charge",
     }
-    output = output_folder(spark, output_dir)
-    source = by_year_table or partition_service(spark, HIGH_VOLUME, data_dir, output)
-    target = topic or f"{output}/topics/high_volume"
+    source = by_year_table or partition_service(spark, HIGH_VOLUME, data_dir)
+    target = topic or f"{output_folder(spark, output_dir)}/topics/high_volume"
     return _export_year(spark, HIGH_VOLUME, source, year, names, HIGH_VOLUME_FIELDS, target)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbflow.operators.harmonize import harmonize
 from curbflow.operators.reshape import most_first, stack, with_rank
-from curbflow.services import FOR_HIRE, GREEN, SERVICES, Service, service_named
+from curbflow.services import FOR_HIRE, GREEN, LAST_YEAR, SERVICES, Service, service_named
 from curbflow.session import run_together
 from curbflow.sources.by_year import read_by_year, write_by_year
 from curbflow.sources.csv_files import store_csv
@@ -21,7 +21,7 @@ from curbflow.sources.workspace import output_folder
 
 
 def _store_orc(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.orc(path, mode="overwrite")
+    rows.write.orc(path)
     return rows.sparkSession.read.schema(rows.schema).orc(path)
 
 
@@ -34,9 +34,11 @@ STORAGE_FORMATS = {
 }
 
 
-def partition_service(spark: SparkSession, service: Service, data_dir: str, output: str) -> str:
+def partition_service(
+    spark: SparkSession, service: Service, data_dir: str, output_dir: str | None = None
+) -> str:
     """Store one service's raw trips by pickup year in ``by_year/<service>``; return that path."""
-    path = f"{output}/by_year/{service.name}"
+    path = f"{output_folder(spark, output_dir)}/by_year/{service.name}"
     write_by_year(read_table(spark, data_dir, service.table), service, path)
     return path
 
@@ -47,7 +49,7 @@ def partition_trips_by_year(
     """Rewrite every service's monthly files as a table partitioned by pickup year.
 
     No row is lost: impossible years and null pickups get folders too. Returns what each stored
-    year holds. A rerun replaces the tables.
+    year holds. A rerun replaces the tables with new versions.
     """
     output = output_folder(spark, output_dir)
 
@@ -68,14 +70,19 @@ def partition_trips_by_year(
 
 
 def compare_storage_formats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2024
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = LAST_YEAR,
+    by_year_table: str | None = None,
 ) -> DataFrame:
     """Store a year of green trips as CSV, gzip CSV, Parquet and ORC, and rank the sizes.
 
+    Only that year's folder of ``by_year_table`` is read. Without one, that table is built first.
     Totals read back from each copy show that none has lost anything.
     """
     output = output_folder(spark, output_dir)
-    by_year = partition_service(spark, GREEN, data_dir, output)
+    by_year = by_year_table or partition_service(spark, GREEN, data_dir)
     trips = read_by_year(spark, GREEN, by_year, year).drop("year")
 
     def store_copy(name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Trip tables stored in ``year=YYYY`` folders by pickup year."""
+"""Trip tables stored in ``year=YYYY`` folders by pickup year.
+
+Each run writes a new ``version=N`` of the table, which replaces the one before for all readers as
+soon as it is complete. A run that fails halfway therefore leaves the table as it was.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,9 @@ from pyspark.sql import functions as F
 
 from curbflow.operators.harmonize import with_whole_numbers
 from curbflow.services import Service
+from curbflow.sources import files
 from curbflow.sources.schemas import Columns, ddl
+from curbflow.sources.versioned import list_versions, version_path
 
 # Raw columns that the yearly tables leave out, besides the name of the monthly file.
 _LEFT_OUT = {"yellow": ("tip_amount", "airport_fee"), "high_volume": ("trip_time",)}
@@ -30,12 +36,22 @@ def write_by_year(raw: DataFrame, service: Service, path: str) -> None:
     dated = with_whole_numbers(raw, service).withColumn("year", F.year(service.pickup))
     in_own_year = F.expr("year <=> try_cast(left(file_month, 4) AS INT)")
     rows = dated.where(in_own_year).union(dated.where(~in_own_year).hint("rebalance", "year"))
-    rows.selectExpr(*stored_columns(service)).write.parquet(path, "overwrite", partitionBy="year")
+    writer = rows.selectExpr(*stored_columns(service)).write.partitionBy("year")
+    writer.parquet(version_path(raw.sparkSession, path))
 
 
 def read_by_year(
     spark: SparkSession, service: Service, path: str, year: int | None = None
 ) -> DataFrame:
     """A service's yearly table; with ``year``, only that folder is scanned."""
-    stored = spark.read.schema(ddl(stored_columns(service))).parquet(path)
+    stored = spark.read.schema(ddl(stored_columns(service))).parquet(current_version(spark, path))
     return stored if year is None else stored.where(f"year = {year:d}")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the table's newest version that was written to the end."""
+    for number in reversed(list_versions(spark, path)):
+        folder = version_path(spark, path, number)
+        if files.exists(spark, f"{folder}/_SUCCESS"):
+            return folder
+    raise FileNotFoundError(f"{path} holds no complete table of trips by year")

@@ -24,9 +24,8 @@ WRITE_OPTIONS = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 def write_csv(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | bool
 ) -> None:
-    """Write one CSV file per partition, in place of an earlier run's."""
-    writer = rows.write.mode("overwrite").options(**(WRITE_OPTIONS | options))
-    writer.partitionBy(*partition_by).csv(path)
+    """Write a new folder with one CSV file per partition."""
+    rows.write.options(**(WRITE_OPTIONS | options)).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(

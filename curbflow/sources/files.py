@@ -12,7 +12,14 @@ def hadoop_path(spark: SparkSession, location: str | JavaObject) -> tuple[JavaOb
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system and full path."""
+    system, path = hadoop_path(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
     system, path = hadoop_path(spark, location)
     return system.exists(path)
 
@@ -26,6 +33,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
     system, path = hadoop_path(spark, source)
     if not system.rename(path, hadoop_path(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

@@ -13,7 +13,9 @@ from curbflow.operators.reshape import stack
 from curbflow.services import SERVICES, Service
 from curbflow.sources import files
 from curbflow.sources.schemas import Columns, Table, ddl, require_columns
+from curbflow.sources.workspace import output_folder
 
+# Of compressed input: about what makes Spark give a core a task, and the least worth a task.
 _BUSY_CORE_BYTES = 3_000_000
 _WORTHWHILE_TASK_BYTES = 400_000
 
@@ -68,22 +70,31 @@ def follow_files(spark: SparkSession, location: str, columns: Columns, **options
 
 
 def check_stored_columns(spark: SparkSession, data_dir: str, table: Table) -> None:
-    """Fail if no file of the table has some declared column, which a scan would read as null.
-
-    Footers are merged where they can be, so a column that only recent files carry is found.
-    """
+    """Fail if no file of the table has some declared column, which a scan would read as null."""
     stored = spark.read.option("mergeSchema", True).parquet(table.path(data_dir))
     require_columns(stored, table.columns, table.name)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a job's Parquet table, in place of an earlier run's, and return it read back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Write a new Parquet table and return it read back. An existing folder is refused."""
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def store_intermediate(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of rows that are needed again, by storing them in the shared folder."""
+    return store(rows, output_folder(rows.sparkSession))
+
+
 def store_named(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Like :func:`store`, and also register the table in the session's catalog."""
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
-    return rows.sparkSession.table(name)
+    """Like :func:`store`, and point a table of the session's catalog at the new files.
+
+    An external table gives up the name and keeps its files. A managed one is refused, since
+    dropping it would delete them.
+    """
+    spark = rows.sparkSession
+    schema = store(rows, path).schema
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    return spark.catalog.createTable(name, files.absolute(spark, path), "parquet", schema)

@@ -15,6 +15,18 @@ from curbflow.sources.workspace import write_once
 _PREFIX = "version="
 
 
+def list_versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of a table's version folders, oldest first."""
+    names = files.child_names(spark, folder)
+    return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+
+
+def version_path(spark: SparkSession, folder: str, version: int | None = None) -> str:
+    """The folder of a version of a table, by default of the next."""
+    number = max(list_versions(spark, folder), default=-1) + 1 if version is None else version
+    return f"{folder}/{_PREFIX}{number}"
+
+
 class VersionedTable:
     """A table whose every update is a complete new folder, ``version=N``.
 
@@ -34,19 +46,18 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        names = files.child_names(self._spark, self._folder)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return list_versions(self._spark, self._folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below ``before``; no rows if there is none."""
         eligible = [number for number in self.versions() if before is None or number < before]
         if not eligible:
             return no_rows(self._spark, self._schema)
-        return self._scan(self._path(eligible[-1]))
+        return self._scan(version_path(self._spark, self._folder, eligible[-1]))
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store a version, by default the next, and return it. An existing one is left as it is."""
-        path = self._path(max(self.versions(), default=-1) + 1 if version is None else version)
+        path = version_path(self._spark, self._folder, version)
         if write_once(self._spark, path, rows.write.parquet):
             self._written.append(path)
         while len(self._written) > self._keep:
@@ -58,9 +69,6 @@ class VersionedTable:
         """Store the earlier rows with ``updates`` inserted, or put in place of those keys' rows."""
         return self.write(replace_rows(self.read(before=version), updates, keys), version)
 
-    def _path(self, version: int) -> str:
-        return f"{self._folder}/{_PREFIX}{version}"
-
     def _scan(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path)
 

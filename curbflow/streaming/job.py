@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbflow.session import session_settings
+from curbflow.sources import files
 from curbflow.sources.tables import spread_small_scan
 from curbflow.sources.topics import open_topic
 from curbflow.sources.versioned import AppendOnlyTable, VersionedTable
@@ -40,6 +41,7 @@ class StreamJob:
     ):
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
+        self._checkpoint = f"{self.folder}/checkpoint"
         self._live = live
         self._trigger = {"processingTime": f"{seconds} seconds"} if live else {"availableNow": True}
 
@@ -62,9 +64,13 @@ class StreamJob:
         """The name of what a step publishes: the same on a retry, and unlike other jobs' names."""
         return f"{zlib.crc32(self.folder.encode()):08x}-{step:010d}"
 
+    def has_started(self) -> bool:
+        """Whether this or an earlier run has started the query."""
+        return files.exists(self.spark, self._checkpoint)
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint."""
-        return writer.trigger(**self._trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.trigger(**self._trigger).start(checkpointLocation=self._checkpoint)
 
     def start_batches(self, rows: DataFrame, handler: BatchHandler) -> StreamingQuery:
         """Hand each micro-batch of new rows to ``handler``."""

@@ -40,7 +40,8 @@ from curbflow.sources.schemas import COMBINED_FIELDS, COMBINED_MESSAGES, ZONE_LO
 from curbflow.sources.snapshots import SnapshotFiles, rolling_snapshots
 from curbflow.sources.tables import read_table
 from curbflow.sources.topics import open_topic
-from curbflow.sources.workspace import output_folder, scratch_folder
+from curbflow.sources.versioned import version_path
+from curbflow.sources.workspace import scratch_folder
 from curbflow.streaming.job import StreamJob, await_all, latest_time
 
 _METRICS = dict.fromkeys(ROLLING_METRICS, "double")
@@ -207,16 +208,18 @@ def raw_trips_to_rolling_stats(
 ) -> DataFrame:
     """Run the whole chain: clean, merge, publish, consume, and report each borough's last trips.
 
-    Run again after a stop, it publishes no message twice to a folder topic and resumes consuming.
+    Run again after a stop, it resumes consuming. If it had not got that far, it builds a new
+    version of the tables; a folder topic still receives each message only once.
     """
-    output = output_folder(spark, output_dir)
-    topic = topic or f"{output}/topics/combined"
-    clean = partial(clean_service, spark, data_dir=data_dir, output_dir=output)
-    yellow, high_volume = run_together(spark, clean, (YELLOW, HIGH_VOLUME))
-    merged = store_combined(yellow, high_volume, year, output)
-    publish_trips(merged, COMBINED_FIELDS, open_topic(topic), year)
-
-    job = StreamJob(spark, output, "published_rolling_stats")
+    job = StreamJob(spark, output_dir, f"rolling_stats_{year}")
+    topic = topic or f"{job.folder}/topic"
+    if not job.has_started():
+        tables = version_path(spark, f"{job.folder}/tables")
+        clean = partial(clean_service, spark, data_dir=data_dir, output_dir=tables)
+        yellow, high_volume = run_together(spark, clean, (YELLOW, HIGH_VOLUME))
+        merged = store_combined(yellow, high_volume, year, tables)
+        publish_trips(merged, COMBINED_FIELDS, open_topic(topic), year)
+
     windows = RollingWindows(job, read_table(spark, data_dir, ZONE_LOOKUP), window_rides)
     await_all(windows.start(job.messages(topic)))
     boroughs = windows.stats().where("entity_type = 'borough'").drop("entity_type")

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         # Keep even tiny shuffles in several partitions, as they would be on a cluster.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
         "spark.driver.memory": "4g",
+        # Tests are short, so the optimizing compiler costs more time than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

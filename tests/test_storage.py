@@ -19,6 +19,7 @@ from curbflow.sources.by_year import read_by_year
 from curbflow.sources.csv_files import read_csv, store_csv
 from curbflow.sources.drifting import files_by_layout, read_drifting
 from curbflow.sources.maintenance import compact_files
+from curbflow.sources.tables import store, store_named
 from curbflow.sources.text_files import read_numbered_lines
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, write_rows, yellow_trip
 
@@ -73,6 +74,32 @@ def test_partitioning_keeps_stray_rows_and_a_rerun_replaces(spark, data_dir, tmp
     assert read_by_year(spark, YELLOW, str(tmp_path / "by_year/yellow"), 2021).count() == 2
 
 
+def test_an_unfinished_rerun_leaves_the_yearly_table_as_it_was(spark, data_dir, tmp_path):
+    write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip()])
+    table = storage.partition_service(spark, YELLOW, data_dir, str(tmp_path))
+    Path(table, "version=1/year=2021").mkdir(parents=True)
+    assert read_by_year(spark, YELLOW, table).count() == 1
+
+
+@pytest.mark.parametrize("write", [store, store_csv])
+def test_an_existing_folder_is_never_overwritten(spark, tmp_path, write):
+    (tmp_path / "precious.txt").touch()
+    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "precious.txt").exists()
+
+
+def test_a_table_name_moves_on_but_no_files_are_dropped(spark, tmp_path):
+    for rows in (1, 2):
+        assert store_named(spark.range(rows), "moving", f"{tmp_path}/{rows} rows").count() == rows
+    assert spark.read.parquet(f"{tmp_path}/1 rows").count() == 1
+
+    spark.range(3).write.saveAsTable("managed")
+    with pytest.raises(PySparkException, match="ALREADY_EXISTS"):
+        store_named(spark.range(1), "managed", f"{tmp_path}/refused")
+    assert spark.table("managed").count() == 3
+
+
 def test_formats_agree_and_are_ranked_by_their_real_size(spark, sample_dir, tmp_path):
     formats = storage.compare_storage_formats(spark, sample_dir, str(tmp_path))
     totals = formats.drop("size_bytes", "size_rank")
