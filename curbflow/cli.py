@@ -19,6 +19,7 @@ from curbflow.plans import (
     exploration,
     forecast,
     geography,
+    ingest,
     maps,
     market,
     publishing,
@@ -30,6 +31,7 @@ from curbflow.session import build_session
 from curbflow.streaming import clustering, expiry, records, rolling, windows
 
 _JOB_MODULES = (
+    ingest,
     storage,
     quality,
     geography,
@@ -55,6 +57,8 @@ _OPTION_HELP = {
     "data_dir": "folder that holds the input tables",
     "output_dir": "folder to write below (default: a new one in spark.checkpoint.dir)",
     "topic": "a folder, or kafka://host:port/name",
+    "plane": "the zones' Lambert plane: two parallels, origin latitude and longitude, and"
+    " optionally false easting, false northing and metres per unit, separated by commas",
     "live": "keep running instead of stopping at the end of the topic",
 }
 
@@ -110,4 +114,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif default is None or default is parameter.empty:
         command.add_argument(flag, required=default is not None, help=about)
     else:
-        command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        parse = getattr(default, "parse", type(default))
+        about = about or "default: %(default)s"
+        command.add_argument(flag, type=parse, default=default, help=about)

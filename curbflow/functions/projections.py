@@ -44,6 +44,11 @@ class LambertConic:
     false_northing: float = 0.0
     metres_per_unit: float = 1.0
 
+    @classmethod
+    def parse(cls, text: str) -> LambertConic:
+        """The plane whose attributes are given in order, separated by commas."""
+        return cls(*map(float, text.split(",")))
+
     def from_degrees(self, point: str) -> Column:
         """Project longitude and latitude into the plane."""
         latitude = f"radians({point}.y)"

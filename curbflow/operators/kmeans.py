@@ -1,4 +1,8 @@
-"""Repeatable k-means clustering of a table, and labelling rows with a trained model."""
+"""Repeatable k-means clustering of a table, and labelling rows with a trained model.
+
+MLlib's ``KMeans`` samples its start per partition, so its result changes with the file layout, and
+it may leave clusters empty. Segments that label a live stream can afford neither.
+"""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from curbflow.functions.times import hour_date, hour_time
 from curbflow.operators import enrich
 from curbflow.operators.lookup import look_up
 from curbflow.operators.zones import LAYER_COUNTS
-from curbflow.plans.geography import build_zone_profile
+from curbflow.plans.geography import build_zone_profile, read_zone_profile
 from curbflow.plans.quality import PICKUP_YEAR
 from curbflow.services import LAST_YEAR, YELLOW
 from curbflow.sources.csv_files import store_csv
@@ -44,10 +44,20 @@ def wide_trips(yellow: DataFrame, profile: DataFrame, readings: DataFrame) -> Da
 
 
 def enrich_yellow_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    profile_csv: str | None = None,
 ) -> DataFrame:
-    """Store every raw yellow trip with both zones' profiles, its weather and a holiday flag."""
-    wide = _read_wide_trips(spark, data_dir, build_zone_profile(spark, data_dir))
+    """Store every raw yellow trip with both zones' profiles, its weather and a holiday flag.
+
+    The zone profile is read from ``profile_csv``. Without one, it is built first.
+    """
+    if profile_csv:
+        profile = read_zone_profile(spark, profile_csv)
+    else:
+        profile = build_zone_profile(spark, data_dir)
+    wide = _read_wide_trips(spark, data_dir, profile)
     return store(wide.selectExpr(*WIDE_COLUMNS), f"{output_folder(spark, output_dir)}/{WIDE_TABLE}")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.projections import CITY_PLANE, is_on_earth, to_web_mercator
+from curbflow.functions.projections import CITY_PLANE, LambertConic, is_on_earth, to_web_mercator
 from curbflow.operators import spatial
 from curbflow.operators.reshape import repeat_for
 from curbflow.operators.rules import CLEANING
@@ -17,8 +17,8 @@ from curbflow.operators.zones import (
     zone_traffic,
 )
 from curbflow.services import SERVICE_NAMES
-from curbflow.sources.csv_files import store_csv
-from curbflow.sources.schemas import PLACES, ZONE_SHAPES
+from curbflow.sources.csv_files import read_csv, store_csv
+from curbflow.sources.schemas import PLACES, ZONE_SHAPES, ddl
 from curbflow.sources.tables import read_table, read_trips, spread_small_scan, store_intermediate
 from curbflow.sources.workspace import output_folder
 
@@ -31,9 +31,11 @@ def load_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.drop("centroid_x", "centroid_y")
 
 
-def zone_label_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_label_points(
+    spark: SparkSession, data_dir: str, plane: LambertConic = CITY_PLANE
+) -> DataFrame:
     """Where to label each zone shape on a web map: its area centroid in Web Mercator."""
-    to_map = [CITY_PLANE.to_degrees, to_web_mercator]
+    to_map = [plane.to_degrees, to_web_mercator]
     edges = spatial.project_edges(_zone_edges(spark, data_dir), _SHAPE_KEYS, to_map)
     return spatial.measure_shapes(edges, _SHAPE_KEYS).selectExpr(
         *_SHAPE_KEYS, "centroid_x AS label_x", "centroid_y AS label_y"
@@ -46,13 +48,15 @@ def extract_place_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.selectExpr("place_id", "layer", "point.x", "point.y")
 
 
-def reproject_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def reproject_places(
+    spark: SparkSession, data_dir: str, plane: LambertConic = CITY_PLANE
+) -> DataFrame:
     """Move the places that are given in degrees into the zones' plane and into Web Mercator."""
     in_degrees = _places(spark, data_dir).where(f"layer != '{PLANAR_LAYER}'")
     return (
         spatial.with_point(in_degrees, "the_geom")
         .where(is_on_earth("point"))
-        .withColumns({"plane": CITY_PLANE.from_degrees("point"), "map": to_web_mercator("point")})
+        .withColumns({"plane": plane.from_degrees("point"), "map": to_web_mercator("point")})
         .selectExpr(
             "place_id",
             "point.x AS longitude",
@@ -65,26 +69,37 @@ def reproject_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def places_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def places_in_zones(
+    spark: SparkSession, data_dir: str, plane: LambertConic = CITY_PLANE
+) -> DataFrame:
     """Pair every place with each zone shape that holds it. Borders and holes are outside."""
     grid = spatial.Grid()
     index = store_intermediate(grid.index(_zone_edges(spark, data_dir), _SHAPE_KEYS))
-    places = places_in_plane(_places(spark, data_dir))
+    places = places_in_plane(_places(spark, data_dir), plane)
     return grid.locate(places, index).select("place_id", "objectid", "layer", "locationid")
 
 
 def build_zone_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    plane: LambertConic = CITY_PLANE,
 ) -> DataFrame:
     """Store every zone with its numbers of schools, points of interest and universities.
 
     The profile has one row per zone, and is written as a single CSV file in ``zone_profile``.
     """
     shapes = read_table(spark, data_dir, ZONE_SHAPES)
-    profile = zone_profile(shapes, places_in_zones(spark, data_dir))
+    profile = zone_profile(shapes, places_in_zones(spark, data_dir, plane))
     return store_csv(profile.coalesce(1), f"{output_folder(spark, output_dir)}/zone_profile")
 
 
+def read_zone_profile(spark: SparkSession, path: str) -> DataFrame:
+    """A zone profile that :func:`build_zone_profile` has stored."""
+    names = {"locationid": "bigint", "zone_name": "string", "borough": "string"}
+    return read_csv(spark, path, ddl(names | dict.fromkeys(LAYER_COUNTS.values(), "bigint")))
+
+
 def places_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation, over the zones, of each layer's places with each service's clean trips.
 

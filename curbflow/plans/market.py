@@ -14,7 +14,8 @@ from curbflow.operators.lookup import broadcast_if_small
 from curbflow.operators.reshape import repeat_for, stack, with_rank
 from curbflow.operators.rules import CLEANING
 from curbflow.plans.quality import PICKUP_YEAR
-from curbflow.services import FOR_HIRE, LAST_YEAR, SERVICE_NAMES
+from curbflow.services import FOR_HIRE, LAST_YEAR, SERVICE_NAMES, SERVICES
+from curbflow.sources import files
 from curbflow.sources.schemas import ZONE_LOOKUP
 from curbflow.sources.tables import read_table, read_trips
 from curbflow.sources.versioned import VersionedTable
@@ -163,8 +164,11 @@ def update_monthly_rides(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fold the newly delivered monthly files in ``data_dir`` into the stored monthly counts."""
+    delivered = [s for s in SERVICES if files.exists(spark, s.table.path(data_dir))]
+    if not delivered:
+        raise FileNotFoundError(f"{data_dir} holds no table of trips")
     table = f"{output_folder(spark, output_dir)}/monthly_rides"
-    return apply_load(read_trips(spark, data_dir), table)
+    return apply_load(read_trips(spark, data_dir, delivered), table)
 
 
 def apply_load(load: DataFrame, table_path: str) -> DataFrame:

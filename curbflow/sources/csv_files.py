@@ -29,16 +29,21 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str | bool
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    **options: str | bool | None,
 ) -> DataFrame:
     """Read CSV files. Without a schema the types are inferred, which costs an extra pass.
 
     Fields may span lines, so each file is read by one task. Pass ``multiLine=False`` to split
-    large files that are known to hold no line breaks in their fields.
+    large files that are known to hold no line breaks in their fields, and ``lineSep=None`` to
+    detect the line ends of files from elsewhere.
     """
     # With a null marker that no field equals, Spark reads only unquoted empty fields as null.
     defaults = _DIALECT | {"multiLine": "true", "nullValue": uuid4().hex, "mode": "FAILFAST"}
-    reader = spark.read.options(**(defaults | options))
+    chosen = {name: value for name, value in (defaults | options).items() if value is not None}
+    reader = spark.read.options(**chosen)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
