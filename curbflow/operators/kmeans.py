@@ -21,8 +21,8 @@ CLUSTERS = 8
 
 Vector = list[float]
 
-_SEED_CELLS = 5000
-_SEED_CELL_STEPS = 12
+_SEED_CELLS = 20_000
+_SEED_CELL_STEPS = 30
 _SEED_TRIALS = 4
 # Sums differ in their last bits with the order of tasks; rounding them away makes reruns equal.
 _DECIMALS = 9
@@ -143,21 +143,23 @@ def _cluster_cells(
     cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> tuple[float, list[Vector]]:
     """Weighted k-means++ (Arthur and Vassilvitskii, 2007). Returns the error and the centroids."""
+    axes = np.ascontiguousarray(cells.T)
 
     def gaps_to(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+        return sum((axis - values[:, None]) ** 2 for axis, values in zip(axes, centres.T))
 
     chosen, odds = [], weights
     while len(chosen) < clusters and odds.any():
         chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * gaps_to(cells[chosen]).min(axis=1)
+        odds = weights * gaps_to(cells[chosen]).min(axis=0)
 
     centres = cells[chosen]
     for _ in range(100):
-        membership = weights[:, None] * np.eye(len(centres))[gaps_to(centres).argmin(axis=1)]
-        totals = membership.sum(axis=0)[:, None]
-        moved = np.divide(membership.T @ cells, totals, out=centres.copy(), where=totals > 0)
+        nearest = gaps_to(centres).argmin(axis=0)
+        totals = np.bincount(nearest, weights, len(centres))
+        sums = np.array([np.bincount(nearest, weights * axis, len(centres)) for axis in axes])
+        moved = np.divide(sums, totals, out=centres.T.copy(), where=totals > 0).T
         if np.array_equal(moved, centres):
             break
         centres = moved
-    return float(weights @ gaps_to(centres).min(axis=1)), centres.round(_DECIMALS).tolist()
+    return float(weights @ gaps_to(centres).min(axis=0)), centres.round(_DECIMALS).tolist()

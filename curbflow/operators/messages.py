@@ -15,12 +15,12 @@ _EXACT_DOUBLES = 2**53
 
 
 def json_payload(fields: Columns) -> Column:
-    """One JSON object with exactly these fields, taken from the columns of the same names.
+    """One JSON object with exactly these fields, taken from the columns so named in lower case.
 
     Times are written as ``yyyy-MM-dd HH:mm:ss``, and a missing value as null, never left out.
     """
     values = [
-        format_time(name) if kind == "timestamp_ntz" else F.expr(name)
+        format_time(name.lower()) if kind == "timestamp_ntz" else F.expr(name.lower())
         for name, kind in fields.items()
     ]
     pairs = [part for name, value in zip(fields, values) for part in (F.lit(name), value)]

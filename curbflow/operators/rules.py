@@ -53,6 +53,10 @@ class RuleSet:
         tests = [f"({condition}) IS TRUE" for condition in self.faults.values()]
         return F.expr(" OR ".join(tests) or "false")
 
+    def is_valid(self) -> Column:
+        """Whether the trip lies in the period and breaks no rule."""
+        return self.in_period() & ~self.has_fault()
+
     def reasons(self) -> Column:
         """The names of the rules that the trip breaks, in order, joined by commas."""
         names = (F.expr(f"IF({test}, '{name}', NULL)") for name, test in self.faults.items())
@@ -60,7 +64,7 @@ class RuleSet:
 
     def valid(self, trips: DataFrame) -> DataFrame:
         """The trips of the period that break no rule."""
-        return trips.where(self.in_period() & ~self.has_fault())
+        return trips.where(self.is_valid())
 
     def faulty(self, trips: DataFrame) -> DataFrame:
         """The trips of the period that break a rule, with their ``reasons``."""

@@ -41,7 +41,7 @@ def monthly_market_share(
     For-hire trips count uncleaned unless ``clean_for_hire`` is set: their early files hold a
     placeholder for the drop-off, so cleaning would erase real rides.
     """
-    counted = CLEANING.in_period() & ~CLEANING.has_fault()
+    counted = CLEANING.is_valid()
     if not clean_for_hire:
         is_for_hire = F.expr(f"service = '{FOR_HIRE.name}'")
         counted = F.when(is_for_hire, F.isnotnull("pickup_datetime")).otherwise(counted)
@@ -179,9 +179,9 @@ def apply_load(load: DataFrame, table_path: str) -> DataFrame:
     twice. Only the load and the table of counts are read. Returns the table's new state.
     """
     table = VersionedTable(load.sparkSession, table_path, _MONTHLY_RIDES)
-    is_clean = CLEANING.in_period() & ~CLEANING.has_fault()
-    ride_date = F.when(is_clean, period_start("pickup_datetime", "month")).alias("ride_date")
-    arriving = load.groupBy("service", "file_month", ride_date).agg(
+    # Faulty trips stay, under a null month, to show that their file was delivered.
+    month = F.when(CLEANING.is_valid(), period_start("pickup_datetime", "month"))
+    arriving = load.groupBy("service", "file_month", month.alias("ride_date")).agg(
         F.expr("count(*) AS rides"), F.expr("true AS is_new")
     )
     known = table.read().selectExpr(

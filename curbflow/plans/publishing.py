@@ -94,8 +94,8 @@ def page_sorted_trips(
         return store(pages, f"{output_folder(spark, output_dir)}/pages", partition_by=["page_no"])
 
 
-def publish_trips(trips: DataFrame, fields: Columns, topic: Topic, year: int) -> None:
-    """Publish a year's stored trips as one JSON message each, in one delivery.
+def publish_trips(trips: DataFrame, fields: Columns, topic: Topic, delivery: str) -> None:
+    """Publish stored trips as one JSON message each, in one named delivery.
 
     Sequence numbers go on from the topic's last message. They rise with pickup, drop-off and the
     measures, as a consumer will see them.
@@ -103,10 +103,11 @@ def publish_trips(trips: DataFrame, fields: Columns, topic: Topic, year: int) ->
     times = [name for name, kind in fields.items() if kind == "timestamp_ntz"]
     measures = [name for name, kind in fields.items() if kind == "double"]
     last = topic.read(trips.sparkSession).selectExpr("nvl(max(msg_offset), -1)").first()[0]
-    as_sent = with_file_row(trips).withColumns({name: floor_time(name, 1) for name in times})
-    numbered = with_sequence(as_sent.select(*fields, FILE_ROW), [*times, *measures, FILE_ROW], "n")
+    needed = with_file_row(trips).select(*map(str.lower, fields), FILE_ROW)
+    as_sent = needed.withColumns({name: floor_time(name, 1) for name in times})
+    numbered = with_sequence(as_sent, [*times, *measures, FILE_ROW], "n")
     envelope = {"seq": F.expr(f"n + {last + 1}"), "payload": json_payload(fields)}
-    topic.publish(numbered.withColumns(envelope), f"trips-{year}")
+    topic.publish(numbered.withColumns(envelope), delivery)
 
 
 def read_published(spark: SparkSession, topic: Topic, fields: Columns) -> DataFrame:
@@ -133,7 +134,7 @@ def publish_combined_trips(
         merged = spark.read.parquet(merged_table)
     else:
         merged = combine_yellow_high_volume(spark, data_dir, year=year)
-    publish_trips(merged, COMBINED_FIELDS, target, year)
+    publish_trips(merged, COMBINED_FIELDS, target, f"combined-{year}")
     return read_published(spark, target, COMBINED_FIELDS)
 
 
@@ -187,7 +188,8 @@ def _export_year(
     topic: str,
 ) -> DataFrame:
     times = {service.column(name): name for name in ("pickup_datetime", "dropoff_datetime")}
-    trips = read_by_year(spark, service, by_year_table, year)
+    stored = read_by_year(spark, service, by_year_table, year)
+    trips = stored.withColumnsRenamed(times | field_names)
     target = open_topic(topic)
-    publish_trips(trips.withColumnsRenamed(times | field_names), fields, target, year)
+    publish_trips(trips, fields, target, f"{service.name}-{year}")
     return read_published(spark, target, fields)

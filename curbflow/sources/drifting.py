@@ -27,7 +27,8 @@ def read_drifting(
     """All Parquet files below a location, conformed to the declared columns.
 
     Spark can neither merge such footers nor read a long as a double. So files are grouped by the
-    layout in their footers, and each group is scanned and cast on its own.
+    layout in their footers, and each group is scanned and cast on its own. Times that were stored
+    as instants become wall-clock times in the session's zone.
 
     Args:
         if_absent: For some columns, a SQL expression to use instead of null where a file lacks it.

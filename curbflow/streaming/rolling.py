@@ -218,7 +218,7 @@ def raw_trips_to_rolling_stats(
         clean = partial(clean_service, spark, data_dir=data_dir, output_dir=tables)
         yellow, high_volume = run_together(spark, clean, (YELLOW, HIGH_VOLUME))
         merged = store_combined(yellow, high_volume, year, tables)
-        publish_trips(merged, COMBINED_FIELDS, open_topic(topic), year)
+        publish_trips(merged, COMBINED_FIELDS, open_topic(topic), f"combined-{year}")
 
     windows = RollingWindows(job, read_table(spark, data_dir, ZONE_LOOKUP), window_rides)
     await_all(windows.start(job.messages(topic)))
