@@ -77,6 +77,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("curbflow", description="Taxi and for-hire trip analytics.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():

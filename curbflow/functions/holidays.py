@@ -47,6 +47,7 @@ class FloatingHoliday:
         return [(self.month, self.earliest_day + step, self.weekday) for step in range(7)]
 
     def observances(self) -> list[DayPattern]:
+        """None, since the holiday never falls on a weekend."""
         return []
 
 

@@ -48,6 +48,7 @@ class Service:
 
     @property
     def pickup(self) -> str:
+        """The name of the pickup time in this service's files."""
         return self.column("pickup_datetime")
 
 

@@ -37,6 +37,7 @@ class Table:
     columns: Columns
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in an input folder."""
         return f"{data_dir}/{self.name}.parquet"
 
 

@@ -67,6 +67,7 @@ class KafkaTopic:
         to_kafka(messages, delivery).write.save(format="kafka", **options)
 
     def reader_options(self) -> dict[str, str]:
+        """The connector's options for reading this topic."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,

@@ -1,6 +1,9 @@
 """Encoding and decoding of JSON messages. All payloads, the corrupt ones too, are made up here."""
 
 import json
+import math
+import random
+from datetime import datetime
 
 import pytest
 
@@ -80,6 +83,46 @@ def test_anything_but_one_complete_object_gives_no_fields(spark):
     assert decoded == [(payload, False) + (None,) * len(FIELDS) for payload in NOT_OBJECTS]
 
 
+def decode_in_python(payload):
+    """``is_object`` and the yellow fields, by way of Python's own JSON parser."""
+    try:
+        body = json.loads(payload)
+    except ValueError:
+        body = None
+    if not isinstance(body, dict):
+        return (False,) + (None,) * len(YELLOW_FIELDS)
+    return (True, *(read_field(body.get(name), kind) for name, kind in YELLOW_FIELDS.items()))
+
+
+def read_field(value, kind):
+    if kind == "timestamp_ntz":
+        try:
+            time = datetime.strptime(value, "%Y-%m-%d %H:%M:%S")
+        except (TypeError, ValueError):
+            return None
+        return time if str(time) == value else None
+    if type(value) not in (int, float) or not math.isfinite(value):
+        return None
+    limit = {"int": 2**31, "bigint": 2**63}.get(kind)
+    return value if limit is None or (value % 1 == 0 and -limit <= value < limit) else None
+
+
+def test_randomly_damaged_messages_decode_as_in_python(spark):
+    choose = random.Random(11)
+    values = ["2021-07-03 12:00:00", "2021-07-03 12:30:59", 132, 48.0, 3.25, math.nan, 1, None]
+    intact = json.dumps(dict(zip(YELLOW_FIELDS, values)) | {"note": ["Søl", {"distance": 1}]})
+    scraps = [*'{}[]",:\\ \t\n\0-+.e0179/é', "", "", "null", "NaN", '"distance": 2,', "\\u00"]
+    texts = ["[" * 900, '{"note": ' * 900]
+    for _ in range(20_000):
+        text = intact
+        for _ in range(choose.randint(1, 2)):
+            cut = choose.randrange(len(text) + 1)
+            text = text[:cut] + choose.choice(scraps) + text[cut + choose.choice([0, 1, 1, 4]) :]
+        texts.append(text)
+    for payload, *record in rows_of(decode_messages(payloads(spark, texts), YELLOW_FIELDS)):
+        assert tuple(record) == decode_in_python(payload), payload
+
+
 def test_rides_need_a_valid_pickup(spark):
     texts = ['{"pickup_datetime": "2021-07-03 12:00:00"}', '{"distance": 1}', "heartbeat"]
     rides = decode_rides(payloads(spark, texts), YELLOW_FIELDS, ["distance"])

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -50,6 +51,22 @@ def test_points_are_the_first_two_numbers_in_parentheses(spark):
     assert points == dict.fromkeys(good, {"x": 1.0, "y": 2.0}) | dict.fromkeys(bad)
 
 
+def test_random_point_text_parses_as_in_python(spark):
+    def in_python(text):
+        words = re.split("[()]", text.partition("(")[2])[0].split()
+        try:
+            x, y = map(float, words[:2])
+        except ValueError:
+            return None
+        return {"x": x, "y": y} if math.isfinite(x) and math.isfinite(y) else None
+
+    choose = random.Random(2)
+    scraps = [*"()  \t\n,-+.e", "1", "25", "3.5", " 7 ", " -8", "nan", "d"]
+    texts = {"POINT (" + "".join(choose.choices(scraps, k=6)) for _ in range(5000)}
+    rows = spark.createDataFrame([(text,) for text in texts], "wkt string")
+    assert dict(rows_of(spatial.with_point(rows, "wkt"))) == {t: in_python(t) for t in texts}
+
+
 def test_holes_subtract_and_parts_add_up(spark):
     shapes = [f"polygon\n( {SQUARE} )", f"MULTIPOLYGON (({SQUARE}, {HOLE}), ({ISLAND}))"]
     assert_same_rows(
