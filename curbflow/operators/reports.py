@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.enrich import WET_RAIN_MM
-from curbflow.operators.reshape import most_first, with_rank
+from curbflow.operators.reshape import most_first, stack, with_rank
 
 _BOROUGH_PAIR = ("borough_pickup", "borough_dropoff")
 
@@ -66,9 +66,32 @@ def borough_flows(trips: DataFrame) -> DataFrame:
 
 def top_borough_pairs(trips: DataFrame, top: int = 10) -> DataFrame:
     """The busiest borough pairs. An unmatched zone counts as a borough of its own, null."""
-    order = most_first("trips", *_BOROUGH_PAIR)
-    busiest = _borough_pairs(trips).orderBy(*order).limit(top)
-    return with_rank(busiest, "pair_rank", order).select("pair_rank", *_BOROUGH_PAIR, "trips")
+    return _busiest(_borough_pairs(trips), top)
+
+
+def pair_hour_totals(trips: DataFrame) -> DataFrame:
+    """Counts and sums per borough pair and pickup hour: all that :func:`standard_answers` needs."""
+    return trips.groupBy(*_BOROUGH_PAIR, F.expr("hour(pickup_datetime) AS pickup_hour")).agg(
+        F.expr("count(*) AS trips"),
+        F.expr("count(trip_distance) AS measured_trips"),
+        F.expr("sum(trip_distance) AS miles"),
+        F.expr("count(tip_amount) AS trips_with_tip_amount"),
+        F.expr("sum(tip_amount) AS tips"),
+    )
+
+
+def standard_answers(totals: DataFrame) -> DataFrame:
+    """Mean distance, the ten busiest borough pairs and mean tip by hour, in one long table."""
+    distance = totals.selectExpr("try_divide(sum(miles), sum(measured_trips)) AS answer")
+    pairs = _busiest(totals.groupBy(*_BOROUGH_PAIR).agg(F.expr("sum(trips) AS trips")), 10)
+    mean_tip = F.expr("try_divide(sum(tips), sum(trips_with_tip_amount)) AS answer")
+    answers = {
+        "mean_distance": distance,
+        "top_pairs": pairs.withColumn("answer", F.expr("double(trips)")),
+        "tip_by_hour": totals.groupBy("pickup_hour").agg(mean_tip),
+    }
+    labelled = (rows.withColumn("question", F.lit(name)) for name, rows in answers.items())
+    return stack(labelled).select("question", *_BOROUGH_PAIR, "pickup_hour", "answer")
 
 
 def holiday_effect(trips: DataFrame) -> DataFrame:
@@ -102,6 +125,12 @@ def _borough_pairs(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*_BOROUGH_PAIR).agg(F.expr("count(*) AS trips"))
 
 
+def _busiest(pairs: DataFrame, top: int) -> DataFrame:
+    order = most_first("trips", *_BOROUGH_PAIR)
+    ranked = with_rank(pairs.orderBy(*order).limit(top), "pair_rank", order)
+    return ranked.select("pair_rank", *_BOROUGH_PAIR, "trips")
+
+
 def _distance_and_tip(trips: DataFrame, flag: str) -> DataFrame:
     return trips.groupBy(flag).agg(
         F.expr("count(*) AS trips"),

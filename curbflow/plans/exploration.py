@@ -17,7 +17,7 @@ from curbflow.services import YELLOW
 from curbflow.session import run_together
 from curbflow.sources.maintenance import convert_new_files
 from curbflow.sources.schemas import WEATHER_HOURS, ZONE_SHAPES, require_columns
-from curbflow.sources.tables import follow_files, read_table, store
+from curbflow.sources.tables import follow_files, read_table, store, store_intermediate
 from curbflow.sources.workspace import output_folder
 
 WIDE_TABLE_REPORTS = {
@@ -121,7 +121,7 @@ def compare_parquet_csv_answers(
     """Answer three standard questions from a Parquet and a CSV copy of the trips, to compare them.
 
     Both copies grow incrementally: a rerun adds only the raw files that are new. They stay
-    queryable as the views ``trips_parquet`` and ``trips_csv``.
+    queryable as the views ``trips_parquet`` and ``trips_csv``. Each is scanned once.
     """
     folder = f"{output_folder(spark, output_dir)}/trip_copies"
     raw = follow_files(spark, YELLOW.table.path(data_dir), YELLOW.table.columns)
@@ -134,24 +134,13 @@ def compare_parquet_csv_answers(
         "parquet": spark.read.schema(trips.schema).parquet(parquet),
         "csv": convert_new_files(spark, parquet, f"{folder}/csv", dict(trips.dtypes)),
     }
-    return stack(
-        _standard_answers(_as_view(copy, f"trips_{name}"), name) for name, copy in copies.items()
-    )
-
-
-def _standard_answers(trips: DataFrame, storage_format: str) -> DataFrame:
-    answers = [
-        reports.mean_distance(trips).selectExpr("'mean_distance' question", "mean_distance answer"),
-        reports.top_borough_pairs(trips).selectExpr(
-            "'top_pairs' question", "borough_pickup", "borough_dropoff", "double(trips) answer"
-        ),
-        reports.tip_by_hour(trips).selectExpr(
-            "'tip_by_hour' question", "pickup_hour", "avg_tip answer"
-        ),
-    ]
-    return stack(answers).selectExpr(
-        f"'{storage_format}' AS storage_format", "* EXCEPT (answer)", "answer"
-    )
+
+    def answer(name: str) -> DataFrame:
+        totals = reports.pair_hour_totals(_as_view(copies[name], f"trips_{name}"))
+        answers = reports.standard_answers(store_intermediate(totals))
+        return answers.selectExpr(f"'{name}' AS storage_format", "*")
+
+    return stack(run_together(spark, answer, copies))
 
 
 def _yellow(spark: SparkSession, data_dir: str) -> DataFrame:
