@@ -13,7 +13,7 @@ from curbflow.operators.reshape import stack
 from curbflow.services import SERVICES, Service
 from curbflow.sources import files
 from curbflow.sources.schemas import Columns, Table, ddl, require_columns
-from curbflow.sources.workspace import output_folder
+from curbflow.sources.workspace import application_folder
 
 # Of compressed input: about what makes Spark give a core a task, and the least worth a task.
 _BUSY_CORE_BYTES = 3_000_000
@@ -83,8 +83,8 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
 
 
 def store_intermediate(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of rows that are needed again, by storing them in the shared folder."""
-    return store(rows, output_folder(rows.sparkSession))
+    """Cut the lineage of rows that are needed again, by storing them until the application ends."""
+    return store(rows, application_folder(rows.sparkSession))
 
 
 def store_named(rows: DataFrame, name: str, path: str) -> DataFrame:

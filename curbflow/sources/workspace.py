@@ -33,6 +33,15 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return str(output_dir).rstrip("/") if output_dir else _new_name(shared_folder(spark), "run")
 
 
+def application_folder(spark: SparkSession) -> str:
+    """A new place in the shared folder, for tables that results read until the application ends."""
+    folder = _new_name(shared_folder(spark), "work")
+    system, path = files.hadoop_path(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return f"{folder}/data"
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared one, for tables that are only needed inside the block."""
