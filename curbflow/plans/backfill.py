@@ -26,8 +26,8 @@ from curbflow.operators.rolling import (
 from curbflow.session import cached
 from curbflow.sources.schemas import COMBINED_MESSAGES, YELLOW_MESSAGES, ZONE_LOOKUP
 from curbflow.sources.snapshots import read_series, rolling_snapshots, write_series
-from curbflow.sources.tables import read_table, spread_small_scan, store
-from curbflow.sources.workspace import output_folder, scratch_folder
+from curbflow.sources.tables import read_table, store
+from curbflow.sources.workspace import application_folder, output_folder, scratch_folder
 
 _NO_REAL_BOROUGH = (UNKNOWN_BOROUGH, "N/A")
 
@@ -36,9 +36,10 @@ def rolling_stats_per_ride(
     spark: SparkSession, data_dir: str, window_rides: int = WINDOW_RIDES
 ) -> DataFrame:
     """For every ride of the combined topic, its borough's rolling statistics at that moment."""
+    folder = application_folder(spark)
     with cached(_borough_rides(spark, data_dir).drop("received_at")) as rides:
         stats = trailing_stats(
-            rides, ["borough"], ["msg_offset"], ROLLING_METRICS, window_rides, output_folder(spark)
+            rides, ["borough"], ["msg_offset"], ROLLING_METRICS, window_rides, folder
         )
     return stats.selectExpr("msg_offset", "* EXCEPT (msg_offset)")
 
@@ -91,7 +92,7 @@ def merge_stored_moments(
 
     Counts, sums and sums of squares add up, so any coarser view needs no second pass over rides.
     """
-    rides = yellow_rides(spread_small_scan(read_table(spark, data_dir, YELLOW_MESSAGES)))
+    rides = yellow_rides(read_table(spark, data_dir, YELLOW_MESSAGES))
     window_start = floor_time("pickup_datetime", WINDOW_SECONDS).alias("window_start")
     sums = rides.groupBy("pulocationid", window_start).agg(
         F.expr("count(*) AS rides"),
@@ -109,7 +110,7 @@ def merge_stored_moments(
 
 
 def _borough_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    rides = combined_rides(spread_small_scan(read_table(spark, data_dir, COMBINED_MESSAGES)))
+    rides = combined_rides(read_table(spark, data_dir, COMBINED_MESSAGES))
     return with_borough(rides, read_table(spark, data_dir, ZONE_LOOKUP)).drop("pulocationid")
 
 

@@ -17,7 +17,7 @@ from curbflow.services import LAST_YEAR, YELLOW
 from curbflow.sources.csv_files import store_csv
 from curbflow.sources.maintenance import TARGET_FILE_BYTES, store_evenly
 from curbflow.sources.schemas import WEATHER_HOURS, WEATHER_LINES, WEATHER_MEASURES, ZONE_SHAPES
-from curbflow.sources.tables import read_table, read_trips, spread_small_scan, store
+from curbflow.sources.tables import read_table, read_trips, store
 from curbflow.sources.weather import parse_weather_lines
 from curbflow.sources.workspace import output_folder
 
@@ -37,8 +37,10 @@ PREVIEW_ROWS = 5
 _WIDENING = 1.5
 
 
-def wide_trips(yellow: DataFrame, profile: DataFrame, readings: DataFrame) -> DataFrame:
+def wide_trips(profile: DataFrame, data_dir: str) -> DataFrame:
     """Raw yellow trips with ``hour_no`` and all of ``WIDE_COLUMNS``. The trips are not shuffled."""
+    spark = profile.sparkSession
+    yellow, readings = (read_table(spark, data_dir, t) for t in (YELLOW.table, WEATHER_HOURS))
     timed = enrich.with_holiday_flag(enrich.with_nearest_hour(yellow, YELLOW.pickup))
     return enrich.with_weather(enrich.with_zones(timed, profile), readings)
 
@@ -57,7 +59,7 @@ def enrich_yellow_trips(
         profile = read_zone_profile(spark, profile_csv)
     else:
         profile = build_zone_profile(spark, data_dir)
-    wide = _read_wide_trips(spark, data_dir, profile)
+    wide = wide_trips(profile, data_dir)
     return store(wide.selectExpr(*WIDE_COLUMNS), f"{output_folder(spark, output_dir)}/{WIDE_TABLE}")
 
 
@@ -75,7 +77,7 @@ def export_enriched_csv(
     folder = f"{output_folder(spark, output_dir)}/export"
     columns = [name for name in WIDE_COLUMNS if name != "airport_fee"]
     profile = build_zone_profile(spark, data_dir, folder)
-    wide = _read_wide_trips(spark, data_dir, profile).withColumns(
+    wide = wide_trips(profile, data_dir).withColumns(
         {"is_holiday": F.expr("int(is_holiday)"), "rounded_pickup": hour_time("hour_no")}
     )
     exported = wide.selectExpr(*columns, "rounded_pickup")
@@ -134,11 +136,3 @@ def holiday_calendar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     days = trips.groupBy(rounded_date).agg(F.expr("count(*) AS trips"))
     calendar = enrich.holiday_calendar(spark, YELLOW.first_year, LAST_YEAR)
     return calendar.join(days, "holiday_date", "left").fillna(0, ["trips"])
-
-
-def _read_wide_trips(spark: SparkSession, data_dir: str, profile: DataFrame) -> DataFrame:
-    return wide_trips(
-        spread_small_scan(read_table(spark, data_dir, YELLOW.table)),
-        profile,
-        read_table(spark, data_dir, WEATHER_HOURS),
-    )

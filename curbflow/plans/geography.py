@@ -19,7 +19,7 @@ from curbflow.operators.zones import (
 from curbflow.services import SERVICE_NAMES
 from curbflow.sources.csv_files import read_csv, store_csv
 from curbflow.sources.schemas import PLACES, ZONE_SHAPES, ddl
-from curbflow.sources.tables import read_table, read_trips, spread_small_scan, store_intermediate
+from curbflow.sources.tables import read_table, read_trips, store_intermediate
 from curbflow.sources.workspace import output_folder
 
 _SHAPE_KEYS = ("objectid", "locationid")
@@ -44,7 +44,7 @@ def zone_label_points(
 
 def extract_place_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two coordinates in every place's geometry text; null where the text is malformed."""
-    places = spatial.with_point(_places(spark, data_dir), "the_geom")
+    places = spatial.with_point(read_table(spark, data_dir, PLACES), "the_geom")
     return places.selectExpr("place_id", "layer", "point.x", "point.y")
 
 
@@ -52,7 +52,7 @@ def reproject_places(
     spark: SparkSession, data_dir: str, plane: LambertConic = CITY_PLANE
 ) -> DataFrame:
     """Move the places that are given in degrees into the zones' plane and into Web Mercator."""
-    in_degrees = _places(spark, data_dir).where(f"layer != '{PLANAR_LAYER}'")
+    in_degrees = read_table(spark, data_dir, PLACES).where(f"layer != '{PLANAR_LAYER}'")
     return (
         spatial.with_point(in_degrees, "the_geom")
         .where(is_on_earth("point"))
@@ -75,7 +75,7 @@ def places_in_zones(
     """Pair every place with each zone shape that holds it. Borders and holes are outside."""
     grid = spatial.Grid()
     index = store_intermediate(grid.index(_zone_edges(spark, data_dir), _SHAPE_KEYS))
-    places = places_in_plane(_places(spark, data_dir), plane)
+    places = places_in_plane(read_table(spark, data_dir, PLACES), plane)
     return grid.locate(places, index).select("place_id", "objectid", "layer", "locationid")
 
 
@@ -127,9 +127,5 @@ def places_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, data_dir, PLACES))
-
-
 def _zone_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.shape_edges(read_table(spark, data_dir, ZONE_SHAPES), "shape_wkt", _SHAPE_KEYS)

@@ -15,10 +15,6 @@ from curbflow.sources import files
 from curbflow.sources.schemas import Columns, Table, ddl, require_columns
 from curbflow.sources.workspace import application_folder
 
-# Of compressed input: about what makes Spark give a core a task, and the least worth a task.
-_BUSY_CORE_BYTES = 3_000_000
-_WORTHWHILE_TASK_BYTES = 400_000
-
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan an input table. NaN becomes null, so later steps see one kind of missing value."""
@@ -47,21 +43,6 @@ def read_if_present(spark: SparkSession, folder: str, schema: StructType | str)
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def spread_small_scan(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal rows out over the cores if their files are too small to keep those busy.
-
-    Spark gives a task at least 4 MB and a whole row group, which is too coarse ahead of work that
-    is heavy per byte, such as parsing text. Larger inputs are left alone and not shuffled.
-
-    Args:
-        scan: For a stream, the same files read as a table.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = files.input_bytes(rows if scan is None else scan, limit=cores * _BUSY_CORE_BYTES) or 0
-    tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 else rows
-
-
 def follow_files(spark: SparkSession, location: str, columns: Columns, **options: str) -> DataFrame:
     """A stream of the Parquet files at or below a location, including those added later."""
     # By default Spark skips a new file whose timestamp is a week behind the newest one seen.

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from curbflow.session import session_settings
 from curbflow.sources import files
-from curbflow.sources.tables import spread_small_scan
 from curbflow.sources.topics import open_topic
 from curbflow.sources.versioned import AppendOnlyTable, VersionedTable
 from curbflow.sources.workspace import output_folder
@@ -47,10 +46,7 @@ class StreamJob:
 
     def messages(self, location: str) -> DataFrame:
         """A topic's messages from the earliest on."""
-        topic = open_topic(location)
-        stream = topic.stream(self.spark)
-        # Only a run that stops at the topic's end knows how much there is to read.
-        return stream if self._live else spread_small_scan(stream, topic.read(self.spark))
+        return open_topic(location).stream(self.spark)
 
     def table(self, name: str, schema: StructType | str) -> VersionedTable:
         """A table of this job that gets one version per micro-batch."""

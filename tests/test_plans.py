@@ -12,7 +12,7 @@ from curbflow.services import GREEN
 from curbflow.session import session_settings
 from curbflow.sources import schemas
 from curbflow.sources.by_year import read_by_year
-from curbflow.sources.tables import read_table, spread_small_scan
+from curbflow.sources.tables import read_table
 
 
 @pytest.fixture
@@ -50,12 +50,7 @@ def test_one_year_reads_one_partition(spark, small_dir, tmp_path, plan_of):
 
 
 def test_enrichment_shuffles_the_weather_but_not_the_trips(spark, small_dir, plan_of):
-    wide = enrichment.wide_trips(
-        read_table(spark, small_dir, schemas.YELLOW_TRIPS),
-        geography.build_zone_profile(spark, small_dir),
-        read_table(spark, small_dir, schemas.WEATHER_HOURS),
-    )
-    plan = plan_of(wide)
+    plan = plan_of(enrichment.wide_trips(geography.build_zone_profile(spark, small_dir), small_dir))
     assert plan.count("BroadcastHashJoin") == 3 and "Python" not in plan
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["hour_no"]
 
@@ -86,11 +81,3 @@ def test_only_a_dimension_of_checked_size_is_broadcast(spark, small_dir, plan_of
 def test_a_dimension_of_unknown_size_is_not_marked(spark):
     unknown = spark.range(9)
     assert broadcast_if_small(unknown) is unknown
-
-
-@pytest.mark.parametrize(("mb_per_core", "is_spread"), [(0.001, False), (1, True), (4, False)])
-def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, mb_per_core, is_spread):
-    count = int(mb_per_core * spark.sparkContext.defaultParallelism * 125_000)
-    spark.range(count).selectExpr("xxhash64(id) AS id").write.parquet(f"{tmp_path}/ids")
-    scan = spark.read.parquet(f"{tmp_path}/ids")
-    assert (spread_small_scan(scan) is not scan) == is_spread
