@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.projections import CITY_PLANE, LambertConic
 from curbflow.functions.times import hour_date, hour_time
 from curbflow.operators import enrich
 from curbflow.operators.lookup import look_up
@@ -50,6 +51,7 @@ def enrich_yellow_trips(
     data_dir: str,
     output_dir: str | None = None,
     profile_csv: str | None = None,
+    plane: LambertConic = CITY_PLANE,
 ) -> DataFrame:
     """Store every raw yellow trip with both zones' profiles, its weather and a holiday flag.
 
@@ -58,7 +60,7 @@ def enrich_yellow_trips(
     if profile_csv:
         profile = read_zone_profile(spark, profile_csv)
     else:
-        profile = build_zone_profile(spark, data_dir)
+        profile = build_zone_profile(spark, data_dir, plane=plane)
     wide = wide_trips(profile, data_dir)
     return store(wide.selectExpr(*WIDE_COLUMNS), f"{output_folder(spark, output_dir)}/{WIDE_TABLE}")
 
@@ -68,6 +70,7 @@ def export_enriched_csv(
     data_dir: str,
     output_dir: str | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
+    plane: LambertConic = CITY_PLANE,
 ) -> DataFrame:
     """Export the zone profile and the wide trip table as CSV; return totals read back from it.
 
@@ -76,7 +79,7 @@ def export_enriched_csv(
     """
     folder = f"{output_folder(spark, output_dir)}/export"
     columns = [name for name in WIDE_COLUMNS if name != "airport_fee"]
-    profile = build_zone_profile(spark, data_dir, folder)
+    profile = build_zone_profile(spark, data_dir, folder, plane)
     wide = wide_trips(profile, data_dir).withColumns(
         {"is_holiday": F.expr("int(is_holiday)"), "rounded_pickup": hour_time("hour_no")}
     )

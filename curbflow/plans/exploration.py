@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.functions.projections import CITY_PLANE, LambertConic
 from curbflow.operators import enrich, reports
 from curbflow.operators.harmonize import nan_to_null
 from curbflow.operators.reshape import stack
@@ -93,6 +94,7 @@ def explore_enriched_trips(
     data_dir: str,
     output_dir: str | None = None,
     wide_table: str | None = None,
+    plane: LambertConic = CITY_PLANE,
 ) -> DataFrame:
     """Save each of the seven reports on the stored wide table in ``reports/<name>``.
 
@@ -101,7 +103,7 @@ def explore_enriched_trips(
     """
     output = output_folder(spark, output_dir)
     if wide_table is None:
-        enrich_yellow_trips(spark, data_dir, output)
+        enrich_yellow_trips(spark, data_dir, output, plane=plane)
         wide_table = f"{output}/{WIDE_TABLE}"
     stored = require_columns(spark.read.parquet(wide_table), WIDE_COLUMNS, wide_table)
     wide = _as_view(stored, WIDE_TABLE)

@@ -100,13 +100,15 @@ def read_zone_profile(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, ddl(names | dict.fromkeys(LAYER_COUNTS.values(), "bigint")))
 
 
-def places_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def places_demand_correlation(
+    spark: SparkSession, data_dir: str, plane: LambertConic = CITY_PLANE
+) -> DataFrame:
     """Pearson correlation, over the zones, of each layer's places with each service's clean trips.
 
     Zones without trips or places take part with 0. It is null where either side is constant.
     """
     demand = zone_traffic(CLEANING.valid(read_trips(spark, data_dir)))
-    profile = build_zone_profile(spark, data_dir)
+    profile = build_zone_profile(spark, data_dir, plane=plane)
     zones = repeat_for(profile, "service", SERVICE_NAMES, "string")
     place_counts = ", ".join(f"'{layer}', {name}" for layer, name in LAYER_COUNTS.items())
     pairs = zones.join(demand, ["service", "locationid"], "left").selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.projections import CITY_PLANE, LambertConic
 from curbflow.operators.enrich import with_zones
 from curbflow.operators.lookup import look_up
 from curbflow.operators.rules import CLEANING
@@ -14,7 +15,9 @@ from curbflow.plans.geography import zone_label_points
 from curbflow.sources.tables import read_trips
 
 
-def zone_demand_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_map(
+    spark: SparkSession, data_dir: str, plane: LambertConic = CITY_PLANE
+) -> DataFrame:
     """Each service's clean pickups and drop-offs per zone, with their shares and a map position.
 
     ``net_arrivals`` shows where vehicles pile up or run short. A zone without a shape is listed
@@ -27,14 +30,16 @@ def zone_demand_map(spark: SparkSession, data_dir: str) -> DataFrame:
         "try_divide(pickups, sum(pickups) OVER (PARTITION BY service)) AS pickup_share",
         "try_divide(dropoffs, sum(dropoffs) OVER (PARTITION BY service)) AS dropoff_share",
     )
-    placed = look_up(shares, _zone_positions(spark, data_dir), "locationid")
+    placed = look_up(shares, _zone_positions(spark, data_dir, plane), "locationid")
     return placed.select(*shares.columns, "x", "y")
 
 
-def popular_route_lines(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def popular_route_lines(
+    spark: SparkSession, data_dir: str, top: int = 10, plane: LambertConic = CITY_PLANE
+) -> DataFrame:
     """Each service's busiest routes as lines between zones; a route within one zone is a point."""
     routes = top_routes(spark, data_dir, top)
-    return with_zones(routes, _zone_positions(spark, data_dir)).selectExpr(
+    return with_zones(routes, _zone_positions(spark, data_dir, plane)).selectExpr(
         "service",
         "route_rank",
         "pulocationid",
@@ -48,10 +53,10 @@ def popular_route_lines(spark: SparkSession, data_dir: str, top: int = 10) -> Da
     )
 
 
-def _zone_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _zone_positions(spark: SparkSession, data_dir: str, plane: LambertConic) -> DataFrame:
     """The label point of each zone's first shape."""
     return (
-        zone_label_points(spark, data_dir)
+        zone_label_points(spark, data_dir, plane)
         .groupBy("locationid")
         .agg(*(F.expr(f"min_by(label_{axis}, objectid) AS {axis}") for axis in "xy"))
     )
