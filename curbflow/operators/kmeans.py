@@ -15,15 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.numbers import magnitude_step
+from curbflow.operators.ordering import with_sum_before
 from curbflow.session import cached
 
 CLUSTERS = 8
 
 Vector = list[float]
 
-_SEED_CELLS = 20_000
-_SEED_CELL_STEPS = 30
-_SEED_TRIALS = 4
+_SLICE_STEPS = 30
 # Sums differ in their last bits with the order of tasks; rounding them away makes reruns equal.
 _DECIMALS = 9
 _RESOLUTION = 10.0 ** (1 - _DECIMALS)
@@ -63,26 +62,36 @@ def fit_kmeans(
     features: Sequence[str],
     clusters: int = CLUSTERS,
     tolerance: float = 0.005,
-    max_iterations: int = 200,
+    max_iterations: int = 500,
+    order: Sequence[str] = (),
 ) -> list[Cluster]:
     """Cluster the rows that have all features. The result does not depend on their partitioning.
 
     Equal points are first merged into weighted ones. Lloyd's iterations then run as aggregations
     over all of them, until no centroid is further from the mean of its points than ``tolerance``
-    times the spread of the data. A good start, found on a coarse grid, keeps them few. No cluster
-    is empty, so there are fewer only if there are fewer distinct points.
+    times the spread of the data. No cluster is empty, so there are fewer only if there are fewer
+    distinct points.
+
+    The start is the better of two, both computed from all points. As the iterations only lower the
+    error, it ends no higher than that of equally large groups along ``order``, which lists the
+    features and defaults to their own order.
     """
     vectors = rows.selectExpr(*(f"double({name}) AS {name}" for name in features)).dropna()
     with cached(vectors.groupBy(*features).agg(F.expr("count(*) AS weight"))) as points:
-        centroids = _seed(points, features, clusters)
-        if not centroids:
+        total = points.agg(F.sum("weight")).first()[0]
+        if not total:
             return []
+        starts = (
+            _equal_groups(points, features, order or features, total, clusters),
+            _best_cuts(points, features, clusters),
+        )
+        centroids = min(starts, key=lambda start: _total_error(points, features, start))
         for _ in range(max_iterations):
             found = _assign(points, features, centroids)
             extra = _farthest_points(points, features, found, clusters - len(found))
             if not extra and _has_settled(found, tolerance):
                 return found
-            centroids = np.round([cluster.mean for cluster in found], _DECIMALS).tolist() + extra
+            centroids = _rounded([cluster.mean for cluster in found]) + extra
     raise RuntimeError(f"k-means did not settle in {max_iterations} iterations")
 
 
@@ -121,45 +130,74 @@ def _has_settled(clusters: list[Cluster], tolerance: float) -> bool:
     return math.sqrt(squared_moves.max()) <= max(tolerance * spread, _RESOLUTION)
 
 
-def _seed(points: DataFrame, features: Sequence[str], clusters: int) -> list[Vector]:
-    """Starting centroids: the best of a few clusterings of a coarse histogram of the points.
+def _rounded(vectors: list[Vector]) -> list[Vector]:
+    return np.round(vectors, _DECIMALS).tolist()
+
+
+def _total_error(points: DataFrame, features: Sequence[str], centroids: list[Vector]) -> float:
+    return sum(cluster.squared_error for cluster in _assign(points, features, centroids))
+
+
+def _equal_groups(
+    points: DataFrame, features: Sequence[str], order: Sequence[str], total: int, clusters: int
+) -> list[Vector]:
+    """The means of equally large groups of the sorted rows. A point's weight may span several."""
+    pieces = points.withColumn("piece", magnitude_step(order[0], _SLICE_STEPS))
+    size, larger = divmod(total, clusters)
+    bounds = [number * size + min(number, larger) for number in range(clusters + 1)]
+    groups = ", ".join(f"({low}L, {high}L)" for low, high in zip(bounds, bounds[1:]))
+    shares = (
+        with_sum_before(pieces, "before", "weight", [], "piece", order)
+        .selectExpr("*", f"inline(array({groups})) AS (low, high)")
+        .withColumn("weight", F.expr("least(before + weight, high) - greatest(before, low)"))
+        .where("weight > 0")
+    )
+    means = shares.groupBy("low").agg(*_weight_and_mean(features))
+    return _rounded([row.mean for row in sorted(means.collect())])
+
+
+def _best_cuts(points: DataFrame, features: Sequence[str], clusters: int) -> list[Vector]:
+    """The means of boxes, made by repeating whichever cut across a feature saves the most error.
 
-    Its cells widen with distance from 0, so it needs no value ranges. Only the heaviest cells are
-    collected; the iterations that follow account for every point.
+    A few distant points add much error, so they get a box however light they are.
     """
-    cell = F.array(*(magnitude_step(name, _SEED_CELL_STEPS) for name in features)).alias("cell")
-    histogram = points.groupBy(cell).agg(*_weight_and_mean(features))
-    heaviest = histogram.orderBy(F.desc("weight"), "cell").take(_SEED_CELLS)
-    cells = np.round([row.mean for row in heaviest], _DECIMALS)
-    if len(cells) <= clusters:
-        return cells.tolist()
-    weights = np.array([row.weight for row in heaviest], dtype=float)
-    random = np.random.default_rng(0)
-    trials = [_cluster_cells(cells, weights, clusters, random) for _ in range(_SEED_TRIALS)]
-    return min(trials)[1]
-
-
-def _cluster_cells(
-    cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, list[Vector]]:
-    """Weighted k-means++ (Arthur and Vassilvitskii, 2007). Returns the error and the centroids."""
-    axes = np.ascontiguousarray(cells.T)
-
-    def gaps_to(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - values[:, None]) ** 2 for axis, values in zip(axes, centres.T))
-
-    chosen, odds = [], weights
-    while len(chosen) < clusters and odds.any():
-        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * gaps_to(cells[chosen]).min(axis=0)
-
-    centres = cells[chosen]
-    for _ in range(100):
-        nearest = gaps_to(centres).argmin(axis=0)
-        totals = np.bincount(nearest, weights, len(centres))
-        sums = np.array([np.bincount(nearest, weights * axis, len(centres)) for axis in axes])
-        moved = np.divide(sums, totals, out=centres.T.copy(), where=totals > 0).T
-        if np.array_equal(moved, centres):
+    boxes = {"true": _survey(points, features)}
+    while len(boxes) < clusters:
+        inside = max(boxes, key=lambda box: boxes[box].saving)
+        if not (is_low := boxes[inside].cut):
             break
-        centres = moved
-    return float(weights @ gaps_to(centres).min(axis=0)), centres.round(_DECIMALS).tolist()
+        del boxes[inside]
+        for side in (f"{inside} AND {is_low}", f"{inside} AND NOT {is_low}"):
+            boxes[side] = _survey(points.where(side), features)
+    return _rounded([box.mean for box in boxes.values()])
+
+
+class _Box(NamedTuple):
+    """The mean of some points, and the condition for one side of their best cut, if any."""
+
+    mean: Vector
+    saving: float = 0.0
+    cut: str | None = None
+
+
+def _survey(points: DataFrame, features: Sequence[str]) -> _Box:
+    """Find the best cut from a histogram per feature, whose slices widen with distance from 0."""
+    slices = F.array(*(magnitude_step(name, _SLICE_STEPS) for name in features))
+    histogram = sorted(
+        points.select("*", F.posexplode(slices).alias("feature", "slice"))
+        .groupBy("feature", "slice")
+        .agg(*_weight_and_mean(features), F.max(F.array(*features)[F.col("feature")]).alias("top"))
+        .collect()
+    )
+    best = None
+    for number, name in enumerate(features):
+        weights, means, tops = map(np.array, zip(*(s[2:] for s in histogram if s[0] == number)))
+        below, sums = weights.cumsum(), (weights[:, None] * means).cumsum(axis=0)
+        mean = sums[-1] / below[-1]
+        best = best or _Box(mean.tolist())
+        shifts = ((sums - below[:, None] * mean) ** 2).sum(axis=1)[:-1]
+        # Single precision hides the last bits, so that equally good cuts tie on every run.
+        savings = np.float32(shifts * (1 / below[:-1] + 1 / (below[-1] - below[:-1])))
+        if savings.max(initial=0) > best.saving:
+            best = _Box(best.mean, savings.max(), f"{name} <= {tops[savings.argmax()].item()!r}D")
+    return best

@@ -14,6 +14,7 @@ from curbflow.sources.workspace import output_folder
 FEATURES = ("trip_distance", "fare_amount", "passenger_count")
 MODEL_FOLDER = "segment_model"
 
+_FARE_FIRST = ("fare_amount", "trip_distance", "passenger_count")
 _MODEL = pa.schema(
     {
         "cluster_no": pa.int32(),
@@ -33,7 +34,8 @@ def kmeans_trip_segments(
     """
     trips = CLEANING.valid(read_trips(spark, data_dir, [YELLOW]))
     fare = FEATURES.index("fare_amount")
-    segments = sorted(fit_kmeans(trips, FEATURES, clusters), key=lambda s: (s.centroid[fare], s))
+    found = fit_kmeans(trips, FEATURES, clusters, order=_FARE_FIRST)
+    segments = sorted(found, key=lambda s: (s.centroid[fare], s))
     rows = [
         dict(cluster_no=number, centroid=s.centroid, trips=s.rows, squared_error=s.squared_error)
         for number, s in enumerate(segments)
