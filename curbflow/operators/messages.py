@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from curbflow.sources.schemas import Columns, ddl
 _NUMBER_TYPES = ("int", "bigint", "double")
 _EXACT_DOUBLES = 2**53
 
+# A name that no payload can know, and therefore cannot use to imitate the wrapper around it.
+_SECRET = f"k{uuid4().hex[:12]}"
+
+# A JSON string, as the part before its closing quote and that quote.
+_JSON_STRING = r"""r'(?s)("(?:[^"\\]++|\\.)*+)("?)'"""
+_MARK = "#"
+
 
 def json_payload(fields: Columns) -> Column:
     """One JSON object with exactly these fields, taken from the columns so named in lower case.
@@ -38,8 +46,8 @@ def decode_messages(
     its last value. A text field takes the text of any value.
 
     Nearly every payload is parsed once, with numbers as doubles. One that this parse stumbles
-    over, or whose integers a double cannot hold, is parsed again with all fields as text, which
-    tells broken JSON from a mistyped field.
+    over, or whose integers a double cannot hold, is parsed again with all fields as text and a mark
+    at the end of every string, which tells broken JSON from a mistyped field and "1" from 1.
 
     Args:
         columns: The decoded columns to add, if not all.
@@ -52,12 +60,14 @@ def decode_messages(
         for name, kind in wanted.items()
         if kind == "bigint"
     ]
+    marked = f"regexp_replace(payload, {_JSON_STRING}, '$1{_MARK}$2')"
+    as_marked = {name + _MARK: "string" for name in wanted}
     # The lambda gives the second parse a name without running it for every row.
     record = f"""IF({" AND ".join(is_plain)}, {_record(wanted, _plain_value)},
-        transform(array({_parse(as_text)}), text ->
+        transform(array({_parse(marked, as_marked)}), text ->
             IF({_is_object("text")}, {_record(wanted, _checked_value)}, NULL))[0])"""
     return (
-        messages.selectExpr("*", f"{_parse(as_typed)} AS _typed")
+        messages.selectExpr("*", f"{_parse('payload', as_typed)} AS _typed")
         .selectExpr("*", f"array({record}) AS _records")
         # Behind a generator, Spark cannot copy the parsing into the filters that callers add.
         .selectExpr("*", "explode_outer(_records) AS _record")
@@ -71,17 +81,24 @@ def decode_rides(messages: DataFrame, fields: Columns, columns: Sequence[str]) -
     return records.where("pickup_datetime IS NOT NULL").drop("payload", "is_object")
 
 
-def _parse(fields: Columns) -> str:
+def _parse(payload: str, fields: Columns) -> str:
     """Parse the payload as the first of two list items, since Spark ignores trailing text."""
     return f"""from_json(
-        concat('{{"items":[', payload, ',null]}}'),
-        'items array<struct<{ddl(fields)}>>, error string',
+        concat('{{"{_SECRET}":[', {payload}, ',{{"{_SECRET}":true}}]}}'),
+        '{_SECRET} array<struct<{ddl(fields)}, {_SECRET} boolean>>, error string',
         map('columnNameOfCorruptRecord', 'error', 'allowSingleQuotes', 'false'))"""
 
 
+def _item(parse: str, number: int) -> str:
+    return f"get({parse}.{_SECRET}, {number})"
+
+
 def _is_object(parse: str) -> str:
-    one_object = f"size({parse}.items) = 2 AND get({parse}.items, 0) IS NOT NULL"
-    return f"{parse}.error IS NULL AND {one_object}"
+    one_object = f"{_item(parse, 0)} IS NOT NULL AND {_item(parse, 1)}.{_SECRET}"
+    # Along with NaN the parser admits Infinity and INF, the only words with an I outside strings.
+    has_infinity = f"""(contains(payload, 'Inf') OR contains(payload, 'INF'))
+        AND contains(regexp_replace(payload, {_JSON_STRING}, ''), 'I')"""
+    return f"{parse}.error IS NULL AND {one_object} AND NOT ({has_infinity})"
 
 
 def _record(fields: Columns, value: Callable[[str, str], str]) -> str:
@@ -90,7 +107,7 @@ def _record(fields: Columns, value: Callable[[str, str], str]) -> str:
 
 
 def _typed(name: str) -> str:
-    return f"get(_typed.items, 0).`{name}`"
+    return f"{_item('_typed', 0)}.`{name}`"
 
 
 def _plain_value(name: str, kind: str) -> str:
@@ -98,9 +115,9 @@ def _plain_value(name: str, kind: str) -> str:
 
 
 def _checked_value(name: str, kind: str) -> str:
-    typed, text = _typed(name), f"get(text.items, 0).`{name}`"
+    typed, text = _typed(name), f"{_item('text', 0)}.`{name}{_MARK}`"
     if kind not in _NUMBER_TYPES:
-        return _convert(text, kind)
+        return _convert(typed, kind)
     number = typed if kind == "double" else f"try_cast({text} AS DECIMAL(38, 18))"
     # The typed parse keeps an earlier number if a repeated field's last value is mistyped.
     return f"IF(try_cast({text} AS DOUBLE) = {typed}, {_convert(number, kind)}, NULL)"

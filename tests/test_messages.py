@@ -34,6 +34,11 @@ NOT_OBJECTS = [
     '{"n": 1}{"n": 2}',
     '{"n": 1}, {"n": 2}',
     '{"x": "bad", "n": 1',
+    '{"n": 1},null]}',
+    '{"n": 1},null],"x":[1',
+    '{"n": 1}]}',
+    '{"x": Infinity}',
+    '{"n": "1", "other": [-INF]}',
 ]
 
 OBJECTS = {
@@ -51,6 +56,7 @@ OBJECTS = {
     '{"n": 1, "n": 2, "x": 1, "x": null}': {"n": 2},
     '{"n": 1, "n": "two", "x": "one", "x": 2}': {"x": 2.0},
     '{"s": "a } \\" ] ø"}': {"s": 'a } " ] ø'},
+    '{"x": 1.5, "x": "1.5", "ID": 7, "ID": "7", "s": "Infinity"}': {"s": "Infinity"},
     '{"t": "2021-03-14 02:30:00"}': {"t": at("2021-03-14 02:30")},
     '{"t": "2021-02-30 00:00:00"}': {},
     '{"t": "2021-07-03 24:00:00"}': {},
