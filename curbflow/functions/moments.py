@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 MOMENTS_TYPE = "struct<n: bigint, mean: double, variance: double>"
 
-# A deviation derived from sums of squares is rounding error, and counts as 0, if it is below the
-# first of these or below that share of the mean.
+# A deviation derived from stored sums is rounding error, and counts as 0, if it is below this.
 _NOISE = 1e-5
-_RELATIVE_NOISE = 5e-8
 
 
 def mean_and_deviation(measures: Mapping[str, str], sample: bool = False) -> list[Column]:
@@ -40,18 +38,14 @@ def merge_moments(a: str, b: str) -> Column:
     value in one set costs no precision elsewhere. Means that differ only by the rounding of their
     sums count as equal, which keeps the deviation of identical values at exactly 0.
     """
-    n = f"({a}.n + {b}.n)"
-    gap = f"IF(abs({b}.mean - {a}.mean) <= 1e-13 * abs({a}.mean), 0, {b}.mean - {a}.mean)"
-    within = f"({a}.n * {a}.variance + {b}.n * {b}.variance) / {n}"
-    between = f"pow({gap}, 2) * ({a}.n / {n}) * ({b}.n / {n})"
-    return F.expr(
-        f"""
-        CASE WHEN {a}.mean IS NULL THEN coalesce({b}, {a}) WHEN {b}.mean IS NULL THEN {a}
-        ELSE named_struct(
-            'n', {n}, 'mean', {a}.mean + {gap} * {b}.n / {n}, 'variance', {within} + {between})
-        END
-        """
-    )
+    return F.expr(_merged(a, b))
+
+
+def pooled_moments(column: str) -> Column:
+    """Aggregate the moments in a group of a few rows into those of all their values."""
+    nothing = f"CAST(NULL AS {MOMENTS_TYPE})"
+    parts = f"sort_array(collect_list({column}))"
+    return F.expr(f"aggregate({parts}, {nothing}, (a, b) -> {_merged('a', 'b')})")
 
 
 def describe_moments(column: str, label: str, sample: bool = False) -> list[Column]:
@@ -66,19 +60,40 @@ def describe_moments(column: str, label: str, sample: bool = False) -> list[Colu
 def power_sums(column: str, label: str) -> list[Column]:
     """Aggregates ``<label>_count``, ``<label>_sum`` and ``<label>_squares`` of a column.
 
-    The squares are summed by way of the variance. Added up directly, they would drift from the sum
-    as rows accumulate, and a million equal values would seem to deviate.
+    ``<label>_spread`` is the part of the squares that the mean does not explain. It is kept apart
+    because next to large values it would vanish in the rounding of their sum.
     """
     count, total = f"count({column})", f"sum(double({column}))"
-    squares = f"{count} * var_pop({column}) + {total} * try_divide({total}, {count})"
-    parts = {"count": count, "sum": total, "squares": squares}
+    spread = f"{count} * var_pop({column})"
+    squares = f"{spread} + {total} * try_divide({total}, {count})"
+    parts = {"count": count, "sum": total, "squares": squares, "spread": spread}
     return [F.expr(f"{aggregate} AS {label}_{name}") for name, aggregate in parts.items()]
 
 
+def spread_within(label: str, group: WindowSpec) -> Column:
+    """Per row of :func:`power_sums`, its values' squared distances from their group's mean."""
+    count, total = F.col(f"{label}_count"), F.col(f"{label}_sum")
+    group_mean = F.try_divide(F.sum(total).over(group), F.sum(count).over(group))
+    return F.col(f"{label}_spread") + count * (F.try_divide(total, count) - group_mean) ** 2
+
+
 def describe_power_sums(label: str) -> list[Column]:
-    """Aggregates that roll stored :func:`power_sums` up into mean and population deviation."""
+    """A group's mean and population deviation, once its spreads are :func:`spread_within` it."""
     mean = f"try_divide(sum({label}_sum), sum({label}_count))"
-    variance = f"(try_divide(sum({label}_squares), sum({label}_count)) - {mean} * {mean})"
-    noise = f"greatest({_NOISE}, {_RELATIVE_NOISE} * abs({mean}))"
-    deviation = f"IF({variance} < pow({noise}, 2), 0, sqrt(nanvl({variance}, NULL)))"
-    return [F.expr(f"{mean} AS mean_{label}"), F.expr(f"{deviation} AS std_{label}")]
+    deviation = f"sqrt(nanvl(try_divide(sum({label}_spread), sum({label}_count)), NULL))"
+    return [
+        F.expr(f"{mean} AS mean_{label}"),
+        F.expr(f"IF({deviation} < {_NOISE}, 0, {deviation}) AS std_{label}"),
+    ]
+
+
+def _merged(a: str, b: str) -> str:
+    n = f"({a}.n + {b}.n)"
+    gap = f"IF(abs({b}.mean - {a}.mean) <= 1e-13 * abs({a}.mean), 0, {b}.mean - {a}.mean)"
+    within = f"({a}.n * {a}.variance + {b}.n * {b}.variance) / {n}"
+    between = f"pow({gap}, 2) * ({a}.n / {n}) * ({b}.n / {n})"
+    return f"""
+        CASE WHEN {a}.mean IS NULL THEN coalesce({b}, {a}) WHEN {b}.mean IS NULL THEN {a}
+        ELSE named_struct(
+            'n', {n}, 'mean', {a}.mean + {gap} * {b}.n / {n}, 'variance', {within} + {between})
+        END"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.moments import describe_power_sums, power_sums
+from curbflow.functions.moments import describe_power_sums, power_sums, spread_within
 from curbflow.functions.times import floor_time
 from curbflow.operators.enrich import UNKNOWN_BOROUGH, with_borough
 from curbflow.operators.reshape import repeat_for
@@ -99,9 +99,12 @@ def merge_stored_moments(
         *(total for label, column in RIDE_MEASURES.items() for total in power_sums(column, label)),
     )
     stored = store(sums, f"{output_folder(spark, output_dir)}/window_sums")
+    hour = Window.partitionBy("borough", "hour_start")
     return (
         with_borough(stored, read_table(spark, data_dir, ZONE_LOOKUP))
-        .groupBy("borough", floor_time("window_start", 3600).alias("hour_start"))
+        .withColumn("hour_start", floor_time("window_start", 3600))
+        .withColumns({f"{label}_spread": spread_within(label, hour) for label in RIDE_MEASURES})
+        .groupBy("borough", "hour_start")
         .agg(
             F.expr("sum(rides) AS rides"),
             *(figure for label in RIDE_MEASURES for figure in describe_power_sums(label)),
