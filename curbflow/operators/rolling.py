@@ -18,21 +18,24 @@ ARRIVAL_ORDER = ("received_at", "msg_offset")
 
 _LANES = 64
 _LANE_STRETCH = 2**24
+_EARLY_TRIM_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """Each key's last ``size`` rows along an order whose last column is a unique integer.
 
-    The newest rows of a key are among the newest rows of any part of it. So stretches of that
-    integer are first trimmed in separate lanes, and a hot key's last task sees ``size`` rows per
-    lane. Up to a size of 1000, Spark trims each input partition even before the shuffle.
+    The newest rows of a key are among the newest rows of any part of it. So they are first trimmed
+    in separate lanes, and a hot key's last task sees ``size`` rows per lane.
     """
 
     def trim(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
         return candidates.withColumn("_age", age).where(f"_age <= {size}").drop("_age")
 
-    lane = F.expr(f"pmod(hash({order[-1]} DIV {_LANE_STRETCH}), {_LANES})")
+    # Up to a limit on the size, Spark trims every lane of an input partition before the shuffle,
+    # so neighbouring rows should share a lane. Beyond it, they must all be spread.
+    trims_early = size <= int(rows.sparkSession.conf.get(_EARLY_TRIM_LIMIT))
+    lane = F.expr(f"pmod(hash({order[-1]} DIV {_LANE_STRETCH if trims_early else 1}), {_LANES})")
     laned = rows.withColumn("_lane", lane)
     return trim(trim(laned, [*keys, "_lane"]), keys).drop("_lane")
 

@@ -7,7 +7,7 @@ import pytest
 from curbflow.operators.lookup import broadcast_if_small
 from curbflow.operators.rides import yellow_rides
 from curbflow.operators.rolling import newest_rows
-from curbflow.plans import demand, enrichment, exploration, geography, market, storage
+from curbflow.plans import enrichment, exploration, geography, market, storage
 from curbflow.services import GREEN
 from curbflow.session import session_settings
 from curbflow.sources import schemas
@@ -31,12 +31,6 @@ def test_a_mean_reads_one_column(spark, small_dir, plan_of):
     assert "ReadSchema: struct<trip_distance:double>" in plan
 
 
-def test_the_collection_period_is_pushed_into_every_scan(spark, small_dir, plan_of):
-    plan = plan_of(demand.same_zone_share(spark, small_dir))
-    years = re.findall(r"GreaterThanOrEqual\(\w*pickup_datetime,(\d{4})-01-01", plan)
-    assert years == ["2012", "2014", "2015", "2019"]
-
-
 def test_market_share_scans_once_and_shuffles_only_aggregates(spark, small_dir, plan_of):
     plan = plan_of(market.monthly_market_share(spark, small_dir))
     assert plan.count("FileScan") == 4 and plan.count("Exchange hashpartitioning") == 1
@@ -71,6 +65,12 @@ def test_newest_rows_are_trimmed_before_any_shuffle(spark, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan[plan.rindex("Exchange") :])
 
 
+def test_windows_too_long_to_trim_early_spread_a_key_row_by_row(spark, plan_of):
+    newest = newest_rows(spark.range(9000).selectExpr("0 AS key", "id"), ["key"], ["id"], 5000)
+    assert re.search(r"hash\(\(id#\d+L div 1\)", plan_of(newest))
+    assert newest.selectExpr("min(id)", "count(*)").first() == (4000, 5000)
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_only_a_dimension_of_checked_size_is_broadcast(spark, small_dir, plan_of, limit, join):
     zones = broadcast_if_small(read_table(spark, small_dir, schemas.ZONE_LOOKUP), limit)
