@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.operators.harmonize import nan_to_null
 from curbflow.operators.reshape import stack
-from curbflow.session import run_together
-from curbflow.sources.files import data_files
 from curbflow.sources.schemas import Columns, SchemaMismatch, ddl
 from curbflow.sources.tables import no_rows
 
 _NUMBERS = {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"}
 _TIMES = {"date", "timestamp", "timestamp_ntz"}
+_FOOTER_BYTES = 16 * 1024 * 1024
 
 
 def read_drifting(
@@ -44,33 +43,39 @@ def read_drifting(
 def files_by_layout(spark: SparkSession, location: str) -> list[list[str]]:
     """The data files below a location, grouped by schema.
 
-    Executors read the footers with Arrow. Files that Arrow cannot open, as on a file system that
-    only Hadoop knows, are asked of Spark one by one instead.
+    Executors read the footers with Arrow. Where Arrow cannot open the files, as on a file system
+    that only Hadoop knows, Spark reads them and hands over their ends. Only paths are collected,
+    as for any scan.
     """
+    listed = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    for source in ("_metadata.file_path", f"substring(content, -{_FOOTER_BYTES})"):
+        groups = _group_by_footer(listed.selectExpr("path", f"{source} AS source"))
+        if None not in groups:
+            return sorted(groups.values())
+    raise SchemaMismatch(f"{groups[None][0]} is not a readable Parquet file")
+
+
+def _group_by_footer(listed: DataFrame) -> dict[str | None, list[str]]:
+    """Paths by layout, given each file's URI or last bytes; under None the unreadable ones."""
 
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def layout(uri: str) -> str | None:
+        def layout(source: str | bytes) -> str | None:
             try:
-                system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-                footer = pq.read_metadata(path, filesystem=system).schema
+                if isinstance(source, bytes):
+                    footer = pq.read_metadata(pa.BufferReader(source))
+                else:
+                    system, path = FileSystem.from_uri(source.replace("s3a://", "s3://", 1))
+                    footer = pq.read_metadata(path, filesystem=system)
             except (OSError, pa.ArrowException):
                 return None
-            return repr([(c.path, c.physical_type, str(c.logical_type)) for c in footer])
+            return repr([(c.path, c.physical_type, str(c.logical_type)) for c in footer.schema])
 
         for batch in batches:
-            layouts = pa.array(map(layout, batch["uri"].to_pylist()), pa.string())
+            layouts = pa.array(map(layout, batch["source"].to_pylist()), pa.string())
             yield pa.record_batch({"path": batch["path"], "layout": layouts})
 
-    listed = data_files(spark, location).selectExpr("path", "_metadata.file_path AS uri")
-    layouts = dict(listed.mapInArrow(read_footers, "path string, layout string").collect())
-    unread = [path for path, layout in layouts.items() if layout is None]
-    asked = run_together(spark, lambda path: spark.read.parquet(path).schema.json(), unread)
-    layouts.update(zip(unread, asked))
-
-    groups = defaultdict(list)
-    for path in sorted(layouts):
-        groups[layouts[path]].append(path)
-    return list(groups.values())
+    footers = listed.mapInArrow(read_footers, "path string, layout string")
+    return dict(footers.groupBy("layout").agg(F.sort_array(F.collect_list("path"))).collect())
 
 
 def _conform(
