@@ -51,10 +51,19 @@ def hour_date(hour_number: str) -> Column:
     return F.expr(f"date_from_unix_date(CAST(floor({hour_number} / 24) AS INT))")
 
 
+def span_number(time: str, seconds: int) -> Column:
+    """Which clock-aligned span of ``seconds`` holds the time, counted from 1970."""
+    return F.expr(_span_number_sql(time, seconds))
+
+
+def span_start(number: str, seconds: int) -> Column:
+    """The time at which a numbered span begins."""
+    return F.expr(f"{_EPOCH} + {number} * INTERVAL '{seconds}' SECOND")
+
+
 def floor_time(time: str, seconds: int) -> Column:
     """The start of the clock-aligned span of ``seconds`` that holds the time."""
-    spans = f"floor({_seconds_sql(_EPOCH, time)} / {seconds})"
-    return F.expr(f"{_EPOCH} + {spans} * INTERVAL '{seconds}' SECOND")
+    return span_start(_span_number_sql(time, seconds), seconds)
 
 
 def period_start(time: str, period: str) -> Column:
@@ -67,7 +76,7 @@ def period_start(time: str, period: str) -> Column:
 
 
 def in_year(time: str, year: int) -> Column:
-    """Whether the time lies in a calendar year, as a range that Spark pushes to the scan."""
+    """Whether the time lies in a calendar year."""
     start, end = (f"TIMESTAMP_NTZ '{bound:04d}-01-01 00:00:00'" for bound in (year, year + 1))
     return F.expr(f"{time} >= {start} AND {time} < {end}")
 
@@ -99,3 +108,7 @@ def format_time(time: str) -> Column:
 
 def _seconds_sql(start: str, end: str) -> str:
     return f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE)"
+
+
+def _span_number_sql(time: str, seconds: int) -> str:
+    return f"floor({_seconds_sql(_EPOCH, time)} / {seconds})"

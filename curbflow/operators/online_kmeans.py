@@ -11,6 +11,8 @@ more stretch. In practice the passes grow with the logarithm of the stretches: a
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.session import cached
+
 STRETCH_BATCHES = 256
 """With 2000 points of three features per batch, a stretch is 12 MB."""
 
@@ -48,11 +52,14 @@ def seed_model(vectors: list[list[float]], clusters: int) -> Model:
     return Model(ordered[picks], np.zeros(clusters, dtype=np.int64))
 
 
+@contextmanager
 def fit_in_order(
     batches: DataFrame, numbers: range, model: Model, stretch_batches: int = STRETCH_BATCHES
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """``batch_no``, ``last_pickup``, ``centroids`` and ``weights`` after each of the batches.
 
+    The vectors are shuffled once, into a partition per stretch, and stay cached inside the block.
+
     Args:
         batches: One stored row per batch, with ``batch_no``, ``last_pickup`` and ``vectors``.
         numbers: The consecutive batches to apply. One model per stretch of them is held in memory.
@@ -61,30 +68,38 @@ def fit_in_order(
     """
     count = math.ceil(len(numbers) / stretch_batches)
     length = math.ceil(len(numbers) / count)
-    starts = [model] * count
+    stretch = f"int((batch_no - {numbers.start}) DIV {length}) AS stretch"
+    stretches = (
+        batches.where(f"batch_no >= {numbers.start} AND batch_no < {numbers.stop}")
+        .selectExpr(stretch, "batch_no", "last_pickup", "vectors")
+        .repartitionById(count, F.col("stretch"))
+    )
+    with cached(stretches):
+        history = _fold(stretches, dict(enumerate(_settled_starts(stretches, [model] * count))))
+        yield history.select("batch_no", "last_pickup", "centroids", "weights")
+
 
+def _settled_starts(stretches: DataFrame, starts: list[Model]) -> list[Model]:
     # The stretches that were last folded from a start that has since changed. The last one is
     # never among them, because no start depends on it.
-    stale = range(count - 1)
+    stale = range(len(starts) - 1)
     while stale:
-        ends = _fold(batches, numbers, length, {n: starts[n] for n in stale}).where("is_last")
+        ends = _fold(stretches, {n: starts[n] for n in stale}).where("is_last")
         implied = starts[: stale.start + 1]
         for _, sums, counts in sorted(ends.select("stretch", "sums", "counts").collect()):
             implied.append(implied[-1].absorb(np.array(sums), np.array(counts)))
         moved = (n for n in stale[1:] if not all(map(np.array_equal, starts[n], implied[n])))
         stale = range(next(moved, stale.stop), stale.stop)
         starts = implied
+    return starts
 
-    history = _fold(batches, numbers, length, dict(enumerate(starts)))
-    return history.select("batch_no", "last_pickup", "centroids", "weights")
 
-
-def _fold(batches: DataFrame, numbers: range, length: int, starts: dict[int, Model]) -> DataFrame:
+def _fold(stretches: DataFrame, starts: dict[int, Model]) -> DataFrame:
     """Fold each of the consecutive stretches in ``starts``, batch after batch, from its start.
 
     ``sums`` and ``counts`` tell what each centroid has gained since then.
     """
-    # Plain tuples and a nested function travel by value, so executors need not import this package.
+    # Plain tuples and nested functions travel by value, so executors need not import this package.
     models = {stretch: tuple(model) for stretch, model in starts.items()}
 
     def fold_stretch(rows: pa.Table) -> pa.Table:
@@ -108,12 +123,9 @@ def _fold(batches: DataFrame, numbers: range, length: int, starts: dict[int, Mod
             folded = folded.append_column(name, pa.array(column))
         return folded.append_column("is_last", pa.array(np.arange(len(rows)) == len(rows) - 1))
 
-    chosen = numbers[min(starts) * length : (max(starts) + 1) * length]
-    stretch = f"int((batch_no - {numbers.start}) DIV {length}) AS stretch"
-    return (
-        batches.where(f"batch_no >= {chosen.start} AND batch_no < {chosen.stop}")
-        .selectExpr(stretch, "batch_no", "last_pickup", "vectors")
-        .repartitionById(len(starts), F.col("stretch"))
-        .groupBy("stretch")
-        .applyInArrow(fold_stretch, _FOLDED)
-    )
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            yield from fold_stretch(pa.Table.from_batches(rows)).to_batches()
+
+    chosen = stretches.where(F.col("stretch").between(min(starts), max(starts)))
+    return chosen.mapInArrow(fold_partition, _FOLDED)

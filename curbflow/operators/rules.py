@@ -40,10 +40,7 @@ class RuleSet:
         return F.expr(self._first_year_sql())
 
     def in_period(self) -> Column:
-        """Whether the pickup lies in the service's years.
-
-        ``service`` is a constant in each scan, so this folds to a range that Spark pushes down.
-        """
+        """Whether the pickup lies in the service's years; in each scan this folds to a range."""
         start = f"make_timestamp_ntz({self._first_year_sql()}, 1, 1, 0, 0, 0)"
         end = f"make_timestamp_ntz({self.last_year + 1}, 1, 1, 0, 0, 0)"
         return F.expr(f"pickup_datetime >= {start} AND pickup_datetime < {end}")

@@ -1,8 +1,11 @@
-"""When and where each service is used. Every job here works on the clean trips."""
+"""When and where each service is used.
+
+Every job here works on the clean trips: those stored in ``cleaned_dir``, or else the raw ones
+cleaned as they are read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +16,10 @@ from curbflow.operators import enrich
 from curbflow.operators.lookup import look_up
 from curbflow.operators.reshape import most_first, pivot_means, repeat_for, stack, with_rank
 from curbflow.operators.rules import CLEANING
-from curbflow.plans.quality import PICKUP_YEAR
-from curbflow.services import GREEN, HIGH_VOLUME, SERVICE_NAMES, SERVICES, YELLOW, Service
+from curbflow.plans.quality import valid_trips
+from curbflow.services import GREEN, HIGH_VOLUME, SERVICE_NAMES, YELLOW
 from curbflow.sources.schemas import WEATHER_HOURS, ZONE_LOOKUP
-from curbflow.sources.tables import read_table, read_trips
+from curbflow.sources.tables import read_table
 
 
 def demand_profile(trips: DataFrame, bucket: str) -> DataFrame:
@@ -25,25 +28,36 @@ def demand_profile(trips: DataFrame, bucket: str) -> DataFrame:
     return counts.selectExpr("*", "trips / sum(trips) OVER (PARTITION BY service) AS trip_share")
 
 
-def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_demand_profile(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each service's demand over the hours of the day."""
-    return demand_profile(_clean_trips(spark, data_dir), "hour(pickup_datetime) AS pickup_hour")
+    trips = valid_trips(spark, data_dir, cleaned_dir)
+    return demand_profile(trips, "hour(pickup_datetime) AS pickup_hour")
 
 
-def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_demand_profile(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each service's demand over the days of the week, from Monday 1 to Sunday 7."""
-    weekday = "weekday(pickup_datetime) + 1 AS pickup_weekday"
-    return demand_profile(_clean_trips(spark, data_dir), weekday)
+    trips = valid_trips(spark, data_dir, cleaned_dir)
+    return demand_profile(trips, "weekday(pickup_datetime) + 1 AS pickup_weekday")
 
 
-def monthly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_demand_profile(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each service's demand over the months of the year."""
-    return demand_profile(_clean_trips(spark, data_dir), "month(pickup_datetime) AS pickup_month")
+    trips = valid_trips(spark, data_dir, cleaned_dir)
+    return demand_profile(trips, "month(pickup_datetime) AS pickup_month")
 
 
-def passenger_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_distribution(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The distribution of party sizes in the two services that report them."""
-    return demand_profile(_clean_trips(spark, data_dir, [YELLOW, GREEN]), "passenger_count")
+    trips = valid_trips(spark, data_dir, cleaned_dir, [YELLOW, GREEN])
+    return demand_profile(trips, "passenger_count")
 
 
 def busiest_zones(trips: DataFrame, zone: str, top: int) -> DataFrame:
@@ -57,19 +71,27 @@ def busiest_zones(trips: DataFrame, zone: str, top: int) -> DataFrame:
     return ranked.where(f"zone_rank <= {top:d}")
 
 
-def top_pickup_zones(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_pickup_zones(
+    spark: SparkSession, data_dir: str, top: int = 10, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each service's busiest pickup zones, with their names."""
-    return _named_busiest_zones(spark, data_dir, "pulocationid", top)
+    trips = valid_trips(spark, data_dir, cleaned_dir)
+    return _named_busiest_zones(trips, data_dir, "pulocationid", top)
 
 
-def top_dropoff_zones(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_dropoff_zones(
+    spark: SparkSession, data_dir: str, top: int = 10, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each service's busiest drop-off zones, with their names."""
-    return _named_busiest_zones(spark, data_dir, "dolocationid", top)
+    trips = valid_trips(spark, data_dir, cleaned_dir)
+    return _named_busiest_zones(trips, data_dir, "dolocationid", top)
 
 
-def hotspot_overlap(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def hotspot_overlap(
+    spark: SparkSession, data_dir: str, top: int = 10, cleaned_dir: str | None = None
+) -> DataFrame:
     """Where services compete: the zones among the busiest pickup zones of two of them."""
-    hotspots = busiest_zones(_clean_trips(spark, data_dir), "pulocationid", top)
+    hotspots = busiest_zones(valid_trips(spark, data_dir, cleaned_dir), "pulocationid", top)
     zones = hotspots.groupBy("locationid").agg(
         F.expr("map_from_entries(collect_list((service, zone_rank))) AS ranks")
     )
@@ -81,11 +103,13 @@ def hotspot_overlap(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     )
 
 
-def top_routes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_routes(
+    spark: SparkSession, data_dir: str, top: int = 10, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each service's busiest zone-to-zone routes, with mean distance, duration and fare."""
     route = ("pulocationid", "dolocationid")
     routes = (
-        _clean_trips(spark, data_dir)
+        valid_trips(spark, data_dir, cleaned_dir)
         .dropna(subset=list(route))
         .withColumn("seconds", trip_seconds())
         .groupBy("service", *route)
@@ -102,11 +126,13 @@ def top_routes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     return busiest.selectExpr("service", "route_rank", "* EXCEPT (service, route_rank)")
 
 
-def same_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_zone_share(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """How many of each service's trips start and end in one zone."""
     same_zone = "count_if(pulocationid = dolocationid)"
     return (
-        _clean_trips(spark, data_dir)
+        valid_trips(spark, data_dir, cleaned_dir)
         .groupBy("service")
         .agg(
             F.expr("count(*) AS trips"),
@@ -117,11 +143,13 @@ def same_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pivot_fare_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_fare_by_service(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """The mean fares of the services that report one, side by side per year and pickup zone."""
     services = (YELLOW, GREEN, HIGH_VOLUME)
     return pivot_means(
-        _clean_trips(spark, data_dir, services).selectExpr("*", PICKUP_YEAR),
+        valid_trips(spark, data_dir, cleaned_dir, services),
         keys=["pickup_year", "pulocationid"],
         label="service",
         labels=[service.name for service in services],
@@ -130,7 +158,7 @@ def pivot_fare_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_demand(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Each service's trips per hour and mean duration in snow, rain and dry weather.
 
     All classified hours of a service's years count, whether or not it had trips in them.
@@ -141,7 +169,8 @@ def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         F.year(hour_date("hour_no")).alias("year"),
     )
     hour_counts = hours.groupBy("weather", "year").agg(F.expr("count(*) AS hours"))
-    trips = enrich.with_nearest_hour(_clean_trips(spark, data_dir).withColumn("s", trip_seconds()))
+    timed = valid_trips(spark, data_dir, cleaned_dir).withColumn("s", trip_seconds())
+    trips = enrich.with_nearest_hour(timed)
     trip_counts = look_up(trips, hours, "hour_no").groupBy("service", "weather", "year").agg(
         F.expr("count(*) AS trips"), F.expr("count(s) AS timed"), F.expr("sum(s) AS seconds")
     )
@@ -159,13 +188,7 @@ def weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _clean_trips(
-    spark: SparkSession, data_dir: str, services: Sequence[Service] = SERVICES
-) -> DataFrame:
-    return CLEANING.valid(read_trips(spark, data_dir, services))
-
-
-def _named_busiest_zones(spark: SparkSession, data_dir: str, zone: str, top: int) -> DataFrame:
-    zones = busiest_zones(_clean_trips(spark, data_dir), zone, top)
+def _named_busiest_zones(trips: DataFrame, data_dir: str, zone: str, top: int) -> DataFrame:
+    spark, zones = trips.sparkSession, busiest_zones(trips, zone, top)
     named = look_up(zones, read_table(spark, data_dir, ZONE_LOOKUP), "locationid")
     return named.select("service", "zone_rank", "locationid", "zone_name", "borough", "trips")

@@ -15,12 +15,12 @@ from curbflow.operators.zones import LAYER_COUNTS
 from curbflow.plans.geography import build_zone_profile, read_zone_profile
 from curbflow.plans.quality import PICKUP_YEAR
 from curbflow.services import LAST_YEAR, YELLOW
-from curbflow.sources.csv_files import store_csv
-from curbflow.sources.maintenance import TARGET_FILE_BYTES, store_evenly
+from curbflow.sources.csv_files import read_csv, write_csv
+from curbflow.sources.maintenance import TARGET_FILE_BYTES, write_evenly
 from curbflow.sources.schemas import WEATHER_HOURS, WEATHER_LINES, WEATHER_MEASURES, ZONE_SHAPES
 from curbflow.sources.tables import read_table, read_trips, store
 from curbflow.sources.weather import parse_weather_lines
-from curbflow.sources.workspace import output_folder
+from curbflow.sources.workspace import is_complete, output_folder, set_aside
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,6 @@ WIDE_COLUMNS = (
 WIDE_TABLE = "enriched_trips"
 PREVIEW_ROWS = 5
 
-# The added columns repeat few values, so they enlarge a Parquet file only by about this factor.
-_WIDENING = 1.5
-
 
 def wide_trips(profile: DataFrame, data_dir: str) -> DataFrame:
     """Raw yellow trips with ``hour_no`` and all of ``WIDE_COLUMNS``. The trips are not shuffled."""
@@ -74,21 +71,29 @@ def export_enriched_csv(
 ) -> DataFrame:
     """Export the zone profile and the wide trip table as CSV; return totals read back from it.
 
-    The table is first stored as evenly sized Parquet files, so that a failure during the export
-    repeats none of the joins and the CSV files come out even too.
+    The table is first stored as Parquet. Those files and the CSV files hold about ``target_bytes``
+    each. After a failure the job goes on from the last stage that it finished; after a success it
+    starts afresh.
     """
     folder = f"{output_folder(spark, output_dir)}/export"
-    columns = [name for name in WIDE_COLUMNS if name != "airport_fee"]
-    profile = build_zone_profile(spark, data_dir, folder, plane)
-    wide = wide_trips(profile, data_dir).withColumns(
-        {"is_holiday": F.expr("int(is_holiday)"), "rounded_pickup": hour_time("hour_no")}
-    )
-    exported = wide.selectExpr(*columns, "rounded_pickup")
-    staged = store_evenly(exported, f"{folder}/parquet", target_bytes, _WIDENING)
+    profile_csv, parquet, csv = (f"{folder}/{name}" for name in ("zone_profile", "parquet", "csv"))
+    if is_complete(spark, csv):
+        set_aside(spark, folder)
+    if not is_complete(spark, profile_csv):
+        build_zone_profile(spark, data_dir, folder, plane)
+    if not is_complete(spark, parquet):
+        wide = wide_trips(read_zone_profile(spark, profile_csv), data_dir).withColumns(
+            {"is_holiday": F.expr("int(is_holiday)"), "rounded_pickup": hour_time("hour_no")}
+        )
+        exported = wide.selectExpr(*WIDE_COLUMNS, "rounded_pickup").drop("airport_fee")
+        write_evenly(exported, parquet, target_bytes)
+
+    staged = spark.read.parquet(parquet)
     for row in staged.take(PREVIEW_ROWS):
         log.info("enriched trip: %s", row.asDict())
+    write_evenly(staged, csv, target_bytes, write_csv)
     return (
-        store_csv(staged, f"{folder}/csv")
+        read_csv(spark, csv, staged.schema)
         .groupBy("borough_pickup", "is_holiday")
         .agg(
             F.expr("count(*) AS trips"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from curbflow.functions.projections import CITY_PLANE, LambertConic, is_on_earth, to_web_mercator
 from curbflow.operators import spatial
 from curbflow.operators.reshape import repeat_for
-from curbflow.operators.rules import CLEANING
 from curbflow.operators.zones import (
     LAYER_COUNTS,
     PLANAR_LAYER,
@@ -16,10 +15,11 @@ from curbflow.operators.zones import (
     zone_profile,
     zone_traffic,
 )
+from curbflow.plans.quality import valid_trips
 from curbflow.services import SERVICE_NAMES
 from curbflow.sources.csv_files import read_csv, store_csv
 from curbflow.sources.schemas import PLACES, ZONE_SHAPES, ddl
-from curbflow.sources.tables import read_table, read_trips, store_intermediate
+from curbflow.sources.tables import read_table, store_intermediate
 from curbflow.sources.workspace import output_folder
 
 _SHAPE_KEYS = ("objectid", "locationid")
@@ -101,13 +101,16 @@ def read_zone_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def places_demand_correlation(
-    spark: SparkSession, data_dir: str, plane: LambertConic = CITY_PLANE
+    spark: SparkSession,
+    data_dir: str,
+    plane: LambertConic = CITY_PLANE,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Pearson correlation, over the zones, of each layer's places with each service's clean trips.
 
     Zones without trips or places take part with 0. It is null where either side is constant.
     """
-    demand = zone_traffic(CLEANING.valid(read_trips(spark, data_dir)))
+    demand = zone_traffic(valid_trips(spark, data_dir, cleaned_dir))
     profile = build_zone_profile(spark, data_dir, plane=plane)
     zones = repeat_for(profile, "service", SERVICE_NAMES, "string")
     place_counts = ", ".join(f"'{layer}', {name}" for layer, name in LAYER_COUNTS.items())

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from curbflow.functions.projections import CITY_PLANE, LambertConic
 from curbflow.operators.enrich import with_zones
 from curbflow.operators.lookup import look_up
-from curbflow.operators.rules import CLEANING
 from curbflow.operators.zones import zone_traffic
 from curbflow.plans.demand import top_routes
 from curbflow.plans.geography import zone_label_points
-from curbflow.sources.tables import read_trips
+from curbflow.plans.quality import valid_trips
 
 
 def zone_demand_map(
-    spark: SparkSession, data_dir: str, plane: LambertConic = CITY_PLANE
+    spark: SparkSession,
+    data_dir: str,
+    plane: LambertConic = CITY_PLANE,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Each service's clean pickups and drop-offs per zone, with their shares and a map position.
 
     ``net_arrivals`` shows where vehicles pile up or run short. A zone without a shape is listed
     without a position, so that the shares still add up to 1.
     """
-    traffic = zone_traffic(CLEANING.valid(read_trips(spark, data_dir)))
+    traffic = zone_traffic(valid_trips(spark, data_dir, cleaned_dir))
     shares = traffic.selectExpr(
         "*",
         "dropoffs - pickups AS net_arrivals",
@@ -35,10 +37,14 @@ def zone_demand_map(
 
 
 def popular_route_lines(
-    spark: SparkSession, data_dir: str, top: int = 10, plane: LambertConic = CITY_PLANE
+    spark: SparkSession,
+    data_dir: str,
+    top: int = 10,
+    plane: LambertConic = CITY_PLANE,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Each service's busiest routes as lines between zones; a route within one zone is a point."""
-    routes = top_routes(spark, data_dir, top)
+    routes = top_routes(spark, data_dir, top, cleaned_dir)
     return with_zones(routes, _zone_positions(spark, data_dir, plane)).selectExpr(
         "service",
         "route_rank",

@@ -1,4 +1,7 @@
-"""How the four services divide the market, over time and across the city."""
+"""How the four services divide the market, over time and across the city.
+
+The clean trips are those stored in ``cleaned_dir``, or else the raw ones cleaned as they are read.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from curbflow.operators.enrich import with_borough
 from curbflow.operators.lookup import broadcast_if_small
 from curbflow.operators.reshape import repeat_for, stack, with_rank
 from curbflow.operators.rules import CLEANING
-from curbflow.plans.quality import PICKUP_YEAR
+from curbflow.plans.quality import valid_trips
 from curbflow.services import FOR_HIRE, LAST_YEAR, SERVICE_NAMES, SERVICES
 from curbflow.sources import files
 from curbflow.sources.schemas import ZONE_LOOKUP
@@ -34,19 +37,19 @@ _MONTHLY_RIDES = (
 
 
 def monthly_market_share(
-    spark: SparkSession, data_dir: str, clean_for_hire: bool = False
+    spark: SparkSession, data_dir: str, clean_for_hire: bool = False, cleaned_dir: str | None = None
 ) -> DataFrame:
     """Monthly rides of the four services side by side, with each one's percentage of the market.
 
     For-hire trips count uncleaned unless ``clean_for_hire`` is set: their early files hold a
     placeholder for the drop-off, so cleaning would erase real rides.
     """
-    counted = CLEANING.is_valid()
+    cleaned = [service for service in SERVICES if clean_for_hire or service != FOR_HIRE]
+    counted = [valid_trips(spark, data_dir, cleaned_dir, cleaned)]
     if not clean_for_hire:
-        is_for_hire = F.expr(f"service = '{FOR_HIRE.name}'")
-        counted = F.when(is_for_hire, F.isnotnull("pickup_datetime")).otherwise(counted)
+        counted.append(read_trips(spark, data_dir, [FOR_HIRE]).dropna(subset="pickup_datetime"))
     month = period_start("pickup_datetime", "month").alias("ride_date")
-    months = _rides_by_service(read_trips(spark, data_dir).where(counted), month)
+    months = _rides_by_service(stack(counted), month)
     return months.selectExpr(
         "ride_date",
         *(f"{name} AS rides_{tag}" for name, tag in _SHARE_LABELS.items()),
@@ -55,9 +58,11 @@ def monthly_market_share(
     ).orderBy("ride_date")
 
 
-def rides_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def rides_per_period(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each service's clean rides per day, week, month, quarter and year, from one scan."""
-    trips = CLEANING.valid(read_trips(spark, data_dir))
+    trips = valid_trips(spark, data_dir, cleaned_dir)
     days = trips.groupBy("service", F.expr("CAST(pickup_datetime AS DATE) AS day")).count()
     kinds_and_starts = ((F.lit(kind), period_start("day", kind)) for kind in PERIODS)
     starts = F.create_map(*chain.from_iterable(kinds_and_starts))
@@ -68,13 +73,15 @@ def rides_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def market_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_recovery(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Monthly clean rides since 2020 against the same month of 2019 and of the year before.
 
     Every month has a row for every service and for 'all', even without rides.
     """
-    trips = CLEANING.valid(read_trips(spark, data_dir))
-    recent = trips.where(f"pickup_datetime >= TIMESTAMP_NTZ '{PRE_PANDEMIC_YEAR}-01-01 00:00:00'")
+    trips = valid_trips(spark, data_dir, cleaned_dir)
+    recent = trips.where(f"pickup_year >= {PRE_PANDEMIC_YEAR}")
     counts = recent.groupBy("service", F.expr("trunc(pickup_datetime, 'month') AS month")).count()
     first, last = f"make_date({PRE_PANDEMIC_YEAR}, 1, 1)", f"make_date({LAST_YEAR}, 12, 1)"
     calendar = spark.sql(f"SELECT explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS month")
@@ -100,23 +107,27 @@ def market_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def borough_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_market_share(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Each service's clean pickups and percentage per borough and year, 0 where it has none."""
-    trips = CLEANING.valid(read_trips(spark, data_dir))
+    trips = valid_trips(spark, data_dir, cleaned_dir)
     located = with_borough(trips, read_table(spark, data_dir, ZONE_LOOKUP))
-    wide = _rides_by_service(located, F.expr(PICKUP_YEAR), "borough")
+    wide = _rides_by_service(located, "pickup_year", "borough")
     market = ["pickup_year", "borough", "total_rides"]
     rides = wide.unpivot(market, SERVICE_NAMES, "service", "rides")
     return rides.withColumn("market_percent", percent("rides", "total_rides")).drop("total_rides")
 
 
-def underserved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def underserved_zones(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Rank each service's zones by how weakly it is represented there.
 
     ``presence`` is its share of a zone's clean pickups over its share of the whole city's.
     """
     listed = broadcast_if_small(read_table(spark, data_dir, ZONE_LOOKUP).select("locationid"))
-    trips = CLEANING.valid(read_trips(spark, data_dir))
+    trips = valid_trips(spark, data_dir, cleaned_dir)
     zones = _rides_by_service(trips, F.expr("pulocationid AS locationid"))
     citywide = "OVER (PARTITION BY service)"
     city_share = f"sum(trips) {citywide} / sum(total_rides) {citywide}"
@@ -136,18 +147,18 @@ def underserved_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rank(shares, "gap_rank", weakest_first, within=["service"])
 
 
-def airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_trips(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Each service's share, mean distance and mean fare to and from each airport, per year."""
     airports = ", ".join(map(str, AIRPORT_ZONES))
     both_ends = "stack(2, pulocationid, 'from', dolocationid, 'to')"
     legs = (
-        CLEANING.valid(read_trips(spark, data_dir))
+        valid_trips(spark, data_dir, cleaned_dir)
         .where(f"pulocationid IN ({airports}) OR dolocationid IN ({airports})")
         .selectExpr("*", f"{both_ends} AS (airport_id, direction)")
         .where(f"airport_id IN ({airports})")
     )
     market = "airport_id, direction, pickup_year"
-    services = legs.groupBy("airport_id", "direction", F.expr(PICKUP_YEAR), "service").agg(
+    services = legs.groupBy("airport_id", "direction", "pickup_year", "service").agg(
         F.expr("count(*) AS trips"),
         F.expr("avg(trip_distance) AS mean_distance"),
         F.expr("avg(fare_amount) AS mean_fare"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from curbflow.operators.reshape import stack
 from curbflow.operators.rules import CLEANING
 from curbflow.plans.storage import partition_service
 from curbflow.services import HIGH_VOLUME, YELLOW, Service
-from curbflow.sources.by_year import read_by_year
+from curbflow.sources.by_year import read_by_year, read_cleaned
 from curbflow.sources.schemas import (
     COMBINED_FIELDS,
     HIGH_VOLUME_FIELDS,
@@ -36,6 +36,9 @@ from curbflow.sources.workspace import output_folder, scratch_folder
 EXPORT_YEAR = 2021
 PAGE_ROWS = 100_000
 
+# The yellow topic's names for the trips' columns.
+YELLOW_FIELD_NAMES = {"trip_distance": "distance", "fare_amount": "base_fare"}
+
 _PAGE_ORDER = (
     "pickup_datetime",
     "dropoff_datetime",
@@ -46,30 +49,34 @@ _PAGE_ORDER = (
 )
 
 
-def store_combined(yellow: DataFrame, high_volume: DataFrame, year: int, output: str) -> DataFrame:
-    """Merge a year's valid trips from two stored tables into ``combined_trips_<year>``.
+def combine_yellow_high_volume(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = EXPORT_YEAR,
+    cleaned_dir: str | None = None,
+) -> DataFrame:
+    """Merge a year's clean yellow and high-volume trips into one named table in pickup order.
 
-    The table is registered in the catalog, and its files follow one another in pickup order.
+    The table ``combined_trips_<year>`` is registered in the catalog, and its files follow one
+    another in that order. Of the tables in ``cleaned_dir`` only that year's folders are read;
+    without them, all raw files are.
     """
-    columns = [name.lower() for name in COMBINED_FIELDS]
-
-    def valid_trips(trips: DataFrame, service: Service) -> DataFrame:
-        shared = harmonize(with_file_row(trips), service, keep=[FILE_ROW])
-        valid = CLEANING.valid(shared).where(in_year("pickup_datetime", year))
-        return valid.withColumn("source", F.lit(SOURCE_LABELS[service.name]))
 
-    merged = stack([valid_trips(yellow, YELLOW), valid_trips(high_volume, HIGH_VOLUME)])
-    in_order = sort_in_ranges(merged, ["pickup_datetime", FILE_ROW]).selectExpr(*columns)
+    def valid_trips(service: Service) -> DataFrame:
+        if cleaned_dir:
+            trips, is_wanted = read_cleaned(spark, service, cleaned_dir, year), F.lit(True)
+        else:
+            trips = read_table(spark, data_dir, service.table)
+            is_wanted = CLEANING.is_valid() & in_year("pickup_datetime", year)
+        shared = harmonize(with_file_row(trips), service, keep=[FILE_ROW]).where(is_wanted)
+        return shared.withColumn("source", F.lit(SOURCE_LABELS[service.name]))
+
+    merged = stack(map(valid_trips, (YELLOW, HIGH_VOLUME)))
+    in_order = sort_in_ranges(merged, ["pickup_datetime", FILE_ROW])
     name = f"combined_trips_{year}"
-    return store_named(in_order, name, f"{output}/{name}")
-
-
-def combine_yellow_high_volume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = EXPORT_YEAR
-) -> DataFrame:
-    """Merge a year's clean yellow and high-volume trips into one named table in pickup order."""
-    yellow, high_volume = (read_table(spark, data_dir, s.table) for s in (YELLOW, HIGH_VOLUME))
-    return store_combined(yellow, high_volume, year, output_folder(spark, output_dir))
+    path = f"{output_folder(spark, output_dir)}/{name}"
+    return store_named(in_order.select(*map(str.lower, COMBINED_FIELDS)), name, path)
 
 
 def page_sorted_trips(
@@ -78,20 +85,42 @@ def page_sorted_trips(
     output_dir: str | None = None,
     year: int = EXPORT_YEAR,
     page_rows: int = PAGE_ROWS,
+    by_year_table: str | None = None,
+) -> DataFrame:
+    """Sort a year of high-volume trips once, and store it as consecutive pages in ``pages``.
+
+    Of ``by_year_table`` only that year's folder is read; without it, all raw files are.
+    """
+    if by_year_table:
+        trips = read_by_year(spark, HIGH_VOLUME, by_year_table, year)
+    else:
+        trips = read_table(spark, data_dir, HIGH_VOLUME.table)
+        trips = trips.where(in_year("pickup_datetime", year))
+    path = f"{output_folder(spark, output_dir)}/pages"
+    return store_pages(trips, _PAGE_ORDER, _PAGE_ORDER, page_rows, path)
+
+
+def store_pages(
+    scanned: DataFrame, columns: Sequence[str], order: Sequence[str], page_rows: int, path: str
 ) -> DataFrame:
-    """Sort a year of high-volume trips once, and store it as consecutive pages.
+    """Number rows along an order as ``row_no``, and store each page as a folder ``page_no=N``.
 
-    Each page is a folder ``pages/page_no=N``, so fetching one never sorts or scans the others.
-    ``row_no`` gives the order within it.
+    Fetching a page then never sorts or scans the others.
     """
-    raw = with_file_row(read_table(spark, data_dir, HIGH_VOLUME.table))
-    order = [*_PAGE_ORDER, FILE_ROW]
-    trips = raw.where(in_year("pickup_datetime", year)).select(*order)
-    with scratch_folder(spark) as scratch:
-        pages = number_rows(trips, order, scratch).selectExpr(
-            "row_no", f"row_no DIV {page_rows:d} AS page_no", *_PAGE_ORDER
+    rows = with_file_row(scanned).select(*columns, FILE_ROW)
+    with scratch_folder(rows.sparkSession) as scratch:
+        pages = number_rows(rows, [*order, FILE_ROW], scratch).selectExpr(
+            "row_no", f"row_no DIV {page_rows:d} AS page_no", *columns
         )
-        return store(pages, f"{output_folder(spark, output_dir)}/pages", partition_by=["page_no"])
+        return store(pages, path, partition_by=["page_no"])
+
+
+def year_as_fields(
+    spark: SparkSession, service: Service, by_year_table: str, year: int, names: Mapping[str, str]
+) -> DataFrame:
+    """One year of a table by year, with its times and ``names`` renamed as message fields."""
+    times = {service.column(name): name for name in ("pickup_datetime", "dropoff_datetime")}
+    return read_by_year(spark, service, by_year_table, year).withColumnsRenamed(times | names)
 
 
 def publish_trips(trips: DataFrame, fields: Columns, topic: Topic, delivery: str) -> None:
@@ -150,10 +179,9 @@ def publish_yellow_trips(
 
     Only that year's folder of ``by_year_table`` is read. Without one, that table is built first.
     """
-    names = {"trip_distance": "distance", "fare_amount": "base_fare"}
     source = by_year_table or partition_service(spark, YELLOW, data_dir)
     target = topic or f"{output_folder(spark, output_dir)}/topics/yellow"
-    return _export_year(spark, YELLOW, source, year, names, YELLOW_FIELDS, target)
+    return _export_year(spark, YELLOW, source, year, YELLOW_FIELD_NAMES, YELLOW_FIELDS, target)
 
 
 def publish_high_volume_trips(
@@ -187,9 +215,7 @@ def _export_year(
     fields: Columns,
     topic: str,
 ) -> DataFrame:
-    times = {service.column(name): name for name in ("pickup_datetime", "dropoff_datetime")}
-    stored = read_by_year(spark, service, by_year_table, year)
-    trips = stored.withColumnsRenamed(times | field_names)
+    trips = year_as_fields(spark, service, by_year_table, year, field_names)
     target = open_topic(topic)
     publish_trips(trips, fields, target, f"{service.name}-{year}")
     return read_published(spark, target, fields)

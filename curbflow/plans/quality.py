@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,12 @@ from curbflow.operators.reshape import stack
 from curbflow.operators.rules import AUDIT, CLEANING, RuleSet
 from curbflow.services import FOR_HIRE, GREEN, HIGH_VOLUME, SERVICES, YELLOW, Service
 from curbflow.session import run_together
+from curbflow.sources.by_year import cleaned_columns, read_cleaned, store_in_years
 from curbflow.sources.tables import check_stored_columns, read_table, read_trips, store
 from curbflow.sources.workspace import output_folder
 
 PICKUP_YEAR = "year(pickup_datetime) AS pickup_year"
-
-# Raw columns that the cleaned tables leave out, besides the name of the monthly file.
-_NOT_CLEANED = {"yellow": ("tip_amount", "airport_fee")}
+CLEANED_FOLDER = "cleaned"
 
 
 def harmonize_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,18 +27,40 @@ def harmonize_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_table(raw: DataFrame, service: Service, rules: RuleSet = CLEANING) -> DataFrame:
     """A service's valid trips under its own column names, with ``pickup_year``."""
-    left_out = ("file_month", *_NOT_CLEANED.get(service.name, ()))
-    columns = [name for name in service.table.columns if name not in left_out]
-    valid = rules.valid(harmonize(raw, service, keep=columns))
-    return with_whole_numbers(valid.selectExpr(*columns, PICKUP_YEAR), service)
+    valid = rules.valid(harmonize(raw, service, keep=raw.columns)).selectExpr("*", PICKUP_YEAR)
+    return with_whole_numbers(valid.select("file_month", *cleaned_columns(service)), service)
 
 
 def clean_service(
     spark: SparkSession, service: Service, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a service's valid trips in ``cleaned/<service>`` and return them read back."""
+    """Store a service's valid trips by year in ``cleaned/<service>``; return them read back."""
     cleaned = cleaned_table(read_table(spark, data_dir, service.table), service)
-    return store(cleaned, f"{output_folder(spark, output_dir)}/cleaned/{service.name}")
+    path = f"{output_folder(spark, output_dir)}/{CLEANED_FOLDER}/{service.name}"
+    return store_in_years(cleaned, "pickup_year", path)
+
+
+def valid_trips(
+    spark: SparkSession,
+    raw_dir: str,
+    cleaned_dir: str | None = None,
+    services: Sequence[Service] = SERVICES,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The clean trips with the shared columns, ``pickup_year`` and the own columns in ``keep``.
+
+    They come from the stored tables in ``cleaned_dir``, where a filter on ``pickup_year`` skips
+    the other years' files. Without that folder, the raw trips are cleaned as they are read.
+    """
+
+    def of_service(service: Service) -> DataFrame:
+        if cleaned_dir:
+            stored = read_cleaned(spark, service, cleaned_dir)
+            return harmonize(stored, service, [*keep, "pickup_year"])
+        raw = harmonize(read_table(spark, raw_dir, service.table), service, keep)
+        return CLEANING.valid(raw).selectExpr("*", PICKUP_YEAR)
+
+    return stack(map(of_service, services))
 
 
 def clean_yellow_trips(

@@ -17,11 +17,11 @@ from curbflow.sources.drifting import read_drifting
 from curbflow.sources.files import data_files
 from curbflow.sources.maintenance import TARGET_FILE_BYTES, compact_files, convert_new_files
 from curbflow.sources.tables import read_table, read_trips, store
-from curbflow.sources.workspace import output_folder
+from curbflow.sources.workspace import output_folder, write_anew
 
 
 def _store_orc(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.orc(path)
+    write_anew(rows.sparkSession, path, rows.write.orc)
     return rows.sparkSession.read.schema(rows.schema).orc(path)
 
 
@@ -49,7 +49,7 @@ def partition_trips_by_year(
     """Rewrite every service's monthly files as a table partitioned by pickup year.
 
     No row is lost: impossible years and null pickups get folders too. Returns what each stored
-    year holds. A rerun replaces the tables with new versions.
+    year holds. A rerun replaces the tables.
     """
     output = output_folder(spark, output_dir)
 

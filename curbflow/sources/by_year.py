@@ -1,57 +1,78 @@
-"""Trip tables stored in ``year=YYYY`` folders by pickup year.
+"""Trip tables stored in a folder per pickup year: the raw trips, and the cleaned ones.
 
-Each run writes a new ``version=N`` of the table, which replaces the one before for all readers as
-soon as it is complete. A run that fails halfway therefore leaves the table as it was.
+Spark skips no row groups for a filter on a wall-clock time, so these folders are what lets a job
+read a single year.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.operators.harmonize import with_whole_numbers
 from curbflow.services import Service
-from curbflow.sources import files
 from curbflow.sources.schemas import Columns, ddl
-from curbflow.sources.versioned import list_versions, version_path
+from curbflow.sources.tables import store
+from curbflow.sources.workspace import is_complete
 
-# Raw columns that the yearly tables leave out, besides the name of the monthly file.
-_LEFT_OUT = {"yellow": ("tip_amount", "airport_fee"), "high_volume": ("trip_time",)}
+# Raw columns that the two kinds of table leave out, besides the name of the monthly file.
+_NOT_BY_YEAR = {"yellow": ("tip_amount", "airport_fee"), "high_volume": ("trip_time",)}
+_NOT_CLEANED = {"yellow": ("tip_amount", "airport_fee")}
 
 
 def stored_columns(service: Service) -> Columns:
-    """The columns of a service's yearly table."""
-    left_out = ("file_month", *_LEFT_OUT.get(service.name, ()))
-    kept = {name: kind for name, kind in service.table.columns.items() if name not in left_out}
-    return kept | dict.fromkeys(service.whole_numbers, "bigint") | {"year": "int"}
+    """The columns of a service's raw table by year."""
+    return _kept_columns(service, _NOT_BY_YEAR.get(service.name, ())) | {"year": "int"}
+
+
+def cleaned_columns(service: Service) -> Columns:
+    """The columns of a service's cleaned table."""
+    return _kept_columns(service, _NOT_CLEANED.get(service.name, ())) | {"pickup_year": "int"}
 
 
 def write_by_year(raw: DataFrame, service: Service, path: str) -> None:
-    """Store every raw trip under its pickup year, in place of an earlier run's table.
+    """Store every raw trip in its ``year=YYYY`` folder, in place of an earlier run's table."""
+    dated = with_whole_numbers(raw, service).withColumn("year", F.year(service.pickup))
+    store_in_years(dated.select("file_month", *stored_columns(service)), "year", path)
+
+
+def store_in_years(trips: DataFrame, year: str, path: str) -> DataFrame:
+    """Store trips, less their ``file_month``, partitioned by the column ``year``.
 
     Monthly files are already grouped by year but for a few stray rows, so most rows are written
     by the task that reads them. Only the strays are shuffled, to keep each task from leaving a
     tiny file in every year. That costs a second scan and saves shuffling the table.
     """
-    dated = with_whole_numbers(raw, service).withColumn("year", F.year(service.pickup))
-    in_own_year = F.expr("year <=> try_cast(left(file_month, 4) AS INT)")
-    rows = dated.where(in_own_year).union(dated.where(~in_own_year).hint("rebalance", "year"))
-    writer = rows.selectExpr(*stored_columns(service)).write.partitionBy("year")
-    writer.parquet(version_path(raw.sparkSession, path))
+    in_own_year = F.expr(f"{year} <=> try_cast(left(file_month, 4) AS INT)")
+    rows = trips.where(in_own_year).union(trips.where(~in_own_year).hint("rebalance", year))
+    return store(rows.drop("file_month"), path, partition_by=[year])
 
 
 def read_by_year(
     spark: SparkSession, service: Service, path: str, year: int | None = None
 ) -> DataFrame:
-    """A service's yearly table; with ``year``, only that folder is scanned."""
-    stored = spark.read.schema(ddl(stored_columns(service))).parquet(current_version(spark, path))
+    """A service's raw table by year; with ``year``, only that folder is scanned."""
+    stored = _read_complete(spark, path, stored_columns(service))
     return stored if year is None else stored.where(f"year = {year:d}")
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """The folder of the table's newest version that was written to the end."""
-    for number in reversed(list_versions(spark, path)):
-        folder = version_path(spark, path, number)
-        if files.exists(spark, f"{folder}/_SUCCESS"):
-            return folder
-    raise FileNotFoundError(f"{path} holds no complete table of trips by year")
+def read_cleaned(
+    spark: SparkSession, service: Service, cleaned_dir: str, year: int | None = None
+) -> DataFrame:
+    """A service's table in the folder of cleaned ones; with ``year``, only that is scanned."""
+    stored = _read_complete(spark, f"{cleaned_dir}/{service.name}", cleaned_columns(service))
+    return stored if year is None else stored.where(f"pickup_year = {year:d}")
+
+
+def _kept_columns(service: Service, left_out: Iterable[str]) -> Columns:
+    dropped = {"file_month", *left_out}
+    kept = {name: kind for name, kind in service.table.columns.items() if name not in dropped}
+    return kept | dict.fromkeys(service.whole_numbers, "bigint")
+
+
+def _read_complete(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} holds no complete table of trips by year")
+    return spark.read.schema(ddl(columns)).parquet(path)

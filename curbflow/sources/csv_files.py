@@ -6,11 +6,14 @@ The dialect is RFC 4180 with Unix line ends. Null is an empty field and empty te
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from curbflow.sources.workspace import write_anew
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -30,7 +33,7 @@ def write_csv(
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     **options: str | bool | None,
 ) -> DataFrame:
@@ -43,12 +46,11 @@ def read_csv(
     # With a null marker that no field equals, Spark reads only unquoted empty fields as null.
     defaults = _DIALECT | {"multiLine": "true", "nullValue": uuid4().hex, "mode": "FAILFAST"}
     chosen = {name: value for name, value in (defaults | options).items() if value is not None}
-    reader = spark.read.options(**chosen)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return spark.read.option("inferSchema", schema is None).options(**chosen).csv(path, schema)
 
 
 def store_csv(rows: DataFrame, path: str, compression: str = "none") -> DataFrame:
-    """Write rows as CSV with headers and return them read back with their own types."""
-    write_csv(rows, path, compression=compression)
+    """Write rows as CSV, in place of an earlier run's, and return them read back and typed."""
+    write_anew(rows.sparkSession, path, partial(write_csv, rows, compression=compression))
     has_text = any(kind == "string" for _, kind in rows.dtypes)
     return read_csv(rows.sparkSession, path, rows.schema, multiLine=has_text)

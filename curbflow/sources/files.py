@@ -32,10 +32,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)]
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file unless there is one."""
+    system, path = hadoop_path(spark, location)
+    system.createNewFile(path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a name that is not taken yet."""
-    system, path = hadoop_path(spark, source)
-    if not system.rename(path, hadoop_path(spark, target)[1]):
+    """Give a file or folder a name that is not taken yet, making its new parent if need be."""
+    (system, path), (_, destination) = hadoop_path(spark, source), hadoop_path(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(path, destination):
         raise OSError(f"could not rename {source} to {target}")
 
 

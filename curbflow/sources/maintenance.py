@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.session import session_settings
 from curbflow.sources.csv_files import WRITE_OPTIONS, read_csv
 from curbflow.sources.files import data_files
 from curbflow.sources.schemas import Columns, ddl
-from curbflow.sources.tables import follow_files, store
+from curbflow.sources.tables import follow_files
+from curbflow.sources.workspace import scratch_folder, write_anew
 
 TARGET_FILE_BYTES = 200 * 1000 * 1000
 
+Writer = Callable[[DataFrame, str], object]
+
+_SAMPLE_ROWS = 200_000
+_FILES_PER_TASK = 5
+
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write a new folder of Parquet files."""
+    rows.write.parquet(folder)
+
 
 def compact_files(
     spark: SparkSession,
@@ -23,33 +35,34 @@ def compact_files(
     columns: Columns,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite the rows of ``source`` unchanged into new files of about ``target_bytes``.
-
-    Small files are packed side by side into tasks of that size, without a shuffle. Only if some
-    file is too large, which one row group may be all by itself, are the rows dealt out anew.
-    """
-    total, largest = data_files(spark, source).agg(F.sum("length"), F.max("length")).first()
+    """Rewrite the rows of ``source`` unchanged into new files of about ``target_bytes``."""
     rows = spark.read.schema(ddl(columns)).parquet(source, recursiveFileLookup=True)
-    if largest and largest > 1.5 * target_bytes:
-        rows = rows.repartition(math.ceil(total / target_bytes))
-    packing = {
-        "spark.sql.files.maxPartitionBytes": target_bytes,
-        "spark.sql.files.openCostInBytes": 1,
-        "spark.sql.files.minPartitionNum": 1,
-    }
-    with session_settings(spark, packing):
-        return store(rows, target)
+    write_evenly(rows, target, target_bytes)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
-def store_evenly(rows: DataFrame, path: str, target_bytes: int, growth: float) -> DataFrame:
-    """Store rows that derive one by one from a scan in files of about ``target_bytes``.
+def write_evenly(
+    rows: DataFrame, path: str, target_bytes: int, write: Writer = write_parquet
+) -> None:
+    """Write rows that derive one by one from a scan in files of about ``target_bytes``.
 
-    The scan is cut into splits of that size over ``growth``, the bytes written per byte read, so
-    no shuffle is needed. A table too small to give every core such a split makes smaller files.
+    Nothing is shuffled. Small input files are packed side by side until a task has several files'
+    worth, and the task starts a new file after as many rows as a trial has shown to fit, however
+    large the row groups that it reads. Only each task's last file is shorter.
     """
-    splits = {"spark.sql.files.maxPartitionBytes": math.ceil(target_bytes / growth)}
-    with session_settings(rows.sparkSession, splits):
-        return store(rows, path)
+    spark = rows.sparkSession
+    rows_per_file = _rows_that_fit(rows, _SAMPLE_ROWS, target_bytes, write)
+    if rows_per_file < _SAMPLE_ROWS:
+        # Short files compress less well.
+        rows_per_file = _rows_that_fit(rows, rows_per_file, target_bytes, write)
+    sizing = {
+        "spark.sql.files.maxRecordsPerFile": rows_per_file,
+        "spark.sql.files.maxPartitionBytes": _FILES_PER_TASK * target_bytes,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    with session_settings(spark, sizing):
+        write_anew(spark, path, partial(write, rows))
 
 
 def convert_new_files(
@@ -72,3 +85,11 @@ def convert_new_files(
     copy = read_csv(spark, f"{target}/files", ddl(columns))
     has_runs = "converted_in_run" in copy.columns
     return copy if has_runs else copy.withColumn("converted_in_run", F.lit(run))
+
+
+def _rows_that_fit(rows: DataFrame, trial_rows: int, target_bytes: int, write: Writer) -> int:
+    spark, written = rows.sparkSession, Observation()
+    with scratch_folder(spark) as trial:
+        write(rows.coalesce(1).limit(trial_rows).observe(written, F.expr("count(*) AS n")), trial)
+        size = data_files(spark, trial).agg(F.sum("length")).first()[0]
+    return max(1, written.get["n"] * target_bytes // size)

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.operators.ordering import sort_in_ranges
-from curbflow.sources import files
 from curbflow.sources.csv_files import read_csv, write_csv
 from curbflow.sources.schemas import Columns, ddl
 from curbflow.sources.tables import no_rows
 from curbflow.sources.text_files import read_numbered_lines
-from curbflow.sources.workspace import write_once
+from curbflow.sources.workspace import complete_folders, write_once
 
 _WRITERS = 8
 
@@ -37,9 +36,10 @@ class SnapshotFiles:
     def read(self) -> DataFrame:
         """All snapshots, each with the ``step`` that wrote it."""
         schema = ddl({"step": "bigint", **self.columns})
-        if not files.exists(self.spark, self.folder):
+        steps = complete_folders(self.spark, self.folder, "step=")
+        if not steps:
             return no_rows(self.spark, schema)
-        stored = read_csv(self.spark, self.folder, schema)
+        stored = read_csv(self.spark, steps, schema, basePath=self.folder)
         key = _from_folder_name(self.key).cast(self.columns[self.key])
         return stored.withColumn(self.key, key).selectExpr("step", *self.columns)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from curbflow.operators.reshape import stack
 from curbflow.services import SERVICES, Service
 from curbflow.sources import files
 from curbflow.sources.schemas import Columns, Table, ddl, require_columns
-from curbflow.sources.workspace import application_folder
+from curbflow.sources.workspace import application_folder, write_anew
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -36,11 +37,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(row))).limit(0)
 
 
-def read_if_present(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files at or below a folder; no rows if nothing has been written there yet."""
-    if not files.exists(spark, folder):
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The Parquet files at or below the given paths, of which there may be none."""
+    if not paths:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def follow_files(spark: SparkSession, location: str, columns: Columns, **options: str) -> DataFrame:
@@ -57,8 +58,9 @@ def check_stored_columns(spark: SparkSession, data_dir: str, table: Table) -> No
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it read back. An existing folder is refused."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    """Write a Parquet table, in place of an earlier run's, and return it read back."""
+    write = partial(rows.write.parquet, partitionBy=list(partition_by) or None)
+    write_anew(rows.sparkSession, path, write)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

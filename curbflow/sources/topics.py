@@ -6,18 +6,23 @@ order is carried by the publisher's sequence number, which consumers receive as
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from urllib.parse import parse_qsl
+import math
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from urllib.parse import parse_qsl, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import as_wall_clock
+from curbflow.sources import files
 from curbflow.sources.schemas import ENVELOPE, ddl
-from curbflow.sources.tables import follow_files, read_if_present
-from curbflow.sources.workspace import write_once
+from curbflow.sources.tables import follow_files, read_folders
+from curbflow.sources.workspace import is_complete, write_once
 
+_DELIVERY = "delivery-"
+_BATCH_LIMITS = ("maxfilespertrigger", "maxbytespertrigger")
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 1024
 
@@ -31,18 +36,49 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the earliest on, as a stream."""
+        if unfinished := self._unfinished(spark):
+            raise RuntimeError(f"{self.path}/{unfinished[0]} has not been published to the end")
         return follow_files(spark, self.path, ENVELOPE, **self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""
-        return read_if_present(spark, self.path, ddl(ENVELOPE))
+        present = [self.path] if files.exists(spark, self.path) else []
+        messages = read_folders(spark, present, ddl(ENVELOPE))
+        for name in self._unfinished(spark):
+            messages = messages.where(~F.col("_metadata.file_path").contains(f"/{name}/"))
+        return messages
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """An unlimited stream of each ``msg_offset``, with its file as ``part`` and ``size``."""
+        options = {k: v for k, v in self.options.items() if k.lower() not in _BATCH_LIMITS}
+        return (
+            replace(self, options=options)
+            .stream(spark)
+            .selectExpr("msg_offset", "_metadata.file_path AS part", "_metadata.file_size AS size")
+        )
+
+    def messages_in(self, arrivals: DataFrame, parts: Sequence[str]) -> DataFrame:
+        """The messages of some parts of a micro-batch of :meth:`arrivals`."""
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(part)) for part in parts]
+        return read_folders(arrivals.sparkSession, paths, ddl(ENVELOPE))
+
+    def batch_limits(self) -> tuple[float, ...]:
+        """The most files and the most bytes that a consumer is to take at once."""
+        given = {name.lower(): value for name, value in self.options.items()}
+        return tuple(float(given.get(name, math.inf)) for name in _BATCH_LIMITS)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Add rows of ``seq`` and ``payload``, all at once. A repeated ``delivery`` is ignored."""
         stamped = messages.selectExpr(
             "bigint(seq) AS msg_offset", "localtimestamp() AS received_at", "payload"
         )
-        write_once(messages.sparkSession, f"{self.path}/{delivery}", stamped.write.parquet)
+        folder = f"{self.path}/{_DELIVERY}{delivery}"
+        write_once(messages.sparkSession, folder, stamped.write.parquet)
+
+    def _unfinished(self, spark: SparkSession) -> list[str]:
+        """Deliveries that were begun but not completed, as happens only on object stores."""
+        names = (name for name in files.child_names(spark, self.path) if name.startswith(_DELIVERY))
+        return [name for name in names if not is_complete(spark, f"{self.path}/{name}")]
 
 
 @dataclass(frozen=True)
@@ -61,6 +97,18 @@ class KafkaTopic:
         """The messages published so far, as a table."""
         return from_kafka(spark.read.load(format="kafka", **self.reader_options()))
 
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The stream, with each micro-batch as one ``part``."""
+        return self.stream(spark).selectExpr("*", "'' AS part", "0 AS size")
+
+    def messages_in(self, arrivals: DataFrame, parts: Sequence[str]) -> DataFrame:
+        """The messages of a micro-batch of :meth:`arrivals`."""
+        return arrivals.select(*ENVELOPE)
+
+    def batch_limits(self) -> tuple[float, ...]:
+        """None, since the connector itself cuts micro-batches by offset."""
+        return math.inf, math.inf
+
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Add rows of ``seq`` and ``payload``. ``delivery`` only labels the records."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
@@ -105,8 +153,11 @@ def to_kafka(messages: DataFrame, delivery: str) -> DataFrame:
 def from_kafka(records: DataFrame) -> DataFrame:
     """Messages from Kafka records. Other publishers' are ordered by offset, then partition."""
     sent = "try_cast(string(get(filter(headers, header -> header.key = 'seq'), 0).value) AS BIGINT)"
+    position = f"""IF(partition < {_MAX_KAFKA_PARTITIONS},
+        offset * {_MAX_KAFKA_PARTITIONS} + partition,
+        raise_error('over {_MAX_KAFKA_PARTITIONS} partitions need a seq header on every record'))"""
     return records.select(
-        F.expr(f"nvl({sent}, offset * {_MAX_KAFKA_PARTITIONS} + partition) AS msg_offset"),
+        F.expr(f"nvl({sent}, {position}) AS msg_offset"),
         as_wall_clock("timestamp").alias("received_at"),
         F.expr("string(value) AS payload"),
     )

@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.session import cached, run_together
 from curbflow.sources import files
-from curbflow.sources.tables import no_rows, read_if_present
-from curbflow.sources.workspace import write_once
+from curbflow.sources.tables import read_folders
+from curbflow.sources.workspace import complete_folders, is_complete, staging_folder, write_once
 
 _PREFIX = "version="
 
 
-def list_versions(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of a table's version folders, oldest first."""
-    names = files.child_names(spark, folder)
-    return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-
-
-def version_path(spark: SparkSession, folder: str, version: int | None = None) -> str:
-    """The folder of a version of a table, by default of the next."""
-    number = max(list_versions(spark, folder), default=-1) + 1 if version is None else version
-    return f"{folder}/{_PREFIX}{number}"
-
-
 class VersionedTable:
     """A table whose every update is a complete new folder, ``version=N``.
 
@@ -46,31 +37,88 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        return list_versions(self._spark, self._folder)
+        return [n for n in self._numbers() if is_complete(self._spark, self._path(n))]
+
+    def newest(self, before: int | None = None) -> list[str]:
+        """The folder of the newest version, or of the newest below ``before``, if there is one."""
+        for number in reversed(self._numbers()):
+            if (before is None or number < before) and is_complete(self._spark, self._path(number)):
+                return [self._path(number)]
+        return []
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest below ``before``; no rows if there is none."""
-        eligible = [number for number in self.versions() if before is None or number < before]
-        if not eligible:
-            return no_rows(self._spark, self._schema)
-        return self._scan(version_path(self._spark, self._folder, eligible[-1]))
+        """The rows of :meth:`newest`."""
+        return read_folders(self._spark, self.newest(before), self._schema)
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store a version, by default the next, and return it. An existing one is left as it is."""
-        path = version_path(self._spark, self._folder, version)
-        if write_once(self._spark, path, rows.write.parquet):
-            self._written.append(path)
+        version = max(self._numbers(), default=-1) + 1 if version is None else version
+        self.fill(version, rows.write.parquet)
+        return read_folders(self._spark, [self._path(version)], self._schema)
+
+    def fill(self, version: int, write: Callable[[str], object]) -> None:
+        """Like :meth:`write`, with a function that makes the version's folder."""
+        if write_once(self._spark, self._path(version), write):
+            self._written.append(self._path(version))
         while len(self._written) > self._keep:
             system, outdated = files.hadoop_path(self._spark, self._written.pop(0))
             system.delete(outdated, True)
-        return self._scan(path)
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
-        """Store the earlier rows with ``updates`` inserted, or put in place of those keys' rows."""
-        return self.write(replace_rows(self.read(before=version), updates, keys), version)
+    def _numbers(self) -> list[int]:
+        names = files.child_names(self._spark, self._folder)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{_PREFIX}{version}"
+
+
+class DailyTable:
+    """A :class:`VersionedTable` for each calendar day of the column ``time``, in ``day=D``.
+
+    An update rewrites only the days that it touches, so its cost does not grow with the history.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, time: str):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._day = F.expr(f"string(date({time})) AS day")
+        self._tables: dict[str, VersionedTable] = {}
+
+    def days(self) -> list[str]:
+        """The days with rows, oldest first."""
+        names = files.child_names(self._spark, self._folder)
+        return sorted(name.removeprefix("day=") for name in names if name.startswith("day="))
+
+    def read(self, days: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some days or of all, as they are now or were below version ``before``."""
+        chosen = self.days() if days is None else days
+        folders = [folder for day in chosen for folder in self._table(day).newest(before)]
+        return read_folders(self._spark, folders, self._schema)
+
+    def update(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int
+    ) -> list[str]:
+        """Store what ``combine`` makes of the earlier rows of their days and ``rows``.
+
+        Returns those days.
+        """
+
+        def adopt(day: str) -> None:
+            move_to = partial(files.rename, self._spark, f"{staged}/day={day}")
+            self._table(day).fill(version, move_to)
+
+        with cached(rows), staging_folder(self._spark, self._folder) as staged:
+            days = [day for (day,) in rows.select(self._day).distinct().collect()]
+            if days:
+                combined = combine(self.read(days, before=version), rows).select("*", self._day)
+                combined.hint("rebalance", "day").write.parquet(staged, partitionBy="day")
+                run_together(self._spark, adopt, days)
+        return days
 
-    def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(path)
+    def _table(self, day: str) -> VersionedTable:
+        table = VersionedTable(self._spark, f"{self._folder}/day={day}", self._schema, keep=3)
+        return self._tables.setdefault(day, table)
 
 
 @dataclass(frozen=True)
@@ -89,7 +137,8 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """The rows of all complete steps."""
-        return read_if_present(self.spark, self.folder, self.schema)
+        steps = complete_folders(self.spark, self.folder, "step-")
+        return read_folders(self.spark, steps, self.schema)
 
 
 def replace_rows(earlier: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Intermediate data goes below ``spark.checkpoint.dir``: storage that every executor can reach and
 that outlives the loss of any of them.
+
+Only what the running application made itself is ever deleted. Output of an earlier run that has to
+make way is kept in a ``_replaced`` folder next to it, which Spark's readers skip.
 """
 
 from __future__ import annotations
@@ -15,6 +18,11 @@ from pyspark.sql import SparkSession
 
 from curbflow.sources import files
 
+COMPLETE = "_SUCCESS"
+
+# File systems on which renaming a folder copies it, file by file.
+OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -49,21 +57,82 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
 
 
-def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
-    """Make the folder ``path`` appear complete or not at all, and never change it afterwards.
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was written to the end."""
+    return files.exists(spark, f"{folder}/{COMPLETE}")
+
+
+def complete_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """The folders in ``parent`` that have names starting so and were written to the end."""
+    named = (f"{parent}/{n}" for n in files.child_names(spark, parent) if n.startswith(prefix))
+    return sorted(folder for folder in named if is_complete(spark, folder))
+
 
-    ``write`` fills a hidden sibling, which is then renamed. If an earlier attempt got that far,
-    the new copy is dropped. It is written all the same, because a stateful stream commits its
-    state only when its micro-batch is consumed. Returns whether this call made the folder.
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
+    """Make the folder ``path``, and never change it once it :func:`is_complete`.
+
+    Where renames are atomic, ``write`` fills a hidden sibling, so the folder appears all at once.
+    On an object store it writes in place, and only the marker tells that it has finished.
+
+    If an earlier attempt completed the folder, the new copy is dropped. It is written all the same,
+    because a stateful stream commits its state only when its micro-batch is consumed. Returns
+    whether this call made the folder.
     """
-    with _own_folder(spark, path.rpartition("/")[0], "_pending") as pending:
-        write(pending)
-        if files.exists(spark, path):
+    with staging_folder(spark, _parent(path)) as pending:
+        if is_complete(spark, path):
+            write(pending)
             return False
-        files.rename(spark, pending, path)
+        set_aside(spark, path)
+        if files.absolute(spark, path).partition(":")[0] in OBJECT_STORES:
+            _fill(spark, path, write)
+        else:
+            _fill(spark, pending, write)
+            files.rename(spark, pending, path)
         return True
 
 
+def write_anew(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Make the folder ``path``, in place of what an earlier run left there.
+
+    A complete table stays until its successor is complete too. A folder with files that Spark did
+    not write is refused.
+    """
+    names = files.child_names(spark, path)
+    if not all(name.startswith(("part-", "_", ".")) or "=" in name for name in names):
+        raise FileExistsError(f"{path} exists, and is not the output of an earlier run")
+    if COMPLETE not in names:
+        set_aside(spark, path)
+        _fill(spark, path, write)
+        return
+    with staging_folder(spark, _parent(path)) as pending:
+        _fill(spark, pending, write)
+        set_aside(spark, path)
+        files.rename(spark, pending, path)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Move a folder, if there is one, into the ``_replaced`` folder next to it."""
+    if files.exists(spark, path):
+        parent, _, name = files.absolute(spark, path).rpartition("/")
+        files.rename(spark, path, _new_name(f"{parent}/_replaced", name))
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A hidden folder in ``parent``, for output that the block goes on to move into place."""
+    with _own_folder(spark, parent, "_pending") as folder:
+        yield folder
+
+
+def _fill(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
+    write(folder)
+    files.touch(spark, f"{folder}/{COMPLETE}")
+
+
+def _parent(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[0] or "."
+
+
 def _new_name(parent: str, prefix: str) -> str:
     return f"{parent}/{prefix}-{uuid4().hex}"
 

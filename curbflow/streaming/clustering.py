@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.operators.kmeans import CLUSTERS
 from curbflow.operators.messages import json_payload
@@ -17,7 +16,8 @@ from curbflow.session import cached
 from curbflow.sources.schemas import YELLOW_MESSAGES, ddl
 from curbflow.sources.topics import open_topic
 from curbflow.sources.workspace import scratch_folder
-from curbflow.streaming.job import StreamJob, await_all
+from curbflow.streaming.job import StreamJob
+from curbflow.streaming.ordered import consume_in_order
 
 BATCH_RIDES = 2000
 
@@ -115,10 +115,6 @@ class OnlineClustering:
         self._model = job.table("model", ddl(_MODELS))
         self._history = job.log("history", ddl(_MODELS))
 
-    def start(self, rides: DataFrame) -> StreamingQuery:
-        """Start consuming rides of the yellow topic."""
-        return self._job.start_batches(rides, self._advance)
-
     def history(self) -> DataFrame:
         """Each centroid and its weight after every batch so far."""
         models = self._history.read()
@@ -126,7 +122,8 @@ class OnlineClustering:
             "batch_no", "cluster_no", "last_pickup", "centroid", "weights[cluster_no] AS weight"
         )
 
-    def _advance(self, rides: DataFrame, step: int) -> None:
+    def advance(self, rides: DataFrame, step: int) -> None:
+        """Take in the next rides of the yellow topic."""
         batches, numbers = self._batches.advance(rides, step)
         latest = self._model.read(before=step)
         for done in range(0, len(numbers), _BATCHES_AT_ONCE):
@@ -139,7 +136,8 @@ class OnlineClustering:
             start = seed_model(batches.where("batch_no = 0").first().vectors, self._clusters)
         else:
             start = Model(*map(np.array, latest.select("centroids", "weights").first()))
-        models = self._history.append(fit_in_order(batches, numbers, start), numbers.start)
+        with fit_in_order(batches, numbers, start) as fitted:
+            models = self._history.append(fitted, numbers.start)
         fields = models.selectExpr("batch_no AS seq", "last_pickup AS timestamp", "centroids")
         messages = fields.withColumn("payload", json_payload(CENTROID_FIELDS))
         self._topic.publish(messages, self._job.delivery(numbers.start))
@@ -156,9 +154,9 @@ def stream_feature_batches(
 ) -> DataFrame:
     """Turn the ride stream into numbered batches of feature vectors; return an outline of each."""
     job = StreamJob(spark, output_dir, "feature_batches", live)
-    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
+    source = topic or YELLOW_MESSAGES.path(data_dir)
     batches = FeatureBatches(job, batch_rides)
-    await_all(job.start_batches(rides, batches.advance))
+    consume_in_order(job, source, lambda messages, n: batches.advance(yellow_rides(messages), n))
     return batches.read().selectExpr(
         "batch_no",
         "size AS vectors",
@@ -182,7 +180,7 @@ def stream_kmeans_centroids(
 ) -> DataFrame:
     """Cluster rides online by distance, fare and party size; return the model after each batch."""
     job = StreamJob(spark, output_dir, "online_clustering", live)
-    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
+    source = topic or YELLOW_MESSAGES.path(data_dir)
     clustering = OnlineClustering(job, centroids_topic, clusters, batch_rides)
-    await_all(clustering.start(rides))
+    consume_in_order(job, source, lambda messages, n: clustering.advance(yellow_rides(messages), n))
     return clustering.history()

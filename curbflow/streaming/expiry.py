@@ -23,7 +23,8 @@ from curbflow.operators.rides import (
 )
 from curbflow.session import cached
 from curbflow.sources.schemas import YELLOW_MESSAGES, ddl
-from curbflow.streaming.job import StreamJob, await_all, latest_time
+from curbflow.streaming.job import StreamJob, latest_time
+from curbflow.streaming.ordered import consume_in_order
 
 # Offsets are unique, so a piece of this many offsets holds at most this many rides.
 _PIECE_OFFSETS = 2**20
@@ -116,7 +117,7 @@ def stream_window_expiry(
 ) -> DataFrame:
     """Keep five-minute statistics per watched zone, and count the rides that come too late."""
     job = StreamJob(spark, output_dir, "window_expiry", live)
-    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
+    source = topic or YELLOW_MESSAGES.path(data_dir)
     windows = ExpiringWindows(job, expiry_seconds)
-    await_all(job.start_batches(rides, windows.advance))
+    consume_in_order(job, source, lambda messages, n: windows.advance(yellow_rides(messages), n))
     return windows.read()

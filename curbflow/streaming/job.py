@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from curbflow.operators.reshape import stack
 from curbflow.session import session_settings
 from curbflow.sources import files
 from curbflow.sources.topics import open_topic
-from curbflow.sources.versioned import AppendOnlyTable, VersionedTable
+from curbflow.sources.versioned import AppendOnlyTable, DailyTable, VersionedTable, replace_rows
 from curbflow.sources.workspace import output_folder
 
 REFRESH_SECONDS = 30
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 BatchHandler = Callable[[DataFrame, int], object]
 """Takes a micro-batch and its number. After a failure it is called again with the same two."""
 
@@ -41,7 +45,7 @@ class StreamJob:
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
         self._checkpoint = f"{self.folder}/checkpoint"
-        self._live = live
+        self.live = live
         self._trigger = {"processingTime": f"{seconds} seconds"} if live else {"availableNow": True}
 
     def messages(self, location: str) -> DataFrame:
@@ -52,6 +56,10 @@ class StreamJob:
         """A table of this job that gets one version per micro-batch."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema)
 
+    def daily_table(self, name: str, schema: StructType | str, time: str) -> DailyTable:
+        """A table of this job in which each micro-batch rewrites the days that it changes."""
+        return DailyTable(self.spark, f"{self.folder}/{name}", schema, time)
+
     def log(self, name: str, schema: StructType | str) -> AppendOnlyTable:
         """A table of this job to which each micro-batch adds its rows once."""
         return AppendOnlyTable(self.spark, f"{self.folder}/{name}", schema)
@@ -77,12 +85,15 @@ class StreamJob:
 
         Rides are aggregated before the shuffle, so the state is small, while every partition of it
         costs a file per micro-batch. It therefore gets no more partitions than there are cores.
+        It is kept off the heap, and a micro-batch uploads only its changes to it.
         """
         configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         cores = self.spark.sparkContext.defaultParallelism
         settings = {
             "spark.sql.shuffle.partitions": min(configured, cores),
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
         with session_settings(self.spark, settings):
             return self.start(aggregates.writeStream.outputMode("update").foreachBatch(handler))
@@ -93,13 +104,21 @@ class StreamJob:
         await_all(self.start(rows.writeStream.format("parquet").option("path", path)))
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def keep_current(self, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a stored table equal to a streaming aggregation; return the table."""
-        result = self.table("result", aggregates.schema)
-        await_all(self.start_updates(aggregates, lambda rows, n: result.upsert(rows, keys, n)))
+    def keep_current(self, aggregates: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+        """Keep a table, stored by day, equal to an aggregation by keys and time; return it."""
+        result = self.daily_table("result", aggregates.schema, time)
+        upsert = partial(replace_rows, keys=[*keys, time])
+        await_all(self.start_updates(aggregates, lambda rows, n: result.update(rows, upsert, n)))
         return result.read()
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add a row of nulls at every trigger, since Spark runs no micro-batch without input."""
+    reader = stream.sparkSession.readStream
+    beats = reader.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return stack([stream, beats.select()])
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails or the wait is interrupted, stop the rest."""
     try:

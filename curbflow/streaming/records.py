@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from curbflow.functions.times import hour_time
 from curbflow.operators import enrich
 from curbflow.operators.kmeans import with_nearest_centroid
-from curbflow.operators.messages import decode_messages, decode_rides
+from curbflow.operators.messages import decode_messages, decode_rides, json_payload
 from curbflow.operators.rides import RIDE_MEASURES
 from curbflow.plans.segments import MODEL_FOLDER, kmeans_trip_segments, load_centroids
-from curbflow.sources import files
 from curbflow.sources.schemas import WEATHER_HOURS, YELLOW_FIELDS, YELLOW_MESSAGES, ZONE_LOOKUP
 from curbflow.sources.tables import read_table
+from curbflow.sources.workspace import is_complete
 from curbflow.streaming.job import StreamJob, await_all
 
 
@@ -37,17 +37,30 @@ def stream_decode_rides(
     return job.append(decoded_records(job.messages(topic or YELLOW_MESSAGES.path(data_dir))))
 
 
-def print_rides(
+def stream_console_view(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     topic: str | None = None,
     live: bool = False,
-) -> None:
-    """Show the yellow topic's decoded records on the console as they arrive."""
+) -> DataFrame:
+    """Print every decoded record of the yellow topic as it arrives, one line of JSON each.
+
+    Executors decode and format the records and keep them as a table, which is returned. The
+    terminal is fed from it one partition at a time, whereas Spark's console sink would fetch a
+    whole micro-batch and show 20 rows. Lines of a micro-batch that is retried appear again.
+    """
     job = StreamJob(spark, output_dir, "console", live, seconds=1)
     records = decoded_records(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
-    await_all(job.start(records.writeStream.format("console").option("truncate", False)))
+    shown = job.log("shown", records.schema)
+
+    def show(batch: DataFrame, step: int) -> None:
+        lines = shown.append(batch, step).select(json_payload(dict(records.dtypes)))
+        for (line,) in lines.toLocalIterator():
+            print(line)
+
+    await_all(job.start_batches(records, show))
+    return shown.read()
 
 
 def stream_enrich_rides(
@@ -91,7 +104,7 @@ def stream_score_segments(
     """
     job = StreamJob(spark, output_dir, "scored_rides", live)
     model_path = f"{job.folder}/{MODEL_FOLDER}"
-    if not files.exists(spark, f"{model_path}/_SUCCESS"):
+    if not is_complete(spark, model_path):
         kmeans_trip_segments(spark, data_dir, job.folder)
     centroids = load_centroids(spark, model_path)
 

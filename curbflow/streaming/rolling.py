@@ -7,6 +7,7 @@ its newest rides per key before anything is shuffled.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,23 +33,23 @@ from curbflow.operators.rolling import (
     snapshot_time,
     stats_at_snapshots,
 )
-from curbflow.plans.publishing import EXPORT_YEAR, publish_trips, store_combined
-from curbflow.plans.quality import clean_service
+from curbflow.plans.publishing import EXPORT_YEAR, combine_yellow_high_volume, publish_trips
+from curbflow.plans.quality import CLEANED_FOLDER, clean_service
 from curbflow.services import HIGH_VOLUME, YELLOW
 from curbflow.session import cached, run_together
 from curbflow.sources.schemas import COMBINED_FIELDS, COMBINED_MESSAGES, ZONE_LOOKUP, ddl
 from curbflow.sources.snapshots import SnapshotFiles, rolling_snapshots
 from curbflow.sources.tables import read_table
 from curbflow.sources.topics import open_topic
-from curbflow.sources.versioned import version_path
 from curbflow.sources.workspace import scratch_folder
-from curbflow.streaming.job import StreamJob, await_all, latest_time
+from curbflow.streaming.job import StreamJob, await_all, latest_time, with_heartbeat
+from curbflow.streaming.ordered import consume_in_order
 
 _METRICS = dict.fromkeys(ROLLING_METRICS, "double")
 _ENTITY = dict.fromkeys(ENTITY, "string")
 _TAKEN = {"snapshot_at": "timestamp_ntz"}
 
-# One row per remembered ride, and per entity one row that holds only ``trips_seen``.
+# One row per remembered ride and, if trips are counted, per entity one with only ``trips_seen``.
 _ENTITY_RIDES = _ENTITY | {"msg_offset": "bigint"} | _METRICS | {"trips_seen": "bigint"}
 
 _ZONE = "pulocationid"
@@ -59,9 +60,20 @@ _ZONE_STATS = {_ZONE: "bigint", "rides": "bigint"} | {
 
 
 class RollingWindows:
-    """Each entity's last ``size`` rides by offset, with a CSV snapshot after every micro-batch."""
+    """Each entity's last ``size`` rides by offset, with a CSV snapshot after every micro-batch.
 
-    def __init__(self, job: StreamJob, zone_lookup: DataFrame, size: int = WINDOW_RIDES):
+    Args:
+        count_trips: Also keep ``trips_seen``, for which each micro-batch has to be cached.
+    """
+
+    def __init__(
+        self,
+        job: StreamJob,
+        zone_lookup: DataFrame,
+        size: int = WINDOW_RIDES,
+        count_trips: bool = False,
+    ):
+        self._count_trips = count_trips
         self._job = job
         self._zone_lookup = zone_lookup
         self._size = size
@@ -85,12 +97,14 @@ class RollingWindows:
         )
 
     def _advance(self, rides: DataFrame, step: int) -> None:
-        with cached(rides.withColumn("trips_seen", F.lit(1))) as counted:
+        counted = rides.withColumn("trips_seen", F.lit(1))
+        with cached(counted) if self._count_trips else nullcontext():
             known = stack([self._remembered.read(before=step), counted])
             candidates = known.where("msg_offset IS NOT NULL").drop("trips_seen")
-            windows = newest_rows(candidates, ENTITY, ["msg_offset"], self._size)
-            totals = known.groupBy(*ENTITY).agg(F.expr("sum(trips_seen) AS trips_seen"))
-            self._remembered.write(stack([windows, totals]), step)
+            state = [newest_rows(candidates, ENTITY, ["msg_offset"], self._size)]
+            if self._count_trips:
+                state.append(known.groupBy(*ENTITY).agg(F.expr("sum(trips_seen) AS trips_seen")))
+            self._remembered.write(stack(state), step)
         self.snapshots.append(self.stats().withColumn("snapshot_at", utc_now()), step)
 
 
@@ -164,15 +178,13 @@ def stream_timer_snapshots(
 ) -> DataFrame:
     """Snapshot the rolling statistics on a wall-clock timer, also while the topic is idle.
 
-    Spark runs no micro-batch without input, so an empty heartbeat message joins each one. Unless
-    ``live``, the job ends with the first snapshot for which the topic had nothing new. Returns all
-    snapshots, numbered by ``snapshot_no`` and stamped in UTC.
+    Unless ``live``, the job ends with the first snapshot for which the topic had nothing new.
+    Returns all snapshots, numbered by ``snapshot_no`` and stamped in UTC.
     """
     job = StreamJob(spark, output_dir, "timer_snapshots", live=True, seconds=seconds)
-    heartbeat = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     messages = job.messages(topic or COMBINED_MESSAGES.path(data_dir))
     windows = RollingWindows(job, read_table(spark, data_dir, ZONE_LOOKUP), window_rides)
-    query = windows.start(stack([messages, heartbeat.selectExpr("value AS msg_offset")]))
+    query = windows.start(with_heartbeat(messages))
     try:
         while not query.awaitTermination(0.1):
             if not live and _topic_was_idle(query):
@@ -192,9 +204,9 @@ def stream_snapshot_history(
 ) -> DataFrame:
     """Record the watched zones' rolling statistics for every ten seconds of message time."""
     job = StreamJob(spark, output_dir, "snapshot_history", live, SNAPSHOT_SECONDS)
-    rides = combined_rides(job.messages(topic or COMBINED_MESSAGES.path(data_dir)))
+    source = topic or COMBINED_MESSAGES.path(data_dir)
     history = SnapshotHistory(job, window_rides)
-    await_all(job.start_batches(rides, history.advance))
+    consume_in_order(job, source, lambda messages, n: history.advance(combined_rides(messages), n))
     return history.read()
 
 
@@ -208,19 +220,20 @@ def raw_trips_to_rolling_stats(
 ) -> DataFrame:
     """Run the whole chain: clean, merge, publish, consume, and report each borough's last trips.
 
-    Run again after a stop, it resumes consuming. If it had not got that far, it builds a new
-    version of the tables; a folder topic still receives each message only once.
+    Run again after a stop, it resumes consuming. If it had not got that far, it builds the tables
+    anew; a folder topic still receives each message only once.
     """
     job = StreamJob(spark, output_dir, f"rolling_stats_{year}")
     topic = topic or f"{job.folder}/topic"
     if not job.has_started():
-        tables = version_path(spark, f"{job.folder}/tables")
-        clean = partial(clean_service, spark, data_dir=data_dir, output_dir=tables)
-        yellow, high_volume = run_together(spark, clean, (YELLOW, HIGH_VOLUME))
-        merged = store_combined(yellow, high_volume, year, tables)
+        clean = partial(clean_service, spark, data_dir=data_dir, output_dir=job.folder)
+        run_together(spark, clean, (YELLOW, HIGH_VOLUME))
+        cleaned_dir = f"{job.folder}/{CLEANED_FOLDER}"
+        merged = combine_yellow_high_volume(spark, data_dir, job.folder, year, cleaned_dir)
         publish_trips(merged, COMBINED_FIELDS, open_topic(topic), f"combined-{year}")
 
-    windows = RollingWindows(job, read_table(spark, data_dir, ZONE_LOOKUP), window_rides)
+    zone_lookup = read_table(spark, data_dir, ZONE_LOOKUP)
+    windows = RollingWindows(job, zone_lookup, window_rides, count_trips=True)
     await_all(windows.start(job.messages(topic)))
     boroughs = windows.stats().where("entity_type = 'borough'").drop("entity_type")
     return boroughs.withColumnRenamed("entity", "borough")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.moments import mean_and_deviation
-from curbflow.functions.times import as_instant, as_wall_clock, utc_now
+from curbflow.functions.times import as_instant, as_wall_clock
 from curbflow.operators.enrich import with_borough
-from curbflow.operators.messages import decode_messages, decode_rides, json_payload
+from curbflow.operators.messages import decode_messages, decode_rides
 from curbflow.operators.rides import (
     ENTITY,
     EXPIRY_SECONDS,
@@ -30,22 +30,11 @@ from curbflow.sources.schemas import (
     ZONE_LOOKUP,
 )
 from curbflow.sources.tables import read_table
-from curbflow.sources.topics import open_topic
 from curbflow.sources.versioned import replace_rows
-from curbflow.streaming.clustering import OnlineClustering
 from curbflow.streaming.job import StreamJob, await_all, latest_time
 
 _FIGURES = [f"{kind}_{label}" for label in RIDE_MEASURES for kind in ("mean", "std")]
 
-# The fields of the records that the ride monitor publishes. ``timestamp`` is the emit time in UTC.
-MONITOR_FIELDS = {
-    "timestamp": "timestamp_ntz",
-    "entity_type": "string",
-    "entity": "string",
-    "window_start": "timestamp_ntz",
-    "rides": "bigint",
-} | dict.fromkeys(_FIGURES, "double")
-
 
 def window_stats(
     rides: DataFrame, keys: Sequence[str], time: str, seconds: int = WINDOW_SECONDS
@@ -72,7 +61,7 @@ def stream_pickup_windows(
     rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
     located = with_borough(rides, read_table(spark, data_dir, ZONE_LOOKUP))
     stats = window_stats(located, ["borough"], "pickup_datetime")
-    return job.keep_current(stats, ["borough", "window_start"])
+    return job.keep_current(stats, ["borough"], "window_start")
 
 
 def stream_market_share(
@@ -97,41 +86,7 @@ def stream_market_share(
         "* EXCEPT (borough, window)",
         *(f"100 * rides_{name} / total_rides AS percent_{name}" for name in SOURCE_LABELS),
     )
-    return job.keep_current(shares, ["borough", "hour_start"])
-
-
-def stream_ride_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    topic: str | None = None,
-    stats_topic: str | None = None,
-    centroids_topic: str | None = None,
-    live: bool = False,
-) -> DataFrame:
-    """Publish five-minute statistics per borough and watched zone, and cluster the same rides.
-
-    Windows follow the time at which messages were received. Each micro-batch publishes the windows
-    that it changed, under its number. Returns the last record published for each.
-    """
-    job = StreamJob(spark, output_dir, "ride_monitor", live)
-    rides = yellow_rides(job.messages(topic or YELLOW_MESSAGES.path(data_dir)))
-    entities = by_entity(rides, read_table(spark, data_dir, ZONE_LOOKUP))
-    stats = window_stats(entities, ENTITY, "received_at")
-    results = open_topic(stats_topic or f"{job.folder}/topics/stats")
-    clustering = OnlineClustering(StreamJob(spark, job.folder, "clustering", live), centroids_topic)
-
-    def publish(changed: DataFrame, step: int) -> None:
-        stamped = changed.withColumns({"seq": F.lit(step), "timestamp": utc_now()})
-        records = stamped.withColumn("payload", json_payload(MONITOR_FIELDS))
-        results.publish(records, job.delivery(step))
-
-    await_all(clustering.start(rides), job.start_updates(stats, publish))
-    return (
-        decode_messages(results.read(spark), MONITOR_FIELDS)
-        .groupBy(*ENTITY, "window_start")
-        .agg(*(F.expr(f"max_by({name}, msg_offset) AS {name}") for name in ("rides", *_FIGURES)))
-    )
+    return job.keep_current(shares, ["borough"], "hour_start")
 
 
 def stream_open_window_report(

@@ -19,12 +19,6 @@ SELECT borough, date_trunc('hour', pickup) AS hour_start, count(*) AS total_ride
     100 * rides_high_volume / total_rides AS percent_high_volume
 FROM rides GROUP BY 1, 2"""
 
-STREAM_RIDE_MONITOR = f"""
-WITH {YELLOW_RIDES}
-SELECT entity_type, entity, time_bucket(INTERVAL 5 MINUTE, received_at) AS window_start,
-    count(*) AS rides, {_FIGURES}
-FROM entity_rides GROUP BY 1, 2, 3"""
-
 OPEN_WINDOW_FIGURES = f"""
 WITH {YELLOW_RIDES},
 entities AS (

@@ -48,6 +48,15 @@ def test_close_points_get_a_cluster_each_while_there_are_enough(spark, distinct)
     assert sum(cluster.rows for cluster in clusters) == 3 * distinct
 
 
+def test_a_light_distant_point_is_in_the_start_however_many_others_there_are(spark):
+    cube = spark.range(30**3).selectExpr(
+        "exp(id % 30 / 9) AS x", "exp(id DIV 30 % 30 / 9) AS y", "exp(id DIV 900 / 9) AS z"
+    )
+    rows = cube.union(cube).union(spark.sql("SELECT 1e5, 1e5, 1e5"))
+    start = fit_kmeans(rows, ["x", "y", "z"], clusters=3, tolerance=np.inf)
+    assert ([1e5] * 3, 1) in [(cluster.centroid, cluster.rows) for cluster in start]
+
+
 def test_no_label_without_a_feature_or_a_model(spark):
     rows = spark.sql("VALUES (4.0D), (NULL) AS t(x)")
     assert rows_of(with_nearest_centroid(rows, ["x"], [[-1], [6], [2]])) == [(4, 1, 4), (None,) * 3]
@@ -61,9 +70,12 @@ def test_parallel_online_fit_equals_the_sequential_one(spark, stretch_batches):
     schema = "batch_no bigint, last_pickup timestamp_ntz, vectors array<array<double>>"
     start = seed_model(batches[2].tolist(), clusters=4)
     stored = spark.createDataFrame(rows, schema).coalesce(2)
-    fitted = fit_in_order(stored, range(2, 30), start, stretch_batches).drop("last_pickup")
+    with fit_in_order(stored, range(2, 30), start, stretch_batches) as fitted:
+        history = rows_of(fitted.drop("last_pickup"))
+        plan = fitted._jdf.queryExecution().executedPlan().toString()
     models = fold_one_by_one(batches[2:], start.centroids)
-    assert_same_rows(rows_of(fitted), [(number, *model) for number, model in enumerate(models, 2)])
+    assert_same_rows(history, [(number, *model) for number, model in enumerate(models, 2)])
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
 def test_seeds_are_distinct_points_of_the_batch_if_it_has_enough():

@@ -11,7 +11,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from curbflow.plans import exploration, exploration_sql, storage, storage_sql
+from curbflow.plans import (
+    enrichment,
+    enrichment_sql,
+    exploration,
+    exploration_sql,
+    storage,
+    storage_sql,
+)
 from curbflow.services import SERVICES, YELLOW
 from curbflow.session import session_settings
 from curbflow.sources import schemas
@@ -72,19 +79,31 @@ def test_partitioning_keeps_stray_rows_and_a_rerun_replaces(spark, data_dir, tmp
         years = storage.partition_trips_by_year(spark, data_dir, str(tmp_path))
     assert dict(rows_of(years.select("pickup_year", "trips"))) == {2021: 2, 2084: 1, None: 1}
     assert read_by_year(spark, YELLOW, str(tmp_path / "by_year/yellow"), 2021).count() == 2
+    assert spark.read.parquet(str(tmp_path / "by_year/yellow")).count() == 4
+    assert len(pq.read_table(tmp_path / "by_year/yellow/year=2021")) == 2
+    assert len(list(tmp_path.glob("by_year/_replaced/yellow-*/year=2013/*.parquet"))) == 1
 
 
 def test_an_unfinished_rerun_leaves_the_yearly_table_as_it_was(spark, data_dir, tmp_path):
     write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip()])
     table = storage.partition_service(spark, YELLOW, data_dir, str(tmp_path))
-    Path(table, "version=1/year=2021").mkdir(parents=True)
+    Path(schemas.YELLOW_TRIPS.path(data_dir), "broken.parquet").write_text("made-up damage")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        storage.partition_service(spark, YELLOW, data_dir, str(tmp_path))
     assert read_by_year(spark, YELLOW, table).count() == 1
 
 
 @pytest.mark.parametrize("write", [store, store_csv])
-def test_an_existing_folder_is_never_overwritten(spark, tmp_path, write):
+def test_a_half_written_table_is_written_again(spark, tmp_path, write):
+    (tmp_path / "table/_temporary").mkdir(parents=True)
+    (tmp_path / "table/part-0").write_text("made-up remains")
+    assert rows_of(write(spark.range(1), str(tmp_path / "table"))) == [(0,)]
+
+
+@pytest.mark.parametrize("write", [store, store_csv])
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, write):
     (tmp_path / "precious.txt").touch()
-    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
         write(spark.range(1), str(tmp_path))
     assert (tmp_path / "precious.txt").exists()
 
@@ -135,6 +154,25 @@ def test_compaction_gives_files_of_about_the_target_size(spark, tmp_path, input_
     assert len(sizes) > 1 and all(250_000 < size < 450_000 for size in sizes[1:])
 
 
+@pytest.mark.parametrize("input_files", [40, 1], ids=["many small files", "one large row group"])
+def test_exported_files_keep_to_their_size(spark, sample_dir, data_dir, tmp_path, input_files):
+    trips = pq.read_table(YELLOW.table.path(sample_dir))
+    for number, part in enumerate(trips.to_batches(math.ceil(len(trips) / input_files))):
+        pq.write_table(pa.table(part), f"{YELLOW.table.path(data_dir)}/part-{number}.parquet")
+    enrichment.export_enriched_csv(spark, data_dir, str(tmp_path), target_bytes=250_000)
+    for kind in ("parquet", "csv"):
+        sizes = sorted(file.stat().st_size for file in tmp_path.glob(f"export/{kind}/part-*"))
+        assert len(sizes) > 2 and all(200_000 < size < 300_000 for size in sizes[1:])
+
+
+def test_an_export_goes_on_from_its_last_finished_stage(spark, small_dir, data_dir, tmp_path):
+    enrichment.export_enriched_csv(spark, small_dir, str(tmp_path))
+    (tmp_path / "export/csv/_SUCCESS").unlink()
+    resumed = enrichment.export_enriched_csv(spark, "unreadable", str(tmp_path))
+    assert_matches_sql(resumed, small_dir, enrichment_sql.EXPORT_ENRICHED_CSV)
+    assert enrichment.export_enriched_csv(spark, data_dir, str(tmp_path)).isEmpty()
+
+
 def test_compaction_job_changes_no_value(spark, data_dir):
     write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip(tip_amount=math.nan)])
     [trip] = storage.compact_service_files(spark, data_dir, service="yellow").collect()
@@ -190,6 +228,12 @@ def test_drifting_files_are_read_as_one_table(spark, tmp_path):
     assert sorted(map(len, files_by_layout(spark, folder))) == [1, 1, 1, 2]
 
 
+def test_layouts_are_told_apart_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    write_layouts(tmp_path, {"fee": [1.0]}, {"fee": ["2"]}, {"fee": [3.0]})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./in", tmp_path.as_uri())
+    assert sorted(map(len, files_by_layout(spark, "viewfs://lake/in"))) == [1, 2]
+
+
 def test_an_unrelated_type_is_refused(spark, tmp_path):
     with pytest.raises(schemas.SchemaMismatch, match="fee as array"):
         read_drifting(spark, write_layouts(tmp_path, {"fee": [[1.0]]}), DECLARED)

@@ -19,6 +19,8 @@ from curbflow.streaming import (
     clustering_sql,
     expiry,
     expiry_sql,
+    monitor,
+    monitor_sql,
     records,
     records_sql,
     rolling,
@@ -36,6 +38,7 @@ from tests.support import (
     sql_rows,
     squared_gaps,
     write_rows,
+    yellow_trip,
 )
 
 YELLOW, COMBINED = schemas.YELLOW_MESSAGES, schemas.COMBINED_MESSAGES
@@ -45,7 +48,7 @@ EXACT_STREAMS = {
     records.stream_enrich_rides: (YELLOW, records_sql.STREAM_ENRICH_RIDES),
     windows.stream_pickup_windows: (YELLOW, windows_sql.STREAM_PICKUP_WINDOWS),
     windows.stream_market_share: (COMBINED, windows_sql.STREAM_MARKET_SHARE),
-    windows.stream_ride_monitor: (YELLOW, windows_sql.STREAM_RIDE_MONITOR),
+    monitor.stream_ride_monitor: (YELLOW, monitor_sql.STREAM_RIDE_MONITOR),
     expiry.stream_window_expiry: (YELLOW, expiry_sql.STREAM_WINDOW_EXPIRY),
     rolling.stream_rolling_stats: (COMBINED, rolling_sql.STREAM_ROLLING_STATS),
     rolling.stream_snapshot_history: (COMBINED, rolling_sql.STREAM_SNAPSHOT_HISTORY),
@@ -141,7 +144,7 @@ def test_rolling_state_stays_bounded_and_a_retry_adds_no_snapshot(spark, data_di
         forget_last_commit(tmp_path)
     fares = stats.where("metric = 'fare_amount'").select("entity", "n", "mean_value")
     assert rows_of(fares) == [("Île N/A", 1000, 501.5)]
-    assert len(pq.read_table(tmp_path / "rolling_stats/remembered/version=1")) == 1000 + 1
+    assert len(pq.read_table(tmp_path / "rolling_stats/remembered/version=1")) == 1000
     assert len(list(tmp_path.glob("rolling_stats/snapshots/*/*/*.csv"))) == 2
 
 
@@ -160,6 +163,18 @@ def test_live_snapshots_are_aligned_by_position(spark, data_dir, tmp_path):
     )
 
 
+def test_stored_moments_keep_a_small_deviation_of_huge_fares(spark, data_dir):
+    fares = [("12:00", 400000.0), ("12:01", 400000.03), ("13:00", 400000.0), ("13:30", 400000.03)]
+    fares += [("14:00", 400000.03), ("14:01", 400000.03), ("14:30", 400000.03)]
+    rides = [
+        message(number, pickup_datetime=f"2021-07-03 {time}:00", base_fare=fare)
+        for number, (time, fare) in enumerate(fares)
+    ]
+    write_rows(data_dir, YELLOW, rides)
+    hours = backfill.merge_stored_moments(spark, data_dir).orderBy("hour_start").collect()
+    assert [hour.std_fare for hour in hours] == [pytest.approx(0.015), pytest.approx(0.015), 0]
+
+
 def test_a_live_stream_runs_until_it_is_stopped(spark, small_dir, tmp_path):
     first_commit = tmp_path / "pickup_windows/checkpoint/commits/0"
     with ThreadPoolExecutor() as pool:
@@ -233,7 +248,30 @@ def test_rides_are_labelled_by_the_model_of_the_first_run(spark, small_dir, data
         assert gap == pytest.approx(gaps.min())
 
 
-def test_printing_rides_consumes_the_topic(spark, data_dir, tmp_path):
-    write_rows(data_dir, YELLOW, [message(1)])
-    records.print_rides(spark, data_dir, str(tmp_path))
-    assert (tmp_path / "console/checkpoint/commits/0").exists()
+def test_scoring_survives_a_stop_while_the_model_was_written(spark, data_dir, tmp_path):
+    (tmp_path / "scored_rides/segment_model/_temporary").mkdir(parents=True)
+    write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip()])
+    write_rows(data_dir, YELLOW, [message(1, distance=2, base_fare=13, passenger_count=1)])
+    [ride] = records.stream_score_segments(spark, data_dir, str(tmp_path)).collect()
+    assert (ride.cluster_no, ride.centroid_gap) == (0, 3.0)
+
+
+def test_the_console_shows_every_record_once(spark, data_dir, tmp_path, capsys):
+    for name, offsets in (("first", range(30)), ("second", [30])):
+        write_rows(data_dir, YELLOW, [message(n, distance=n / 2) for n in offsets], name)
+        shown = records.stream_console_view(spark, data_dir, str(tmp_path))
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [(line["msg_offset"], line["status"], line["distance"]) for line in printed] == [
+        (n, "ride", n / 2) for n in range(31)
+    ]
+    assert shown.count() == 31
+
+
+def test_a_late_ride_rewrites_only_its_day(spark, data_dir, tmp_path):
+    for name, days in (("on time", (1, 2, 3)), ("late", (2,))):
+        rides = [message(day, pickup_datetime=f"2021-07-0{day} 12:00:00") for day in days]
+        write_rows(data_dir, YELLOW, rides, name)
+        result = windows.stream_pickup_windows(spark, data_dir, str(tmp_path))
+    assert [row.rides for row in result.orderBy("window_start").collect()] == [1, 2, 1]
+    rewritten = tmp_path.glob("pickup_windows/result/*/version=1")
+    assert [folder.parent.name for folder in rewritten] == ["day=2021-07-02"]

@@ -4,10 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from curbflow.session import session_settings
 from curbflow.sources import files, topics, workspace
-from curbflow.sources.versioned import AppendOnlyTable, VersionedTable
+from curbflow.sources.versioned import AppendOnlyTable, VersionedTable, replace_rows
 from tests.support import at, rows_of
 
 
@@ -59,13 +60,39 @@ def test_a_repeated_step_changes_nothing(spark, tmp_path):
     log = AppendOnlyTable(spark, str(tmp_path / "log"), schema)
     assert rows_of(table.read()) == rows_of(log.read()) == []
     for step, rows in ((0, [("a", 1), (None, 1)]), (1, [(None, 2), ("c", 2)]), (1, [("a", 9)])):
-        table.upsert(spark.createDataFrame(rows, schema), ["key"], step)
-        log.append(spark.createDataFrame(rows, schema), step)
+        updates = spark.createDataFrame(rows, schema)
+        table.write(replace_rows(table.read(before=step), updates, ["key"]), step)
+        log.append(updates, step)
     assert dict(rows_of(table.read())) == {"a": 1, None: 2, "c": 2}
     assert dict(rows_of(table.read(before=1))) == {"a": 1, None: 1}
     assert log.read().count() == 4
 
 
+def test_without_atomic_renames_only_marked_folders_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "OBJECT_STORES", {"file"})
+    rows = spark.sql("SELECT 1L AS seq, '{}' AS payload")
+    table = VersionedTable(spark, f"{tmp_path}/table", rows.schema)
+    log = AppendOnlyTable(spark, f"{tmp_path}/log", rows.schema)
+    topic = topics.open_topic(f"{tmp_path}/topic")
+
+    def write_all():
+        table.write(rows, 0)
+        log.append(rows, 0)
+        topic.publish(rows, "first")
+
+    def counts():
+        return [stored.count() for stored in (table.read(), log.read(), topic.read(spark))]
+
+    write_all()
+    for marker in tmp_path.glob("*/*/_SUCCESS"):
+        marker.unlink()
+    assert counts() == [0, 0, 0]
+    with pytest.raises(RuntimeError, match="not been published to the end"):
+        topic.stream(spark)
+    write_all()
+    assert counts() == [1, 1, 1]
+
+
 def test_only_versions_of_the_same_run_are_pruned(spark, tmp_path):
     for _ in range(2):
         table = VersionedTable(spark, str(tmp_path), "id bigint", keep=2)
@@ -100,3 +127,5 @@ def test_kafka_records_carry_the_sequence_number(spark):
     )
     received = at("2025-03-18 08:00")
     assert rows_of(topics.from_kafka(delivered)) == [(41, received, "Søl"), (1026, received, "{}")]
+    with pytest.raises(PySparkException, match="over 1024 partitions"):
+        topics.from_kafka(delivered.withColumn("partition", delivered.partition * 512)).collect()
