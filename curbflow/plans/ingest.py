@@ -11,6 +11,7 @@ from curbflow.operators.reshape import stack
 from curbflow.operators.zones import LAYER_COUNTS
 from curbflow.session import run_together
 from curbflow.sources.csv_files import read_csv
+from curbflow.sources.inferred_csv import read_inferred_csv
 from curbflow.sources.schemas import PLACES, WEATHER_HOURS, ZONE_LOOKUP, ZONE_SHAPES, Table
 from curbflow.sources.tables import store
 from curbflow.sources.weather import read_weather_file
@@ -46,6 +47,16 @@ def import_downloads(
     return stack(run_together(spark, lambda entry: _store_table(*entry, folder), tables))
 
 
+def import_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store any CSV files with headers as the typed table ``imported``; describe its columns.
+
+    Here ``data_dir`` is a CSV file or a folder of them. Types are learned from all the values.
+    """
+    table = read_inferred_csv(spark, data_dir)
+    stored = store(table.rows, f"{output_folder(spark, output_dir)}/imported")
+    return table._replace(rows=stored).describe()
+
+
 def _store_table(table: Table, rows: DataFrame, folder: str) -> DataFrame:
     casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
     stored = store(rows.selectExpr(*casts), table.path(folder))

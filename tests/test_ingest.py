@@ -1,11 +1,13 @@
 """From made-up downloads of another city, drawn in another plane, to enriched trips."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from curbflow import cli
-from curbflow.plans import enrichment, ingest
+from curbflow.functions.projections import LambertConic
+from curbflow.plans import enrichment, geography, ingest, maps
 from curbflow.sources import schemas
-from tests.support import rows_of, write_rows, yellow_trip
+from tests.support import at, rows_of, write_rows, yellow_trip
 
 DOWNLOADS = {
     "zone_lookup": '"LocationID","Borough","Zone","service_zone"\r\n1,"North","Quay",N/A\r\n',
@@ -37,3 +39,40 @@ def test_downloads_become_input_tables(spark, tmp_path):
     wide = enrichment.enrich_yellow_trips(spark, tables, profile_csv=f"{tmp_path}/zone_profile")
     columns = ["zone_name_pickup", "number_of_schools_pickup", "number_of_pois_pickup", "rain"]
     assert rows_of(wide.select(columns)) == [("Quay", 1, 1, 0.7)]
+
+
+def test_exports_correlations_and_maps_work_in_another_plane(spark, data_dir):
+    plane = LambertConic(49, 51, 50, 10)
+    square = "POLYGON (({0} -500, {1} -500, {1} 500, {0} 500, {0} -500))"
+    shapes = [
+        {"objectid": zone, "locationid": zone, "shape_wkt": square.format(left, left + 1000)}
+        for zone, left in ((1, -500), (2, 5000))
+    ]
+    write_rows(data_dir, schemas.ZONE_SHAPES, shapes)
+    write_rows(data_dir, schemas.PLACES, [{"layer": "poi", "the_geom": "POINT (10.001 50)"}])
+    write_rows(data_dir, schemas.YELLOW_TRIPS, [yellow_trip()])
+
+    assert enrichment.export_enriched_csv(spark, data_dir, plane=plane).first().pickup_pois == 1
+    correlations = geography.places_demand_correlation(spark, data_dir, plane).dropna()
+    assert rows_of(correlations) == [("yellow", "poi", 2, 1.0, -1.0)]
+    origin = pytest.approx((1_113_195, 6_446_276), abs=1)
+    zones = maps.zone_demand_map(spark, data_dir, plane).where("locationid = 1")
+    routes = maps.popular_route_lines(spark, data_dir, plane=plane)
+    assert rows_of(zones.select("x", "y")) == [origin]
+    assert rows_of(routes.select("x_pickup", "y_pickup")) == [origin]
+
+
+def test_types_are_learned_from_all_files(spark, tmp_path):
+    header = "id,`a.b`,huge,when,code,day,blank\r\n"
+    (tmp_path / "1.csv").write_text(f'{header}+1,2,1,2021-03-14 02:30:00,1d,2021-01-01,""\r\n')
+    (tmp_path / "2.csv").write_text(f'{header}-7,.5e1,{2**63},,"N/A, ø ",,\r\n', "utf-8")
+    skipped_by_clocks = at("2021-03-14 02:30")
+    assert rows_of(ingest.import_csv(spark, str(tmp_path)).drop("column_no", "total_rows")) == [
+        ("id", "integer", 0, -7, 1, None, None, None),
+        ("`a.b`", "decimal", 0, 2, 5, None, None, None),
+        ("huge", "decimal", 0, 1, 2**63, None, None, None),
+        ("when", "timestamp", 1, None, None, skipped_by_clocks, skipped_by_clocks, None),
+        ("code", "text", 0, None, None, None, None, 9),
+        ("day", "text", 1, None, None, None, None, 10),
+        ("blank", "empty", 2, None, None, None, None, None),
+    ]
