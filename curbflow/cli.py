@@ -20,20 +20,24 @@ from curbflow.plans import (
     forecast,
     geography,
     ingest,
+    loads,
     maps,
     market,
+    operations,
     publishing,
     quality,
+    reporting,
     segments,
     storage,
 )
 from curbflow.session import build_session
-from curbflow.streaming import clustering, expiry, records, rolling, windows
+from curbflow.streaming import clustering, expiry, monitor, records, rolling, windows
 
 _JOB_MODULES = (
     ingest,
     storage,
     quality,
+    loads,
     geography,
     enrichment,
     exploration,
@@ -41,13 +45,16 @@ _JOB_MODULES = (
     demand,
     maps,
     companies,
+    operations,
     estimates,
     segments,
     forecast,
     publishing,
+    reporting,
     backfill,
     records,
     windows,
+    monitor,
     expiry,
     rolling,
     clustering,
@@ -56,6 +63,7 @@ _JOB_MODULES = (
 _OPTION_HELP = {
     "data_dir": "folder that holds the input tables",
     "output_dir": "folder to write below (default: a new one in spark.checkpoint.dir)",
+    "cleaned_dir": "folder of the stored cleaned tables (default: clean the raw trips)",
     "topic": "a folder, or kafka://host:port/name",
     "plane": "the zones' Lambert plane: two parallels, origin latitude and longitude, and"
     " optionally false easting, false northing and metres per unit, separated by commas",

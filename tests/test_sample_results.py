@@ -19,10 +19,14 @@ from curbflow.plans import (
     maps_sql,
     market,
     market_sql,
+    operations,
+    operations_sql,
     publishing,
     publishing_sql,
     quality,
     quality_sql,
+    reporting,
+    reporting_sql,
     storage,
     storage_sql,
 )
@@ -88,6 +92,11 @@ SQL = {
     companies.operator_wait_times: companies_sql.OPERATOR_WAIT_TIMES,
     companies.fare_components: companies_sql.FARE_COMPONENTS,
     companies.dispatch_base_volumes: companies_sql.DISPATCH_BASE_VOLUMES,
+    operations.trips_in_progress: operations_sql.TRIPS_IN_PROGRESS,
+    operations.reconcile_refunds: operations_sql.RECONCILE_REFUNDS,
+    operations.revenue_by_payment_type: operations_sql.REVENUE_BY_PAYMENT_TYPE,
+    operations.green_hails_by_area: operations_sql.GREEN_HAILS_BY_AREA,
+    reporting.cleaned_tables_to_reports: reporting_sql.CLEANED_TABLES_TO_REPORTS,
     publishing.combine_yellow_high_volume: publishing_sql.COMBINE_YELLOW_HIGH_VOLUME,
     publishing.page_sorted_trips: publishing_sql.PAGE_SORTED_TRIPS,
     backfill.rolling_stats_per_ride: backfill_sql.ROLLING_STATS_PER_RIDE,
