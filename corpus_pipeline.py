@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, pack.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
-on everything that the stage before it kept. All but the last return the columns of ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
+works on everything that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
 from __future__ import annotations

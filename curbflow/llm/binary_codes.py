@@ -45,7 +45,7 @@ def encode(units: np.ndarray, settings: CodeSettings) -> tuple[np.ndarray, np.nd
 def estimate(
     signs: np.ndarray, factors: np.ndarray, code: int, dimensions: int, settings: CodeSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Unbiased estimates of the vectors from code 0 or 1, and their noise variance per direction."""
+    """Unbiased estimates of the vectors from code 0 or 1, and their noise variance per axis."""
     rotation = _rotations(dimensions, settings)[code].astype(np.float32)
     bits, factor = rotation.shape[1], factors[:, code]
     corners = np.where(signs[:, code * bits : (code + 1) * bits], np.float32(1), np.float32(-1))
@@ -68,7 +68,8 @@ def choose_bands(threshold: float, band_bits: int, settings: CodeSettings) -> np
     flip = min(max(acos(threshold) / pi, 1e-9), 1 - 1e-9)
     differing = range(positions + 1)
     chances = np.array([_binomial(positions, count, flip) for count in differing])
-    agrees = np.array([comb(positions - n, band_bits) / comb(positions, band_bits) for n in differing])
+    all_bands = comb(positions, band_bits)
+    agrees = np.array([comb(positions - count, band_bits) / all_bands for count in differing])
     bands = 1
     while chances @ (1 - agrees) ** bands > settings.miss_rate:
         bands += 1

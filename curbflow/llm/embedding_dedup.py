@@ -97,10 +97,10 @@ def _coded_classes(rows: DataFrame, codes: CodeSettings) -> DataFrame:
             lengths = batch["dimensions"].to_numpy()
             for length in np.unique(lengths):
                 alike = pa.Table.from_batches([batch.filter(lengths == length)])
-                signs, factors = binary_codes.encode(unit_rows(to_matrix(alike["embedding"])), codes)
-                coded = alike.append_column("signs", _as_binary(np.packbits(signs, axis=1)))
-                coded = coded.append_column("first_factor", pa.array(factors[:, 0]))
-                yield from coded.append_column("second_factor", pa.array(factors[:, 1])).to_batches()
+                units = unit_rows(to_matrix(alike["embedding"]))
+                signs, factors = binary_codes.encode(units, codes)
+                columns = [*alike.columns, _as_binary(np.packbits(signs, axis=1)), *factors.T]
+                yield from pa.table(columns, schema.names).to_batches()
 
     classes = (
         rows.where("embedding IS NOT NULL")

@@ -64,7 +64,7 @@ def audit_replicas(
 def build_trees(
     records: DataFrame, replicas: Sequence[str], shape: TreeShape = TreeShape()
 ) -> MerkleTrees:
-    """Hash the rows of :func:`~curbflow.llm.warc.hash_records`, with a ``replica`` each, into trees.
+    """Build trees from the rows of :func:`~curbflow.llm.warc.hash_records` and their ``replica``.
 
     Rows of unlisted replicas or without a file, an offset or a digest are ignored, as are other
     columns. A repeated row counts once.

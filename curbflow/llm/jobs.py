@@ -107,7 +107,8 @@ def search_embeddings(
 ) -> DataFrame:
     """The ``k`` nearest of all vectors, for each whose id is divisible by ``query_every``."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return neighbours.nearest_neighbours(queries, vectors, k)
 
 
 def encode_and_decode(
@@ -135,8 +136,8 @@ def pack_sequences(
 def packing_report(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Pack documents, and give each piece with the CRC-32 of its ids in place of them."""
     pieces = packing.pack_documents(docs, tokenizer_file or _tokenizer_path("byte_bpe_50k.json"))
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

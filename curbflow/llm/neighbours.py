@@ -75,7 +75,8 @@ def nearest_neighbours(
 
 
 def _pieces(vectors: DataFrame, values_per_piece: int) -> int:
-    return max(1, ceil((vectors.agg(F.sum(F.size("embedding"))).first()[0] or 0) / values_per_piece))
+    values = vectors.agg(F.sum(F.size("embedding"))).first()[0] or 1
+    return ceil(values / values_per_piece)
 
 
 def _search(rows: pa.Table, k: int, settings: ForestSettings) -> pa.Table:

@@ -100,7 +100,7 @@ class OpenWindows:
                 yield from self._place_short(part)
 
     def drain(self) -> Iterator[Window]:
-        """Finish every window, filling large gaps from the emptiest, so that at most one is left."""
+        """Finish every window. Large gaps are filled from the emptiest, until only one is left."""
         while self.windows:
             window, gap = self._take(min(self._gaps))
             while gap > self._packing.max_padding and self.windows:
@@ -209,7 +209,7 @@ def _read_encoder(tokenizer_file: str) -> PieceEncoder:
     plain_split = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if (
         spec["normalizer"]
-        or any((spec["pre_tokenizer"] or {}).get(key) != value for key, value in plain_split.items())
+        or not plain_split.items() <= (spec["pre_tokenizer"] or {}).items()
         or not all(token["special"] for token in spec["added_tokens"])
     ):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")

@@ -33,7 +33,7 @@ _CALIBRATION_EVERY = 4
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Trees, the line that turns their output into calibrated log-odds, and a threshold per kind."""
+    """Trees, the line that calibrates their log-odds, and a threshold per kind."""
 
     trees: boosting.BoostedTrees
     slope: float
@@ -66,7 +66,7 @@ def fit_pii_model(
 def bootstrap_pii_model(
     docs: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION
 ) -> PiiModel:
-    """Learn without annotations, from ``sample_rows`` passages with invented values planted in them.
+    """Learn without annotations, from ``sample_rows`` passages with invented values in them.
 
     The surrounding words come from as many documents, chosen by a hash of their id.
     """

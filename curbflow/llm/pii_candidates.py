@@ -183,7 +183,7 @@ def _context_features(value: str, before: str, after: str) -> list[float]:
 
 
 def _side_features(outwards: str, own_gap: str) -> list[float]:
-    """Whether the span seems to go on beyond one of its ends, given the text from there outwards."""
+    """Whether the span seems to go on beyond an end, given the text from there outwards."""
     number = _DIGITS.search(outwards)
     near = number is not None and number.start() <= 3
     gap = outwards[: number.start()] if near else None

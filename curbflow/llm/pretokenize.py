@@ -111,7 +111,9 @@ class PieceEncoder:
     """
 
     def __init__(
-        self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]], cache_bytes: int = CACHE_BYTES
+        self,
+        encode_pieces: Callable[[list[bytes]], Iterable[bytes]],
+        cache_bytes: int = CACHE_BYTES,
     ):
         self._encode_pieces = encode_pieces
         self._cache_bytes = cache_bytes
@@ -202,7 +204,7 @@ def _transition_functions() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     functions = list(dict.fromkeys(steps))
     for function in functions:
         functions.extend({chained(function, step) for step in steps}.difference(functions))
-    composed = [[functions.index(chained(first, then)) for then in functions] for first in functions]
+    composed = [[functions.index(chained(a, b)) for b in functions] for a in functions]
     return (
         np.array([functions.index(step) for step in steps], np.uint8),
         np.array(composed, np.uint8),

@@ -93,7 +93,7 @@ class ProjectionForest:
         return nodes[self._inner_nodes :]
 
     def _leaves_by_promise(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """Leaves of all trees from one priority queue, by the squared margins crossed to get there."""
+        """The leaves of all trees from one priority queue, by the squared margins crossed."""
         direction = unit_rows(query[None])[0].astype(np.float32)
         margins = (self._normals @ direction - self._cuts).tolist()
         inner_nodes = self._inner_nodes

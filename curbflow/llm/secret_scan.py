@@ -163,7 +163,8 @@ def _base_spans(text: str, strings: Sequence[re.Match]) -> Iterator[Span]:
                 yield Span("assign", *match.span())
     for string in strings:
         for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
-            yield from (Span(kind, *match.span()) for match in pattern.finditer(text, *string.span()))
+            for match in pattern.finditer(text, *string.span()):
+                yield Span(kind, *match.span())
 
 
 def _suspicious_entropies(string: str, classes: Sequence[CharacterClass]) -> Iterator[float]:

@@ -155,10 +155,9 @@ def _prints_and_leaders(
         docs.select("doc_id", fingerprint(docs, shingle_words).alias("fingerprint"))
     )
     with scratch_folder(docs.sparkSession) as folder:
-        classes = store(
-            printed.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")),
-            f"{folder}/classes",
-        )
+        alike = printed.groupBy("fingerprint")
+        classes = alike.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+        classes = store(classes, f"{folder}/classes")
         roots = component_roots(close_pairs(classes, max_distance), folder)
         first = F.min(F.expr("struct(id IS NULL AS last, id, fingerprint)"))
         firsts = (

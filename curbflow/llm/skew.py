@@ -22,5 +22,5 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: st
 
 
 def parts_needed(rows: DataFrame, keys: Sequence[str], part_rows: int) -> DataFrame:
-    """Per key, into how many ``parts`` its rows must be cut to leave about ``part_rows`` in each."""
+    """Per key, into how many ``parts`` of about ``part_rows`` its rows must be cut."""
     return rows.groupBy(*keys).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))

@@ -48,7 +48,8 @@ def reference_ids(tokenizer_file, texts):
     """Each text's ids straight from the tokenizers library, followed by the end id."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    encoded = tokenizer.encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    plain = [text or "" for text in texts.values()]
+    encoded = tokenizer.encode_batch(plain, add_special_tokens=False)
     return {doc_id: [*encoding.ids, 1] for doc_id, encoding in zip(texts, encoded)}
 
 

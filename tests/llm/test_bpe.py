@@ -44,7 +44,9 @@ def test_every_code_point_has_the_class_that_tiktoken_gives_it():
     characters = [chr(point) for point in range(sys.maxunicode + 1) if point >> 11 != 0xD800 >> 11]
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     for first, pattern in (("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")):
-        matcher = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        matcher = tiktoken.Encoding(
+            "class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={}
+        )
         _, bounds = split_pieces(pa.array([first + character for character in characters]))
         joined = (bounds[1:] - bounds[:-1] == 1).nonzero()[0]
         expected = bytes(matcher.encode_ordinary("".join(characters))).decode()
@@ -83,7 +85,7 @@ def test_sample_matches_tiktoken(spark, sample_dir, sample_texts, library):
 
 def test_odd_rows_round_trip_with_offsets(spark, ranks, library):
     texts = [None, "", "<|endoftext|>", "we'll  go\n\n 字😀", "ab" * 20_000, "word " * 500_000]
-    docs = documents(spark, [*enumerate(texts), (None, "x"), (None, "x")], tokens="mine", ids="mine")
+    docs = documents(spark, [*enumerate(texts), *[(None, "x")] * 2], tokens="mine", ids="mine")
     rows = bpe.with_decoded(bpe.with_tokens(docs, ranks), ranks, "tokens.ids").collect()
     assert len(rows) == 8
     for row in rows:

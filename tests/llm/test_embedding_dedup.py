@@ -47,12 +47,14 @@ def test_links_match_brute_force_with_a_hot_group_in_many_tiles(spark):
     hot = rng.standard_normal(32) + 0.3 * rng.standard_normal((300, 32))
     chain = np.cumsum(rng.standard_normal((60, 32)), axis=0)
     edge_cases = [*pairs_at(0.9001, 50, 32, rng), *pairs_at(0.8999, 50, 32, rng)]
-    vectors = np.vstack([hot, hot[:40], hot[:3] * 7, chain, *edge_cases, rng.standard_normal((300, 32))])
+    unrelated = rng.standard_normal((300, 32))
+    vectors = np.vstack([hot, hot[:40], hot[:3] * 7, chain, *edge_cases, unrelated])
     vectors = rng.permutation(vectors)
     linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.9
     first = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
 
-    result = near_duplicate_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), part_rows=100)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    result = near_duplicate_vectors(table, part_rows=100)
     assert sorted(map(tuple, result.collect())) == [
         (n, linked[n].sum() - 1, first[n], first[n] == n) for n in range(len(vectors))
     ]
@@ -64,7 +66,7 @@ def test_odd_rows(spark):
     rows += [(4, [-1.0, 0.0]), (5, [1.0]), (6, [2.0]), (7, [1.0] * 301), (8, [3.0] * 301)]
     rows += [(None, [1.0, 0.0]), *enumerate(unusable, start=10)]
     result = near_duplicate_vectors(embeddings(spark, rows, id="mine", kept="mine")).collect()
-    expected = [(1, 3, 1), (2, 3, 1), (2, 3, 1), (3, 3, 1), (5, 1, 5), (6, 1, 5), (7, 1, 7), (8, 1, 7)]
+    expected = [(n, 3, 1) for n in (1, 2, 2, 3)] + [(5, 1, 5), (6, 1, 5), (7, 1, 7), (8, 1, 7)]
     expected += [(n, 0, n) for n in (4, None, *range(10, 22))]
     assert sorted(map(tuple, result), key=str) == sorted(
         [(*row, row[0] == row[2]) for row in expected], key=str

@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbflow.llm import warc
-from curbflow.llm.fixity import MerkleTrees, TreeShape, audit_replicas, build_trees, locate_corruption
+from curbflow.llm.fixity import (
+    MerkleTrees,
+    TreeShape,
+    audit_replicas,
+    build_trees,
+    locate_corruption,
+)
 
 SHAPE = TreeShape(range_bytes=500, fan_out=4, file_buckets=2)
 LEAVES = f"replica string, {warc.STRETCHES}, node string"
@@ -58,9 +64,11 @@ def test_damage_stays_local_and_every_byte_is_hashed(compressed, at, inserted, d
 
 
 def test_streamed_and_whole_files_hash_alike(spark, tmp_path):
-    contents = {"odd %20 dir/a#1.warc": [record(1), b"junk"], "b.warc.gz": stored([record(2)], True)}
-    folder = write_replicas(tmp_path, {"one": contents | {"empty.warc": [], "x.txt": [b"x"]}})["one"]
-    streamed, whole = (sorted(warc.hash_records(spark, folder, way).collect()) for way in (True, False))
+    contents = {"odd %20/a#1.warc": [record(1), b"junk"], "b.warc.gz": stored([record(2)], True)}
+    ignored = {"empty.warc": [], "notes.txt": [b"x"]}
+    folder = write_replicas(tmp_path, {"one": contents | ignored})["one"]
+    streamed = sorted(warc.hash_records(spark, folder).collect())
+    whole = sorted(warc.hash_records(spark, folder, stream=False).collect())
     assert streamed == whole and len(whole) == 3 and {row.file for row in whole} == set(contents)
 
 
@@ -98,7 +106,8 @@ def test_only_differing_branches_are_visited_and_odd_rows_are_ignored(spark):
     found = locate_corruption(MerkleTrees(trees.replicas, (leaves, *trees.levels[1:]))).collect()
     assert [(row.replica, row.offset, row.fault) for row in found] == [("a", 900, "unreadable")]
 
-    taller = build_trees(spark.createDataFrame([*rows, leaf("a", 7000, b"x")], LEAVES), ["a", "b"], SHAPE)
+    rows.append(leaf("a", 7000, b"x"))
+    taller = build_trees(spark.createDataFrame(rows, LEAVES), ["a", "b"], SHAPE)
     before, after = dict(trees.roots().collect()), dict(taller.roots().collect())
     assert before["b"] == after["b"] and before["a"] != after["a"]
 

@@ -21,7 +21,8 @@ def recall(result, vectors, query_ids, k):
     for query_id in query_ids:
         found = result[result.query_id == query_id].sort_values("rank")
         scores = (vectors * vectors[query_id]).sum(axis=1)
-        assert found["rank"].tolist() == list(range(1, k + 1)) and found.score.is_monotonic_decreasing
+        assert found["rank"].tolist() == list(range(1, k + 1))
+        assert found.score.is_monotonic_decreasing
         assert found.score.to_numpy() == pytest.approx(scores[found.vec_id], rel=1e-12)
         best = [row for row in np.argsort(-scores, kind="stable") if row != query_id][:k]
         hits += len(set(best) & set(found.vec_id))
@@ -48,7 +49,8 @@ def test_recall_over_shards_with_uneven_lengths_and_a_third_of_copies(spark):
 
 def test_clustered_vectors_need_a_small_part_of_the_index():
     rng = np.random.default_rng(1)
-    vectors = rng.standard_normal((100, 32))[np.arange(8000) % 100] + 0.2 * rng.standard_normal((8000, 32))
+    centres = rng.standard_normal((100, 32))
+    vectors = centres[np.arange(8000) % 100] + 0.2 * rng.standard_normal((8000, 32))
     forest = ProjectionForest(vectors, ForestSettings(leaf_rows=64))
     leaves = forest.leaves_needed(vectors[:64], 10)
     assert leaves * 64 < len(vectors) / 8

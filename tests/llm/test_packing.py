@@ -54,9 +54,11 @@ def test_sample_is_packed_tightly(spark, sample_dir, sample_texts, tokenizer_fil
 def test_odd_rows_over_several_pools(spark, tokenizer_file):
     rng = random.Random(3)
     texts = {n: " word" * rng.randint(0, 150) for n in range(200)}
-    texts |= {200: None, 201: "", 202: "<|endoftext|> it's \0\xad 字😀", 203: "la " * 50_000, None: "x"}
+    texts |= {200: None, 201: "", 202: "<|endoftext|> it's \0\xad 字😀"}
+    texts |= {203: "la " * 50_000, None: "x"}
     docs = documents(spark, list(texts.items()), partitions=5, pool="mine", length="mine")
-    pieces = pack_documents(docs, tokenizer_file, Packing(64, open_windows=3, max_padding=2, pool_tasks=2))
+    packing = Packing(64, open_windows=3, max_padding=2, pool_tasks=2)
+    pieces = pack_documents(docs, tokenizer_file, packing)
     report = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     rows = report.collect()
     filled = assert_packed(rows, reference_ids(tokenizer_file, texts), 64)
@@ -64,7 +66,9 @@ def test_odd_rows_over_several_pools(spark, tokenizer_file):
     assert set(report.collect()) == set(rows)
 
 
-@pytest.mark.parametrize(("copies", "stored"), [(0, []), (2, [64, 1, 64, 1]), (3, [64, 1] * 3 + [0] * 2)])
+@pytest.mark.parametrize(
+    ("copies", "stored"), [(0, []), (2, [64, 1] * 2), (3, [64, 1] * 3 + [0, 0])]
+)
 def test_repeated_rows_and_padding(spark, tokenizer_file, copies, stored):
     packing = Packing(capacity=8)
     pieces = pack_documents(documents(spark, [(1, "a")] * copies), tokenizer_file, packing)

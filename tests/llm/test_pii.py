@@ -49,7 +49,7 @@ def redacted(text, model):
     return redact(text, pii.find_spans({0: text}, model)[0])
 
 
-PARTS = ["a", "_", "@", "a@b", ".", ".c", "1.", "255.", "0256", "4", "+1", "-", " ", "(", "é", "0" * 6]
+PARTS = [*"a_@.4- (é", "a@b", ".c", "1.", "255.", "0256", "+1", "000000"]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -117,7 +117,8 @@ def test_held_out_precision_and_recall(model):
 def test_model_learns_from_annotated_passages(spark):
     rows = [(f"badge {7_000_000 + 13 * n} ok", [("phone", 6, 13)]) for n in range(200)]
     rows += [(f"badge {10**9 + 13 * n} ok", None) for n in range(200)] + [(None, [None])]
-    labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>")
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    labelled = spark.createDataFrame(rows, schema)
     model = pii.fit_pii_model(labelled)
     assert redacted("badge 7654321 or 1234567890", model) == "badge [PHONE] or 1234567890"
     untrained = pii.fit_pii_model(labelled.limit(0))
@@ -129,7 +130,8 @@ def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (None, "😀 a@b.org"), (None, "😀 a@b.org"), (3, filler + "a@b.org")]
     docs = documents(spark, rows, spans="mine")
     found = pii.with_pii_spans(docs, model).select("doc_id", "spans.start").collect()
-    assert sorted(map(tuple, found), key=str) == [(1, []), (2, []), (3, [len(filler)])] + [(None, [2])] * 2
+    expected = [(1, []), (2, []), (3, [len(filler)]), (None, [2]), (None, [2])]
+    assert sorted(map(tuple, found), key=str) == expected
     cleaned = {row.doc_id: (row.text, row.spans) for row in pii.redact_pii(docs, model).collect()}
     texts = {1: None, 2: "", 3: filler + "[EMAIL]", None: "😀 [EMAIL]"}
     assert cleaned == {doc_id: (text, "mine") for doc_id, text in texts.items()}

@@ -12,12 +12,13 @@ from tests.llm.support import assert_packed, documents, reference_ids
 from tests.llm.test_simhash import plain_groups
 
 
-def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, tmp_path, tokenizer_file):
+def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tmp_path, tokenizer_file):
     tables = [jobs.read_corpus_table(spark, sample_dir, "documents")]
     for name, stage in corpus_pipeline.STAGES:
         tables.append(store(stage(spark, tables[-1], sample_dir), f"{tmp_path}/{name}"))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    raw, good, distinct, redacted = (dict(t.select("doc_id", "text").collect()) for t in tables[:-1])
+    texts = (dict(table.select("doc_id", "text").collect()) for table in tables[:-1])
+    raw, good, distinct, redacted = texts
 
     labels = jobs.read_corpus_table(spark, sample_dir, "labels").collect()
     assert good.items() <= raw.items()

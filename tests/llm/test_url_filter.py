@@ -16,7 +16,7 @@ from tests.llm.support import physical_plan
 LABELLED = "url string, blocked boolean"
 
 CASES = {
-    "https://WWW.Example.com/en/A?x#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+    "ftp://WWW.Example.com/en/A?x#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
     "http://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -49,12 +49,13 @@ def test_ties_go_to_the_longer_host_and_then_to_blocking(spark, untrained):
     pages = spark.createDataFrame([("http://a.org/x/",), ("http://b.org/",)], "url string")
     rules = [UrlRule("block", "org", "/x/"), UrlRule("allow", "a.org")]
     rules += [UrlRule("allow", "b.org"), UrlRule("block", "b.org")]
-    assert [row.verdict for row in judge_urls(pages, untrained, rules).collect()] == ["allow", "block"]
+    judged = judge_urls(pages, untrained, rules).collect()
+    assert [row.verdict for row in judged] == ["allow", "block"]
 
 
 def test_entropy_feature(spark):
     url = "http://é.org/aab?😀"
-    entropy = spark.sql(f"SELECT {LEXICAL_FEATURES['entropy']} FROM VALUES (:url) t(url)", {"url": url})
+    entropy = spark.createDataFrame([(url,)], "url string").selectExpr(LEXICAL_FEATURES["entropy"])
     expected = -sum(n / len(url) * log2(n / len(url)) for n in Counter(url).values())
     assert entropy.first()[0] == pytest.approx(expected)
 
