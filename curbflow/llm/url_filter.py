@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.boosting import BoostedTrees, fit_trees
+from curbflow.llm.sampling import hash_sample
 
 SAMPLE_ROWS = 20_000
 
@@ -94,11 +95,11 @@ def fit_url_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> UrlMod
     Affix statistics cover all labelled rows, repeats included. Without any, nothing is blocked.
 
     Args:
-        sample_rows: The most rows that the trees are grown on, chosen by a hash of their URL.
+        sample_rows: The most distinct rows that the trees are grown on, chosen by a hash.
     """
     urls = _parsed(labelled.where("blocked IS NOT NULL"), F.col("blocked").cast("int"))
     statistics = _affix_statistics(urls)
-    sample = urls.orderBy(F.xxhash64("url"), "url", "blocked").limit(sample_rows)
+    sample = hash_sample(urls, "url", sample_rows)
     features = _features(statistics)
     rows = np.array(sample.selectExpr("blocked", *features.values()).collect(), float)
     rows = rows.reshape(-1, 1 + len(features))
