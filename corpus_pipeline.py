@@ -7,7 +7,6 @@ works on everything that the stage before it kept. All but the last return the c
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbflow.llm import jobs, pii, quality, simhash
 from curbflow.sources.tables import store_intermediate
@@ -26,11 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
-    redacted = pii.redact_pii(docs, pii.bootstrap_pii_model(docs))
-    if "n_chars" not in docs.columns:
-        return redacted
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    length = "n_chars" if "n_chars" in docs.columns else None
+    return pii.redact_pii(docs, pii.bootstrap_pii_model(docs), length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

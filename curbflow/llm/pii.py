@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from curbflow.llm import boosting
 from curbflow.llm.pii_candidates import KINDS, TRIGGER, base_spans, candidate_features, candidates
 from curbflow.llm.pii_examples import planted_passages
+from curbflow.llm.sampling import hash_sample
 from curbflow.llm.spans import SPANS, Span, coverage, redact, span_lists, texts_matching
 from curbflow.llm.workers import over_texts
 
@@ -55,7 +56,7 @@ def fit_pii_model(
         sample_rows: The most passages to collect and learn from, chosen by a hash of their text.
         precision: The share of added spans that must be right on passages kept from the trees.
     """
-    sample = labelled.select("text", "spans").orderBy(F.xxhash64("text")).limit(sample_rows)
+    sample = hash_sample(labelled.select("text", "spans"), "text", sample_rows)
     passages = [
         (text or "", [Span(span.kind, span.start, span.end) for span in spans or () if span])
         for text, spans in sample.collect()
@@ -71,8 +72,8 @@ def bootstrap_pii_model(
     The surrounding words come from as many documents, chosen by a hash of their id.
     """
     word = F.regexp_extract("text", r"(?U)\s(\p{L}{2,16})\s", 1)
-    sample = docs.select(F.xxhash64("doc_id").alias("turn"), word.alias("word"))
-    words = [row.word for row in sample.orderBy("turn", "word").take(sample_rows) if row.word]
+    sample = hash_sample(docs.select("doc_id", word.alias("word")), "doc_id", sample_rows)
+    words = [row.word for row in sample.collect() if row.word]
     return _fit(list(planted_passages(words, sample_rows)), precision)
 
 
@@ -91,10 +92,13 @@ def with_pii_spans(docs: DataFrame, model: PiiModel, name: str = "spans") -> Dat
     return docs.withColumn(name, over_texts(docs, compute, SPANS))
 
 
-def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
+def redact_pii(docs: DataFrame, model: PiiModel, length: str | None = None) -> DataFrame:
     """Replace the spans of :func:`with_pii_spans` in ``text`` by marks such as ``[EMAIL]``.
 
     Every row stays. Texts without a span, null ones included, and all other columns are unchanged.
+
+    Args:
+        length: A column that holds the text's length, to be updated where the text changes.
     """
 
     def changed_texts(texts: pa.Array) -> pa.Array:
@@ -103,7 +107,10 @@ def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
         changed = {row: redact(suspects[row], spans) for row, spans in found.items() if spans}
         return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
 
-    return docs.withColumn("text", F.coalesce(over_texts(docs, changed_texts, "string"), "text"))
+    changes = {"text": over_texts(docs, changed_texts, "string")}
+    if length:
+        changes[length] = F.length(changes["text"]).cast(docs.schema[length].dataType)
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items()})
 
 
 def find_spans(texts: Mapping[int, str], model: PiiModel) -> dict[int, list[Span]]:
