@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.additive_model import AdditiveModel, AdditiveSettings, fit_additive_model
+from curbflow.llm.sampling import hash_sample
 from curbflow.llm.workers import over_texts, python_values
 
 SAMPLE_ROWS = 30_000
@@ -73,15 +74,14 @@ def fit_quality_model(
         sample_rows: The most labelled documents to learn from, chosen by a hash of their id. It
             bounds both the ids that are broadcast and the feature rows that are collected.
     """
-    chosen = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .where("label IN (0, 1)")
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
     )
+    chosen = hash_sample(usable, "doc_id", sample_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = over_texts(sample, lambda texts: pa.array(list(_matrix(texts))), "array<double>")
     rows = (
