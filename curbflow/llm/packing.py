@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import struct
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -38,7 +39,8 @@ _COUNTER_BITS = 32
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 upwards.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SPELLING = dict(zip(sorted(set(range(256)) - _PRINTABLE_BYTES), count(0x100)))
+_STAND_INS = dict(zip(sorted(set(range(256)) - _PRINTABLE_BYTES), count(0x100)))
+_SPELLING = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -219,7 +221,7 @@ def _read_encoder(tokenizer_file: str) -> PieceEncoder:
 def _model_ids(tokenizer: Tokenizer, pieces: list[bytes]) -> Iterator[bytes]:
     tokenize = tokenizer.model.tokenize
     for piece in pieces:
-        ids = [token.id for token in tokenize(piece.decode("latin-1").translate(_SPELLING))]
+        ids = [token.id for token in tokenize(charmap_decode(piece, "strict", _SPELLING)[0])]
         yield struct.pack(f"<{len(ids)}I", *ids)
 
 

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curbflow.llm.workers import byte_slices, flat_bytes, python_values
+from curbflow.llm.workers import blocks, byte_slices, flat_bytes, python_values
 
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 160_000_000
@@ -31,6 +31,8 @@ _LONG_ENDINGS = ("re", "ve", "ll")
 
 # What a dictionary entry and its two bytes objects take besides their contents.
 _ENTRY_BYTES = 140
+# Texts are scanned in portions whose arrays stay in the processor's cache.
+_SCAN_BYTES = 100_000
 
 
 class Symbol(IntEnum):
@@ -82,21 +84,14 @@ _CONTINUES = {
     for state in (State.OTHERS, State.SPACE)
     for symbol in (Symbol.OTHER, Symbol.SHORT_QUOTE, Symbol.LONG_QUOTE)
 }
+_STARTS_ANEW = np.array([(state, symbol) not in _CONTINUES for state in State for symbol in Symbol])
 
 
 def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The UTF-8 pieces of all texts in order, and the bounds of each text among them."""
     data, text_bounds = flat_bytes(texts)
-    if not len(data):
-        return byte_slices(data, text_bounds[:1]), text_bounds
-    points = np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), "<u4")
-    byte_of_point = np.flatnonzero((data & 0xC0) != 0x80)
-    ends_text = np.zeros(len(points), bool)
-    ends_text[np.searchsorted(byte_of_point, text_bounds) - 1] = True
-
-    symbols = _symbols(points, ends_text)
-    opens = _opens_piece(symbols, ends_text)
-    piece_bounds = np.append(byte_of_point[opens], len(data))
+    opens = [_first_bytes(*flat_bytes(part)) for part in blocks(texts, _SCAN_BYTES)]
+    piece_bounds = np.flatnonzero(np.concatenate([*opens, [True]]))
     return byte_slices(data, piece_bounds), np.searchsorted(piece_bounds, text_bounds)
 
 
@@ -139,6 +134,18 @@ class PieceEncoder:
         return found
 
 
+def _first_bytes(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Whether each byte of some texts is the first of a piece."""
+    first = (data & 0xC0) != 0x80
+    if len(data):
+        points = np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), "<u4")
+        later_bytes_before = np.searchsorted(np.flatnonzero(~first), text_bounds)
+        ends_text = np.zeros(len(points), bool)
+        ends_text[text_bounds - later_bytes_before - 1] = True
+        first[first.copy()] = _opens_piece(_symbols(points, ends_text), ends_text)
+    return first
+
+
 @cache
 def _class_table() -> np.ndarray:
     """The class of every code point, from Arrow's Unicode database."""
@@ -184,8 +191,7 @@ def _opens_piece(symbols: np.ndarray, ends_text: np.ndarray) -> np.ndarray:
     functions[ends_text] = function_of[-1]
     # The last position ends a text, so rolling puts the state COMPLETE before the first.
     before = np.roll(outcome.take(_prefix_scan(functions, composed)), 1)
-    opens = np.array([(state, symbol) not in _CONTINUES for state in State for symbol in Symbol])
-    return opens.take(before * np.uint8(len(Symbol)) + symbols)
+    return _STARTS_ANEW.take(before * np.uint8(len(Symbol)) + symbols)
 
 
 @cache
