@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from curbflow.llm.pretokenize import PieceEncoder
 from curbflow.llm.workers import over_texts, ship_package
 
-TOKENS = "struct<ids: array<int>, offsets: array<int>>"
-
 Ranks = Mapping[bytes, int]
 
 _DECODED_ROWS = 256
@@ -34,24 +32,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def with_tokens(docs: DataFrame, ranks: Ranks, name: str = "tokens") -> DataFrame:
+def with_tokens(
+    docs: DataFrame, ranks: Ranks, name: str = "tokens", round_trip: bool = False
+) -> DataFrame:
     """Add a struct of the ``ids`` of each whole ``text`` and the byte ``offsets`` they start at.
 
     The ids are those of tiktoken's ``encode_ordinary`` with the pattern of
     :mod:`curbflow.llm.pretokenize`, so the text of a special token is ordinary text. Null and empty
     texts have no tokens. Rows are encoded independently, without a shuffle, and keep their other
     columns; one that is already called ``name`` is replaced.
+
+    Args:
+        round_trip: Also decode the ids again, into the field ``decoded``. This needs half as many
+            Python workers as following up with :func:`with_decoded`.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    sizes = pc.binary_length(_token_table(ranks)).fill_null(0).to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (PieceEncoder(partial(_merge_all, dict(ranks))), sizes)
-    )
-    return docs.withColumn(
-        name, over_texts(docs, lambda texts: _encode(texts, *shared.value), TOKENS)
+        (PieceEncoder(partial(_merge_all, dict(ranks))), _token_table(ranks))
     )
 
+    def compute(texts: pa.Array) -> pa.Array:
+        encoder, table = shared.value
+        fields = _encode(texts, encoder, table)
+        if round_trip:
+            fields["decoded"] = _decode(fields["ids"], table)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    fields = "ids: array<int>, offsets: array<int>" + (", decoded: binary" if round_trip else "")
+    return docs.withColumn(name, over_texts(docs, compute, f"struct<{fields}>"))
+
 
 def with_decoded(rows: DataFrame, ranks: Ranks, ids: str, name: str = "decoded") -> DataFrame:
     """Add the bytes that the array column ``ids`` stands for.
@@ -109,15 +119,15 @@ def _token_table(ranks: Ranks) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
 
 
-def _encode(texts: pa.Array, encoder: PieceEncoder, sizes: np.ndarray) -> pa.Array:
+def _encode(texts: pa.Array, encoder: PieceEncoder, table: pa.Array) -> dict[str, pa.Array]:
     ids, bounds = encoder.encode(texts)
+    sizes = pc.binary_length(table).fill_null(0).to_numpy()
     starts = np.concatenate([[0], np.cumsum(sizes.take(ids))])
     offsets = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
-    lists = [
-        pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int32))
-        for values in (ids, offsets)
-    ]
-    return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+    return {
+        name: pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int32))
+        for name, values in (("ids", ids), ("offsets", offsets))
+    }
 
 
 def _decode(lists: pa.ListArray, table: pa.Array) -> pa.Array:

@@ -116,9 +116,9 @@ def encode_and_decode(
 ) -> DataFrame:
     """Per document, its number of tokens and the digests of its ids and of their decoded bytes."""
     ranks = bpe.read_ranks(ranks_file or _tokenizer_path("byte_bpe_50k.tiktoken"))
-    encoded = bpe.with_tokens(read_corpus_table(spark, data_dir, "documents"), ranks)
-    decoded = bpe.with_decoded(encoded.select("doc_id", "tokens.ids"), ranks, "ids")
-    return decoded.selectExpr(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tokens = bpe.with_tokens(docs, ranks, round_trip=True).select("doc_id", "tokens.*")
+    return tokens.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
