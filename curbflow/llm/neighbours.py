@@ -1,82 +1,191 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
-Vectors are dealt by id into shards of bounded size, and queries into blocks. A task plants the
-forest of one shard and searches it for one block, so neither a dense region nor a popular vector
-makes any task larger than the others.
+The index has two levels. A directory tree, grown on a sample, divides the space into regions, and
+each query is sent to the regions that are most promising for it. A region's vectors are dealt by id
+into shards and its queries into blocks, both of bounded size, so neither a dense region nor a
+popular one makes a task larger than the others. A task plants the forest of one shard and searches
+it for one block.
+
+Both levels measure against brute force how widely they must search. Clustered vectors need few
+regions and leaves; vectors without structure need most of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.llm.projection_forest import ForestSettings, ProjectionForest
-from curbflow.llm.vectors import to_matrix, usable_vectors
+from curbflow.llm.projection_forest import (
+    ForestSettings,
+    ProjectionForest,
+    ProjectionTrees,
+    steps_for,
+)
+from curbflow.llm.sampling import hash_sample
+from curbflow.llm.skew import parts_needed
+from curbflow.llm.vectors import by_length, to_matrix, usable_vectors
 from curbflow.llm.workers import ship_package
+from curbflow.sources.tables import store_intermediate
 
-SHARD_VALUES = 2**20
-BLOCK_VALUES = 2**23
+SHARD_ROWS = 16_384
+BLOCK_ROWS = 32_768
+SAMPLE_ROWS = 32_768
 
+_REGION = ["dimensions", "region"]
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
+# The range of the number of sampled vectors that a region is drawn from.
+_FEWEST_PER_REGION, _MOST_PER_REGION = 8, 512
+
+Directory = Mapping[int, ProjectionTrees]
+"""The directory tree for each length of vector. A length that it lacks has a single region."""
+
 
 def nearest_neighbours(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 20,
     forest: ForestSettings = ForestSettings(),
-    shard_values: int = SHARD_VALUES,
-    block_values: int = BLOCK_VALUES,
+    shard_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Every vector is
-    indexed, and ``score`` is the double-precision inner product of the original vectors. Each task
-    measures its recall against brute force and searches as widely as ``forest.recall`` demands.
+    indexed, and ``score`` is the double-precision inner product of the original vectors.
 
     A query never finds its own id or a vector of another length, and gets all candidates if there
     are fewer than ``k``. Ties go to the smaller id. Rows without an id, and vectors that are null,
-    zero or hold a null or non-finite component, take no part. Repeated rows count once.
+    zero or hold a null or non-finite component, take no part. Repeated rows count once, and an
+    empty table on either side gives no rows.
 
     Args:
-        shard_values: About how many vector components a task indexes.
-        block_values: About how many query components a task holds.
+        shard_rows: About the most vectors that a task indexes.
+        block_rows: About the most queries that a task answers.
+        sample_rows: The most vectors collected to grow the directory, which also bounds its size.
     """
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_package(spark)
     queries, vectors = usable_vectors(queries), usable_vectors(vectors)
-    shards, blocks = _pieces(vectors, shard_values), _pieces(queries, block_values)
-
-    def own(pieces: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(pieces)).cast("int")
-
-    def every(pieces: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))
+    directory = _grow_directory(vectors, shard_rows, sample_rows, forest.seed)
+    shared = spark.sparkContext.broadcast(directory)
+
+    placed = _in_regions(vectors, shared, lambda tree, matrix: list(tree.leaf_of(matrix)[:, None]))
+    counts = store_intermediate(placed.groupBy(*_REGION).count())
+    divided = counts.where(F.col("dimensions").isin(*directory)).collect()
+    route = partial(_promising_regions, {row[:2]: row["count"] for row in divided}, k)
+    probes = _regions_needed(queries, placed, directory, route, k, forest)
+    routed = _in_regions(queries, shared, partial(route, probes))
+    sizes = store_intermediate(
+        parts_needed(routed, _REGION, block_rows)
+        .join(counts, _REGION)
+        .selectExpr(*_REGION, f"int(ceil(count / {shard_rows:d})) AS shards", "parts AS blocks")
+    )
 
-    indexed = vectors.select("*", own(shards), every(blocks), F.lit(False))
-    asked = queries.select("*", every(shards), own(blocks), F.lit(True))
+    own, every = "int(pmod(xxhash64(1, vec_id), {}))", "explode(sequence(0, {} - 1))"
+    indexed, asked = (
+        rows.join(sizes, _REGION).selectExpr(
+            "*", f"{shard.format('shards')} AS shard", f"{block.format('blocks')} AS block"
+        )
+        for rows, shard, block in ((placed, own, every), (routed, every, own))
+    )
     found = (
-        indexed.union(asked)
-        .toDF("vec_id", "embedding", "shard", "block", "is_query")
-        .withColumn("dimensions", F.size("embedding"))
-        .groupBy("shard", "block", "dimensions")
+        indexed.withColumn("is_query", F.lit(False))
+        .union(asked.withColumn("is_query", F.lit(True)))
+        .groupBy(*_REGION, "shard", "block")
         .applyInArrow(
             lambda rows: _search(rows, k, forest), "query_id long, vec_id long, score double"
         )
     )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+
 
+def _grow_directory(vectors: DataFrame, shard_rows: int, sample_rows: int, seed: int) -> Directory:
+    """Trees whose leaves each stand for about a shard of vectors, as far as the sample allows."""
+    shards = max(1, ceil(vectors.count() / shard_rows))
+    sample = hash_sample(vectors, "vec_id", min(sample_rows, shards * _MOST_PER_REGION)).toArrow()
+    leaf_rows = max(ceil(sample.num_rows / shards), _FEWEST_PER_REGION)
+    return {
+        matrix.shape[1]: ProjectionTrees(matrix, 1, leaf_rows, seed)
+        for _, matrix in by_length(sample.combine_chunks().to_batches())
+    }
 
-def _pieces(vectors: DataFrame, values_per_piece: int) -> int:
-    values = vectors.agg(F.sum(F.size("embedding"))).first()[0] or 1
-    return ceil(values / values_per_piece)
+
+def _in_regions(
+    rows: DataFrame,
+    directory: Broadcast[Directory],
+    choose: Callable[[ProjectionTrees, np.ndarray], list],
+) -> DataFrame:
+    """Each row once for every ``region`` that ``choose`` lists for its vector."""
+
+    def add_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alike, matrix in by_length(batches):
+            tree = directory.value.get(matrix.shape[1])
+            regions = choose(tree, matrix) if tree else [[0]] * len(matrix)
+            listed = pa.array(regions, pa.list_(pa.int64()))
+            yield from alike.append_column("region", listed).to_batches()
+
+    schema = rows.withColumn("region", F.lit(None).cast("array<long>")).schema
+    return rows.mapInArrow(add_regions, schema).withColumn("region", F.explode("region"))
+
+
+def _promising_regions(
+    rows_in: Mapping[tuple, int], k: int, count: float, tree: ProjectionTrees, queries: np.ndarray
+) -> list[list[int]]:
+    """Per query, the best ``count`` regions that are not empty; more if they hold too few rows."""
+
+    def regions(query: np.ndarray) -> Iterator[int]:
+        taken = rows = 0
+        for _, region in tree.by_promise(query):
+            if size := rows_in.get((len(query), region)):
+                yield region
+                taken, rows = taken + 1, rows + size
+                if taken >= count and rows > k:
+                    return
+
+    return [list(regions(query)) for query in queries]
+
+
+def _regions_needed(
+    queries: DataFrame,
+    placed: DataFrame,
+    directory: Directory,
+    route: Callable[[float, ProjectionTrees, np.ndarray], list],
+    k: int,
+    settings: ForestSettings,
+) -> int:
+    """How many regions a query must visit, by the true neighbours of a few among all vectors."""
+    chosen = hash_sample(queries, "vec_id", settings.tuning_queries).collect()
+    trials = [np.array(row.embedding, float) for row in chosen if row.dimensions in directory]
+
+    def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alike, matrix in by_length(batches):
+            for number, query in enumerate(trials):
+                if len(query) == matrix.shape[1]:
+                    scores = matrix @ query
+                    best = np.argpartition(-scores, min(k, len(scores) - 1))[: k + 1]
+                    hits = {name: alike[name].take(best) for name in ("vec_id", "region")}
+                    scored = hits | {"query_id": [number] * len(best), "score": scores[best]}
+                    yield from pa.table(scored).to_batches()
+
+    hits = placed.mapInArrow(best_of_batch, "vec_id long, region long, query_id long, score double")
+    orders = [route(np.inf, directory[len(query)], query[None])[0] for query in trials]
+    found_at = [orders[hit.query_id].index(hit.region) + 1 for hit in _best(hits, k + 1).collect()]
+    return steps_for(settings.region_recall, found_at)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
 def _search(rows: pa.Table, k: int, settings: ForestSettings) -> pa.Table:

@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over the vectors of one task, searched by inner product.
+"""Random-projection trees over vectors in memory, and their search by inner product.
 
 Trees follow Dasgupta and Freund, "Random Projection Trees and Low Dimensional Manifolds". One
 extra coordinate gives all vectors the same length, so that the largest inner product is the
@@ -7,7 +7,7 @@ smallest angle (Bachrach et al., "Speeding Up the Xbox Recommender System").
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heappop, heappush
 from itertools import islice
@@ -25,36 +25,103 @@ class ForestSettings:
     Attributes:
         trees: More trees find the same neighbours among fewer candidates.
         leaf_rows: The most vectors in a leaf.
-        recall: The share of the true neighbours that searches are tuned to find.
+        recall: The share of its true neighbours that a forest's searches are tuned to find.
+        region_recall: The share that must lie in the forests to which queries are sent.
         tuning_queries: How many queries are also answered by brute force, to tune the effort.
     """
 
     trees: int = 16
     leaf_rows: int = 128
     recall: float = 0.97
+    region_recall: float = 0.99
     tuning_queries: int = 64
     seed: int = 0
 
 
+def steps_for(recall: float, found_at: Sequence[int]) -> int:
+    """The steps that reach a recall, given the step at which each true neighbour turns up."""
+    return int(np.quantile(found_at or [1], recall, method="higher"))
+
+
+class ProjectionTrees:
+    """Balanced trees in heap order: the children of node ``n`` are ``2n + 1`` and ``2n + 2``.
+
+    Attributes:
+        leaves: Per tree and leaf, the rows of the vectors that it was grown on.
+    """
+
+    def __init__(self, vectors: np.ndarray, trees: int, leaf_rows: int, seed: int):
+        self._depth = max(0, ceil(log2(len(vectors) / max(leaf_rows, 2))))
+        self._inner_nodes = 2**self._depth - 1
+        self._scale = np.abs(vectors).max()
+        self._radius = np.linalg.norm(vectors / self._scale, axis=1).max()
+        self._normals = np.zeros((trees, self._inner_nodes, vectors.shape[1] + 1), np.float32)
+        self._cuts = np.zeros((trees, self._inner_nodes), np.float32)
+        points, random = self._on_sphere(vectors), np.random.default_rng(seed)
+        self.leaves = [self._grow(tree, points, random) for tree in range(trees)]
+
+    def leaf_of(self, vectors: np.ndarray, tree: int = 0) -> np.ndarray:
+        """The leaf of a tree into which each of any vectors falls."""
+        points, nodes = self._on_sphere(vectors), np.zeros(len(vectors), int)
+        for _ in range(self._depth):
+            along = np.einsum("ij,ij->i", points, self._normals[tree, nodes])
+            nodes = 2 * nodes + 1 + (along > self._cuts[tree, nodes])
+        return nodes - self._inner_nodes
+
+    def by_promise(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Every tree and leaf from one shared priority queue, by the squared margins crossed."""
+        direction = np.append(unit_rows(query[None]), 0).astype(np.float32)
+        margins = (self._normals @ direction - self._cuts).tolist()
+        inner_nodes = self._inner_nodes
+        queue = [(0.0, tree, 0) for tree in range(len(margins))]
+        while queue:
+            cost, tree, node = heappop(queue)
+            while node < inner_nodes:
+                margin = margins[tree][node]
+                above = margin > 0
+                heappush(queue, (cost + margin * margin, tree, 2 * node + 2 - above))
+                node = 2 * node + 1 + above
+            yield tree, node - inner_nodes
+
+    def _grow(self, tree: int, points: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
+        """Halve each node at its median along the line through two of its points."""
+        nodes = [np.arange(len(points), dtype=np.int32)]
+        for node in range(self._inner_nodes):
+            rows = nodes[node]
+            first, second = points[random.choice(rows, 2, replace=False)]
+            normal = first - second
+            if not np.linalg.norm(normal):
+                normal = random.standard_normal(len(normal), np.float32)
+            self._normals[tree, node] = normal / np.linalg.norm(normal)
+            along = points[rows] @ self._normals[tree, node]
+            half = len(rows) // 2
+            order = np.argpartition(along, [half - 1, half])
+            self._cuts[tree, node] = along[order[half - 1 : half + 1]].mean()
+            nodes += [rows[order[:half]], rows[order[half:]]]
+        return nodes[self._inner_nodes :]
+
+    def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
+        """Unit vectors with one more coordinate; it is 0 for those beyond the trees' longest."""
+        scaled = vectors / np.maximum(self._scale, np.abs(vectors).max(axis=1, keepdims=True))
+        scaled /= np.maximum(self._radius, np.linalg.norm(scaled, axis=1, keepdims=True))
+        rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
+        return np.column_stack([scaled, rest]).astype(np.float32)
+
+
 class ProjectionForest:
-    """Balanced trees in heap order: the children of node ``n`` are ``2n + 1`` and ``2n + 2``."""
+    """Vectors with their trees: leaves propose candidates, and exact inner products rank them."""
 
     def __init__(self, vectors: np.ndarray, settings: ForestSettings):
-        self.vectors = vectors
+        self._vectors = vectors
         self._settings = settings
-        depth = max(0, ceil(log2(len(vectors) / settings.leaf_rows)))
-        self._inner_nodes = 2**depth - 1
-        self._normals = np.zeros((settings.trees, self._inner_nodes, vectors.shape[1]), np.float32)
-        self._cuts = np.zeros((settings.trees, self._inner_nodes), np.float32)
-        points, random = _on_sphere(vectors), np.random.default_rng(settings.seed)
-        self._leaves = [self._grow(tree, points, random) for tree in range(settings.trees)]
+        self._trees = ProjectionTrees(vectors, settings.trees, settings.leaf_rows, settings.seed)
 
     def nearest(self, query: np.ndarray, k: int, leaves: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best rows of the most promising leaves and their exact inner products.
 
         Ties go to the earlier row. More leaves are opened as long as there are too few rows.
         """
-        seen, pending = np.zeros(len(self.vectors), bool), self._leaves_by_promise(query)
+        seen, pending = np.zeros(len(self._vectors), bool), self._candidates(query)
         seen[np.concatenate(list(islice(pending, leaves)))] = True
         while np.count_nonzero(seen) < min(k, len(seen)):
             seen[next(pending)] = True
@@ -62,63 +129,26 @@ class ProjectionForest:
 
     def leaves_needed(self, queries: np.ndarray, k: int) -> int:
         """How many leaves a search must open to reach the recall, measured against brute force."""
-        everything, found_at = np.arange(len(self.vectors)), []
+        everything, found_at = np.arange(len(self._vectors)), []
         for query in queries[:: ceil(len(queries) / self._settings.tuning_queries)]:
             missing = np.zeros(len(everything), bool)
             missing[self._rerank(query, everything, k)[0]] = True
             wanted = len(found_at) + np.count_nonzero(missing)
-            for opened, leaf in enumerate(self._leaves_by_promise(query), start=1):
+            for opened, leaf in enumerate(self._candidates(query), start=1):
                 found_at += [opened] * np.count_nonzero(missing[leaf])
                 missing[leaf] = False
                 if len(found_at) == wanted:
                     break
-        return int(np.quantile(found_at, self._settings.recall, method="higher"))
+        return steps_for(self._settings.recall, found_at)
 
-    def _grow(self, tree: int, points: np.ndarray, random: np.random.Generator) -> list[np.ndarray]:
-        """Halve each node at its median along the line through two of its points."""
-        nodes = [np.arange(len(points), dtype=np.int32)]
-        for node in range(self._inner_nodes):
-            rows = nodes[node]
-            first, second = points[random.choice(rows, 2, replace=False)]
-            normal = first - second
-            if not (length := np.linalg.norm(normal)):
-                normal = random.standard_normal(len(normal), np.float32)
-                length = np.linalg.norm(normal)
-            along = points[rows] @ (normal / length)
-            half = len(rows) // 2
-            order = np.argpartition(along, [half - 1, half])
-            self._normals[tree, node] = normal[:-1] / length
-            self._cuts[tree, node] = along[order[half - 1 : half + 1]].mean()
-            nodes += [rows[order[:half]], rows[order[half:]]]
-        return nodes[self._inner_nodes :]
-
-    def _leaves_by_promise(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees from one priority queue, by the squared margins crossed."""
-        direction = unit_rows(query[None])[0].astype(np.float32)
-        margins = (self._normals @ direction - self._cuts).tolist()
-        inner_nodes = self._inner_nodes
-        queue = [(0.0, tree, 0) for tree in range(len(margins))]
-        while queue:
-            cost, tree, node = heappop(queue)
-            while node < inner_nodes:
-                margin = margins[tree][node]
-                above = margin > 0
-                heappush(queue, (cost + margin * margin, tree, 2 * node + 2 - above))
-                node = 2 * node + 1 + above
-            yield self._leaves[tree][node - inner_nodes]
+    def _candidates(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        return (self._trees.leaves[tree][leaf] for tree, leaf in self._trees.by_promise(query))
 
     def _rerank(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a matrix product, einsum adds up every row in the same order, so copies tie.
-        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+        scores = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
         if len(rows) > k:
             contenders = ~(scores < np.partition(scores, -k)[-k])
             rows, scores = rows[contenders], scores[contenders]
         best = np.argsort(-scores, kind="stable")[:k]
         return rows[best], scores[best]
-
-
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted / np.sqrt(squares.max())).astype(np.float32)

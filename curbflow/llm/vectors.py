@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,11 +19,20 @@ def is_usable(embedding: Column) -> Column:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows that have an id and a usable vector."""
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    """``vec_id``, ``embedding`` and ``dimensions`` of the rows with an id and a usable vector."""
+    rows = vectors.selectExpr("bigint(vec_id) vec_id", "embedding", "size(embedding) dimensions")
     return rows.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding")))
 
 
+def by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of each batch in groups of equal ``dimensions``, with their vectors as a matrix."""
+    for batch in batches:
+        lengths = batch["dimensions"].to_numpy()
+        for length in np.unique(lengths):
+            alike = pa.Table.from_batches([batch.filter(lengths == length)])
+            yield alike, to_matrix(alike["embedding"])
+
+
 def to_matrix(embeddings: pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length, at least one, as the rows of a double-precision matrix."""
     values = embeddings.combine_chunks().flatten().to_numpy()

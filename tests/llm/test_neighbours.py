@@ -10,8 +10,8 @@ import pytest
 
 from curbflow.llm import jobs
 from curbflow.llm.neighbours import nearest_neighbours
-from curbflow.llm.projection_forest import ForestSettings, ProjectionForest
-from curbflow.llm.vectors import to_matrix
+from curbflow.llm.projection_forest import ForestSettings, ProjectionForest, steps_for
+from curbflow.llm.vectors import to_matrix, unit_rows
 from tests.llm.support import embeddings
 
 
@@ -42,7 +42,7 @@ def test_recall_over_shards_with_uneven_lengths_and_a_third_of_copies(spark):
     vectors[::3] = 3 * vectors[0]
     table = embeddings(spark, list(enumerate(vectors.tolist())))
     result = nearest_neighbours(
-        table.where("vec_id % 20 = 0"), table, 10, ForestSettings(leaf_rows=16), 20_000, 1500
+        table.where("vec_id % 20 = 0"), table, 10, ForestSettings(leaf_rows=16), 1000, 100
     )
     assert recall(result.toPandas(), vectors, range(0, 3000, 20), 10) >= 0.95
 
@@ -61,6 +61,23 @@ def test_clustered_vectors_need_a_small_part_of_the_index():
     assert np.mean(hits) >= 9
 
 
+def test_clustered_queries_are_sent_to_few_regions(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    centres = unit_rows(rng.standard_normal((100, 32)))
+    vectors = unit_rows(centres[np.arange(4000) // 40] + 0.01 * rng.standard_normal((4000, 32)))
+    efforts = []
+
+    def recorded(wanted, found_at):
+        efforts.append(steps_for(wanted, found_at))
+        return efforts[-1]
+
+    monkeypatch.setattr("curbflow.llm.neighbours.steps_for", recorded)
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    result = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10, shard_rows=125)
+    assert recall(result.toPandas(), vectors, range(0, 4000, 20), 10) >= 0.95
+    assert efforts[0] <= 32 / 4
+
+
 def test_odd_rows(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [infinity, 1.0], [1.0, -infinity]]
