@@ -24,7 +24,7 @@ from curbflow.llm import binary_codes
 from curbflow.llm.binary_codes import CodeSettings
 from curbflow.llm.components import component_roots, spanning_stars
 from curbflow.llm.skew import attach, parts_needed
-from curbflow.llm.vectors import is_usable, to_matrix, unit_rows
+from curbflow.llm.vectors import by_length, is_usable, to_matrix, unit_rows
 from curbflow.llm.workers import byte_slices, flat_bytes, ship_package
 from curbflow.sources.tables import store, store_intermediate
 from curbflow.sources.workspace import scratch_folder
@@ -34,6 +34,9 @@ PART_ROWS = 1024
 _TILE = ("band", "key", "dimensions", "low", "high")
 _LEAST_BAND_BITS = 4
 
+# Rows find their class by 128 bits of hash, so that the vectors need not be shuffled again.
+_DIGEST = "struct(xxhash64(1, embedding) AS high, xxhash64(2, embedding) AS low) AS digest"
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -75,13 +78,13 @@ def near_duplicate_vectors(
             classes.join(partners, "id", "left")
             .join(roots, "id", "left")
             .selectExpr(
-                "embedding",
+                _DIGEST,
                 "copies - 1 + coalesce(partners, 0) AS n_links",
                 "coalesce(root, id) AS component_id",
             )
             .where("n_links > 0")
         )
-    return attach(rows, linked, ["embedding"], "vec_id").selectExpr(
+    return attach(rows.selectExpr("vec_id", _DIGEST), linked, ["digest"], "vec_id").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(component_id, vec_id) AS component_id",
@@ -93,14 +96,10 @@ def _coded_classes(rows: DataFrame, codes: CodeSettings) -> DataFrame:
     """One row per distinct vector: its smallest ``id``, its ``copies`` and its codes."""
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["dimensions"].to_numpy()
-            for length in np.unique(lengths):
-                alike = pa.Table.from_batches([batch.filter(lengths == length)])
-                units = unit_rows(to_matrix(alike["embedding"]))
-                signs, factors = binary_codes.encode(units, codes)
-                columns = [*alike.columns, _as_binary(np.packbits(signs, axis=1)), *factors.T]
-                yield from pa.table(columns, schema.names).to_batches()
+        for alike, matrix in by_length(batches):
+            signs, factors = binary_codes.encode(unit_rows(matrix), codes)
+            columns = [*alike.columns, _as_binary(np.packbits(signs, axis=1)), *factors.T]
+            yield from pa.table(columns, schema.names).to_batches()
 
     classes = (
         rows.where("embedding IS NOT NULL")
