@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
 works on everything that the stage before it kept. All but the last return the columns of ``docs``.
+
+In every stage, a null text counts as empty, a very long one is processed whole, and an empty table
+gives an empty result. Only ``doc_id`` and ``text`` are read: other columns pass through whatever
+their names or values, until packing drops them.
 """
 
 from __future__ import annotations
@@ -13,24 +17,36 @@ from curbflow.sources.tables import store_intermediate
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, fitted on the folder's labels, accepts."""
+    """Keep the documents that a classifier, fitted on the folder's labels, accepts.
+
+    A score right at the threshold passes. Repeated rows and rows without an id go by their text.
+    """
     model = jobs.quality_model(docs, sf_dir)
     return quality.keep_good_documents(docs, model, jobs.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked at up to two bits."""
+    """Keep the first document of each group whose fingerprints are linked at up to two bits.
+
+    Of repeated rows one stays, texts without words form one group, and null ids come last.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
+    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one or one without an id. Overlapping finds share one mark.
+    """
     length = "n_chars" if "n_chars" in docs.columns else None
     return pii.redact_pii(docs, pii.bootstrap_pii_model(docs), length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 2048; one row per piece of a document."""
+    """Place every token in a sequence of 2048; one row per piece of a document.
+
+    An empty text is its end id alone. Repeated rows are packed each time, and null ids stay null.
+    """
     return jobs.packing_report(docs)
 
 

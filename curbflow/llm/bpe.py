@@ -40,7 +40,8 @@ def with_tokens(
     The ids are those of tiktoken's ``encode_ordinary`` with the pattern of
     :mod:`curbflow.llm.pretokenize`, so the text of a special token is ordinary text. Null and empty
     texts have no tokens. Rows are encoded independently, without a shuffle, and keep their other
-    columns; one that is already called ``name`` is replaced.
+    columns; one that is already called ``name`` is replaced. So repeated rows and rows without an
+    id are encoded like any other, and an empty table stays empty. No text is cut, however long.
 
     Args:
         round_trip: Also decode the ids again, into the field ``decoded``. This needs half as many

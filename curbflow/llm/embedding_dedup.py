@@ -52,7 +52,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, zero or hold a null or non-finite component link with nothing, and nor
     do vectors of different lengths. A row without an id links with nothing and is kept. Repeated
-    rows are copies of each other, and each is in the result. Other columns are ignored.
+    rows are copies of each other, and each is in the result. Other columns are ignored, and an
+    empty table gives no rows.
 
     Args:
         part_rows: About the most vectors on either side of a tile.

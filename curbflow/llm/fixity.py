@@ -54,6 +54,8 @@ def audit_replicas(
     spark: SparkSession, folders: Mapping[str, str], shape: TreeShape = TreeShape()
 ) -> DataFrame:
     """Hash the WARC files in each named folder and return :func:`locate_corruption` of them."""
+    if len(folders) < 2:
+        raise ValueError("an audit needs at least two replicas")
     records = (
         hash_records(spark, folder).withColumn("replica", F.lit(name))
         for name, folder in folders.items()
@@ -67,7 +69,8 @@ def build_trees(
     """Build trees from the rows of :func:`~curbflow.llm.warc.hash_records` and their ``replica``.
 
     Rows of unlisted replicas or without a file, an offset or a digest are ignored, as are other
-    columns. A repeated row counts once.
+    columns. A repeated row counts once, a record of any length is one leaf, and an empty table
+    gives trees without nodes.
     """
     records = records.where(F.col("replica").isin(*replicas)).dropna(
         subset=["file", "offset", "digest"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curbflow.llm import (
     bpe,
     embedding_dedup,
+    fixity,
     neighbours,
     packing,
     pii,
@@ -25,6 +26,7 @@ from curbflow.llm import (
 )
 from curbflow.llm.additive_model import AdditiveModel
 from curbflow.llm.url_filter import UrlRule
+from curbflow.sources import files
 
 QUALITY_THRESHOLD = 0.3
 
@@ -141,6 +143,15 @@ def packing_report(docs: DataFrame, tokenizer_file: str | None = None) -> DataFr
     )
 
 
+def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the corruption in replicas of a WARC collection, one per subfolder of ``data_dir``.
+
+    Where the replicas are evenly divided, the first by name is taken to be right.
+    """
+    names = sorted(name for name in files.child_names(spark, data_dir) if name[0] not in "_.")
+    return fixity.audit_replicas(spark, {name: f"{data_dir}/{name}" for name in names})
+
+
 def _tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

@@ -152,7 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
 
     A null or empty text is the end id alone. Repeated rows are packed each time, a null
     ``doc_id`` stays null, and other columns are ignored. The text of a special token is ordinary
-    text. Of equally good windows, the one unchanged for longest is used.
+    text. Of equally good windows, the one unchanged for longest is used. A very long text fills as
+    many sequences as it needs, and an empty table gives no rows.
 
     Args:
         tokenizer_file: A byte-level BPE in the JSON format of the tokenizers library. Only the

@@ -83,7 +83,8 @@ def with_pii_spans(docs: DataFrame, model: PiiModel, name: str = "spans") -> Dat
     Strict matches of different kinds may overlap. Added spans do not overlap each other: the
     likelier one wins, then the longer, then the earlier. Null and empty texts have no spans. Rows
     are judged independently, without a shuffle, and keep their other columns; one that is already
-    called ``name`` is replaced.
+    called ``name`` is replaced. So repeated rows and rows without an id are judged like any other,
+    and an empty table stays empty. A very long text is scanned to its end, in linear time.
     """
 
     def compute(texts: pa.Array) -> pa.Array:

@@ -99,8 +99,9 @@ def fit_quality_model(
 def with_quality_score(docs: DataFrame, model: AdditiveModel, name: str = "score") -> DataFrame:
     """Add the model's probability that the whole ``text`` is of good quality.
 
-    A null text scores like an empty one, and equal texts score alike. Rows keep their other
-    columns and are not shuffled; a column that is already called ``name`` is replaced.
+    A null text scores like an empty one, and a very long one by all of it. Equal texts score alike,
+    whatever their ids, repeated or null. Rows keep their other columns and are not shuffled; a
+    column that is already called ``name`` is replaced. An empty table stays empty.
     """
     return docs.withColumn(name, _score(docs, model))
 

@@ -105,7 +105,9 @@ def with_secret_spans(
     whole string that no base span covers, and its score is its best window's bits per character.
 
     Null and empty texts have no spans. Rows are scanned independently, without a shuffle, and keep
-    their other columns; one that is already called ``name`` is replaced.
+    their other columns; one that is already called ``name`` is replaced. So repeated rows and rows
+    without an id are scanned like any other, and an empty table stays empty. A very long text is
+    scanned to its end, in linear time.
     """
 
     def compute(texts: pa.Array) -> pa.Array:

@@ -103,7 +103,8 @@ def near_duplicate_groups(
 
     Null and empty texts have fingerprint 0 and are linked like any other. Repeated rows are
     repeated in the result. A row without an id links others as usual, and its ``component_id`` is
-    null only if no row of the group has an id. Other columns are ignored.
+    null only if no row of the group has an id. Other columns are ignored. Every shingle of a very
+    long text votes, a tied vote leaves its bit 0, and an empty table gives no rows.
     """
     printed, leaders = _prints_and_leaders(docs, shingle_words, max_distance)
     return attach(printed, leaders, ["fingerprint"], "doc_id").selectExpr(

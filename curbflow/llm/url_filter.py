@@ -116,6 +116,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
     ``block_score`` is above 0.5.
 
     Rows are judged independently and keep their other columns, unless those have the new names.
+    So repeated rows get the same verdict, a very long URL is judged whole, and an empty table stays
+    empty.
     """
     features = _features(model.statistics)
     scored = (

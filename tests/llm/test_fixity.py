@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbflow.llm import warc
+from curbflow import cli
+from curbflow.llm import jobs, warc
 from curbflow.llm.fixity import (
     MerkleTrees,
     TreeShape,
@@ -114,5 +115,7 @@ def test_only_differing_branches_are_visited_and_odd_rows_are_ignored(spark):
 
 @pytest.mark.parametrize("contents", [{}, {"a.warc": [record(1), b"junk"]}])
 def test_identical_replicas_have_no_faults(spark, tmp_path, contents):
-    folders = write_replicas(tmp_path, {"one": contents, "two": contents})
-    assert audit_replicas(spark, folders).collect() == []
+    write_replicas(tmp_path, {"one": contents, "two": contents})
+    report = f"{tmp_path}/_report"
+    cli.main(["audit_archives", "--data-dir", str(tmp_path), "--save", report], [jobs])
+    assert spark.read.parquet(report).collect() == []
