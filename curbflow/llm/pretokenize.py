@@ -12,9 +12,11 @@ scan finds the state at every position of a block of texts in a logarithmic numb
 from __future__ import annotations
 
 import sys
+from array import array
 from collections.abc import Callable, Iterable
 from enum import IntEnum, auto
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,15 @@ import pyarrow.compute as pc
 from curbflow.llm.workers import blocks, byte_slices, flat_bytes, python_values
 
 TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 160_000_000
+CACHE_BYTES = 64_000_000
 
 # What may follow an apostrophe to form a piece with it.
 _SHORT_ENDINGS = ("s", "t", "m", "d")
 _LONG_ENDINGS = ("re", "ve", "ll")
 
-# What a dictionary entry and its two bytes objects take besides their contents.
-_ENTRY_BYTES = 140
 # Texts are scanned in portions whose arrays stay in the processor's cache.
 _SCAN_BYTES = 100_000
+_HASH_WEIGHTS = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
 
 
 class Symbol(IntEnum):
@@ -98,7 +99,8 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class PieceEncoder:
     """Encodes texts piece by piece, and remembers the ids of the pieces that it has seen.
 
-    Broadcast one, and each Python worker keeps its copy and its cache from task to task.
+    Broadcast one, and each Python worker keeps its copy and its cache from task to task. The cache
+    is a few flat arrays, searched by hash, which takes a third of the memory of a dictionary.
 
     Args:
         encode_pieces: Gives the ids of each piece, as the bytes of ``TOKEN_ID`` values.
@@ -112,26 +114,67 @@ class PieceEncoder:
     ):
         self._encode_pieces = encode_pieces
         self._cache_bytes = cache_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._used_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the bounds of each text among them."""
         pieces, text_bounds = split_pieces(texts)
         coded = pieces.dictionary_encode()
-        distinct_ids = pa.array(self._look_up(python_values(coded.dictionary)), pa.large_binary())
-        data, bounds = flat_bytes(distinct_ids.take(coded.indices))
+        entries = self._look_up(coded.dictionary)
+        data, bounds = flat_bytes(self._ids.take(entries).take(coded.indices))
         return data.view(TOKEN_ID), bounds[text_bounds] // TOKEN_ID.itemsize
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._used_bytes > self._cache_bytes:
-            self._known, self._used_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        missing = [n for n, ids in enumerate(found) if ids is None]
-        for n, ids in zip(missing, self._encode_pieces([pieces[n] for n in missing])):
-            found[n] = self._known[pieces[n]] = ids
-            self._used_bytes += _ENTRY_BYTES + len(pieces[n]) + len(ids)
-        return found
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each piece's entry in the cache, after adding those that it lacked."""
+        if self._pieces.size + self._ids.size > self._cache_bytes:
+            self._forget()
+        hashes = _hashes(pieces)
+        by_hash = np.argsort(hashes)
+        places = np.empty_like(by_hash)
+        places[by_hash] = np.searchsorted(self._sorted_hashes, hashes[by_hash])
+        entries = self._entry_of_hash[places]
+
+        is_new = np.asarray(pc.not_equal(self._pieces.take(entries), pieces))
+        missing = by_hash[is_new[by_hash]]
+        entries[missing] = len(self._entry_of_hash) + np.arange(len(missing))
+        unknown = python_values(pieces.take(missing))
+        self._ids.extend(list(self._encode_pieces(unknown)))
+        self._pieces.extend(unknown)
+        self._sorted_hashes = np.insert(self._sorted_hashes, places[missing], hashes[missing])
+        self._entry_of_hash = np.insert(self._entry_of_hash, places[missing], entries[missing])
+        return entries
+
+    def _forget(self) -> None:
+        """Leave only the empty piece, under the highest hash, where any search can end."""
+        self._pieces, self._ids = _ByteStrings(), _ByteStrings()
+        self._sorted_hashes = np.array([2**64 - 1], np.uint64)
+        self._entry_of_hash = np.zeros(1, np.int32)
+
+
+class _ByteStrings:
+    """A growing list of byte strings in one buffer. Its first entry is the empty one."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("q", [0, 0])
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + len(self._bounds) * self._bounds.itemsize
+
+    def extend(self, values: list[bytes]) -> None:
+        self._bounds.extend(accumulate(map(len, values), initial=self._bounds.pop()))
+        self._data += b"".join(values)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return byte_slices(self._data, self._bounds).take(numbers)
+
+
+def _hashes(pieces: pa.Array) -> np.ndarray:
+    """A randomly weighted sum of each piece's bytes."""
+    data, bounds = flat_bytes(pieces)
+    positions = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    weights = _HASH_WEIGHTS.take(positions & 0xFF)
+    return np.add.reduceat(weights * data + weights, bounds[:-1])
 
 
 def _first_bytes(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
