@@ -161,14 +161,14 @@ def _best_cuts(points: DataFrame, features: Sequence[str], clusters: int) -> lis
 
     A few distant points add much error, so they get a box however light they are.
     """
-    boxes = {"true": _survey(points, features)}
+    boxes = {"true": _examine(points, features)}
     while len(boxes) < clusters:
         inside = max(boxes, key=lambda box: boxes[box].saving)
         if not (is_low := boxes[inside].cut):
             break
         del boxes[inside]
         for side in (f"{inside} AND {is_low}", f"{inside} AND NOT {is_low}"):
-            boxes[side] = _survey(points.where(side), features)
+            boxes[side] = _examine(points.where(side), features)
     return _rounded([box.mean for box in boxes.values()])
 
 
@@ -180,7 +180,7 @@ class _Box(NamedTuple):
     cut: str | None = None
 
 
-def _survey(points: DataFrame, features: Sequence[str]) -> _Box:
+def _examine(points: DataFrame, features: Sequence[str]) -> _Box:
     """Find the best cut from a histogram per feature, whose slices widen with distance from 0."""
     slices = F.array(*(magnitude_step(name, _SLICE_STEPS) for name in features))
     histogram = sorted(

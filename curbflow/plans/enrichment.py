@@ -20,7 +20,7 @@ from curbflow.sources.maintenance import TARGET_FILE_BYTES, write_evenly
 from curbflow.sources.schemas import WEATHER_HOURS, WEATHER_LINES, WEATHER_MEASURES, ZONE_SHAPES
 from curbflow.sources.tables import read_table, read_trips, store
 from curbflow.sources.weather import parse_weather_lines
-from curbflow.sources.workspace import is_complete, output_folder, set_aside
+from curbflow.sources.workspace import application_folder, is_complete, output_folder, set_aside
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def enrich_yellow_trips(
     if profile_csv:
         profile = read_zone_profile(spark, profile_csv)
     else:
-        profile = build_zone_profile(spark, data_dir, plane=plane)
+        profile = build_zone_profile(spark, data_dir, application_folder(spark), plane)
     wide = wide_trips(profile, data_dir)
     return store(wide.selectExpr(*WIDE_COLUMNS), f"{output_folder(spark, output_dir)}/{WIDE_TABLE}")
 

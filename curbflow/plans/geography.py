@@ -20,7 +20,7 @@ from curbflow.services import SERVICE_NAMES
 from curbflow.sources.csv_files import read_csv, store_csv
 from curbflow.sources.schemas import PLACES, ZONE_SHAPES, ddl
 from curbflow.sources.tables import read_table, store_intermediate
-from curbflow.sources.workspace import output_folder
+from curbflow.sources.workspace import application_folder, output_folder
 
 _SHAPE_KEYS = ("objectid", "locationid")
 
@@ -111,7 +111,7 @@ def places_demand_correlation(
     Zones without trips or places take part with 0. It is null where either side is constant.
     """
     demand = zone_traffic(valid_trips(spark, data_dir, cleaned_dir))
-    profile = build_zone_profile(spark, data_dir, plane=plane)
+    profile = build_zone_profile(spark, data_dir, application_folder(spark), plane)
     zones = repeat_for(profile, "service", SERVICE_NAMES, "string")
     place_counts = ", ".join(f"'{layer}', {name}" for layer, name in LAYER_COUNTS.items())
     pairs = zones.join(demand, ["service", "locationid"], "left").selectExpr(

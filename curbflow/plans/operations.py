@@ -88,28 +88,31 @@ def reconcile_refunds(
         for sign in "><"
     )
     refunded = store_intermediate(refunds.groupBy(*keys).agg(F.expr("count(*) AS refunds")))
-    fitting = charges.join(refunded, ["service", "trip"], "semi").withColumn("fits", F.lit(1))
+    # The charges that no refund fits are added up under a null trip.
+    marked = charges.join(refunded.drop("pickup_year"), ["service", "trip"], "left").selectExpr(
+        "service", "pickup_year", "IF(refunds > 0, trip, NULL) AS trip", "trip.amount AS fare"
+    )
     paired = store_intermediate(
-        stack([refunded, fitting])
+        stack([refunded, marked])
         .groupBy(*keys)
-        .agg(F.expr("sum(refunds) AS refunds"), F.expr("least(sum(refunds), count(fits)) AS pairs"))
-    )
-    store(_unmatched(paired), f"{output_folder(spark, output_dir)}/unmatched_refunds")
-
-    return (
-        stack([paired, charges.withColumn("charged", F.col("trip.amount"))])
-        .groupBy("service", "pickup_year")
         .agg(
-            F.expr("count(charged) AS charges"),
+            F.expr("count(fare) AS charges"),
             F.expr("nvl(sum(refunds), 0) AS refunds"),
-            F.expr("nvl(sum(pairs), 0) AS cancelled_charges"),
-            F.expr("nvl(sum(refunds - pairs), 0) AS unmatched_refunds"),
-            F.expr("nvl(sum(charged), 0) AS charged_fare"),
-            F.expr("nvl(sum(nullif(pairs, 0) * trip.amount), 0) AS cancelled_fare"),
-        )
-        .selectExpr(
-            "*", "IF(charges = cancelled_charges, 0, charged_fare - cancelled_fare) AS net_fare"
+            F.expr("nvl(sum(fare), 0) AS charged"),
         )
+        .withColumn("pairs", F.least("charges", "refunds"))
+    )
+    store(_unmatched(paired), f"{output_folder(spark, output_dir)}/unmatched_refunds")
+
+    uncancelled = "IF(pairs = 0, charged, nullif(charges - pairs, 0) * trip.amount)"
+    return paired.groupBy("service", "pickup_year").agg(
+        F.expr("sum(charges) AS charges"),
+        F.expr("sum(refunds) AS refunds"),
+        F.expr("sum(pairs) AS cancelled_charges"),
+        F.expr("sum(refunds - pairs) AS unmatched_refunds"),
+        F.expr("sum(charged) AS charged_fare"),
+        F.expr("nvl(sum(nullif(pairs, 0) * trip.amount), 0) AS cancelled_fare"),
+        F.expr(f"nvl(sum({uncancelled}), 0) AS net_fare"),
     )
 
 

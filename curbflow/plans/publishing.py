@@ -19,7 +19,7 @@ from curbflow.operators.ordering import (
 )
 from curbflow.operators.reshape import stack
 from curbflow.operators.rules import CLEANING
-from curbflow.plans.storage import partition_service
+from curbflow.plans.storage import temporary_by_year
 from curbflow.services import HIGH_VOLUME, YELLOW, Service
 from curbflow.sources.by_year import read_by_year, read_cleaned
 from curbflow.sources.schemas import (
@@ -179,7 +179,7 @@ def publish_yellow_trips(
 
     Only that year's folder of ``by_year_table`` is read. Without one, that table is built first.
     """
-    source = by_year_table or partition_service(spark, YELLOW, data_dir)
+    source = by_year_table or temporary_by_year(spark, YELLOW, data_dir)
     target = topic or f"{output_folder(spark, output_dir)}/topics/yellow"
     return _export_year(spark, YELLOW, source, year, YELLOW_FIELD_NAMES, YELLOW_FIELDS, target)
 
@@ -201,7 +201,7 @@ def publish_high_volume_trips(
         "base_passenger_fare": "base_fare",
         "congestion_surcharge": "congestion_charge",
     }
-    source = by_year_table or partition_service(spark, HIGH_VOLUME, data_dir)
+    source = by_year_table or temporary_by_year(spark, HIGH_VOLUME, data_dir)
     target = topic or f"{output_folder(spark, output_dir)}/topics/high_volume"
     return _export_year(spark, HIGH_VOLUME, source, year, names, HIGH_VOLUME_FIELDS, target)
 

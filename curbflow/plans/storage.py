@@ -17,7 +17,7 @@ from curbflow.sources.drifting import read_drifting
 from curbflow.sources.files import data_files
 from curbflow.sources.maintenance import TARGET_FILE_BYTES, compact_files, convert_new_files
 from curbflow.sources.tables import read_table, read_trips, store
-from curbflow.sources.workspace import output_folder, write_anew
+from curbflow.sources.workspace import application_folder, output_folder, write_anew
 
 
 def _store_orc(rows: DataFrame, path: str) -> DataFrame:
@@ -43,6 +43,11 @@ def partition_service(
     return path
 
 
+def temporary_by_year(spark: SparkSession, service: Service, data_dir: str) -> str:
+    """Like :func:`partition_service`, for a table that lasts only as long as the application."""
+    return partition_service(spark, service, data_dir, application_folder(spark))
+
+
 def partition_trips_by_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -82,7 +87,7 @@ def compare_storage_formats(
     Totals read back from each copy show that none has lost anything.
     """
     output = output_folder(spark, output_dir)
-    by_year = by_year_table or partition_service(spark, GREEN, data_dir)
+    by_year = by_year_table or temporary_by_year(spark, GREEN, data_dir)
     trips = read_by_year(spark, GREEN, by_year, year).drop("year")
 
     def store_copy(name: str) -> DataFrame:

@@ -26,7 +26,7 @@ from curbflow.operators.rides import (
     yellow_rides,
 )
 from curbflow.plans.publishing import EXPORT_YEAR, YELLOW_FIELD_NAMES, store_pages, year_as_fields
-from curbflow.plans.storage import partition_service
+from curbflow.plans.storage import temporary_by_year
 from curbflow.services import YELLOW
 from curbflow.session import cached
 from curbflow.sources.schemas import YELLOW_FIELDS, YELLOW_MESSAGES, ZONE_LOOKUP, Columns, ddl
@@ -291,7 +291,7 @@ def stored_year_to_ride_monitor(
     job = StreamJob(spark, output_dir, f"ride_monitor_{year}")
     topic = topic or f"{job.folder}/topics/yellow"
     if not job.has_started():
-        source = by_year_table or partition_service(spark, YELLOW, data_dir, job.folder)
+        source = by_year_table or temporary_by_year(spark, YELLOW, data_dir)
         trips = year_as_fields(spark, YELLOW, source, year, YELLOW_FIELD_NAMES)
         pages = store_pages(
             trips.withColumn("pickup_datetime", floor_time("pickup_datetime", 1)),
