@@ -44,7 +44,7 @@ def smallest_reachable(nodes, links):
     return smallest
 
 
-def reference_ids(tokenizer_file, texts):
+def library_ids(tokenizer_file, texts):
     """Each text's ids straight from the tokenizers library, followed by the end id."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True

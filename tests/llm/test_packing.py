@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbflow.llm import jobs
 from curbflow.llm.packing import OpenWindows, Packing, Piece, assemble_sequences, pack_documents
-from tests.llm.support import assert_packed, documents, reference_ids
+from tests.llm.support import assert_packed, documents, library_ids
 
 
 def piece(doc_id, length):
@@ -46,7 +46,7 @@ def test_space_and_padding_are_bounded(sizes, open_windows, max_padding):
 
 
 def test_sample_is_packed_tightly(spark, sample_dir, sample_texts, tokenizer_file):
-    ids = reference_ids(tokenizer_file, sample_texts)
+    ids = library_ids(tokenizer_file, sample_texts)
     filled = assert_packed(jobs.pack_sequences(spark, sample_dir).collect(), ids, 2048)
     assert sum(filled) / (2048 * len(filled)) > 0.995
 
@@ -61,7 +61,7 @@ def test_odd_rows_over_several_pools(spark, tokenizer_file):
     pieces = pack_documents(docs, tokenizer_file, packing)
     report = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     rows = report.collect()
-    filled = assert_packed(rows, reference_ids(tokenizer_file, texts), 64)
+    filled = assert_packed(rows, library_ids(tokenizer_file, texts), 64)
     assert sum(length < 62 for length in filled) <= 3
     assert set(report.collect()) == set(rows)
 

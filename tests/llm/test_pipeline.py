@@ -8,7 +8,7 @@ import corpus_pipeline
 from curbflow.llm import jobs
 from curbflow.llm.pii_candidates import base_spans
 from curbflow.sources.tables import store
-from tests.llm.support import assert_packed, documents, reference_ids
+from tests.llm.support import assert_packed, documents, library_ids
 from tests.llm.test_simhash import plain_groups
 
 
@@ -31,7 +31,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tmp_path,
     assert all(redacted[n] == text for n, text in distinct.items() if not base_spans(text))
     assert tables[3].where("n_chars != length(text)").isEmpty()
 
-    ids = reference_ids(tokenizer_file, redacted)
+    ids = library_ids(tokenizer_file, redacted)
     assert_packed(tables[-1].collect(), ids, 2048)
     assert_packed(corpus_pipeline.run(spark, sample_dir).collect(), ids, 2048)
 
