@@ -31,7 +31,7 @@ class CodeSettings:
 
     bits: int = 256
     sigmas: float = 5.0
-    miss_rate: float = 1e-4
+    miss_rate: float = 1e-6
     seed: int = 0
 
 

@@ -2,7 +2,8 @@
 
 1. Identical vectors become one class, which gets its codes and correction factors.
 2. Codes that agree on a band of bits meet in a bucket. A large bucket is cut into parts, and each
-   pair of parts is a tile of its own, so a huge group of near copies spreads over the cluster.
+   pair of parts is a tile of its own. A huge group of near copies gets parts to itself, which
+   need not face each other; see :mod:`curbflow.llm.crowds`.
 3. Each tile estimates its cosines from the codes and names the classes that the confidence bound
    cannot clear. Up to here, no full vector is sent to a tile.
 4. Only those classes fetch their vectors. A tile recomputes its undecided pairs, and hands on a
@@ -23,16 +24,19 @@ from pyspark.sql import functions as F
 from curbflow.llm import binary_codes
 from curbflow.llm.binary_codes import CodeSettings
 from curbflow.llm.components import component_roots, spanning_stars
-from curbflow.llm.skew import attach, parts_needed
-from curbflow.llm.vectors import by_length, is_usable, to_matrix, unit_rows
+from curbflow.llm.crowds import NO_CROWD, Crowds, find_crowds
+from curbflow.llm.skew import attach
+from curbflow.llm.vectors import by_length, is_usable, to_matrix, unit_rows, usable_vectors
 from curbflow.llm.workers import byte_slices, flat_bytes, ship_package
 from curbflow.sources.tables import store, store_intermediate
 from curbflow.sources.workspace import scratch_folder
 
-PART_ROWS = 1024
+PART_ROWS = 2048
+SAMPLE_ROWS = 2048
 
 _TILE = ("band", "key", "dimensions", "low", "high")
 _LEAST_BAND_BITS = 4
+_BUCKET_FILL = 0.85
 
 # Rows find their class by 128 bits of hash, so that the vectors need not be shuffled again.
 _DIGEST = "struct(xxhash64(1, embedding) AS high, xxhash64(2, embedding) AS low) AS digest"
@@ -43,6 +47,7 @@ def near_duplicate_vectors(
     threshold: float = 0.9,
     codes: CodeSettings = CodeSettings(),
     part_rows: int = PART_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
@@ -57,6 +62,7 @@ def near_duplicate_vectors(
 
     Args:
         part_rows: About the most vectors on either side of a tile.
+        sample_rows: The most vectors collected to spot crowds. It affects only the work.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -64,15 +70,18 @@ def near_duplicate_vectors(
     vec_id = F.col("vec_id").cast("long")
     usable = vec_id.isNotNull() & is_usable(F.col("embedding"))
     rows = vectors.select(vec_id, F.when(usable, F.col("embedding")).alias("embedding"))
+    crowds = find_crowds(usable_vectors(vectors), threshold, part_rows, sample_rows)
 
     with scratch_folder(vectors.sparkSession) as folder:
-        classes = store(_coded_classes(rows, codes), f"{folder}/classes")
-        # Enough bits for evenly spread vectors to fill a bucket to at most half a part.
-        band_bits = ceil(log2(max(2 * classes.count() / part_rows, 2**_LEAST_BAND_BITS)))
+        classes = store(_coded_classes(rows, codes, crowds), f"{folder}/classes")
+        # Enough bits that buckets of evenly spread vectors need not be cut.
+        buckets = classes.count() / (_BUCKET_FILL * part_rows)
+        band_bits = ceil(log2(max(buckets, 2**_LEAST_BAND_BITS)))
         tiles = _Tiles(threshold, codes, binary_codes.choose_bands(threshold, band_bits, codes))
 
         undecided = tiles.undecided(tiles.deal(classes, part_rows))
-        links = store(tiles.links(undecided.join(classes, ["id", "dimensions"])), f"{folder}/links")
+        verified = tiles.links(undecided.join(classes, ["id", "dimensions"]))
+        links = store(verified.union(_links_in_crowds(classes)), f"{folder}/links")
         roots = component_roots(links.select("id", "root"), folder).toDF("id", "root")
         partners = links.groupBy("id").agg(F.sum("partners").alias("partners"))
         linked = store_intermediate(
@@ -93,14 +102,15 @@ def near_duplicate_vectors(
     )
 
 
-def _coded_classes(rows: DataFrame, codes: CodeSettings) -> DataFrame:
-    """One row per distinct vector: its smallest ``id``, its ``copies`` and its codes."""
+def _coded_classes(rows: DataFrame, codes: CodeSettings, crowds: Crowds) -> DataFrame:
+    """One row per distinct vector: its smallest ``id``, its ``copies``, codes and ``crowd``."""
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for alike, matrix in by_length(batches):
-            signs, factors = binary_codes.encode(unit_rows(matrix), codes)
+            units = unit_rows(matrix)
+            signs, factors = binary_codes.encode(units, codes)
             columns = [*alike.columns, _as_binary(np.packbits(signs, axis=1)), *factors.T]
-            yield from pa.table(columns, schema.names).to_batches()
+            yield from pa.table([*columns, crowds.of(units)], schema.names).to_batches()
 
     classes = (
         rows.where("embedding IS NOT NULL")
@@ -108,11 +118,19 @@ def _coded_classes(rows: DataFrame, codes: CodeSettings) -> DataFrame:
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         .withColumn("dimensions", F.size("embedding"))
     )
-    added = {"signs": "binary", "first_factor": "float", "second_factor": "float"}
+    added = {"signs": "binary", "first_factor": "float", "second_factor": "float", "crowd": "int"}
     schema = classes.withColumns({name: F.lit(None).cast(added[name]) for name in added}).schema
     return classes.mapInArrow(add_codes, schema)
 
 
+def _links_in_crowds(classes: DataFrame) -> DataFrame:
+    members = classes.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
+    # There are fewer crowds than sampled vectors.
+    joined = members.join(F.broadcast(crowds), "crowd")
+    return joined.selectExpr("id", "size - copies AS partners", "root")
+
+
 @dataclass(frozen=True)
 class _Tiles:
     """The steps that work on tiles, and the settings that they share."""
@@ -133,13 +151,30 @@ class _Tiles:
         members = classes.drop("embedding", "copies").select(
             "*", F.posexplode(keys("signs")).alias("band", "key")
         )
-        large = store_intermediate(parts_needed(members, _TILE[:2], part_rows).where("parts > 1"))
+        in_bucket = "PARTITION BY band, key"
+        large = store_intermediate(
+            members.groupBy("band", "key", "crowd")
+            .count()
+            .selectExpr("*", f"ceil(count / {part_rows:d}) AS parts")
+            .selectExpr(
+                "* EXCEPT (count)",
+                f"sum(parts) OVER ({in_bucket} ORDER BY crowd) - parts AS first_part",
+                f"sum(parts) OVER ({in_bucket}) AS all_parts",
+                f"IF(crowd = {NO_CROWD}, 0, parts) AS skipped",
+                f"sum(count) OVER ({in_bucket}) > {part_rows:d} AS is_large",
+            )
+            .where("is_large")
+        )
+        faced = "IF(all_parts > skipped, sequence(0, all_parts - skipped - 1), NULL)"
         return (
-            members.join(large, list(_TILE[:2]), "left")
-            .withColumn("part", F.expr("int(pmod(xxhash64(id), coalesce(parts, 1)))"))
-            .withColumn("facing", F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
-            .withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")})
-            .drop("parts", "facing")
+            members.join(large, ["band", "key", "crowd"], "left")
+            .fillna({"parts": 1, "first_part": 0, "all_parts": 1, "skipped": 0})
+            .selectExpr("*", "first_part + pmod(xxhash64(id), parts) AS part")
+            .selectExpr("*", f"explode({faced}) AS n")
+            .selectExpr("*", "IF(n < first_part, n, n + skipped) AS facing")
+            .selectExpr(
+                *members.columns, "part", "least(part, facing) low", "greatest(part, facing) high"
+            )
         )
 
     def undecided(self, dealt: DataFrame) -> DataFrame:
@@ -193,6 +228,9 @@ class _Tiles:
         pairs = first @ second.T >= (self.threshold - bound)[:, None]
         if low == high:
             pairs &= ids[left, None] < ids[right]
+        crowd = tile["crowd"].to_numpy()
+        for number in set(crowd[left].tolist()) - {NO_CROWD}:
+            pairs[np.ix_(crowd[left] == number, crowd[right] == number)] = False
 
         busy_left, busy_right = pairs.any(axis=1), pairs.any(axis=0)
         left, right, pairs = left[busy_left], right[busy_right], pairs[busy_left][:, busy_right]

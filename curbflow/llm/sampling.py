@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 _HASH_BITS = 53
 
 
-def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+def hash_sample(rows: DataFrame, key: str, size: int, total: int | None = None) -> DataFrame:
     """At most ``size`` distinct rows, chosen by a hash of ``key`` whatever the partitioning.
 
     A filter first thins the rows to about twice that number. Without it, every task would hand on
     ``size`` rows of its own, and the sample's cost would grow with the table.
+
+    Args:
+        total: The number of rows, if it is already known.
     """
-    share = min(2 * size / max(rows.count(), 1), 1)
+    share = min(2 * size / max(rows.count() if total is None else total, 1), 1)
     turn = F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS)
     thinned = rows.where(turn < int(share * 2**_HASH_BITS)).distinct()
     return thinned.orderBy(turn, *rows.columns).limit(size)

@@ -7,8 +7,9 @@ import pytest
 
 from curbflow.llm import binary_codes, jobs
 from curbflow.llm.binary_codes import CodeSettings
+from curbflow.llm.crowds import NO_CROWD, find_crowds
 from curbflow.llm.embedding_dedup import near_duplicate_vectors
-from curbflow.llm.vectors import unit_rows
+from curbflow.llm.vectors import unit_rows, usable_vectors
 from tests.llm.support import embeddings, smallest_reachable
 
 
@@ -42,9 +43,10 @@ def test_pairs_at_the_threshold_share_a_band(band_bits):
     assert (left == right).any(axis=1).mean() > 0.999
 
 
-def test_links_match_brute_force_with_a_hot_group_in_many_tiles(spark):
+def test_links_match_brute_force_with_hot_groups_in_many_tiles(spark):
     rng = np.random.default_rng(2)
-    hot = rng.standard_normal(32) + 0.3 * rng.standard_normal((300, 32))
+    tight_to_loose = (0.05, 0.2, 0.3)
+    hot = np.vstack([rng.normal(rng.normal(size=32), noise, (300, 32)) for noise in tight_to_loose])
     chain = np.cumsum(rng.standard_normal((60, 32)), axis=0)
     edge_cases = [*pairs_at(0.9001, 50, 32, rng), *pairs_at(0.8999, 50, 32, rng)]
     unrelated = rng.standard_normal((300, 32))
@@ -60,6 +62,15 @@ def test_links_match_brute_force_with_a_hot_group_in_many_tiles(spark):
     ]
 
 
+def test_a_third_of_near_copies_is_one_crowd(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((3000, 32))
+    vectors[::3] = rng.normal(vectors[0], 0.05, (1000, 32))
+    table = usable_vectors(embeddings(spark, list(enumerate(vectors.tolist()))))
+    crowds = find_crowds(table, 0.9, least_rows=200, sample_rows=100)
+    assert crowds.of(unit_rows(vectors)).tolist() == [0, NO_CROWD, NO_CROWD] * 1000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     rows = [(1, [1.0, 0.0]), (2, [1e300, -0.0]), (2, [1e300, 0.0]), (3, [1e-300, 0.0])]
