@@ -16,7 +16,6 @@ from array import array
 from collections.abc import Callable, Iterable
 from enum import IntEnum, auto
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -121,8 +120,8 @@ class PieceEncoder:
         pieces, text_bounds = split_pieces(texts)
         coded = pieces.dictionary_encode()
         entries = self._look_up(coded.dictionary)
-        data, bounds = flat_bytes(self._ids.take(entries).take(coded.indices))
-        return data.view(TOKEN_ID), bounds[text_bounds] // TOKEN_ID.itemsize
+        ids, bounds = _gather(*self._ids.take(entries), coded.indices.to_numpy())
+        return ids, bounds[text_bounds]
 
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
         """The number of each piece's entry in the cache, after adding those that it lacked."""
@@ -132,9 +131,9 @@ class PieceEncoder:
         by_hash = np.argsort(hashes)
         places = np.empty_like(by_hash)
         places[by_hash] = np.searchsorted(self._sorted_hashes, hashes[by_hash])
-        entries = self._entry_of_hash[places]
+        entries = np.where(self._sorted_hashes[places] == hashes, self._entry_of_hash[places], 0)
 
-        is_new = np.asarray(pc.not_equal(self._pieces.take(entries), pieces))
+        is_new = np.asarray(pc.not_equal(byte_slices(*self._pieces.take(entries)), pieces))
         missing = by_hash[is_new[by_hash]]
         entries[missing] = len(self._entry_of_hash) + np.arange(len(missing))
         unknown = python_values(pieces.take(missing))
@@ -146,27 +145,43 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         """Leave only the empty piece, under the highest hash, where any search can end."""
-        self._pieces, self._ids = _ByteStrings(), _ByteStrings()
+        self._pieces, self._ids = _Runs(np.dtype(np.uint8)), _Runs(TOKEN_ID)
         self._sorted_hashes = np.array([2**64 - 1], np.uint64)
         self._entry_of_hash = np.zeros(1, np.int32)
 
 
-class _ByteStrings:
-    """A growing list of byte strings in one buffer. Its first entry is the empty one."""
+class _Runs:
+    """A growing list of runs of numbers in one buffer. Its first entry is the empty run."""
 
-    def __init__(self):
+    def __init__(self, kind: np.dtype):
+        self._kind = kind
         self._data, self._bounds = bytearray(), array("q", [0, 0])
 
     @property
     def size(self) -> int:
         return len(self._data) + len(self._bounds) * self._bounds.itemsize
 
-    def extend(self, values: list[bytes]) -> None:
-        self._bounds.extend(accumulate(map(len, values), initial=self._bounds.pop()))
-        self._data += b"".join(values)
+    def extend(self, runs: list[bytes]) -> None:
+        lengths = np.fromiter(map(len, runs), np.int64) // self._kind.itemsize
+        self._bounds.frombytes((self._bounds[-1] + lengths.cumsum()).tobytes())
+        self._data += b"".join(runs)
 
-    def take(self, numbers: np.ndarray) -> pa.Array:
-        return byte_slices(self._data, self._bounds).take(numbers)
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _gather(np.frombuffer(self._data, self._kind), np.asarray(self._bounds), numbers)
+
+
+def _gather(
+    values: np.ndarray, bounds: np.ndarray, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbered runs of some values, one after another, and their new bounds.
+
+    Arrow's ``take`` would reserve the mean length for every run, far too much if one is huge.
+    """
+    starts = bounds.take(numbers)
+    lengths = bounds[1:].take(numbers) - starts
+    gathered = np.concatenate([[0], lengths.cumsum()])
+    shifts = np.repeat(starts - gathered[:-1], lengths)
+    return values.take(shifts + np.arange(len(shifts))), gathered
 
 
 def _hashes(pieces: pa.Array) -> np.ndarray:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import sys
+import tracemalloc
 from hashlib import sha256
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -14,7 +16,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from curbflow.llm import bpe, jobs
+from curbflow.llm import bpe, jobs, pretokenize
 from curbflow.llm.pretokenize import PieceEncoder, split_pieces
 from tests.llm.support import documents, physical_plan
 
@@ -72,6 +74,24 @@ def test_pieces_are_merged_once_until_the_cache_is_full():
     assert asked == [b"to", b" be"] * 3
 
 
+def test_pieces_with_equal_hashes_and_blocks_without_pieces(monkeypatch):
+    monkeypatch.setattr(pretokenize, "_hashes", lambda pieces: np.zeros(len(pieces), np.uint64))
+    encoder = PieceEncoder(lambda pieces: [len(piece).to_bytes(4, "little") for piece in pieces])
+    for texts, expected in ((["", ""], []), (["a bb"], [1, 3]), (["cccc bb a"], [4, 3, 2])):
+        assert encoder.encode(pa.array(texts))[0].tolist() == expected
+
+
+def test_a_huge_cached_piece_is_not_copied_for_every_new_one():
+    encoder = PieceEncoder(lambda pieces: [bytes(4)] * len(pieces))
+    encoder.encode(pa.array([letter * 200_000 for letter in "abc"]))
+    before = pa.default_memory_pool().total_bytes_allocated()
+    tracemalloc.start()
+    encoder.encode(pa.array([" ".join(map(str, range(2000)))]))
+    _, numpy_peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert numpy_peak + pa.default_memory_pool().total_bytes_allocated() - before < 2_000_000
+
+
 def test_sample_matches_tiktoken(spark, sample_dir, sample_texts, library):
     result = jobs.encode_and_decode(spark, sample_dir)
     assert "Exchange" not in physical_plan(result)

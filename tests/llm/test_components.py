@@ -1,4 +1,4 @@
-"""Connected components and salted joins."""
+"""Connected components, salted joins and samples."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from curbflow.llm.components import component_roots, spanning_stars
+from curbflow.llm.sampling import hash_sample
 from curbflow.llm.skew import attach
 from curbflow.session import session_settings
 from tests.llm.support import smallest_reachable
@@ -51,3 +52,9 @@ def test_hot_key_is_joined_in_many_tasks(spark):
         result = joined.toPandas()
     assert result.fact.value_counts().to_dict() == {"hot": 3990, "rare": 1} and len(result) == 4000
     assert result.task.value_counts().max() < 1300
+
+
+def test_a_sample_depends_neither_on_partitions_nor_on_copies(spark):
+    repeated = spark.range(4500, numPartitions=3).selectExpr("id % 3000 AS id")
+    sample = hash_sample(spark.range(3000), "id", 200).collect()
+    assert len(set(sample)) == 200 and hash_sample(repeated, "id", 200).collect() == sample
