@@ -41,9 +41,9 @@ URL_RULES = (
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``pages`` or ``embeddings`` of an input folder."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
