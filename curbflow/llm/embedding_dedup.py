@@ -57,8 +57,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, zero or hold a null or non-finite component link with nothing, and nor
     do vectors of different lengths. A row without an id links with nothing and is kept. Repeated
-    rows are copies of each other, and each is in the result. Other columns are ignored, and an
-    empty table gives no rows.
+    rows are copies of each other, and each is in the result. Different vectors under one id each
+    have their own links and component. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         part_rows: About the most vectors on either side of a tile.
@@ -82,18 +82,7 @@ def near_duplicate_vectors(
         undecided = tiles.undecided(tiles.deal(classes, part_rows))
         verified = tiles.links(undecided.join(classes, ["id", "dimensions"]))
         links = store(verified.union(_links_in_crowds(classes)), f"{folder}/links")
-        roots = component_roots(links.select("id", "root"), folder).toDF("id", "root")
-        partners = links.groupBy("id").agg(F.sum("partners").alias("partners"))
-        linked = store_intermediate(
-            classes.join(partners, "id", "left")
-            .join(roots, "id", "left")
-            .selectExpr(
-                _DIGEST,
-                "copies - 1 + coalesce(partners, 0) AS n_links",
-                "coalesce(root, id) AS component_id",
-            )
-            .where("n_links > 0")
-        )
+        linked = store_intermediate(_linked_classes(classes, links, folder))
     return attach(rows.selectExpr("vec_id", _DIGEST), linked, ["digest"], "vec_id").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
@@ -103,7 +92,10 @@ def near_duplicate_vectors(
 
 
 def _coded_classes(rows: DataFrame, codes: CodeSettings, crowds: Crowds) -> DataFrame:
-    """One row per distinct vector: its smallest ``id``, its ``copies``, codes and ``crowd``."""
+    """One row per distinct vector: its smallest ``vec_id``, its ``copies``, codes and ``crowd``.
+
+    Each also gets an ``id`` of its own, which is fixed only once the result is stored.
+    """
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for alike, matrix in by_length(batches):
@@ -115,8 +107,8 @@ def _coded_classes(rows: DataFrame, codes: CodeSettings, crowds: Crowds) -> Data
     classes = (
         rows.where("embedding IS NOT NULL")
         .groupBy("embedding")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("dimensions", F.size("embedding"))
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+        .withColumns({"id": F.monotonically_increasing_id(), "dimensions": F.size("embedding")})
     )
     added = {"signs": "binary", "first_factor": "float", "second_factor": "float", "crowd": "int"}
     schema = classes.withColumns({name: F.lit(None).cast(added[name]) for name in added}).schema
@@ -131,6 +123,26 @@ def _links_in_crowds(classes: DataFrame) -> DataFrame:
     return joined.selectExpr("id", "size - copies AS partners", "root")
 
 
+def _linked_classes(classes: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``digest``, ``n_links`` and ``component_id`` of each class that has copies or links."""
+    roots = component_roots(links.select("id", "root"), folder).toDF("id", "root")
+    partners = links.groupBy("id").agg(F.sum("partners").alias("partners"))
+    members = (
+        classes.selectExpr("id", "vec_id", "copies", _DIGEST)
+        .join(partners, "id", "left")
+        .join(roots, "id", "left")
+        .selectExpr(
+            "digest",
+            "vec_id",
+            "copies - 1 + coalesce(partners, 0) AS n_links",
+            "coalesce(root, id) AS root",
+        )
+    )
+    members = store(members.where("n_links > 0"), f"{folder}/members")
+    smallest = members.groupBy("root").agg(F.min("vec_id").alias("component_id"))
+    return attach(members, smallest, ["root"], "digest").drop("root", "vec_id")
+
+
 @dataclass(frozen=True)
 class _Tiles:
     """The steps that work on tiles, and the settings that they share."""
@@ -148,7 +160,7 @@ class _Tiles:
             bounds = np.arange(0, values.size + 1, len(self.bands), dtype=np.int32)
             return pa.ListArray.from_arrays(bounds, values.ravel())
 
-        members = classes.drop("embedding", "copies").select(
+        members = classes.drop("embedding", "vec_id", "copies").select(
             "*", F.posexplode(keys("signs")).alias("band", "key")
         )
         in_bucket = "PARTITION BY band, key"

@@ -91,3 +91,17 @@ def test_sample_has_no_near_duplicates(spark, sample_dir):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
+
+
+def test_different_vectors_under_one_id_keep_their_own_links(spark):
+    east, north, west = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(5, east), (5, [1.0, 0.1]), (7, [1.0, -0.1]), (5, north), (2, [0.1, 1.0]), (5, west)]
+    result = near_duplicate_vectors(embeddings(spark, rows)).collect()
+    assert sorted(map(tuple, result)) == [
+        (2, 1, 2, True),
+        (5, 0, 5, True),
+        (5, 1, 2, False),
+        (5, 2, 5, True),
+        (5, 2, 5, True),
+        (7, 2, 5, False),
+    ]
