@@ -31,7 +31,7 @@ from curbflow.llm.projection_forest import (
 )
 from curbflow.llm.sampling import hash_sample
 from curbflow.llm.skew import parts_needed
-from curbflow.llm.vectors import by_length, to_matrix, usable_vectors
+from curbflow.llm.vectors import by_length, one_vector_per_id, to_matrix, usable_vectors
 from curbflow.llm.workers import ship_package
 from curbflow.sources.tables import store_intermediate
 
@@ -65,8 +65,9 @@ def nearest_neighbours(
 
     A query never finds its own id or a vector of another length, and gets all candidates if there
     are fewer than ``k``. Ties go to the smaller id. Rows without an id, and vectors that are null,
-    zero or hold a null or non-finite component, take no part. Repeated rows count once, and an
-    empty table on either side gives no rows.
+    zero or hold a null or non-finite component, take no part. Repeated rows count once, and an id
+    with different vectors has the smallest of them, compared component by component. An empty table
+    on either side gives no rows.
 
     Args:
         shard_rows: About the most vectors that a task indexes.
@@ -75,7 +76,7 @@ def nearest_neighbours(
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    queries, vectors = usable_vectors(queries), usable_vectors(vectors)
+    queries, vectors = (one_vector_per_id(usable_vectors(rows)) for rows in (queries, vectors))
     directory = _grow_directory(vectors, shard_rows, sample_rows, forest.seed)
     shared = spark.sparkContext.broadcast(directory)
 
@@ -218,10 +219,8 @@ def _search(rows: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
 
 def _one_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Ids in order with their vectors, whatever order the shuffle delivered them in."""
-    ids, vectors = rows["vec_id"].to_numpy(), to_matrix(rows["embedding"])
-    by_vector = np.argsort(_as_keys(vectors))
-    ids, first = np.unique(ids[by_vector], return_index=True)
-    return ids, vectors[by_vector[first]]
+    ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
+    return ids, to_matrix(rows["embedding"])[first]
 
 
 def _as_keys(vectors: np.ndarray) -> np.ndarray:

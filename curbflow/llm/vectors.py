@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.sources.tables import store_intermediate
+
 
 def is_usable(embedding: Column) -> Column:
     """False for a vector that is null, empty or zero, or holds a null or non-finite component."""
@@ -24,6 +26,22 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding")))
 
 
+def one_vector_per_id(rows: DataFrame) -> DataFrame:
+    """Of :func:`usable_vectors` that differ but share an id, only the smallest in array order.
+
+    Such ids are found from hashes, so a table without any is returned as it is, with its repeated
+    rows, and none of its vectors is shuffled.
+    """
+    digest = F.xxhash64("embedding")
+    by_id = rows.groupBy("vec_id").agg((F.min(digest) != F.max(digest)).alias("differs"))
+    disputed = store_intermediate(by_id.where("differs").select("vec_id"))
+    if disputed.isEmpty():
+        return rows
+    rivals = rows.join(disputed, "vec_id", "left_semi")
+    smallest = usable_vectors(rivals.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    return rows.join(disputed, "vec_id", "left_anti").union(store_intermediate(smallest))
+
+
 def by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """The rows of each batch in groups of equal ``dimensions``, with their vectors as a matrix."""
     for batch in batches:

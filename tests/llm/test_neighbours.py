@@ -92,3 +92,11 @@ def test_empty_tables(spark):
     nothing, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     for queries, vectors in ((nothing, one), (one, nothing), (one, one)):
         assert nearest_neighbours(queries, vectors).collect() == []
+
+
+def test_an_id_with_several_vectors_has_its_smallest_in_every_region(spark):
+    vectors = np.random.default_rng(3).standard_normal((300, 4))
+    larger = np.column_stack([vectors[:, 0] + 1, -3 * vectors[:, 1:]])
+    table = embeddings(spark, [*enumerate(larger.tolist()), *enumerate(vectors.tolist())])
+    result = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10, shard_rows=75)
+    assert recall(result.toPandas(), vectors, range(0, 300, 20), 10) >= 0.95
