@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.warc import hash_records
@@ -106,15 +106,17 @@ def locate_corruption(trees: MerkleTrees) -> DataFrame:
     have. Unreadable bytes never outvote anything else, and ties go to the replica listed first.
     ``fault`` is one of:
 
-    - ``missing``: no stretch starts at the offset of an expected one;
+    - ``displaced``: the stretch is as expected, but lies elsewhere in its file;
+    - ``missing``: an expected stretch is gone, and at most a displaced one starts at its offset;
     - ``unreadable``: the bytes there are not a record;
     - ``altered``: the record there has other bytes;
     - ``unexpected``: a record starts where none should.
 
     The other columns are ``replica``, ``file``, ``offset``, ``length``, ``record_id``, the
     hexadecimal ``digest`` and ``expected_digest``, and ``repair_from``, a replica that has the
-    expected version. Inserted or dropped bytes displace the rest of their file, whose records are
-    then both missing and unexpected. Identical replicas, even empty or damaged ones, give no rows.
+    expected version at ``expected_offset``. Inserted or dropped bytes displace the rest of their
+    file, so the other faults mark the damage itself. Equal stretches of a file are paired in their
+    order. Identical replicas, even empty or damaged ones, give no rows.
     """
     replicas = len(trees.replicas)
     suspects = trees.levels[-1]
@@ -125,7 +127,7 @@ def locate_corruption(trees: MerkleTrees) -> DataFrame:
             suspects = trees.levels[0].limit(0)
             break
         suspects = children.join(differing, "parent", "left_semi")
-    return _faults(suspects, trees.replicas)
+    return _faults(_pair_displaced(_departures(suspects, trees.replicas)))
 
 
 def _node(file: Column, position: Column) -> Column:
@@ -152,8 +154,10 @@ def _differing(nodes: DataFrame, replicas: int) -> DataFrame:
     return agreeing.where(F.col("count") < replicas).select("node").distinct()
 
 
-def _faults(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    held = F.struct(F.lower(F.hex("digest")).alias("digest"), "length", "intact", "record_id")
+def _departures(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """Where a replica is outvoted: the stretch ``held`` there and the ``expected`` one, or null."""
+    digest, offset = F.lower(F.hex("digest")), F.col("node.position")
+    held = F.struct(digest.alias("digest"), offset.alias("offset"), "length", "intact", "record_id")
     versions = F.array(
         *(
             F.struct(
@@ -168,12 +172,6 @@ def _faults(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
         size(filter(versions, other -> other.held.digest <=> own.held.digest)) AS votes,
         -turn AS precedence
     ))"""
-    fault = """CASE
-        WHEN held IS NULL THEN 'missing'
-        WHEN NOT held.intact THEN 'unreadable'
-        WHEN expected.held IS NULL THEN 'unexpected'
-        ELSE 'altered'
-    END"""
     return (
         leaves.groupBy("node")
         .agg(versions.alias("versions"))
@@ -181,14 +179,54 @@ def _faults(leaves: DataFrame, replicas: Sequence[str]) -> DataFrame:
         .select("node", "expected", F.inline("versions"))
         .where("NOT held.digest <=> expected.held.digest")
         .selectExpr(
-            "replica",
-            "node.file",
-            "node.position AS offset",
-            "coalesce(held.length, expected.held.length) AS length",
-            f"{fault} AS fault",
-            "coalesce(expected.held.record_id, held.record_id) AS record_id",
-            "held.digest",
-            "expected.held.digest AS expected_digest",
-            "expected.replica AS repair_from",
+            "replica", "node.file", "held", "expected.held expected", "expected.replica repair_from"
+        )
+    )
+
+
+def _pair_displaced(departures: DataFrame) -> DataFrame:
+    """Pair held and expected stretches of a file by their digests, and the rest by offset."""
+    sides = departures.selectExpr(
+        "* EXCEPT (held, expected)", "stack(2, true, held, false, expected) AS (is_held, stretch)"
+    )
+    is_held, stretch, offset = F.col("is_held"), F.col("stretch"), F.col("offset")
+    alike = ("replica", "file", "digest")
+    so_far = Window.partitionBy(*alike).orderBy(offset)
+    held_turn, expected_turn = (F.count_if(side).over(so_far) for side in (is_held, ~is_held))
+    pair = Window.partitionBy(*alike, "turn")
+    moved = F.count("*").over(pair) == 2
+    place = F.when(moved, F.max(F.when(is_held, offset)).over(pair)).otherwise(offset)
+    return (
+        sides.where(stretch.isNotNull())
+        .select("*", "stretch.digest", "stretch.offset")
+        .withColumn("turn", F.when(is_held, held_turn).otherwise(expected_turn))
+        .withColumns({"moved": moved, "place": place})
+        .groupBy("replica", "file", "moved", "place")
+        .agg(
+            F.max(F.when(is_held, stretch)).alias("held"),
+            F.max(F.when(~is_held, stretch)).alias("expected"),
+            F.min_by("repair_from", is_held).alias("repair_from"),
         )
     )
+
+
+def _faults(pairs: DataFrame) -> DataFrame:
+    fault = """CASE
+        WHEN moved THEN 'displaced'
+        WHEN held IS NULL THEN 'missing'
+        WHEN NOT held.intact THEN 'unreadable'
+        WHEN expected IS NULL THEN 'unexpected'
+        ELSE 'altered'
+    END"""
+    return pairs.selectExpr(
+        "replica",
+        "file",
+        "place AS offset",
+        "coalesce(held.length, expected.length) AS length",
+        f"{fault} AS fault",
+        "coalesce(expected.record_id, held.record_id) AS record_id",
+        "held.digest",
+        "expected.digest AS expected_digest",
+        "repair_from",
+        "expected.offset AS expected_offset",
+    )

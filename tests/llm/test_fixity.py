@@ -119,3 +119,27 @@ def test_identical_replicas_have_no_faults(spark, tmp_path, contents):
     report = f"{tmp_path}/_report"
     cli.main(["audit_archives", "--data-dir", str(tmp_path), "--save", report], [jobs])
     assert spark.read.parquet(report).collect() == []
+
+
+def test_sound_records_behind_lost_or_inserted_bytes_are_only_displaced(spark, tmp_path):
+    records = [record(number) for number in (10, 11, 12, 13, 12)]
+    size = len(records[0])
+    contents = {
+        "sound": records,
+        "spare": records,
+        "longer": [*records[:2], b"junk", *records[2:]],
+        "shorter": [records[0], *records[2:]],
+    }
+    folders = write_replicas(tmp_path, {name: {"a.warc": held} for name, held in contents.items()})
+    columns = ("replica", "offset", "fault", "record_id", "expected_offset")
+    found = audit_replicas(spark, folders, SHAPE).select(*columns).collect()
+    assert sorted(map(tuple, found)) == [
+        ("longer", 2 * size, "unreadable", None, None),
+        ("longer", 2 * size + 4, "displaced", "<urn:n:12>", 2 * size),
+        ("longer", 3 * size + 4, "displaced", "<urn:n:13>", 3 * size),
+        ("longer", 4 * size + 4, "displaced", "<urn:n:12>", 4 * size),
+        ("shorter", size, "displaced", "<urn:n:12>", 2 * size),
+        ("shorter", size, "missing", "<urn:n:11>", size),
+        ("shorter", 2 * size, "displaced", "<urn:n:13>", 3 * size),
+        ("shorter", 3 * size, "displaced", "<urn:n:12>", 4 * size),
+    ]
