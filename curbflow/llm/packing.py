@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbflow.llm.pretokenize import TOKEN_ID, PieceEncoder
-from curbflow.llm.workers import blocks, ship_package
+from curbflow.llm.workers import blocks, prepare_text_workers
 from curbflow.sources.tables import store_intermediate
 
 PIECE_COLUMNS = ("doc_id", "start", "doc_tokens", "ids", "length", "sequence_id", "offset")
@@ -160,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
             machine that builds the plan needs it.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     encoder = spark.sparkContext.broadcast(_read_encoder(tokenizer_file))
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ BLOCK_BYTES = 2_000_000
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-workers.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -31,6 +32,17 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(str(archive))
 
 
+def prepare_text_workers(spark: SparkSession) -> None:
+    """Ship the library, and have Spark hand texts to Python one block at a time.
+
+    Spark's own batches reach 64 MB, and each is held several times outside the executor's heap.
+    The smaller size stays set, since plans run later. A size that the session has is left alone.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BLOCK_BYTES))
+
+
 def over_texts(
     docs: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
@@ -39,7 +51,7 @@ def over_texts(
     ``compute`` sees null as the empty text, and U+FFFD in place of invalid UTF-8. The other
     columns never leave the JVM.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
 
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
