@@ -81,7 +81,8 @@ def nearest_neighbours(
     shared = spark.sparkContext.broadcast(directory)
 
     placed = _in_regions(vectors, shared, lambda tree, matrix: list(tree.leaf_of(matrix)[:, None]))
-    counts = store_intermediate(placed.groupBy(*_REGION).count())
+    members = placed.select(*_REGION, "vec_id").distinct()
+    counts = store_intermediate(members.groupBy(*_REGION).count())
     divided = counts.where(F.col("dimensions").isin(*directory)).collect()
     route = partial(_promising_regions, {row[:2]: row["count"] for row in divided}, k)
     probes = _regions_needed(queries, placed, directory, route, k, forest)
@@ -112,8 +113,10 @@ def nearest_neighbours(
 
 def _grow_directory(vectors: DataFrame, shard_rows: int, sample_rows: int, seed: int) -> Directory:
     """Trees whose leaves each stand for about a shard of vectors, as far as the sample allows."""
-    shards = max(1, ceil(vectors.count() / shard_rows))
-    sample = hash_sample(vectors, "vec_id", min(sample_rows, shards * _MOST_PER_REGION)).toArrow()
+    total = _estimated_ids(vectors)
+    shards = max(1, ceil(total / shard_rows))
+    size = min(sample_rows, shards * _MOST_PER_REGION)
+    sample = hash_sample(vectors, "vec_id", size, total).toArrow()
     leaf_rows = max(ceil(sample.num_rows / shards), _FEWEST_PER_REGION)
     return {
         matrix.shape[1]: ProjectionTrees(matrix, 1, leaf_rows, seed)
@@ -121,15 +124,22 @@ def _grow_directory(vectors: DataFrame, shard_rows: int, sample_rows: int, seed:
     }
 
 
+def _estimated_ids(rows: DataFrame) -> int:
+    return rows.agg(F.approx_count_distinct("vec_id")).first()[0]
+
+
 def _in_regions(
     rows: DataFrame,
     directory: Broadcast[Directory],
     choose: Callable[[ProjectionTrees, np.ndarray], list],
 ) -> DataFrame:
-    """Each row once for every ``region`` that ``choose`` lists for its vector."""
+    """Each row once for every ``region`` that ``choose`` lists for its vector.
+
+    Repeats within a batch go, so that a much repeated row does not swell its shard.
+    """
 
     def add_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for alike, matrix in by_length(batches):
+        for alike, matrix in by_length(map(_without_repeats, batches)):
             tree = directory.value.get(matrix.shape[1])
             regions = choose(tree, matrix) if tree else [[0]] * len(matrix)
             listed = pa.array(regions, pa.list_(pa.int64()))
@@ -139,6 +149,10 @@ def _in_regions(
     return rows.mapInArrow(add_regions, schema).withColumn("region", F.explode("region"))
 
 
+def _without_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.take(np.unique(batch["vec_id"].to_numpy(), return_index=True)[1])
+
+
 def _promising_regions(
     rows_in: Mapping[tuple, int], k: int, count: float, tree: ProjectionTrees, queries: np.ndarray
 ) -> list[list[int]]:
@@ -165,7 +179,8 @@ def _regions_needed(
     settings: ForestSettings,
 ) -> int:
     """How many regions a query must visit, by the true neighbours of a few among all vectors."""
-    chosen = hash_sample(queries, "vec_id", settings.tuning_queries).collect()
+    total = _estimated_ids(queries)
+    chosen = hash_sample(queries, "vec_id", settings.tuning_queries, total).collect()
     trials = [np.array(row.embedding, float) for row in chosen if row.dimensions in directory]
 
     def best_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +194,7 @@ def _regions_needed(
                     yield from pa.table(scored).to_batches()
 
     hits = placed.mapInArrow(best_of_batch, "vec_id long, region long, query_id long, score double")
+    hits = hits.dropDuplicates(["query_id", "vec_id"])
     orders = [route(np.inf, directory[len(query)], query[None])[0] for query in trials]
     found_at = [orders[hit.query_id].index(hit.region) + 1 for hit in _best(hits, k + 1).collect()]
     return steps_for(settings.region_recall, found_at)

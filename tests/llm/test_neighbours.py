@@ -100,3 +100,10 @@ def test_an_id_with_several_vectors_has_its_smallest_in_every_region(spark):
     table = embeddings(spark, [*enumerate(larger.tolist()), *enumerate(vectors.tolist())])
     result = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10, shard_rows=75)
     assert recall(result.toPandas(), vectors, range(0, 300, 20), 10) >= 0.95
+
+
+def test_repeated_rows_do_not_narrow_the_search(spark):
+    vectors = unit_rows(np.random.default_rng(4).standard_normal((300, 8)))
+    table = embeddings(spark, list(enumerate(vectors.tolist())) * 25)
+    result = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 10, shard_rows=40)
+    assert recall(result.toPandas(), vectors, range(0, 300, 20), 10) >= 0.95
