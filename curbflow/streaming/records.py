@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from curbflow.functions.times import hour_time
 from curbflow.operators import enrich
 from curbflow.operators.kmeans import with_nearest_centroid
-from curbflow.operators.messages import decode_messages, decode_rides, json_payload
+from curbflow.operators.messages import decode_messages, decode_rides
 from curbflow.operators.rides import RIDE_MEASURES
 from curbflow.plans.segments import MODEL_FOLDER, kmeans_trip_segments, load_centroids
+from curbflow.sources.console import print_records
 from curbflow.sources.schemas import WEATHER_HOURS, YELLOW_FIELDS, YELLOW_MESSAGES, ZONE_LOOKUP
 from curbflow.sources.tables import read_table
 from curbflow.sources.workspace import is_complete
@@ -47,7 +48,7 @@ def stream_console_view(
     """Print every decoded record of the yellow topic as it arrives, one line of JSON each.
 
     Executors decode and format the records and keep them as a table, which is returned. The
-    terminal is fed from it one partition at a time, whereas Spark's console sink would fetch a
+    terminal is fed from it in compressed blocks, whereas Spark's console sink would fetch a
     whole micro-batch and show 20 rows. Lines of a micro-batch that is retried appear again.
     """
     job = StreamJob(spark, output_dir, "console", live, seconds=1)
@@ -55,9 +56,7 @@ def stream_console_view(
     shown = job.log("shown", records.schema)
 
     def show(batch: DataFrame, step: int) -> None:
-        lines = shown.append(batch, step).select(json_payload(dict(records.dtypes)))
-        for (line,) in lines.toLocalIterator():
-            print(line)
+        print_records(shown.append(batch, step))
 
     await_all(job.start_batches(records, show))
     return shown.read()

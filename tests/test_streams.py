@@ -4,6 +4,7 @@ import json
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partialmethod
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from curbflow.operators.online_kmeans import seed_model
 from curbflow.plans import backfill
 from curbflow.sources import schemas
+from curbflow.sources.console import print_records
 from curbflow.sources.topics import open_topic
 from curbflow.streaming import (
     clustering,
@@ -267,6 +269,32 @@ def test_the_console_shows_every_record_once(spark, data_dir, tmp_path, capsys):
     assert shown.count() == 31
 
 
+def test_the_console_fetches_a_fraction_of_what_it_prints(spark, data_dir, capsys, monkeypatch):
+    frame, fetched = type(spark.range(0)), []
+
+    def weighed(table, fetch):
+        rows = list(fetch(table))
+        fetched.extend(len(value) for row in rows for value in row)
+        return rows
+
+    for action in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(frame, action, partialmethod(weighed, getattr(frame, action)))
+    rides = list(enumerate(np.random.default_rng(0).uniform(0, 30, 60_000).round(2).tolist()))
+    write_rows(data_dir, YELLOW, [message(n, distance=distance) for n, distance in rides])
+    records.stream_console_view(spark, data_dir)
+    text = capsys.readouterr().out
+    printed = map(json.loads, text.splitlines())
+    assert [(line["msg_offset"], line["distance"]) for line in printed] == rides
+    assert 0 < sum(fetched) < len(text) / 15
+
+
+@pytest.mark.parametrize("texts", [[], ["a,b,c", '","', "a\nb", "Søl", "", None, None]])
+def test_printed_records_keep_their_text(spark, capsys, texts):
+    print_records(spark.createDataFrame([(text, text) for text in texts], "a string, b string"))
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert printed == [{"a": text, "b": text} for text in texts]
+
+
 def test_a_late_ride_rewrites_only_its_day(spark, data_dir, tmp_path):
     for name, days in (("on time", (1, 2, 3)), ("late", (2,))):
         rides = [message(day, pickup_datetime=f"2021-07-0{day} 12:00:00") for day in days]
