@@ -86,12 +86,12 @@ def export_enriched_csv(
             {"is_holiday": F.expr("int(is_holiday)"), "rounded_pickup": hour_time("hour_no")}
         )
         exported = wide.selectExpr(*WIDE_COLUMNS, "rounded_pickup").drop("airport_fee")
-        write_evenly(exported, parquet, target_bytes)
+        write_evenly(exported, YELLOW.table.path(data_dir), parquet, target_bytes)
 
     staged = spark.read.parquet(parquet)
     for row in staged.take(PREVIEW_ROWS):
         log.info("enriched trip: %s", row.asDict())
-    write_evenly(staged, csv, target_bytes, write_csv)
+    write_evenly(staged, parquet, csv, target_bytes, write_csv)
     return (
         read_csv(spark, csv, staged.schema)
         .groupBy("borough_pickup", "is_holiday")

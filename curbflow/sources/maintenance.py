@@ -21,6 +21,8 @@ Writer = Callable[[DataFrame, str], object]
 
 _SAMPLE_ROWS = 200_000
 _FILES_PER_TASK = 5
+_LEEWAY = 1.1
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
@@ -37,27 +39,28 @@ def compact_files(
 ) -> DataFrame:
     """Rewrite the rows of ``source`` unchanged into new files of about ``target_bytes``."""
     rows = spark.read.schema(ddl(columns)).parquet(source, recursiveFileLookup=True)
-    write_evenly(rows, target, target_bytes)
+    write_evenly(rows, source, target, target_bytes)
     return spark.read.schema(rows.schema).parquet(target)
 
 
 def write_evenly(
-    rows: DataFrame, path: str, target_bytes: int, write: Writer = write_parquet
+    rows: DataFrame, source: str, path: str, target_bytes: int, write: Writer = write_parquet
 ) -> None:
-    """Write rows that derive one by one from a scan in files of about ``target_bytes``.
+    """Write rows that derive one by one from those in ``source`` in files of about the target size.
 
-    Nothing is shuffled. Small input files are packed side by side until a task has several files'
-    worth, and the task starts a new file after as many rows as a trial has shown to fit, however
-    large the row groups that it reads. Only each task's last file is shorter.
+    Nothing is shuffled. A task reads the input for one file, or for as many whole files as fit in
+    the session's split size. It starts a new file after about as many rows as a trial has shown to
+    fit, however large the row groups that it reads. Only each task's last file is shorter.
     """
     spark = rows.sparkSession
     rows_per_file = _rows_that_fit(rows, _SAMPLE_ROWS, target_bytes, write)
     if rows_per_file < _SAMPLE_ROWS:
         # Short files compress less well.
         rows_per_file = _rows_that_fit(rows, rows_per_file, target_bytes, write)
+    task_bytes, row_limit = _task_limits(rows, source, rows_per_file, target_bytes)
     sizing = {
-        "spark.sql.files.maxRecordsPerFile": rows_per_file,
-        "spark.sql.files.maxPartitionBytes": _FILES_PER_TASK * target_bytes,
+        "spark.sql.files.maxRecordsPerFile": row_limit,
+        _SPLIT_BYTES: task_bytes,
         "spark.sql.files.openCostInBytes": 1,
         "spark.sql.files.minPartitionNum": 1,
     }
@@ -87,6 +90,28 @@ def convert_new_files(
     return copy if has_runs else copy.withColumn("converted_in_run", F.lit(run))
 
 
+def _task_limits(
+    rows: DataFrame, source: str, rows_per_file: int, target_bytes: int
+) -> tuple[int, int]:
+    """The bytes of ``source`` that a task reads, and the most rows that it puts in one file."""
+    spark = rows.sparkSession
+    lengths = data_files(spark, source).agg(F.sum("length"), F.avg("length"))
+    total_length, mean_length = lengths.fillna(0).first()
+    input_per_file = max(1, total_length * rows_per_file // max(1, rows.count()))
+
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    split_bytes = units.byteStringAsBytes(spark.conf.get(_SPLIT_BYTES))
+    files = min(split_bytes, _FILES_PER_TASK * target_bytes) // input_per_file
+    if files > 1:
+        return files * input_per_file, rows_per_file
+
+    # Spark packs short input files whole, which leaves a task half of one short on average.
+    spare = min(mean_length / 2, input_per_file / 4) if mean_length < input_per_file else 0
+    scale = 1 + spare / input_per_file
+    # With some leeway, a task that gets a few more rows than the mean starts no file for them.
+    return round(input_per_file * scale), round(rows_per_file * scale * _LEEWAY)
+
+
 def _rows_that_fit(rows: DataFrame, trial_rows: int, target_bytes: int, write: Writer) -> int:
     spark, written = rows.sparkSession, Observation()
     with scratch_folder(spark) as trial:

@@ -154,6 +154,24 @@ def test_compaction_gives_files_of_about_the_target_size(spark, tmp_path, input_
     assert len(sizes) > 1 and all(250_000 < size < 450_000 for size in sizes[1:])
 
 
+def writing_tasks(folder: Path) -> list[str]:
+    """For each data file in a folder, the number of the task that wrote it."""
+    return [file.name.split("-")[1] for file in folder.glob("part-*")]
+
+
+@pytest.mark.parametrize("input_files", [45, 1], ids=["small files", "small row groups"])
+def test_compaction_gives_each_file_its_own_task(spark, tmp_path, input_files):
+    source, target = str(tmp_path / "source"), tmp_path / "target"
+    rows = spark.range(225_000, numPartitions=input_files).selectExpr("xxhash64(id) AS id")
+    rows.write.option("parquet.block.size", 20_000).parquet(source)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        compacted = compact_files(spark, source, str(target), {"id": "bigint"}, 400_000)
+    assert compacted.count() == 225_000 and compacted.exceptAll(rows).isEmpty()
+    sizes = sorted(file.stat().st_size for file in target.glob("*.parquet"))
+    assert all(350_000 < size < 450_000 for size in sizes[1:])
+    assert len(set(writing_tasks(target))) == len(sizes) == 5
+
+
 @pytest.mark.parametrize("input_files", [40, 1], ids=["many small files", "one large row group"])
 def test_exported_files_keep_to_their_size(spark, sample_dir, data_dir, tmp_path, input_files):
     trips = pq.read_table(YELLOW.table.path(sample_dir))
