@@ -183,6 +183,18 @@ def test_exported_files_keep_to_their_size(spark, sample_dir, data_dir, tmp_path
         assert len(sizes) > 2 and all(200_000 < size < 300_000 for size in sizes[1:])
 
 
+def test_both_stages_of_an_export_are_shared_among_tasks(spark, data_dir, tmp_path):
+    for part in range(30):
+        numbers = range(part * 1000, (part + 1) * 1000)
+        trips = [yellow_trip(fare_amount=math.sqrt(n), tip_amount=math.log1p(n)) for n in numbers]
+        write_rows(data_dir, schemas.YELLOW_TRIPS, trips, f"part-{part}")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        totals = enrichment.export_enriched_csv(spark, data_dir, str(tmp_path), 200_000)
+    assert_matches_sql(totals, data_dir, enrichment_sql.EXPORT_ENRICHED_CSV)
+    stored, exported = (writing_tasks(tmp_path / "export" / kind) for kind in ("parquet", "csv"))
+    assert len(set(exported)) >= len(set(stored)) == len(stored) > 2
+
+
 def test_an_export_goes_on_from_its_last_finished_stage(spark, small_dir, data_dir, tmp_path):
     enrichment.export_enriched_csv(spark, small_dir, str(tmp_path))
     (tmp_path / "export/csv/_SUCCESS").unlink()
