@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.sources.files import input_bytes
+from curbflow.sources.tables import store_intermediate
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -21,5 +22,12 @@ def broadcast_if_small(dimension: DataFrame, limit_bytes: int = BROADCAST_LIMIT_
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Add the columns of a dimension with one row per ``key``; they are null without a match."""
+    """Add the columns of a dimension with one row per ``key``; they are null without a match.
+
+    Large files can make a small dimension, as many readings make one row per hour. Spark would
+    learn that only once it was shuffling the facts, so a dimension from files too large to
+    broadcast is stored first, and judged by its own size.
+    """
+    if dimension.inputFiles() and input_bytes(dimension, BROADCAST_LIMIT_BYTES) is None:
+        dimension = store_intermediate(dimension)
     return facts.join(broadcast_if_small(dimension), key, "left")

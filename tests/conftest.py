@@ -6,7 +6,10 @@ import os
 
 import pytest
 
+from curbflow.operators.lookup import BROADCAST_LIMIT_BYTES
 from curbflow.session import build_session
+from curbflow.sources.files import input_bytes
+from curbflow.sources.schemas import WEATHER_HOURS, WEATHER_MEASURES
 from tests.odd_tables import write_odd_tables
 from tests.support import TABLES, write_rows
 
@@ -53,3 +56,15 @@ def data_dir(tmp_path_factory):
     for table in TABLES:
         write_rows(folder, table, [])
     return folder
+
+
+@pytest.fixture
+def many_readings(spark, data_dir):
+    """Fills ``data_dir`` with made-up weather for July 2021, in files too large to broadcast."""
+    path = WEATHER_HOURS.path(data_dir)
+    spark.range(400_000).selectExpr(
+        "id AS line_no",
+        "make_timestamp_ntz(2021, 7, 1 + id % 31, id % 24, 0, 0) AS observed_at",
+        *(f"rand({100 * number}) AS {name}" for number, name in enumerate(WEATHER_MEASURES)),
+    ).write.parquet(path, mode="append")
+    assert input_bytes(spark.read.parquet(path), BROADCAST_LIMIT_BYTES) is None

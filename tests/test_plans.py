@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from curbflow.operators.lookup import broadcast_if_small
+from curbflow.operators.lookup import broadcast_if_small, look_up
 from curbflow.operators.rides import yellow_rides
 from curbflow.operators.rolling import newest_rows
-from curbflow.plans import enrichment, exploration, geography, market, storage
+from curbflow.plans import demand, enrichment, exploration, geography, market, storage
 from curbflow.services import GREEN
 from curbflow.session import session_settings
 from curbflow.sources import schemas
@@ -49,6 +49,21 @@ def test_enrichment_shuffles_the_weather_but_not_the_trips(spark, small_dir, pla
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["hour_no"]
 
 
+@pytest.mark.usefixtures("many_readings")
+@pytest.mark.parametrize(
+    "job", [exploration.rain_effect, demand.weather_demand, enrichment.enrichment_coverage]
+)
+def test_few_hours_are_broadcast_however_many_their_readings(spark, data_dir, plan_of, job):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "BroadcastHashJoin [hour_no" in plan_of(job(spark, data_dir))
+
+
+@pytest.mark.usefixtures("many_readings")
+def test_a_dimension_that_stays_large_is_not_broadcast(spark, data_dir, plan_of):
+    readings = read_table(spark, data_dir, schemas.WEATHER_HOURS)
+    assert "SortMergeJoin" in plan_of(look_up(spark.range(9).toDF("line_no"), readings, "line_no"))
+
+
 def test_the_spatial_join_is_an_equi_join_without_a_shuffle(spark, small_dir, plan_of):
     plan = plan_of(geography.places_in_zones(spark, small_dir))
     assert "BroadcastHashJoin [cell_x" in plan and "Exchange hashpartitioning" not in plan

@@ -195,6 +195,15 @@ def test_both_stages_of_an_export_are_shared_among_tasks(spark, data_dir, tmp_pa
     assert len(set(exported)) >= len(set(stored)) == len(stored) > 2
 
 
+@pytest.mark.usefixtures("many_readings")
+def test_many_readings_do_not_scatter_an_export(spark, data_dir, tmp_path):
+    trips = [yellow_trip(f"2021-07-{day:02} 12:00:00") for day in range(1, 32)]
+    write_rows(data_dir, schemas.YELLOW_TRIPS, [*trips, yellow_trip("2021-08-02 12:00:00")])
+    totals = enrichment.export_enriched_csv(spark, data_dir, str(tmp_path))
+    assert_matches_sql(totals, data_dir, enrichment_sql.EXPORT_ENRICHED_CSV)
+    assert len(writing_tasks(tmp_path / "export/parquet")) == 1
+
+
 def test_an_export_goes_on_from_its_last_finished_stage(spark, small_dir, data_dir, tmp_path):
     enrichment.export_enriched_csv(spark, small_dir, str(tmp_path))
     (tmp_path / "export/csv/_SUCCESS").unlink()
